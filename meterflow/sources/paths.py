@@ -1,0 +1,83 @@
+"""Folder operations on any file system that Spark can reach: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A file or folder, addressed the way Spark's readers and writers address it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._location = location.rstrip("/")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> SharedPath:
+        """The path behind a percent-encoded address, as ``DataFrame.inputFiles`` gives them."""
+        return cls(spark, unquote(uri))
+
+    def __str__(self) -> str:
+        return self._location
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self._location}/{name}")
+
+    def qualified(self) -> str:
+        """The absolute location, with its file system's scheme."""
+        return self._files.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
+    def subfolders(self) -> list[str]:
+        entries = self._files.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a small new file. An existing file is an error."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def make_temporary_folder(self) -> None:
+        """Make a new folder that goes away with the application. An existing one is an error."""
+        if self.exists():
+            raise FileExistsError(self._location)
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def move_to(self, target: SharedPath) -> None:
+        """Rename to ``target``, which must not exist."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self} to {target}")
+
+    def publish(self, write: Callable[[SharedPath], None]) -> None:
+        """Have ``write`` fill a hidden sibling, then rename it here: readers see all or nothing."""
+        parent = self.qualified().rpartition("/")[0]
+        draft = SharedPath(self._spark, f"{parent}/_draft-{uuid.uuid4().hex}")
+        write(draft)
+        draft.move_to(self)
