@@ -31,6 +31,11 @@ def month_start(time: str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
+def year_and_month(time: str) -> dict[str, Column]:
+    """The ``year`` and ``month`` columns by which large tables are partitioned."""
+    return {"year": F.year(time), "month": F.month(time)}
+
+
 def month_number(time: str) -> Column:
     """A number that rises by one with each calendar month, for window frames in months."""
     return F.expr(f"year({time}) * 12 + month({time})")
@@ -46,6 +51,13 @@ def utc_time(unix_micros: Column) -> Column:
     return time_literal(date(1970, 1, 1)) + unix_micros * F.lit(timedelta(microseconds=1))
 
 
+def as_utc_instant(time: str) -> Column:
+    """Read a zone-less time as UTC. Watermarks need a ``timestamp``."""
+    return F.expr(
+        f"timestamp_micros(({time} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND)"
+    )
+
+
 def iso_time(time: str) -> Column:
     """``2016-04-09T08:05:00``, with six digits of fraction only if the fraction is not zero."""
     text = F.translate(F.col(time).cast("string"), " ", "T")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.sources.paths import SharedPath
@@ -27,6 +27,17 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES)
     return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
+def range_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """The lowest and highest value of a column, as constants; both null if there is none.
+
+    A filter between them, on the other side of a join, reaches the scan. Ids and times grow with
+    history, so a small batch then skips most of a large table before anything is shuffled.
+    """
+    kind = rows.schema[column].dataType
+    ends = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+    return F.lit(ends[0]).cast(kind), F.lit(ends[1]).cast(kind)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -66,7 +77,7 @@ def as_of_join(
         F.col(history_time).alias("_time"),
         F.struct(*attached).alias("_offer"),
     )
-    requests = rows.withColumns({"_day": F.unix_date(F.to_date(row_time)), "_time": F.col(row_time)})
+    requests = rows.selectExpr("*", f"unix_date(to_date({row_time})) AS _day", f"{row_time} AS _time")
     so_far = (
         Window.partitionBy(*keys, "_day")
         .orderBy("_time", F.isnull("_offer"))

@@ -4,25 +4,36 @@ A plain window sorts all rows of a key in one task, and one station, meter or ro
 third of a table. These operators cut each key's rows into *chunks*, work within the chunks, and
 then settle what crosses their borders from one or two rows per chunk.
 
-A chunk is any expression that never falls along the order: the day of a time column, or the
-column that :func:`range_chunks` adds where there is no calendar to cut by. The order must be
-unique within a key.
+A chunk is any expression that never falls along the order: :func:`time_chunks`, or the column
+that :func:`range_chunks` adds where there is no calendar to cut by. The order must be unique
+within a key.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.operators.joins import lookup_join
-from meterflow.session import materialize
+from meterflow.session import materialize, shuffle_partitions
 
 Aggregate = Callable[[Column | str], Column]
 
 
+def time_chunks(rows: DataFrame, time: str, period: timedelta = timedelta(days=365)) -> Column:
+    """Cut time so that each ``period`` has as many chunks as the session has shuffle partitions.
+
+    A key with rows throughout such a period then keeps all tasks busy, on a cluster of any size,
+    and the chunks are no finer, and the borders no more, than that takes.
+    """
+    seconds = max(int(period.total_seconds()) // shuffle_partitions(rows.sparkSession), 1)
+    return F.expr(f"({time} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL {seconds} SECONDS")
+
+
 def range_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``chunk``, which numbers ranges of about equal size along ``order``.
 
@@ -35,16 +46,18 @@ def range_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
-    chunk: Column | str,
+    chunk: Column,
     order: Sequence[Column | str],
     columns: Sequence[str],
 ) -> DataFrame:
     """Add the structs ``previous`` and ``next``: ``columns`` of the adjacent rows, or null."""
-    within_chunk = Window.partitionBy(*keys, chunk).orderBy(*order)
+    within_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     across_chunks = Window.partitionBy(*keys).orderBy(*order)
     before, after = F.lag(F.struct(*columns)), F.lead(F.struct(*columns))
-    linked = rows.withColumns(
-        {"previous": before.over(within_chunk), "next": after.over(within_chunk)}
+    linked = (
+        rows.withColumn("_chunk", chunk)
+        .withColumns({"previous": before.over(within_chunk), "next": after.over(within_chunk)})
+        .drop("_chunk")
     )
     borders = linked.where("previous IS NULL OR next IS NULL").withColumns(
         {
@@ -84,18 +97,18 @@ def collapse_runs(
         }.items()
     ]
 
-    def fuse(pieces: DataFrame, scope: Sequence[str]) -> DataFrame:
+    def fuse(pieces: DataFrame, scope: Sequence[str], is_adjacent: Column) -> DataFrame:
         in_order = Window.partitionBy(*scope).orderBy(*(f"first.{name}" for name in point))
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        starts_run = F.when(continues(F.col("_before"), F.col("first")), 0).otherwise(1)
+        joins_on = is_adjacent & continues(F.col("_before"), F.col("first"))
+        neighbours = {
+            "_before": F.lag("last").over(in_order),
+            "is_final": F.isnull(F.lead("length").over(in_order)),
+        }
         return (
-            pieces.withColumns(
-                {
-                    "_before": F.lag("last").over(in_order),
-                    "is_final": F.isnull(F.lead("length").over(in_order)),
-                }
-            )
-            .withColumns({"_run": F.sum(starts_run).over(so_far), "_is_initial": F.isnull("_before")})
+            pieces.withColumns(neighbours)
+            .withColumn("_run", F.sum(F.when(joins_on, 0).otherwise(1)).over(so_far))
+            .withColumn("_is_initial", F.isnull("_before"))
             .groupBy(*scope, "_run")
             .agg(*totals)
             .drop("_run", "_chunk")
@@ -104,10 +117,11 @@ def collapse_runs(
     single_rows = rows.withColumns(
         {"_chunk": chunk, "first": F.struct(*point), "last": F.struct(*point), "length": F.lit(1)}
     )
-    pieces = fuse(single_rows, [*keys, "_chunk"])
+    pieces = fuse(single_rows, [*keys, "_chunk"], is_adjacent=F.lit(True))
     at_border = F.expr("_is_initial OR is_final")
-    runs = pieces.where(~at_border).unionByName(fuse(pieces.where(at_border), keys))
-    return runs.drop("_is_initial")
+    # A chunk's first and last piece have others between them, so only a first piece may join on.
+    across_borders = fuse(pieces.where(at_border), keys, is_adjacent=F.col("_is_initial"))
+    return pieces.where(~at_border).unionByName(across_borders).drop("_is_initial")
 
 
 def with_sums_before(
@@ -117,7 +131,11 @@ def with_sums_before(
     order: Sequence[Column | str],
     values: Mapping[str, Column],
 ) -> DataFrame:
-    """Add, under each name, the sum of a value over the key's earlier rows; 0 for the first."""
+    """Sum each named value over the key's earlier rows and over all of them.
+
+    Adds ``<name>_before``, which is 0 in a key's first row, and ``<name>_overall``. Keys and
+    chunks must not be null.
+    """
 
     def add(left: str, right: str) -> Column:
         return F.expr(f"coalesce({left}, 0) + coalesce({right}, 0)")
@@ -132,7 +150,7 @@ def with_max_before(
     order: Sequence[Column | str],
     values: Mapping[str, Column],
 ) -> DataFrame:
-    """Add, under each name, the greatest value among the key's earlier rows; null for the first."""
+    """Like :func:`with_sums_before` for the greatest value, which is null before the first row."""
     return _with_totals_before(rows, keys, chunk, order, values, F.max, F.greatest)
 
 
@@ -148,18 +166,27 @@ def _with_totals_before(
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = earlier.partitionBy(*keys, "_chunk").orderBy(*order)
     earlier_chunks = earlier.partitionBy(*keys).orderBy("_chunk")
+    all_chunks = earlier_chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     chunked = rows.withColumn("_chunk", chunk)
     carried = (
         chunked.groupBy(*keys, "_chunk")
         .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-        .withColumns({f"_carried_{name}": aggregate(name).over(earlier_chunks) for name in values})
-        .drop(*values)
+        .select(
+            *keys,
+            "_chunk",
+            *(aggregate(name).over(earlier_chunks).alias(f"_carried_{name}") for name in values),
+            *(aggregate(name).over(all_chunks).alias(f"{name}_overall") for name in values),
+        )
     )
-    within_chunk = {name: aggregate(value).over(earlier_rows) for name, value in values.items()}
+    own = {f"_own_{name}": aggregate(value).over(earlier_rows) for name, value in values.items()}
     return (
-        lookup_join(chunked.withColumns(within_chunk), carried, [*keys, "_chunk"])
-        .withColumns({name: combine(name, f"_carried_{name}") for name in values})
-        .select(*rows.columns, *values)
+        chunked.withColumns(own)
+        .join(carried, [*keys, "_chunk"])
+        .select(
+            *rows.columns,
+            *(combine(f"_own_{n}", f"_carried_{n}").alias(f"{n}_before") for n in values),
+            *(f"{name}_overall" for name in values),
+        )
     )
 
 
@@ -172,7 +199,7 @@ def with_rank(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     order = [F.asc_nulls_last(column) for column in columns]
     counts = range_chunks(rows.groupBy(*columns).count(), order)
     sizes = dict(counts.groupBy("chunk").sum("count").collect())
-    starts = itertools.accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
     chunk_start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[chunk]")
     so_far = F.sum("count").over(Window.partitionBy("chunk").orderBy(*order))
     ranks = counts.select(*columns, (chunk_start + so_far - F.col("count")).alias(name))

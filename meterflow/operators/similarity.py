@@ -12,6 +12,8 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.session import shuffle_partitions
+
 MAX_EDITS = 2
 SEGMENTS = 6
 
@@ -28,9 +30,11 @@ def close_texts(texts: DataFrame) -> DataFrame:
 
     Takes distinct rows of ``block, text`` and gives ``block, text_a, text_b, edit_distance``.
     """
+    # Tasks are not sized by the texts' bytes, since each text grows into many rows.
+    texts = texts.repartition(shuffle_partitions(texts.sparkSession), "text", "block")
     shorter = _remainders(texts, [(0, 0)]).withColumnRenamed("text", "text_a")
     longer = _remainders(texts, GROWTHS).withColumnRenamed("text", "text_b")
-    # Spark's size estimate misses the many remainders per text, so a broadcast is ruled out.
+    # Spark's size estimate misses that growth too, so a broadcast is ruled out.
     return (
         shorter.hint("merge")
         .join(longer, ["remainder", "block"])

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import time_literal
@@ -19,7 +19,7 @@ from meterflow.plans.billing.extract import (
     billed_readings,
     register_types,
 )
-from meterflow.plans.billing.load import MONTHLY_LOOKBACK_DAYS, NIGHTLY_LOOKBACK_DAYS
+from meterflow.plans.billing.load import DEMAND_KEY, MONTHLY_LOOKBACK_DAYS, NIGHTLY_LOOKBACK_DAYS
 from meterflow.plans.billing.source import BillingSource
 
 # The key columns of the billing system, each with the columns that point to it.
@@ -86,12 +86,13 @@ def lookback_misses(
     amounts = invoice_master.groupBy(F.expr("bill_key AS bill_id")).agg(
         F.expr("sum(amount) AS amount")
     )
+    is_reached = f"datediff(monthly_run, billing_date) <= {monthly_days}"
     return late.join(amounts, "bill_id", "left").selectExpr(
         "bill_id",
         "billing_date",
         "posted_on",
         "delay_days",
-        f"IF(datediff(monthly_run, billing_date) <= {monthly_days}, monthly_run, NULL) AS caught_on",
+        f"IF({is_reached}, monthly_run, NULL) AS caught_on",
         "coalesce(amount, 0) AS amount",
     )
 
@@ -103,10 +104,10 @@ def drop_reasons(source: BillingSource, start: date = HISTORY_START) -> DataFram
     of its rows reaches. So nothing fans out, however many lines or meters a bill has.
     """
     read_invoices = billed_readings(source).selectExpr("invoiceno", "true AS is_read").distinct()
-    invoices = (
-        source.invoice_master.select("bill_key", "invoiceno", "accountno")
-        .distinct()
-        .join(_stage_of_periods(source), ["invoiceno", "accountno"], "left")
+    invoices = lookup_join(
+        source.invoice_master.select("bill_key", "invoiceno", "accountno").distinct(),
+        _stage_of_periods(source),
+        ["invoiceno", "accountno"],
     )
     unlinked = f"IF(is_read, {_STAGE['no_meter_link']}, {_STAGE['no_reading']})"
     bill_stages = (
@@ -181,6 +182,26 @@ def reconcile_amounts(
     )
 
 
+def unmatched_demand(demand_per_day: DataFrame, usage_data: DataFrame) -> DataFrame:
+    """The billed demand that the load ignores, because no stored bill was read on its day.
+
+    ``nearest_reading_date`` is the closest day on which one of the account's stored bills was
+    read, the earlier of two. An account has at most two rows a day in the window.
+    """
+    read_days = usage_data.selectExpr(*DEMAND_KEY, "reading_date AS billed_on").distinct()
+    by_day = Window.partitionBy("account_number").orderBy("reading_date")
+    backwards = Window.partitionBy("account_number").orderBy(F.desc("reading_date"))
+    nearest = """IF(datediff(later, reading_date) < datediff(reading_date, earlier),
+                    later, coalesce(earlier, later))"""
+    return (
+        demand_per_day.unionByName(read_days, allowMissingColumns=True)
+        .withColumn("earlier", F.max("billed_on").over(by_day))
+        .withColumn("later", F.min("billed_on").over(backwards))
+        .where("earlier IS DISTINCT FROM reading_date")
+        .selectExpr(*DEMAND_KEY, "demand", f"{nearest} AS nearest_reading_date")
+    )
+
+
 def source_integrity(
     tables: Mapping[str, DataFrame], foreign_keys: Mapping[str, Sequence[str]] = FOREIGN_KEYS
 ) -> DataFrame:

@@ -77,7 +77,7 @@ def billed_registers(source: BillingSource, start: date) -> DataFrame:
     bills = source.billing_summary.where(F.col("dts") >= time_literal(start))
     invoices = (
         source.invoice_master.groupBy("bill_key", "invoiceno", "accountno")
-        .agg(F.expr("sum(amount) AS invoiced"))
+        .agg(F.expr("CAST(sum(amount) AS decimal(18,2)) AS invoiced"))
         .join(bills.withColumnRenamed("bill_id", "bill_key"), "bill_key")
     )
     openings = (
@@ -101,7 +101,7 @@ def billed_registers(source: BillingSource, start: date) -> DataFrame:
             "coalesce(reading_value, 0) AS billed_reading",
             "cycle_no AS billing_cycle",
             "datediff(read_at, opened_on) AS billing_days",
-            "invoiced * (period_rows * opening_rows) AS amount",
+            "CAST(invoiced * (period_rows * opening_rows) AS decimal(18,2)) AS amount",
         )
     )
 

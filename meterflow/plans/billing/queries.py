@@ -62,7 +62,7 @@ def _rehearse(source: BillingSource, runs: Sequence[BillingRun]) -> Warehouse:
     return warehouse
 
 
-def usage_data_after(spark: SparkSession, folder: str, runs: Sequence[BillingRun]) -> DataFrame:
+def _usage_data_after(spark: SparkSession, folder: str, runs: Sequence[BillingRun]) -> DataFrame:
     """The ``usage_data`` table that a schedule of runs builds from nothing."""
     return _rehearse(BillingSource.read(spark, folder), runs).table(USAGE_DATA).read()
 
@@ -79,27 +79,27 @@ def demand_extract(spark: SparkSession, folder: str, start: date = HISTORY_START
 
 def billing_full_load(spark: SparkSession, folder: str, start: date = HISTORY_START) -> DataFrame:
     """``usage_data`` after loading the whole history in one run."""
-    return usage_data_after(spark, folder, [BillingRun(start=start)]).drop("loaded_on")
+    return _usage_data_after(spark, folder, [BillingRun(start=start)]).drop("loaded_on")
 
 
 def billing_sync_daily(spark: SparkSession, folder: str) -> DataFrame:
     """``usage_data`` after a first load and three nightly runs."""
-    return usage_data_after(spark, folder, NIGHTLY_SCHEDULE)
+    return _usage_data_after(spark, folder, NIGHTLY_SCHEDULE)
 
 
 def billing_sync_month(spark: SparkSession, folder: str) -> DataFrame:
     """``usage_data`` after two monthly runs have caught up on what nightly runs left out."""
-    return usage_data_after(spark, folder, MONTHLY_SCHEDULE)
+    return _usage_data_after(spark, folder, MONTHLY_SCHEDULE)
 
 
 def billing_load_bills_only(spark: SparkSession, folder: str) -> DataFrame:
     """``usage_data`` after a first load and a nightly run without the demand phase."""
-    return usage_data_after(spark, folder, BILLS_ONLY_SCHEDULE)
+    return _usage_data_after(spark, folder, BILLS_ONLY_SCHEDULE)
 
 
 def demand_load_recent(spark: SparkSession, folder: str) -> DataFrame:
     """``usage_data`` after loading bills alone and then a nightly run of demand alone."""
-    return usage_data_after(spark, folder, DEMAND_ONLY_SCHEDULE).drop("loaded_on")
+    return _usage_data_after(spark, folder, DEMAND_ONLY_SCHEDULE).drop("loaded_on")
 
 
 def demand_backfill(spark: SparkSession, folder: str, start: date = date(2016, 9, 1)) -> DataFrame:
@@ -206,6 +206,12 @@ def _storable_bills(spark: SparkSession, folder: str) -> DataFrame:
     return load.first_bills(extract_bills(BillingSource.read(spark, folder)))
 
 
+def demand_without_bill(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed demand that never reaches ``usage_data``, and the bill it probably belongs to."""
+    demand = daily_demand(demand_extract(spark, folder))
+    return audits.unmatched_demand(demand, _storable_bills(spark, folder))
+
+
 def usage_calendar_months(spark: SparkSession, folder: str) -> DataFrame:
     """Billed usage and amounts, spread over the calendar months that the bills cover."""
     return reports.spread_over_months(_storable_bills(spark, folder))

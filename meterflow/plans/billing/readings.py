@@ -42,8 +42,8 @@ def period_gaps(meters_to_bill: DataFrame, meter_reading: DataFrame) -> DataFram
         ["meterno"],
         F.col("chunk"),
         order,
-        {"covered_until": F.col("period_end")},
-    )
+        {"end": F.col("period_end")},
+    ).withColumnRenamed("end_before", "covered_until")
     return covered.where("period_start <> covered_until").selectExpr(
         *periods.columns,
         "covered_until",
@@ -70,7 +70,9 @@ def dial_mismatches(
         .where("dial IS NOT NULL")
     )
     closing = registers.toDF("tometerreadingid", "rate_item_type_id", "closing_dial", "usage")
-    opening = registers.drop("usage").toDF("frommeterreadingid", "rate_item_type_id", "opening_dial")
+    opening = registers.selectExpr(
+        "reading_id AS frommeterreadingid", "rate_item_type_id", "dial AS opening_dial"
+    )
     pairs = meters_to_bill.where(IS_BILLED).select(READING_PAIR).distinct()
     closed = pairs.join(closing, "tometerreadingid")
     return (

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.operators.joins import range_of
 from meterflow.sources.tables import read_table
 
 
@@ -43,5 +44,4 @@ class BillingSource:
 
 
 def _within(rows: DataFrame, column: str, wanted: DataFrame, wanted_column: str) -> DataFrame:
-    lowest, highest = wanted.agg(F.min(wanted_column), F.max(wanted_column)).first()
-    return rows.where(F.col(column).between(lowest, highest))
+    return rows.where(F.col(column).between(*range_of(wanted, wanted_column)))

@@ -11,24 +11,24 @@ _CALENDAR = "year(billing_date)::INT AS billing_year, month(billing_date)::INT A
 
 _STAGES = """
 in_range AS (SELECT * FROM billing_summary WHERE dts >= TIMESTAMP '2015-01-01'),
-invoiced AS (
+invoiced AS MATERIALIZED (
     SELECT b.*, i.invoiceno, i.accountno, i.amount
     FROM in_range b JOIN invoice_master i ON i.bill_key = b.bill_id),
-with_reading AS (
+with_reading AS MATERIALIZED (
     SELECT b.*, r.reading_id, r.meterno, r.reading_date, r.rate_code, r.details
     FROM invoiced b JOIN meter_reading r ON r.bill_id = b.invoiceno AND r.billed = 'Y'),
-linked AS (
+linked AS MATERIALIZED (
     SELECT b.*, m.frommeterreadingid
     FROM with_reading b JOIN meters_to_bill m
       ON m.accountno = b.accountno AND m.meterno = b.meterno
      AND m.tometerreadingid = b.reading_id AND m.billed = 'Y'),
-with_register AS (
+with_register AS MATERIALIZED (
     SELECT b.*, t.description AS usage_type
     FROM (SELECT * EXCLUDE (details), unnest(details) AS detail FROM linked) b
     JOIN code_lists t ON t.list_name = 'rate_item_type' AND t.code = b.detail.rate_item_type_id
     JOIN code_lists c ON c.list_name = 'reading_class' AND c.code = t.parent_code
     WHERE c.description <> 'KW'),
-with_usage AS (
+with_usage AS MATERIALIZED (
     SELECT * EXCLUDE (detail), detail.reading_value, unnest(detail.usages) AS used
     FROM with_register),
 opened AS MATERIALIZED (
@@ -208,6 +208,15 @@ SELECT c.*, coalesce(billed_amount, 0)::DECIMAL(28,2) AS stored_amount,
 FROM charged c LEFT JOIN ({BILLING_FULL_LOAD}) s USING (account_number, billing_date)
 WHERE billing_year IS NULL OR difference <> 0"""
 
+DEMAND_WITHOUT_BILL = f"""
+{_runs(_FULL)}
+SELECT d.account_number, d.reading_date, demand, b.reading_date AS nearest_reading_date
+FROM (SELECT * FROM daily_demand ANTI JOIN run_1 USING (account_number, reading_date)) d
+LEFT JOIN run_1 b USING (account_number)
+QUALIFY row_number() OVER (
+    PARTITION BY d.account_number, d.reading_date
+    ORDER BY abs(b.reading_date - d.reading_date), b.reading_date) = 1"""
+
 BILLING_SOURCE_INTEGRITY = " UNION ALL ".join(
     f"""
     SELECT '{table}.{column}' AS ref_column, count(*) AS total_rows,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.evaluation import evaluated_once
 from meterflow.functions.times import log_stamp
-from meterflow.session import materialize, run_together
+from meterflow.session import materialize, run_together, spread
 from meterflow.sources.landing import landed_files
 from meterflow.sources.text_files import write_lines_by
 from meterflow.sources.warehouse import TableSpec, Warehouse
@@ -27,12 +27,12 @@ DEFAULT_CHAIN = "FORWARD"
 COUNTED_TARGET = "ACCEPT"
 LISTING_COLUMNS = ["file_id", "origin", "captured_at"]
 
-_COUNTER = r"([0-9]{1,18})"
-_SKIPPED = r"(?:\s++\S++)"
-# Packets and bytes, five other tokens, source and destination.
-_RULE = rf"(?s)\A\s*+{_COUNTER}\s++{_COUNTER}{_SKIPPED}{{5}}\s++(\S++)\s++(\S++).*"
-# Four tokens, packets, one token, bytes.
-_HEADER = rf"\A\S++{_SKIPPED}{{3}}\s++{_COUNTER}{_SKIPPED}\s++{_COUNTER}(?!\S)"
+_COUNTER = r"(\d{1,18})(?!\S)"
+_TOKEN = r"(?:\s++\S++)"
+# A rule begins with packets and bytes; its tokens 7 and 8, from 0, are source and destination.
+_RULE = rf"\A\s*+{_COUNTER}\s++{_COUNTER}{_TOKEN}{{7}}"
+# A header has packets and bytes as its tokens 4 and 6.
+_HEADER = rf"\A\S++{_TOKEN}{{3}}\s++{_COUNTER}{_TOKEN}\s++{_COUNTER}"
 
 PAIR_COUNTERS = TableSpec(
     "pair_counters",
@@ -41,13 +41,14 @@ PAIR_COUNTERS = TableSpec(
 )
 RULE_QUARANTINE = TableSpec(
     "counter_quarantine",
-    "file_id bigint, origin string, captured_at timestamp_ntz, line_no int, line string",
+    """file_id bigint, origin string, captured_at timestamp_ntz, line_no int, line string,
+    reason string""",
 )
 
 
 def _listings(files: DataFrame) -> DataFrame:
     lines = F.split(F.coalesce("body", F.lit("")), "\n")
-    return files.select(
+    return spread(files).select(
         "file_id", "origin", F.col("modified_at").alias("captured_at"), lines.alias("lines")
     )
 
@@ -63,10 +64,10 @@ def _is_rule(line: Column, chain: str) -> Column:
 def _with_pairs(listings: DataFrame, chain: str) -> DataFrame:
     """Add ``pairs``: the last valid rule of each address pair, in the order of the pairs' text."""
     valid = F.filter("lines", lambda line: _is_rule(line, chain) & line.rlike(_RULE))
-    tokens = F.transform(valid, lambda line: F.split(F.regexp_replace(line, _RULE, "$1 $2 $3 $4"), " "))
+    tokens = F.transform(valid, lambda line: F.regexp_extract_all(line, F.lit(r"\S++"), 0))
     by_pair = """sort_array(transform(tokens, (token, place) -> struct(
-        token[2] || ',' || token[3] AS pair, token[2] AS source_ip, place,
-        token[3] AS destination_ip, bigint(token[0]) AS packet_count,
+        token[7] || ',' || token[8] AS pair, token[7] AS source_ip, place,
+        token[8] AS destination_ip, bigint(token[0]) AS packet_count,
         bigint(token[1]) AS byte_count)))"""
     last_of_pair = """filter(rules, (rule, i) -> NOT (
         rule.pair <=> get(rules, i + 1).pair AND rule.source_ip <=> get(rules, i + 1).source_ip))"""
@@ -84,13 +85,15 @@ def pair_counters(files: DataFrame, chain: str = DEFAULT_CHAIN) -> DataFrame:
 
 
 def rejected_rules(files: DataFrame, chain: str = DEFAULT_CHAIN) -> DataFrame:
-    """The rule lines that are cut off or whose counters are not plain numbers, such as ``12K``."""
+    """The rule lines that are ``cut_off``, or that have a ``bad_counter`` such as ``12K``."""
     line = F.col("line")
+    is_whole = F.regexp_count(line, F.lit(r"\S++")) >= 9
     return (
         _listings(files)
         .selectExpr(*LISTING_COLUMNS, "posexplode_outer(lines) AS (place, line)")
         .where(_is_rule(line, chain) & ~line.rlike(_RULE))
         .selectExpr(*LISTING_COLUMNS, "place + 1 AS line_no", "line")
+        .withColumn("reason", F.when(is_whole, "bad_counter").otherwise("cut_off"))
     )
 
 
@@ -107,19 +110,25 @@ def log_lines(files: DataFrame, chain: str = DEFAULT_CHAIN) -> DataFrame:
         _with_pairs(_listings(files), chain)
         .withColumn("header", F.try_element_at(headers, F.lit(-1)))
         .withColumns({"chain_packets": total(1), "chain_bytes": total(2)})
-        .withColumn("line", line)
-        .selectExpr(*LISTING_COLUMNS, "chain_packets", "chain_bytes", "size(pairs) AS pairs", "line")
+        .withColumns({"line": line, "pairs": F.size("pairs")})
+        .selectExpr(*LISTING_COLUMNS, "chain_packets", "chain_bytes", "pairs", "line")
     )
 
 
+def quarantine_rules(files: DataFrame, warehouse: Warehouse, chain: str = DEFAULT_CHAIN) -> None:
+    """Record the rejected rule lines, once per listing."""
+    warehouse.table(RULE_QUARANTINE).append_absent(rejected_rules(files, chain), ["file_id"])
+
+
 def load_listings(files: DataFrame | str, warehouse: Warehouse, chain: str = DEFAULT_CHAIN) -> None:
     """Store the pair counters of the listings that are not stored yet, and quarantine bad rules."""
-    files = landed_files(warehouse.spark, files, FEED)
-    counters, quarantine = warehouse.table(PAIR_COUNTERS), warehouse.table(RULE_QUARANTINE)
+    files, table = landed_files(warehouse.spark, files, FEED), warehouse.table(PAIR_COUNTERS)
+    captures = files.withColumn("captured_at", F.col("modified_at"))
+    unseen = table.unseen(captures, ["file_id"], "captured_at")
     run_together(
         warehouse.spark,
-        partial(counters.append_absent, pair_counters(files, chain), ["file_id"]),
-        partial(quarantine.append_absent, rejected_rules(files, chain), ["file_id"]),
+        partial(quarantine_rules, files, warehouse, chain),
+        partial(table.append, pair_counters(unseen, chain)),
     )
 
 

@@ -21,6 +21,13 @@ def counter_pair_rows(spark: SparkSession, folder: str, chain: str = DEFAULT_CHA
     return warehouse.table(listings.PAIR_COUNTERS).read()
 
 
+def counter_rule_rejects(spark: SparkSession, folder: str, chain: str = DEFAULT_CHAIN) -> DataFrame:
+    """The quarantined rule lines, whose traffic is missing from the log, each with its reason."""
+    warehouse = Warehouse.scratch(spark)
+    listings.quarantine_rules(read_feed(spark, folder, FEED), warehouse, chain)
+    return warehouse.table(listings.RULE_QUARANTINE).read()
+
+
 def counter_log_lines(spark: SparkSession, folder: str, chain: str = DEFAULT_CHAIN) -> DataFrame:
     """The time-series line exported for each listing."""
     path = f"{scratch_folder(spark, 'export')}/counter_log"

@@ -20,6 +20,14 @@ WHERE NOT is_header AND contains(line, 'ACCEPT') AND len(t) >= 9
   AND regexp_full_match(t[1] || ' ' || t[2], '[0-9]{{1,18}} [0-9]{{1,18}}')
 QUALIFY place = max(place) OVER (PARTITION BY file_id, t[8], t[9])"""
 
+COUNTER_RULE_REJECTS = f"""
+WITH {_LINES}
+SELECT file_id, origin, captured_at, place::INT AS line_no, line,
+       if(len(t) < 9, 'cut_off', 'bad_counter') AS reason
+FROM lines
+WHERE NOT is_header AND contains(line, 'ACCEPT')
+  AND (len(t) < 9 OR NOT regexp_full_match(t[1] || ' ' || t[2], '[0-9]{{1,18}} [0-9]{{1,18}}'))"""
+
 COUNTER_LOG_LINES = f"""
 WITH {_LINES},
 headers AS (

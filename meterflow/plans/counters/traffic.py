@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import hour_start, seconds_between
 from meterflow.operators.merge import top_per_key
-from meterflow.operators.sequences import with_neighbours
+from meterflow.operators.sequences import time_chunks, with_neighbours
 from meterflow.session import materialize
 
 PAIR_KEY = ["origin", "source_ip", "destination_ip"]
@@ -23,7 +25,7 @@ def deltas(counters: DataFrame) -> DataFrame:
     linked = with_neighbours(
         counters,
         PAIR_KEY,
-        F.to_date("captured_at"),
+        time_chunks(counters, "captured_at", timedelta(weeks=1)),
         CAPTURE_ORDER,
         ["captured_at", "packet_count", "byte_count"],
     )

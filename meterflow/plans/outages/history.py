@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import month_start, seconds_between
 from meterflow.operators.joins import as_of_join
 from meterflow.operators.merge import last_per_key
-from meterflow.operators.sequences import collapse_runs, with_neighbours
+from meterflow.operators.sequences import collapse_runs, time_chunks, with_neighbours
 from meterflow.plans.outages.polls import accepted, county_rows, county_stations, total_of
 
 # An alert is raised at this share of meters out, and cleared only below the lower one.
@@ -30,6 +30,10 @@ ALERT_COLUMNS = [
 ]
 
 
+def _chunks(polls: DataFrame) -> Column:
+    return time_chunks(polls, "polled_at", timedelta(days=30))
+
+
 def _timeline(polls: DataFrame) -> DataFrame:
     """One poll per cooperative and time, with the ``previous`` and ``next`` poll's time and counts."""
     counts = accepted(polls).select(
@@ -43,7 +47,7 @@ def _timeline(polls: DataFrame) -> DataFrame:
     return with_neighbours(
         last_per_key(counts, ["origin", "polled_at"], ["file_id"]),
         ["origin"],
-        F.to_date("polled_at"),
+        _chunks(polls),
         ["polled_at"],
         ["polled_at", "counts"],
     ).withColumn("seconds_held", F.coalesce(seconds_between("polled_at", "next.polled_at"), F.lit(0)))
@@ -67,7 +71,7 @@ def episodes(polls: DataFrame) -> DataFrame:
     runs = collapse_runs(
         outages,
         ["county_id", "origin"],
-        F.to_date("polled_at"),
+        _chunks(polls),
         ["polled_at", "held_until"],
         lambda earlier, later: earlier["held_until"] == later["polled_at"],
         {"peak": F.min, "meter_seconds": F.sum},
@@ -122,7 +126,7 @@ def new_alerts(polls: DataFrame, given: DataFrame) -> DataFrame:
     )
     states = last_per_key(given, ["county_id"], order).selectExpr(*ALERT_COLUMNS, "false AS is_new")
     linked = with_neighbours(
-        signals.union(states), ["county_id"], F.to_date("polled_at"), [*order, "is_new"], ["alert"]
+        signals.union(states), ["county_id"], _chunks(polls), [*order, "is_new"], ["alert"]
     )
     turns = linked.where("is_new AND alert <> coalesce(previous.alert, 'cleared')")
     return turns.selectExpr(*ALERT_COLUMNS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.evaluation import evaluated_once
 from meterflow.operators.joins import broadcast_if_small
+from meterflow.session import spread
 from meterflow.sources.tables import code_list
 
 FEED = "outage"
@@ -83,7 +84,7 @@ def assess_polls(files: DataFrame, code_lists: DataFrame) -> DataFrame:
                       WHEN exists(counties, county -> county.meters_out IS NULL) THEN 'bad_count'
                  END"""
     return (
-        files.selectExpr("file_id", "origin", "modified_at AS polled_at", "body")
+        spread(files.selectExpr("file_id", "origin", "modified_at AS polled_at", "body"))
         .join(county_configuration(code_lists), "origin", "left")
         .select("*", evaluated_once(_parse(POLL_SCHEMA)).alias("parsed"))
         .selectExpr("*", f"{_is_sound('parsed')} AS is_read", "get(parsed.documents, 0).Areas AS areas")

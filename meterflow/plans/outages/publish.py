@@ -59,17 +59,22 @@ def quarantine_polls(polls: DataFrame, warehouse: Warehouse) -> None:
 
 def store_summaries(polls: DataFrame, warehouse: Warehouse) -> None:
     """Add the summary rows of the polls that are not stored yet."""
-    warehouse.table(OUTAGE_SUMMARY).append_absent(summary_rows(polls), ["file_id"])
+    table = warehouse.table(OUTAGE_SUMMARY)
+    table.append(summary_rows(table.unseen(polls, ["file_id"], "polled_at")))
 
 
-def load_polls(files: DataFrame | str, code_lists: DataFrame, warehouse: Warehouse) -> None:
-    """Summarise or quarantine polls: landed rows, or a folder with a subfolder per cooperative."""
+def load_polls(files: DataFrame | str, code_lists: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Summarise or quarantine polls, and return them as assessed.
+
+    ``files`` are landed rows, or a folder of polls with a subfolder per cooperative.
+    """
     polls = assess_once(landed_files(warehouse.spark, files, FEED), code_lists)
     run_together(
         warehouse.spark,
         partial(quarantine_polls, polls, warehouse),
         partial(store_summaries, polls, warehouse),
     )
+    return polls
 
 
 def xml_documents(polls: DataFrame) -> DataFrame:
@@ -80,10 +85,11 @@ def xml_documents(polls: DataFrame) -> DataFrame:
         identity = {"id": xml_text(county["county_id"]), "name": xml_text(county["county"])}
         return fill_template(REGION_XML, counts=counts, **identity)
 
+    totals = fill_template(COUNTS_XML, out=total_of("meters_out"), served=total_of("meters_served"))
     document = fill_template(
         DOCUMENT_XML,
         origin=xml_attribute("origin"),
-        counts=fill_template(COUNTS_XML, out=total_of("meters_out"), served=total_of("meters_served")),
+        counts=totals,
         regions=F.array_join(F.transform("counties", region), ""),
     )
     return accepted(polls).select(*POLL_COLUMNS, document.alias("xml_text"))

@@ -10,9 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.operators.joins import range_of
 from meterflow.plans.outages import history, polls, publish, risk
 from meterflow.plans.weather.parse import observations
-from meterflow.plans.weather.queries import weather_daily_summary
+from meterflow.plans.weather.reports import daily_summary
 from meterflow.session import materialize, scratch_folder
 from meterflow.sources.tables import read_feed, read_table
 from meterflow.sources.warehouse import Warehouse
@@ -22,6 +23,13 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_feed(spark, folder, polls.FEED), read_table(spark, folder, "code_lists")
 
 
+def _weather_while_polled(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """The observations from the day before the first poll to the day of the last."""
+    first, last = map(F.to_date, range_of(files, "modified_at"))
+    all_weather = observations(read_table(spark, folder, "weather_lines"))
+    return all_weather.where(F.to_date("measurement_time").between(first - 1, last))
+
+
 def outage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The stored summary: meters out and served in each poll, per county and in total."""
     warehouse = Warehouse.scratch(spark)
@@ -61,7 +69,7 @@ def outage_reliability(spark: SparkSession, folder: str) -> DataFrame:
 def outage_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Every county outage count with the weather at the time."""
     files, code_lists = _inputs(spark, folder)
-    weather = observations(read_table(spark, folder, "weather_lines"))
+    weather = _weather_while_polled(spark, folder, files)
     return history.with_weather(polls.assess_polls(files, code_lists), code_lists, weather)
 
 
@@ -70,7 +78,7 @@ def outage_risk_model(
 ) -> DataFrame:
     """The risk of each county-day from ``score_from`` on, learnt from the days before."""
     files, code_lists = _inputs(spark, folder)
-    weather = weather_daily_summary(spark, folder)
+    weather = daily_summary(_weather_while_polled(spark, folder, files))
     days = materialize(risk.county_days(polls.assess_polls(files, code_lists), code_lists, weather))
     model_path = f"{scratch_folder(spark, 'model')}/outage_risk"
     risk.train(days.where(F.col("risk_date") < score_from), model_path)

@@ -64,6 +64,12 @@ FROM county_rows GROUP BY file_id, origin, polled_at"""
 
 OUTAGE_POLL_REJECTS = f"WITH {_POLLS} SELECT * FROM judged WHERE reason IS NOT NULL"
 
+FEED_HEALTH = f"""
+WITH {_POLLS}
+SELECT origin, polled_at::DATE AS poll_date, count(*) AS polls, count(reason) AS rejected_polls,
+       max(polled_at) FILTER (reason IS NULL) AS last_accepted_at
+FROM judged GROUP BY ALL"""
+
 OUTAGE_XML_PUBLISH = f"""
 WITH {_POLLS}
 SELECT file_id, origin, polled_at,

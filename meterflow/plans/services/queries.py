@@ -25,7 +25,8 @@ def _backlog_then_latest(spark: SparkSession, folder: str) -> list[DataFrame]:
     """The exports as a new warehouse gets them: one catch-up run, then a regular one."""
     exports = _exports(spark, folder)
     (latest,) = exports.agg(F.max("export_date")).first()
-    return [exports.where(F.col("export_date") < latest), exports.where(F.col("export_date") == latest)]
+    is_latest = F.col("export_date") == latest
+    return [exports.where(~is_latest), exports.where(is_latest)]
 
 
 def _synced(spark: SparkSession, folder: str, meters: DataFrame | None = None) -> Warehouse:
@@ -69,6 +70,20 @@ def route_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return routes.visiting_order(_routed_accounts(spark, folder))
 
 
+def route_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Meters that the meter export puts on several routes: each lost route beside the winner."""
+    return routes.conflicting_routes(read_table(spark, folder, "service_meters"))
+
+
+def service_export_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantined export rows, which lack an account number or a location id."""
+    warehouse = Warehouse.scratch(spark)
+    sync.quarantine_rows(_exports(spark, folder), warehouse)
+    identity = ["accountno", "location_id", "meterno", "customer_name"]
+    rejects = warehouse.table(sync.EXPORT_QUARANTINE).read()
+    return rejects.select(*sync.EXPORT_ORDER, "reason", *identity)
+
+
 def service_trial_load(spark: SparkSession, folder: str, row_limit: int = TRIAL_ROWS) -> DataFrame:
     """The accounts that a trial run on the first rows of the latest export stores."""
     warehouse, exports = Warehouse.scratch(spark), _exports(spark, folder)

@@ -1,11 +1,13 @@
-"""The meter readers' route sheets."""
+"""The meter readers' route sheets, and the meters whose route is in doubt."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.operators.joins import lookup_join
 from meterflow.operators.sequences import range_chunks, with_neighbours, with_sums_before
+from meterflow.plans.services.sync import meter_routes
 
 
 def visiting_order(accounts: DataFrame) -> DataFrame:
@@ -22,11 +24,22 @@ def visiting_order(accounts: DataFrame) -> DataFrame:
         F.when(is_number, F.col("route_seq").try_cast("int")).alias("seq_no"),
     )
     book, order = ["route_book"], [F.asc_nulls_last("seq_no"), "accountno"]
-    chunked = range_chunks(stops, [*book, *order])
-    numbered = with_sums_before(chunked, book, F.col("chunk"), order, {"stops_before": F.lit(1)})
-    return with_neighbours(numbered, book, "chunk", order, ["accountno", "seq_no"]).selectExpr(
+    chunked, chunk = range_chunks(stops, [*book, *order]), F.col("chunk")
+    numbered = with_sums_before(chunked, book, chunk, order, {"stops": F.lit(1)})
+    return with_neighbours(numbered, book, chunk, order, ["accountno", "seq_no"]).selectExpr(
         *stops.columns,
         "int(stops_before + 1) AS stop_no",
         "next.accountno AS next_accountno",
         "(seq_no = previous.seq_no OR seq_no = next.seq_no) IS TRUE AS seq_clash",
     )
+
+
+def conflicting_routes(meters: DataFrame) -> DataFrame:
+    """The routes that a meter is listed with but does not get, since a later row overrides them."""
+    listed = (
+        meters.dropna(subset=["meterno", "meter_book", "book_sequence"])
+        .groupBy("meterno", F.expr("meter_book AS lost_book"), F.expr("book_sequence AS lost_seq"))
+        .agg(F.expr("count(*) AS lost_rows"))
+    )
+    compared = lookup_join(listed, meter_routes(meters), ["meterno"])
+    return compared.where("lost_book <> route_book OR lost_seq <> route_seq")

@@ -59,6 +59,23 @@ SELECT *, (row_number() OVER walk)::INT AS stop_no, lead(accountno) OVER walk AS
        count(seq_no) OVER (PARTITION BY route_book, seq_no) > 1 AS seq_clash
 FROM stops WINDOW walk AS (PARTITION BY route_book ORDER BY seq_no NULLS LAST, accountno)"""
 
+ROUTE_CONFLICTS = """
+WITH complete AS (
+    SELECT * FROM service_meters WHERE meterno || meter_book || book_sequence IS NOT NULL),
+winners AS (SELECT * FROM complete QUALIFY row_no = max(row_no) OVER (PARTITION BY meterno))
+SELECT meterno, c.meter_book AS lost_book, c.book_sequence AS lost_seq, count(*) AS lost_rows,
+       w.meter_book AS route_book, w.book_sequence AS route_seq
+FROM complete c JOIN winners w USING (meterno)
+WHERE c.meter_book <> w.meter_book OR c.book_sequence <> w.book_sequence GROUP BY ALL"""
+
+SERVICE_EXPORT_REJECTS = " UNION ALL ".join(
+    f"""
+    SELECT export_date, row_no, 'missing_{key}' AS reason, accountno, location_id, meterno,
+           customer_name
+    FROM service_export WHERE {key} IS NULL"""
+    for key in ("accountno", "location_id")
+)
+
 SERVICE_TRIAL_LOAD = f"""
 SELECT accountno, row_no, location_id, {_text("meterno customer_name")},
        coalesce(acct_status, '') AS status, {_text("rate_code")},

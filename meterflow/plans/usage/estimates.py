@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import month_start
-from meterflow.operators.joins import lookup_join
 from meterflow.operators.merge import upsert
 from meterflow.operators.sequences import with_sums_before
 from meterflow.plans.usage.energy import billed_energy
@@ -75,15 +74,14 @@ def stratified_sample(account_usage: DataFrame, one_in: int = 10, seed: int = 1)
         .groupBy("accountno")
         .agg(F.expr("min(rate_code) AS stratum"), F.expr("sum(usage_qty) AS kwh"))
     ).selectExpr("*", f"xxhash64({seed}, accountno) AS lot")
-    sizes = accounts.groupBy("stratum").agg(F.expr("count(*) AS stratum_size"))
     placed = with_sums_before(
-        accounts, ["stratum"], F.expr("lot >> 52"), ["lot", "accountno"], {"ahead": F.lit(1)}
+        accounts, ["stratum"], F.expr("lot >> 52"), ["lot", "accountno"], {"accounts": F.lit(1)}
     )
-    return (
-        lookup_join(placed, sizes, ["stratum"])
-        .selectExpr("*", f"(stratum_size + {one_in - 1}) DIV {one_in} AS drawn")
-        .where("ahead < drawn")
-        .selectExpr(
-            "accountno", "stratum", "kwh", "stratum_size", "stratum_size / drawn AS sample_weight"
-        )
+    drawn = f"((accounts_overall + {one_in - 1}) DIV {one_in})"
+    return placed.where(f"accounts_before < {drawn}").selectExpr(
+        "accountno",
+        "stratum",
+        "kwh",
+        "accounts_overall AS stratum_size",
+        f"accounts_overall / {drawn} AS sample_weight",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.times import month_number, month_start
 from meterflow.operators.merge import top_per_key
-from meterflow.operators.sequences import collapse_runs, with_sums_before
+from meterflow.operators.sequences import collapse_runs, time_chunks, with_sums_before
 from meterflow.plans.services.history import account_versions, export_dates
 from meterflow.plans.usage.energy import billed_energy, monthly_energy
 
@@ -78,7 +78,7 @@ def zero_streaks(account_usage: DataFrame, meter_reading: DataFrame, shortest: i
     runs = collapse_runs(
         readings,
         ["meterno"],
-        F.to_date("reading_date"),
+        time_chunks(readings, "reading_date"),
         ["reading_date", "reading_id", "is_zero"],
         lambda earlier, later: earlier["is_zero"] == later["is_zero"],
     )
@@ -152,23 +152,17 @@ def block_frequency(account_usage: DataFrame, block_kwh: int = BLOCK_KWH) -> Dat
         .groupBy("rate_code", F.expr(f"used DIV {block_kwh} * {block_kwh} AS block_from"))
         .agg(F.expr("count(*) AS readings"), F.expr("CAST(sum(used) AS decimal(28,3)) AS kwh"))
     )
-    totals = blocks.groupBy("rate_code").agg(F.expr("sum(readings) AS all_readings"))
     running = with_sums_before(
         blocks,
         ["rate_code"],
         F.expr(f"block_from DIV {block_kwh * _BLOCKS_PER_CHUNK}"),
         ["block_from"],
-        {"readings_below": F.col("readings"), "kwh_below": F.col("kwh")},
+        {"readings": F.col("readings"), "kwh": F.col("kwh")},
     )
-    capped = f"(block_from + {block_kwh}BD) * (all_readings - cumulative_readings)"
-    return (
-        running.join(totals, "rate_code")
-        .selectExpr(
-            *blocks.columns,
-            "readings_below + readings AS cumulative_readings",
-            "CAST(kwh_below + kwh AS decimal(28,3)) AS cumulative_kwh",
-            "all_readings",
-        )
-        .selectExpr("*", f"CAST(cumulative_kwh + {capped} AS decimal(28,3)) AS consolidated_kwh")
-        .drop("all_readings")
+    capped = f"(block_from + {block_kwh}BD) * (readings_overall - readings_before - readings)"
+    return running.selectExpr(
+        *blocks.columns,
+        "readings_before + readings AS cumulative_readings",
+        "CAST(kwh_before + kwh AS decimal(28,3)) AS cumulative_kwh",
+        f"CAST(kwh_before + kwh + {capped} AS decimal(28,3)) AS consolidated_kwh",
     )

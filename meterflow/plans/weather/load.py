@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.times import year_and_month
 from meterflow.operators import dimensions
 from meterflow.operators.joins import lookup_join
 from meterflow.operators.merge import first_per_key
@@ -24,7 +25,7 @@ from meterflow.plans.weather.parse import (
     parsed_lines,
     rejected_lines,
 )
-from meterflow.session import materialize, materialize_with, run_together
+from meterflow.session import materialize, run_together
 from meterflow.sources.landing import read_weather_pages
 from meterflow.sources.warehouse import TableSpec, Warehouse
 
@@ -35,10 +36,10 @@ OBSERVATIONS = TableSpec(
             "station string, measurement_time timestamp_ntz",
             *(f"{name} double" for name in MEASURES),
             *(f"{name}_id bigint" for name in LABELS),
-            "fetched_at timestamp_ntz, year int",
+            "fetched_at timestamp_ntz, year int, month int",
         ]
     ),
-    partition_by=("year",),
+    partition_by=("year", "month"),
 )
 WEATHER_DIMENSIONS = TableSpec(
     "weather_dimensions", "dim_name string, dim_value string, dim_id bigint, first_seen date"
@@ -70,21 +71,15 @@ def load_weather(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _add_observations(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     table, members = warehouse.table(OBSERVATIONS), warehouse.table(WEATHER_DIMENSIONS)
-    incoming, span = materialize_with(
-        observations(lines).withColumn("year", F.year("measurement_time")),
-        first="string(min(measurement_time))",
-        last="string(max(measurement_time))",
-    )
-    first, last = (F.lit(span[end]).cast("timestamp_ntz") for end in ("first", "last"))
-    rivals = table.read().where(
-        F.col("year").between(F.year(first), F.year(last))
-        & F.col("measurement_time").between(first, last)
-    )
-    added = incoming.join(rivals, OBSERVATION_KEY, "left_anti")
+    incoming = materialize(observations(lines).drop(*LINE_KEY))
+    added = table.unseen(incoming, OBSERVATION_KEY, "measurement_time")
+    if added is not incoming:
+        added = materialize(added)
     # Dimensions go first: a stop in between leaves members that a restart finds, never unknown ids.
     labels = dimensions.values_seen(added.withColumn("day", F.to_date("fetched_at")), LABELS, "day")
     members.append(dimensions.new_members(members.read(), labels))
-    table.append(dimensions.encode(added, members.read(), LABELS))
+    encoded = dimensions.encode(added, members.read(), LABELS)
+    table.append(encoded.withColumns(year_and_month("measurement_time")))
     return added
 
 
@@ -114,12 +109,12 @@ def audit_lines(lines: DataFrame) -> DataFrame:
         .distinct()
     )
     winners = first_per_key(parsed, OBSERVATION_KEY, ARRIVAL_ORDER).select(
-        *OBSERVATION_KEY, F.struct(*LINE_KEY, "reading").alias("winner")
+        *OBSERVATION_KEY, F.struct(*LINE_KEY).alias("winner"), F.col("reading").alias("stored")
     )
     return lookup_join(parsed, winners, OBSERVATION_KEY).selectExpr(
         *LINE_KEY,
         *OBSERVATION_KEY,
         "reading.temperature",
-        "IF(fetch_id = winner.fetch_id AND line_no = winner.line_no, 'Adding', 'Exists') AS outcome",
-        "reading <> winner.reading AS differs",
+        "IF(struct(fetch_id, line_no) = winner, 'Adding', 'Exists') AS outcome",
+        "reading <> stored AS differs",
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.evaluation import evaluated_once
 from meterflow.functions.text import strip
 from meterflow.operators.merge import first_per_key
+from meterflow.session import spread
 
 # The fields of a data line, in order.
 FIELDS = [
@@ -40,79 +41,75 @@ OBSERVATION_COLUMNS = [*OBSERVATION_KEY, *VALUES, "fetched_at"]
 LINE_KEY = ["fetch_id", "line_no"]
 ARRIVAL_ORDER = ["fetched_at", *LINE_KEY]
 
-_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+"
+_NUMBER = r"-?\d++(?:\.\d++)?+"
 _PATTERNS = {
     **dict.fromkeys(FIELDS, "[^,]*+"),
     **dict.fromkeys(MEASURES, _NUMBER),
     **{name: f"(?:{_NUMBER}|{word})" for name, word in ZERO_WORDS.items()},
-    "measurement_time": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    "measurement_time": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
-_IS_REAL_TIME = "try_cast(substring_index(record, ',', -1) AS timestamp_ntz) IS NOT NULL"
+_ENDING = rf"(?s:.{{{len(LINE_ENDING) - 1}}})\P{{IsWhite_Space}}\p{{IsWhite_Space}}*+"
+_WELL_FORMED = rf"\A{','.join(_PATTERNS.values())}{_ENDING}\z"
 
 
 def _field(name: str) -> str:
     return f"get(fields, {FIELDS.index(name)})"
 
 
-def _fits(name: str) -> Column:
-    return F.expr(_field(name)).rlike(rf"\A{_PATTERNS[name]}\z")
-
-
-def _is_valid() -> Column:
-    """One pass over the record decides; only rejects are then examined field by field."""
-    return F.col("record").rlike(rf"\A{','.join(_PATTERNS.values())}\z") & F.expr(_IS_REAL_TIME)
-
-
 def _typed(name: str) -> str:
     text = _field(name)
-    if name in LABELS:
-        return f"{text} AS {name}"
     if name in ZERO_WORDS:
         text = f"IF({text} = '{ZERO_WORDS[name]}', '0', {text})"
-    return f"try_cast({text} AS {'double' if name in MEASURES else 'timestamp_ntz'}) AS {name}"
+    return f"try_cast({text} AS double) AS {name}" if name in MEASURES else f"{text} AS {name}"
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
-    """Drop headers, blanks and comments, and add ``record``: the line without its ending."""
-    stripped = strip("line")
-    record = F.left(stripped, F.length(stripped) - len(LINE_ENDING))
+    """Drop headers, blanks and comments. Valid lines get ``fields`` and a ``measurement_time``.
+
+    One pass of a pattern over the line decides. Only rejects are later examined field by field.
+    """
+    fields = F.when(F.col("line").rlike(_WELL_FORMED), F.split("line", ",", len(FIELDS)))
+    time = F.expr(f"try_cast(left({_field('measurement_time')}, 19) AS timestamp_ntz)")
     return (
-        lines.where("contains(line, ':') AND contains(line, ',')")
-        .select("*", evaluated_once(record).alias("record"))
-        .withColumn("station", F.upper("station"))
+        spread(lines.where("contains(line, ':') AND contains(line, ',')"))
+        .select("*", evaluated_once(fields).alias("fields"))
+        .withColumns({"station": F.upper("station"), "measurement_time": time})
     )
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Every valid data line, with its values typed and its station in upper case."""
-    return (
-        _data_lines(lines)
-        .where(_is_valid())
-        .select("*", evaluated_once(F.split("record", ",")).alias("fields"))
-        .selectExpr("station", "page_date", *ARRIVAL_ORDER, *map(_typed, FIELDS[1:]))
-    )
+    valid = _data_lines(lines).where("measurement_time IS NOT NULL")
+    return valid.selectExpr(*OBSERVATION_KEY, *map(_typed, VALUES), *ARRIVAL_ORDER, "page_date")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every invalid data line once, with its ``reason`` and its first ``bad_field``."""
+
+    def fits(name: str) -> Column:
+        return F.expr(_field(name)).rlike(rf"\A{_PATTERNS[name]}\z")
+
+    record = F.left(strip("line"), F.length(strip("line")) - len(LINE_ENDING))
+    is_real_time = F.expr(f"try_cast({_field('measurement_time')} AS timestamp_ntz) IS NOT NULL")
     reason = (
         F.when(F.size("fields") != len(FIELDS), "field_count")
-        .when(~(_fits("measurement_time") & F.expr(_IS_REAL_TIME)), "bad_time")
+        .when(~(fits("measurement_time") & is_real_time), "bad_time")
         .otherwise("bad_number")
     )
-    bad_field = F.coalesce(*(F.when(~_fits(name), name) for name in MEASURES))
+    bad_field = F.coalesce(*(F.when(~fits(name), name) for name in MEASURES))
     return (
         _data_lines(lines)
-        .where(~_is_valid())
-        .select(*LINE_KEY, "station", "page_date", "line", "record")
+        .where("measurement_time IS NULL")
+        .select(*LINE_KEY, "station", "page_date", "line")
         .distinct()
-        .withColumn("fields", F.split("record", ","))
+        .withColumn("fields", F.split(record, ","))
         .withColumn("reason", reason)
         .withColumn("bad_field", F.when(F.expr("reason = 'bad_number'"), bad_field))
-        .drop("record", "fields")
+        .drop("fields")
     )
 
 
 def observations(lines: DataFrame) -> DataFrame:
     """One observation per station and time: that of the first valid line to arrive."""
-    return first_per_key(parsed_lines(lines), OBSERVATION_KEY, ARRIVAL_ORDER)
+    # The time comes first because it tells rows apart, which makes the sort cheap.
+    return first_per_key(parsed_lines(lines), ["measurement_time", "station"], ARRIVAL_ORDER)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import hour_start, seconds_between, station_day_path
-from meterflow.operators.sequences import collapse_runs, with_neighbours
+from meterflow.operators.sequences import collapse_runs, time_chunks, with_neighbours
 from meterflow.plans.weather.parse import parsed_lines
 
 # The weather service reports an unknown measure as this number.
@@ -72,7 +72,7 @@ def hourly_temperatures(observations: DataFrame, longest_gap: timedelta = LONGES
     spans = with_neighbours(
         _known_temperatures(observations).withColumnRenamed("measurement_time", "at"),
         ["station"],
-        F.to_date("at"),
+        time_chunks(observations, "at"),
         ["at"],
         ["at", "temperature"],
     ).withColumn("base_hour", hour_start("at"))
@@ -107,7 +107,7 @@ def freeze_spells(observations: DataFrame, longest_gap: timedelta = LONGEST_GAP)
     spells = collapse_runs(
         _known_temperatures(observations).selectExpr("*", f"temperature <= {FREEZING_F} AS freezing"),
         ["station"],
-        F.to_date("measurement_time"),
+        time_chunks(observations, "measurement_time"),
         ["measurement_time", "freezing"],
         same_spell,
         {"temperature": F.min},

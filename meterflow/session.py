@@ -63,17 +63,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and, in the same pass, compute named SQL aggregates over them."""
+def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and, in the same pass, count those that meet a SQL condition."""
     observation = Observation()
-    aggregates = [F.expr(metric).alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *aggregates)), observation.get
+    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
+    return stored, observation.get["matches"]
 
 
-def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count those that meet a SQL condition."""
-    stored, metrics = materialize_with(rows, matches=f"count_if({condition})")
-    return stored, metrics["matches"]
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a scan of few splits among all cores, ahead of costly parsing.
+
+    A large input has splits enough and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 >= cores:
+        return rows
+    return rows.repartition(cores)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

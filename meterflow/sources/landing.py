@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import utc_time
 from meterflow.sources.paths import SharedPath
+from meterflow.sources.tables import SCHEMAS, empty_table
 
 PAGE_FOLDERS = ("page_date", "station", "fetched_micros", "fetch_id")
-_PAGE_SCHEMA = "value string, page_date date, station string, fetched_micros bigint, fetch_id bigint"
+_PAGE_SCHEMA = (
+    "value string, page_date date, station string, fetched_micros bigint, fetch_id bigint"
+)
+_COUNTY_FILE_SCHEMA = """
+    counties array<struct<id string, name string>>, counts array<struct<name string, count bigint>>
+"""
 
 
 def read_landed_folder(spark: SparkSession, root: str, feed: str, pattern: str = "*") -> DataFrame:
@@ -20,12 +27,12 @@ def read_landed_folder(spark: SparkSession, root: str, feed: str, pattern: str =
 
     The columns are those of ``landed_files``, plus the raw ``content`` and its ``size_bytes``.
     A file's ``origin`` is the folder it lies in, relative to ``root``, and its time is UTC. Files
-    are opened only if ``body`` or ``content`` is used. As in all of Spark's file sources, empty
-    files and names that begin with ``.`` or ``_`` are passed over.
+    are opened only if ``body`` or ``content`` is used. As in all of Spark's file sources, names
+    that begin with ``.`` or ``_`` are passed over.
     """
     files = spark.read.load(root, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     below_root = F.substr("path", F.lit(len(SharedPath(spark, root).qualified()) + 2))
-    return files.select(
+    return _with_empty_files(files).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.lit(feed).alias("feed"),
         F.regexp_replace(below_root, r"/?[^/]*\z", "").alias("origin"),
@@ -37,11 +44,43 @@ def read_landed_folder(spark: SparkSession, root: str, feed: str, pattern: str =
     )
 
 
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Add the files of no bytes. Spark holds them in its listing but gives them no row."""
+    spark, listed = files.sparkSession, files.inputFiles()
+    if len(listed) == files.count():
+        return files
+    paths = spark.createDataFrame([(unquote(uri),) for uri in listed], "path string")
+    skipped = paths.join(files, "path", "left_anti").toLocalIterator()
+    times = [(path, SharedPath(spark, path).modified_millis()) for (path,) in skipped]
+    empty = spark.createDataFrame(times, "path string, millis bigint")
+    return files.union(empty.selectExpr("path", "timestamp_millis(millis)", "0L", "binary('')"))
+
+
 def landed_files(spark: SparkSession, files: DataFrame | str, feed: str) -> DataFrame:
     """Let a job take either rows of ``landed_files`` or the path of a folder of files."""
     return read_landed_folder(spark, files, feed) if isinstance(files, str) else files
 
 
+def read_county_file(spark: SparkSession, path: str, cooperative: str) -> DataFrame:
+    """Read a cooperative's counties from a JSON file, as rows of ``code_lists``::
+
+        {"counties": [{"id": 7001, "name": "Ash"}], "counts": [{"name": "Ash", "count": 4200}]}
+
+    ``counties`` is in report order, and ``counts`` gives the meters served by name.
+    """
+    settings = spark.read.json(path, _COUNTY_FILE_SCHEMA, multiLine=True, mode="FAILFAST")
+    counties = settings.selectExpr("posexplode(counties) AS (place, county)", "counts")
+    return counties.withColumn("parent_code", F.lit(cooperative)).selectExpr(
+        "county.id AS code",
+        "'county' AS list_name",
+        "county.name AS description",
+        "parent_code",
+        "place + 1 AS sort_no",
+        "try_element_at(map_from_entries(counts), county.name) AS served",
+        "string(NULL) AS station",
+    )
+
+
 def read_weather_pages(
     spark: SparkSession, root: str, day: date, stations: Sequence[str] | None = None
 ) -> DataFrame:
@@ -54,8 +93,10 @@ def read_weather_pages(
     Only that day's folder is listed. Station names match in any case.
     """
     folder = SharedPath(spark, root) / f"page_date={day}"
-    found = [str(folder)] if folder.exists() else []
-    pages = spark.read.schema(_PAGE_SCHEMA).option("basePath", root).text(found, wholetext=True)
+    if not folder.exists():
+        return empty_table(spark, SCHEMAS["weather_lines"])
+    reader = spark.read.schema(_PAGE_SCHEMA).option("basePath", root)
+    pages = reader.text(str(folder), wholetext=True)
     if stations is not None:
         pages = pages.where(F.upper("station").isin([station.upper() for station in stations]))
     return pages.select("*", F.posexplode(F.split("value", "\r?\n")).alias("place", "line")).select(

@@ -39,6 +39,9 @@ class SharedPath:
     def size(self) -> int:
         return self._files.getFileStatus(self._path).getLen()
 
+    def modified_millis(self) -> int:
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def subfolders(self) -> list[str]:
         entries = self._files.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "billing_summary": "bill_id bigint, dts timestamp_ntz, cycle_no int, posted_at timestamp_ntz",
@@ -50,6 +51,24 @@ SCHEMAS = {
 }
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that it drops joins and unions with it."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """Cast rows from any reader to a table's declared schema. Columns they lack become null."""
+    present = {column.lower() for column in rows.columns}
+    return rows.select(
+        *(
+            (F.col(field.name) if field.name in present else F.lit(None))
+            .cast(field.dataType)
+            .alias(field.name)
+            for field in StructType.fromDDL(SCHEMAS[name])
+        )
+    )
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")

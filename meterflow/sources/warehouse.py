@@ -20,18 +20,24 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterflow.operators.joins import range_of
 from meterflow.operators.merge import absent_rows
 from meterflow.session import scratch_folder
 from meterflow.sources.paths import SharedPath
+from meterflow.sources.tables import empty_table
 
-Partition = tuple[int, ...]
+Partition = tuple[int, int]
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Name, schema and layout of a table. Partition columns are calendar numbers, never null."""
+    """Name, schema and layout of a table.
+
+    A large table is partitioned by month: ``partition_by`` names its year and its month column.
+    """
 
     name: str
     schema: str
@@ -60,14 +66,13 @@ class StoredTable:
         folders = self._current()["folders"]
         if partitions is not None:
             folders = list(filter(self._belongs_to(partitions), folders))
-        reader = self._spark.read.schema(self._schema)
         if not folders:
-            return reader.parquet().limit(0)
-        paths = [f"{self._root}/{folder}" for folder in folders]
-        return reader.option("basePath", str(self._root)).parquet(*paths).to(self._schema)
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", str(self._root))
+        return reader.parquet(*(f"{self._root}/{folder}" for folder in folders)).to(self._schema)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions in which stored rows could meet ``rows``. The calendar bounds them."""
+        """The months in which stored rows could meet ``rows``."""
         if not self.exists():
             return []
         return [tuple(row) for row in rows.select(*self._partition_by).distinct().collect()]
@@ -79,6 +84,20 @@ class StoredTable:
         """Append the rows whose key is not stored, which makes repeating the call harmless."""
         self.append(absent_rows(rows, self.read(), keys) if self.exists() else rows)
 
+    def unseen(self, rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+        """The rows whose key is not stored, for a large table in which a key has one ``time``.
+
+        Only stored rows within the times of ``rows`` are read. ``rows`` is evaluated twice.
+        """
+        if not self.exists():
+            return rows
+        first, last = range_of(rows, time)
+        rivals = self.read().where(F.col(time).between(first, last))
+        if self._partition_by:
+            month = F.make_date(*self._partition_by, F.lit(1))
+            rivals = rivals.where(month.between(F.trunc(first, "month"), F.to_date(last)))
+        return absent_rows(rows, rivals, keys)
+
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the whole table. ``rows`` may be derived from the table itself."""
         self._write(rows, lambda folder: True, batch_id)
@@ -89,6 +108,11 @@ class StoredTable:
         """Drop the stored rows of ``partitions`` and add ``rows``, in one step."""
         self._write(rows, self._belongs_to(partitions), batch_id)
 
+    def compact(self) -> None:
+        """Rewrite a table that many small appends have left in many folders."""
+        rows = self.read()
+        self.overwrite(rows if self._partition_by else rows.hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, for a retention policy to clear away."""
         if not self._root.exists():

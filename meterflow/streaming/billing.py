@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterflow.functions.times import as_utc_instant, year_and_month
 from meterflow.plans.billing.extract import (
     BILL_KEY,
     HISTORY_START,
@@ -29,7 +30,7 @@ from meterflow.plans.billing.source import BillingSource
 from meterflow.session import materialize, run_together
 from meterflow.sources.tables import SCHEMAS
 from meterflow.sources.warehouse import TableSpec, Warehouse
-from meterflow.streaming.inbox import read_inbox, start_job
+from meterflow.streaming.inbox import read_inbox, start_job, start_writer
 
 DAILY_DEMAND = TableSpec(
     "daily_demand",
@@ -39,6 +40,30 @@ DAILY_DEMAND = TableSpec(
 )
 
 
+def start_bill_dedup(
+    inbox: str,
+    output: str,
+    warehouse: Warehouse,
+    lookback_days: int = NIGHTLY_LOOKBACK_DAYS,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Turn overlapping extracts of ``billing_summary`` into a Parquet feed with each bill once.
+
+    An extract may repeat the bills posted on its last ``lookback_days`` days. A bill's id is
+    remembered for that long and a day more, so the state does not grow with history. A bill that
+    first arrives later than that counts as a repeat.
+    """
+    first_sightings = (
+        read_inbox(warehouse.spark, inbox, SCHEMAS["billing_summary"])
+        .withColumn("posted", as_utc_instant("posted_at"))
+        .withWatermark("posted", f"{lookback_days + 1} days")
+        .dropDuplicatesWithinWatermark(["bill_id"])
+        .drop("posted")
+    )
+    writer = first_sightings.writeStream.format("parquet").option("path", output)
+    return start_writer("bill_dedup", writer, warehouse, every)
+
+
 def start_bill_load(
     inbox: str,
     source: BillingSource,
@@ -59,12 +84,11 @@ def start_bill_load(
         posted = replace(source, billing_summary=summaries.distinct()).narrowed()
         registers = billed_registers(posted, start).withColumn("loaded_on", F.to_date("posted_at"))
         bills = materialize(total_bills(registers, apart_by=["loaded_on"]))
-        winners = first_bills(bills, ["loaded_on", *BILL_PRECEDENCE])
-        rivals = table.read(table.partitions_of(winners))
+        unseen = table.unseen(bills, BILL_KEY, "billing_date")
         run_together(
             warehouse.spark,
             partial(quarantine_bills, warehouse, bills),
-            partial(table.append, winners.join(rivals, BILL_KEY, "left_anti")),
+            partial(table.append, first_bills(unseen, ["loaded_on", *BILL_PRECEDENCE])),
         )
 
     summaries = read_inbox(warehouse.spark, inbox, SCHEMAS["billing_summary"])
@@ -81,17 +105,17 @@ def start_demand_update(
     for nothing. Only the months that a delivery touches are rewritten.
     """
     table = warehouse.table(DAILY_DEMAND)
-    with_month = ["*", "year(reading_time) AS year", "month(reading_time) AS month"]
+    month = year_and_month("reading_time")
 
     def merge_demand(usage: DataFrame, batch_id: int) -> None:
         arrived = extract_demand(usage, start)
-        months = table.partitions_of(arrived.selectExpr(with_month))
+        months = table.partitions_of(arrived.withColumns(month))
         totals = (
             arrived.union(table.read(months).select(arrived.columns))
             .groupBy("account_number", "reading_time")
             .agg(F.sum("demand").alias("demand"))
         )
-        table.replace_partitions(daily_demand(totals).selectExpr(with_month), months, batch_id)
+        table.replace_partitions(daily_demand(totals).withColumns(month), months, batch_id)
 
     usage = read_inbox(warehouse.spark, inbox, SCHEMAS["account_usage"])
     return start_job("demand_update", usage, merge_demand, warehouse, every)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterflow.functions.times import year_and_month
 from meterflow.operators.merge import last_per_key
 from meterflow.plans.counters.listings import DEFAULT_CHAIN, FEED, PAIR_COUNTERS, pair_counters
 from meterflow.plans.counters.traffic import CAPTURE_ORDER, PAIR_KEY, deltas, hourly_traffic
@@ -23,10 +24,6 @@ HOURLY_TRAFFIC = TableSpec(
 LAST_COUNTERS = TableSpec("last_pair_counters", PAIR_COUNTERS.schema)
 
 
-def _with_month(rows: DataFrame, time: str) -> DataFrame:
-    return rows.selectExpr("*", f"year({time}) AS year", f"month({time}) AS month")
-
-
 def start_hourly_traffic(
     inbox: str, warehouse: Warehouse, chain: str = DEFAULT_CHAIN, every: str | None = None
 ) -> StreamingQuery:
@@ -40,10 +37,10 @@ def start_hourly_traffic(
     def add_traffic(files: DataFrame, batch_id: int) -> None:
         arrived = materialize(pair_counters(files, chain))
         counters = arrived.unionByName(last_counters.read())
-        months = hours.partitions_of(_with_month(arrived, "captured_at"))
+        months = hours.partitions_of(arrived.withColumns(year_and_month("captured_at")))
         totals = hourly_traffic(deltas(counters), hours.read(months))
         # The counters move on last: until then, a repeated batch finds the same deltas.
-        hours.replace_partitions(_with_month(totals, "hour_at"), months, batch_id)
+        hours.replace_partitions(totals.withColumns(year_and_month("hour_at")), months, batch_id)
         last_counters.overwrite(last_per_key(counters, PAIR_KEY, CAPTURE_ORDER), batch_id)
 
     files = read_inbox(warehouse.spark, inbox, SCHEMAS["landed_files"]).where(F.col("feed") == FEED)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterflow.sources.paths import SharedPath
 from meterflow.sources.warehouse import Warehouse
@@ -30,6 +30,19 @@ def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
 
 
+def start_writer(
+    name: str, writer: DataStreamWriter, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Start a streaming job, resuming where the job of that name last stopped.
+
+    With an interval such as ``"5 minutes"`` the job keeps running; without one it takes what has
+    arrived and stops. Progress is kept in the warehouse, beside the tables that it describes.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    progress = f"{warehouse.root}/_progress/{name}"
+    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+
+
 def start_job(
     name: str,
     stream: DataFrame,
@@ -37,16 +50,5 @@ def start_job(
     warehouse: Warehouse,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Feed a stream to ``apply_batch``, resuming where the job of that name last stopped.
-
-    With an interval such as ``"5 minutes"`` the job keeps running; without one it takes what has
-    arrived and stops. Progress is kept in the warehouse, beside the tables that it describes.
-    After a failure the last batch is applied again, which must be harmless.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{warehouse.root}/_progress/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    """Feed a stream to ``apply_batch``. After a failure the last batch is applied once more."""
+    return start_writer(name, stream.writeStream.foreachBatch(apply_batch), warehouse, every)

@@ -1,4 +1,4 @@
-"""Publishes outage polls as they land, and raises and clears alerts from them."""
+"""Publishes outage polls as they land, raises and clears alerts, and watches the feed."""
 
 from __future__ import annotations
 
@@ -8,21 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterflow.functions.times import as_utc_instant
+from meterflow.operators.merge import upsert
 from meterflow.plans.outages import publish
 from meterflow.plans.outages.history import new_alerts
 from meterflow.plans.outages.polls import FEED, assess_polls
-from meterflow.session import run_together
+from meterflow.session import materialize_counting, run_together
 from meterflow.sources.paths import SharedPath
 from meterflow.sources.tables import SCHEMAS
 from meterflow.sources.text_files import write_lines_by
 from meterflow.sources.warehouse import TableSpec, Warehouse
-from meterflow.streaming.inbox import read_inbox, start_job
+from meterflow.streaming.inbox import read_inbox, start_job, start_writer
 
 OUTAGE_ALERTS = TableSpec(
     "outage_alerts",
     """file_id bigint, county_id string, origin string, polled_at timestamp_ntz, alert string,
     meters_out bigint, meters_served bigint""",
 )
+FEED_HEALTH = TableSpec(
+    "outage_feed_health",
+    """origin string, poll_date date, polls bigint, rejected_polls bigint,
+    last_accepted_at timestamp_ntz""",
+)
 
 
 def _poll_files(warehouse: Warehouse, inbox: str) -> DataFrame:
@@ -34,7 +41,7 @@ def start_outage_publishing(
 ) -> StreamingQuery:
     """Summarise or quarantine each poll among arriving ``landed_files``, in whatever order.
 
-    The XML documents of a batch appear at once, under ``<xml_root>/batch=<n>/origin=<cooperative>``.
+    A batch's XML documents appear at once, under ``<xml_root>/batch=<n>/origin=<cooperative>``.
     """
 
     def write_documents(polls: DataFrame, batch_id: int) -> None:
@@ -52,7 +59,8 @@ def start_outage_publishing(
             partial(write_documents, polls, batch_id),
         )
 
-    return start_job("outage_publishing", _poll_files(warehouse, inbox), publish_polls, warehouse, every)
+    files = _poll_files(warehouse, inbox)
+    return start_job("outage_publishing", files, publish_polls, warehouse, every)
 
 
 def start_outage_alerts(
@@ -68,3 +76,39 @@ def start_outage_alerts(
         alerts.append(new_alerts(assess_polls(files, code_lists), alerts.read()), batch_id)
 
     return start_job("outage_alerts", _poll_files(warehouse, inbox), add_alerts, warehouse, every)
+
+
+def start_feed_health(
+    inbox: str,
+    code_lists: DataFrame,
+    warehouse: Warehouse,
+    lateness: str = "1 day",
+    every: str | None = None,
+) -> StreamingQuery:
+    """Count each cooperative's polls and rejected polls per UTC day, to show a feed going bad.
+
+    A day's row is updated as its polls land, until the polls are ``lateness`` past its end.
+    """
+    table = warehouse.table(FEED_HEALTH)
+
+    def store_days(days: DataFrame, batch_id: int) -> None:
+        # Spark commits its state only for a batch that is read in full, even a repeated one.
+        changed, count = materialize_counting(days)
+        if count:
+            table.overwrite(upsert(table.read(), changed, ["origin", "poll_date"]))
+
+    days = (
+        assess_polls(_poll_files(warehouse, inbox), code_lists)
+        .withColumn("polled", as_utc_instant("polled_at"))
+        .withWatermark("polled", lateness)
+        .groupBy("origin", F.window("polled", "1 day"))
+        .agg(
+            F.expr("to_date(min(polled_at)) AS poll_date"),
+            F.expr("count(*) AS polls"),
+            F.expr("count(reason) AS rejected_polls"),
+            F.expr("max(IF(reason IS NULL, polled_at, NULL)) AS last_accepted_at"),
+        )
+        .drop("window")
+    )
+    writer = days.writeStream.outputMode("update").foreachBatch(store_days)
+    return start_writer("feed_health", writer, warehouse, every)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterflow.operators.joins import range_of
 from meterflow.plans.billing.extract import IS_BILLED
 from meterflow.session import materialize
 from meterflow.sources.tables import SCHEMAS
@@ -75,7 +76,8 @@ def _unmatched(events: DataFrame, held: DataFrame, invoice_master: DataFrame) ->
     The grace period is at least a day, so if any of an invoice's postings of one day falls into
     it, the day's first or last one does. Only those two are kept and compared.
     """
-    invoices = invoice_master.select("bill_key", "invoiceno").distinct()
+    in_reach = F.col("bill_key").between(*range_of(events, "bill_key"))
+    invoices = invoice_master.where(in_reach).select("bill_key", "invoiceno").distinct()
     postings = (
         events.select("bill_key", "posted_at")
         .join(invoices, "bill_key")

@@ -111,6 +111,14 @@ def stream_outage_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.table(outages.OUTAGE_ALERTS).read()
 
 
+def stream_outage_feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cooperative's polls and rejected polls per day, counted as they land."""
+    warehouse, code_lists = Warehouse.scratch(spark), read_table(spark, folder, "code_lists")
+    start = partial(outages.start_feed_health, code_lists=code_lists, warehouse=warehouse)
+    replay(start, in_time_order(read_feed(spark, folder, polls.FEED), "modified_at"))
+    return warehouse.table(outages.FEED_HEALTH).read()
+
+
 def stream_counter_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly traffic per firewall, kept current from counter listings as they land."""
     warehouse = Warehouse.scratch(spark)
