@@ -11,35 +11,36 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.session import materialize_counting
+from meterflow.session import materialize, materialize_counting
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow ``node, parent`` rows to where they end, giving ``node, root, hops``.
 
     A node has at most one parent and there are no cycles. Roots have no row, in the input or the
-    result. In each pass a node jumps to where its target points, which doubles its reach.
+    result. In each pass a node jumps twice to where its target points, which triples its reach.
     """
-    walking, remaining = materialize_counting(
+    walking = materialize(
         pointers.selectExpr("node", "parent AS root", "1L AS hops", "false AS arrived")
     )
     settled = []
-    while remaining:
-        onward = reduce(DataFrame.union, settled, walking).toDF(
-            "root", "next_root", "next_hops", "next_arrived"
-        )
-        jumped = walking.where("NOT arrived").join(onward, "root", "left")
+    while True:
+        onward = reduce(DataFrame.union, settled, walking)
+        jumped = _jump(_jump(walking.where("NOT arrived"), onward), onward)
         settled.append(walking.where("arrived"))
-        walking, remaining = materialize_counting(
-            jumped.selectExpr(
-                "node",
-                "coalesce(next_root, root) AS root",
-                "hops + coalesce(next_hops, 0) AS hops",
-                "coalesce(next_arrived, true) AS arrived",
-            ),
-            "NOT arrived",
-        )
-    return reduce(DataFrame.union, settled, walking).drop("arrived")
+        walking, remaining = materialize_counting(jumped, "NOT arrived")
+        if not remaining:
+            return reduce(DataFrame.union, settled, walking).drop("arrived")
+
+
+def _jump(walking: DataFrame, onward: DataFrame) -> DataFrame:
+    targets = onward.toDF("root", "next_root", "next_hops", "next_arrived")
+    return walking.join(targets, "root", "left").selectExpr(
+        "node",
+        "coalesce(next_root, root) AS root",
+        "hops + coalesce(next_hops, 0) AS hops",
+        "coalesce(next_arrived, true) AS arrived",
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,20 +51,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes at least halve the nodes, and no step gathers the neighbours of a node.
     """
     edges, remaining = materialize_counting(_descending(edges))
-    forests = [edges.limit(0).toDF("node", "root")]
+    labels = edges.limit(0).toDF("node", "component")
     while remaining:
         attached = edges.groupBy("a").agg(F.min("b")).toDF("node", "parent")
         forest = follow_pointers(attached).drop("hops")
-        forests.append(forest)
-        for end in ("a", "b"):
-            edges = (
-                edges.join(forest.toDF(end, "root"), end, "left")
-                .withColumn(end, F.coalesce("root", end))
-                .drop("root")
-            )
-        edges, remaining = materialize_counting(_descending(edges))
-    merged = reduce(DataFrame.union, forests).toDF("node", "parent")
-    return follow_pointers(merged).selectExpr("node", "root AS component")
+        labels = _to_roots(labels, "component", forest).union(forest)
+        between_roots = _to_roots(_to_roots(edges, "a", forest), "b", forest)
+        edges, remaining = materialize_counting(_descending(between_roots))
+    return labels
+
+
+def _to_roots(rows: DataFrame, column: str, forest: DataFrame) -> DataFrame:
+    joined = rows.join(forest.toDF(column, "root"), column, "left")
+    return joined.withColumn(column, F.coalesce("root", column)).select(rows.columns)
 
 
 def _descending(edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.sources.paths import SharedPath
+from meterflow.sources.paths import SharedPath, input_paths
 
 BROADCAST_MAX_FILES = 16
 BROADCAST_MAX_BYTES = 4 * 1024 * 1024
@@ -20,10 +20,10 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES)
     ``lookup`` must not have more rows than those files. When they are large, or when it does not
     come from files, the choice of join is left to Spark.
     """
-    files = lookup.inputFiles()
+    files = input_paths(lookup)
     if not 0 < len(files) <= BROADCAST_MAX_FILES:
         return lookup
-    size = sum(SharedPath.from_uri(lookup.sparkSession, file).size() for file in files)
+    size = sum(SharedPath(lookup.sparkSession, file).size() for file in files)
     return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
@@ -77,7 +77,9 @@ def as_of_join(
         F.col(history_time).alias("_time"),
         F.struct(*attached).alias("_offer"),
     )
-    requests = rows.selectExpr("*", f"unix_date(to_date({row_time})) AS _day", f"{row_time} AS _time")
+    requests = rows.withColumns(
+        {"_day": F.unix_date(F.to_date(row_time)), "_time": F.col(row_time)}
+    )
     so_far = (
         Window.partitionBy(*keys, "_day")
         .orderBy("_time", F.isnull("_offer"))

@@ -66,17 +66,15 @@ def _overlay(
 ) -> DataFrame:
     updated = [column for column in source.columns if column not in keys]
     changes = source.select(*keys, F.struct(*updated).alias("_new"))
-    return target.join(changes, list(keys), how).selectExpr(
-        *(
-            f"IF({applies}, _new.`{name}`, `{name}`) AS `{name}`" if name in updated else f"`{name}`"
-            for name in target.columns
-        )
-    )
+    values = {name: F.expr(f"IF({applies}, _new.`{name}`, `{name}`)") for name in updated}
+    return target.join(changes, list(keys), how).withColumns(values).select(target.columns)
 
 
 def after_high_water(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], time: str
+    source: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """The source rows strictly later than their key's latest target row; all for a new key."""
-    marks = target.groupBy(*keys).agg(F.max(time).alias("_mark"))
-    return lookup_join(source, marks, keys).where(f"_mark IS NULL OR {time} > _mark").drop("_mark")
+    position = f"struct({', '.join(order)})"
+    marks = target.groupBy(*keys).agg(F.expr(f"max({position}) AS _mark"))
+    marked = lookup_join(source, marks, keys)
+    return marked.where(f"_mark IS NULL OR {position} > _mark").drop("_mark")

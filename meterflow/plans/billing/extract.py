@@ -143,7 +143,7 @@ def extract_demand(account_usage: DataFrame, start: date = HISTORY_START) -> Dat
 
 
 def daily_demand(demand: DataFrame) -> DataFrame:
-    """Keep each account's last demand of a ``reading_date``: a re-read corrects, it does not add."""
+    """Each account's last demand of a ``reading_date``: a re-read corrects, it does not add."""
     dated = demand.where("account_number IS NOT NULL").selectExpr(
         "*", "to_date(reading_time) AS reading_date"
     )

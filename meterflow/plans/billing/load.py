@@ -196,7 +196,7 @@ def restate_month(
     in_month = (F.col("dts") >= time_literal(first_day)) & (F.col("dts") < time_literal(next_month))
     bills = materialize(extract_bills(source.with_bills(in_month).narrowed(), history_start))
     demand = daily_demand(extract_demand(source.account_usage, history_start))
-    rows = with_demand(first_bills(bills), demand).selectExpr("*", "CAST(NULL AS date) AS loaded_on")
+    rows = with_demand(first_bills(bills), demand).selectExpr("*", "date(NULL) AS loaded_on")
     run_together(
         warehouse.spark,
         partial(quarantine_bills, warehouse, bills),

@@ -103,7 +103,7 @@ def demand_load_recent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demand_backfill(spark: SparkSession, folder: str, start: date = date(2016, 9, 1)) -> DataFrame:
-    """The nightly ``usage_data`` after repairing demand from ``start`` on, beside the old demand."""
+    """The nightly ``usage_data`` after repairing demand from ``start`` on, with the old demand."""
     source = BillingSource.read(spark, folder)
     warehouse = _rehearse(source, NIGHTLY_SCHEDULE)
     table = warehouse.table(USAGE_DATA)

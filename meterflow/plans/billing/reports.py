@@ -55,7 +55,7 @@ def revenue_by_period(billing_summary: DataFrame, invoice_master: DataFrame) ->
 
 
 def _months_of_periods(usage_data: DataFrame) -> DataFrame:
-    """One row per bill and ``month`` of its period, which runs from ``first_day`` to its reading."""
+    """One row per bill and ``month`` of its period, which begins on ``first_day``."""
     return (
         usage_data.where("billing_days >= 1")
         .selectExpr("*", "date_sub(reading_date, billing_days - 1) AS first_day")

@@ -27,15 +27,14 @@ def linked_groups(accounts: DataFrame, exports: DataFrame) -> DataFrame:
         .distinct()
         .join(accounts, "accountno", "left_semi")
     )
-    members = accounts.where("memberno IS NOT NULL").selectExpr("accountno", "'member ' || memberno")
+    members = accounts.selectExpr("accountno", "'member ' || memberno AS shared").dropna()
     claims = phones.union(members)
     lowest = claims.groupBy("shared").agg(F.min("accountno").alias("lowest"))
     links = lookup_join(claims, lowest, ["shared"]).selectExpr("accountno AS a", "lowest AS b")
     components = connected_components(links).toDF("accountno", "group_id")
     others = components.groupBy("group_id").count()
-    grouped = (
-        accounts.join(components, "accountno", "left")
-        .selectExpr("accountno", "coalesce(group_id, accountno) AS group_id")
+    grouped = accounts.join(components, "accountno", "left").selectExpr(
+        "accountno", "coalesce(group_id, accountno) AS group_id"
     )
     return lookup_join(grouped, others, ["group_id"]).selectExpr(
         "accountno", "group_id", "coalesce(count, 0) + 1 AS group_size"

@@ -58,7 +58,7 @@ def addressees(
     statuses: Sequence[str] = ACTIVE_STATUSES,
     role: str = PRIMARY_ROLE,
 ) -> DataFrame:
-    """The contacts to write to, with ``address``, ``zip_code`` and ``attention``; text unstripped."""
+    """The contacts to write to, as entered, with ``address``, ``zip_code`` and ``attention``."""
     attention_lines = F.filter("attrs", lambda attr: attr["attr_name"] == ATTENTION_ATTRIBUTE)
     active = _having_code(accounts, code_lists, "account_status", statuses)
     return contacts_in_role(active, code_lists, role).withColumns(
@@ -75,9 +75,11 @@ def mailing_list(contacts: DataFrame, service_meters: DataFrame) -> DataFrame:
 
     Names are ranked as they were entered, and only then is outer white space stripped.
     """
-    metered = contacts.join(service_meters.select("location_id", "rate_code"), "location_id", "left")
+    rates = service_meters.select("location_id", "rate_code")
+    metered = contacts.join(rates, "location_id", "left")
     ranked = with_rank(metered.select(*HEADINGS), NAME_ORDER, "name_rank")
-    rows = ranked.withColumns({name: strip(name) for name, kind in ranked.dtypes if kind == "string"})
+    texts = [name for name, kind in ranked.dtypes if kind == "string"]
+    rows = ranked.withColumns({name: strip(name) for name in texts})
     return rows.withColumn("csv_line", csv_line(rows.schema[name] for name in HEADINGS))
 
 

@@ -26,7 +26,7 @@ def export_registrations(meetings: DataFrame, year: int, path: str) -> DataFrame
 
 def turnout(meetings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per meeting, the members who came for the first time, came again or hold no account."""
-    known = accounts.where("memberno IS NOT NULL").selectExpr("memberno", "true AS known").distinct()
+    known = accounts.selectExpr("memberno", "true AS known").dropna().distinct()
     membership = known.agg(F.count("*")).scalar()
     last_time = F.lag("meetingyear").over(Window.partitionBy("memberno").orderBy("meetingyear"))
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.times import month_start, seconds_between
 from meterflow.operators.joins import as_of_join
-from meterflow.operators.merge import last_per_key
+from meterflow.operators.merge import after_high_water, last_per_key
 from meterflow.operators.sequences import collapse_runs, time_chunks, with_neighbours
 from meterflow.plans.outages.polls import accepted, county_rows, county_stations, total_of
 
@@ -35,7 +35,7 @@ def _chunks(polls: DataFrame) -> Column:
 
 
 def _timeline(polls: DataFrame) -> DataFrame:
-    """One poll per cooperative and time, with the ``previous`` and ``next`` poll's time and counts."""
+    """One poll per cooperative and time, beside the ``previous`` and the ``next``."""
     counts = accepted(polls).select(
         "file_id",
         "origin",
@@ -44,13 +44,14 @@ def _timeline(polls: DataFrame) -> DataFrame:
         F.col("counties.meters_out").alias("counts"),
         total_of("meters_served").alias("meters_served"),
     )
+    seconds_held = F.coalesce(seconds_between("polled_at", "next.polled_at"), F.lit(0))
     return with_neighbours(
         last_per_key(counts, ["origin", "polled_at"], ["file_id"]),
         ["origin"],
         _chunks(polls),
         ["polled_at"],
         ["polled_at", "counts"],
-    ).withColumn("seconds_held", F.coalesce(seconds_between("polled_at", "next.polled_at"), F.lit(0)))
+    ).withColumn("seconds_held", seconds_held)
 
 
 def episodes(polls: DataFrame) -> DataFrame:
@@ -112,7 +113,8 @@ def new_alerts(polls: DataFrame, given: DataFrame) -> DataFrame:
     """The alerts that polls cause, following the alerts already ``given``.
 
     Between the two thresholds a poll changes nothing, so such polls are dropped. Every other poll
-    sets its county's state outright, and is an alert if the poll before set the other state.
+    sets its county's state outright, and is an alert if the poll before set the other state. Polls
+    from before a county's last alert are repeats or out of date, and cause nothing.
     """
     alert = f"""CASE
         WHEN meters_out * 100BD >= meters_served * {ALERT_RAISE_PERCENT}BD THEN 'raised'
@@ -125,9 +127,8 @@ def new_alerts(polls: DataFrame, given: DataFrame) -> DataFrame:
         .selectExpr(*ALERT_COLUMNS, "true AS is_new")
     )
     states = last_per_key(given, ["county_id"], order).selectExpr(*ALERT_COLUMNS, "false AS is_new")
-    linked = with_neighbours(
-        signals.union(states), ["county_id"], _chunks(polls), [*order, "is_new"], ["alert"]
-    )
+    fresh = after_high_water(signals, given, ["county_id"], order)
+    linked = with_neighbours(fresh.union(states), ["county_id"], _chunks(polls), order, ["alert"])
     turns = linked.where("is_new AND alert <> coalesce(previous.alert, 'cleared')")
     return turns.selectExpr(*ALERT_COLUMNS)
 

@@ -71,7 +71,7 @@ def assess_polls(files: DataFrame, code_lists: DataFrame) -> DataFrame:
     """
     entries = """reverse(transform(areas, area -> struct(
         IF(schema_of_variant(area.County) = 'STRING', string(area.County), NULL) AS name,
-        IF(area.Count RLIKE r'\\A[0-9]{1,9}\\z', try_cast(area.Count AS bigint), NULL) AS count)))"""
+        IF(area.Count RLIKE r'\\A[0-9]{1,9}\\z', bigint(area.Count), NULL) AS count)))"""
     counties = """transform(configured, county -> struct(
         county.code AS county_id,
         county.description AS county,
@@ -87,11 +87,13 @@ def assess_polls(files: DataFrame, code_lists: DataFrame) -> DataFrame:
         spread(files.selectExpr("file_id", "origin", "modified_at AS polled_at", "body"))
         .join(county_configuration(code_lists), "origin", "left")
         .select("*", evaluated_once(_parse(POLL_SCHEMA)).alias("parsed"))
-        .selectExpr("*", f"{_is_sound('parsed')} AS is_read", "get(parsed.documents, 0).Areas AS areas")
+        .withColumn("is_read", F.expr(_is_sound("parsed")))
+        .withColumn("areas", F.expr("get(parsed.documents, 0).Areas"))
         .select("*", evaluated_once(F.when(~F.col("is_read"), _parse())).alias("skimmed"))
         .select("*", evaluated_once(F.expr(entries)).alias("entries"))
         .select("*", evaluated_once(F.expr(counties)).alias("counties"))
-        .selectExpr(*POLL_COLUMNS, "body", "entries.name AS names", "counties", f"{reason} AS reason")
+        .withColumn("reason", F.expr(reason))
+        .selectExpr(*POLL_COLUMNS, "body", "entries.name AS names", "counties", "reason")
     )
 
 
@@ -133,7 +135,7 @@ def unknown_counties(polls: DataFrame, code_lists: DataFrame) -> DataFrame:
     )
     return (
         accepted(polls)
-        .selectExpr("origin", "polled_at", "explode(array_except(names, counties.county)) AS county")
+        .selectExpr("*", "explode(array_except(names, counties.county)) AS county")
         .where("county IS NOT NULL")
         .groupBy("origin", "county")
         .agg(

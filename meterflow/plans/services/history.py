@@ -64,7 +64,8 @@ def change_feed(exports: DataFrame) -> DataFrame:
 
     def event(condition: str, day: str, field: str, kind: str, old="NULL", new="NULL") -> str:
         return f"""IF({condition}, struct({day} AS export_date, accountno, '{field}' AS field_name,
-            '{kind}' AS change_kind, string({old}) AS old_value, string({new}) AS new_value), NULL)"""
+            '{kind}' AS change_kind,
+            string({old}) AS old_value, string({new}) AS new_value), NULL)"""
 
     events = [
         event("before IS NULL AND export_no > 1", "export_date", "*", "added"),

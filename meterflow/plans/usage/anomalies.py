@@ -33,6 +33,7 @@ EVIDENCE = {
 
 def _meter_months(account_usage: DataFrame, readings: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per meter and month, so that the calendar bounds the windows per meter."""
+    usual_use = F.expr("median(IF(kwh > 0, kwh, NULL))").over(Window.partitionBy("meterno"))
     return materialize(
         billed_energy(account_usage, "reading_date")
         .join(readings, "reading_id")
@@ -43,7 +44,7 @@ def _meter_months(account_usage: DataFrame, readings: DataFrame, accounts: DataF
             F.expr("max(accountno) AS accountno"),
             F.expr("max(rate_code) AS rate_code"),
         )
-        .withColumn("median_kwh", F.median(F.expr("IF(kwh > 0, kwh, NULL)")).over(Window.partitionBy("meterno")))
+        .withColumn("median_kwh", usual_use)
         .join(accounts.select("accountno", "station"), "accountno", "left")
     )
 
@@ -79,7 +80,8 @@ def score_meters(
     in_order = Window.partitionBy("meterno").orderBy("usage_month")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     onward = in_order.rowsBetween(0, Window.unboundedFollowing)
-    clarity = f"IF(least(earlier, later) >= {MIN_SIDE_MONTHS}, abs(step) * sqrt(earlier * later), NULL)"
+    has_both_sides = f"least(earlier, later) >= {MIN_SIDE_MONTHS}"
+    clarity = f"IF({has_both_sides}, abs(step) * sqrt(earlier * later), NULL)"
     evidence = ", ".join(
         f"struct(double({strength}) AS strength, '{name}' AS name)"
         for name, strength in EVIDENCE.items()

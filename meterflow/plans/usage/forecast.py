@@ -38,7 +38,10 @@ def train(
         billed_energy(account_usage, "accountno")
         .where(F.col("reading_date") < time_literal(before))
         .groupBy("accountno", month_start("reading_date").alias("usage_month"))
-        .agg(F.expr("double(sum(usage_qty)) AS kwh"), F.expr("to_date(max(reading_date)) AS read_on"))
+        .agg(
+            F.expr("double(sum(usage_qty)) AS kwh"),
+            F.expr("to_date(max(reading_date)) AS read_on"),
+        )
         .withColumns(
             {
                 "training_months": F.count("*").over(account).cast("int"),

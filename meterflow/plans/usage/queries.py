@@ -71,7 +71,8 @@ def usage_forecast(
     spark: SparkSession, folder: str, first_month: date = date(2016, 7, 1), months: int = 6
 ) -> DataFrame:
     """Each account's predicted energy from ``first_month`` on, learnt from the months before."""
-    warehouse, periods = Warehouse.scratch(spark), period_weather(weather_daily_summary(spark, folder))
+    warehouse = Warehouse.scratch(spark)
+    periods = period_weather(weather_daily_summary(spark, folder))
     usage, accounts = read_tables(spark, folder, "account_usage", "account_master")
     forecast.train(usage, accounts, periods, warehouse, before=first_month)
     return forecast.predict(periods, warehouse, first_month, months)

@@ -67,7 +67,9 @@ def year_over_year(account_usage: DataFrame) -> DataFrame:
     )
 
 
-def zero_streaks(account_usage: DataFrame, meter_reading: DataFrame, shortest: int = 3) -> DataFrame:
+def zero_streaks(
+    account_usage: DataFrame, meter_reading: DataFrame, shortest: int = 3
+) -> DataFrame:
     """Each meter's runs of consecutive billed readings without energy use."""
     readings = (
         billed_energy(account_usage)
@@ -93,7 +95,7 @@ def zero_streaks(account_usage: DataFrame, meter_reading: DataFrame, shortest: i
 
 
 def by_service_status(account_usage: DataFrame, exports: DataFrame) -> DataFrame:
-    """Energy per month and per status that the account had in the last export before its reading."""
+    """Energy per month and per the account's status in the last export before its reading."""
     exports_so_far = F.filter(export_dates(exports), lambda export: export <= F.col("day"))
     statuses = account_versions(exports).select("accountno", "export_date", "acct_status")
     listing = """CASE WHEN export_date IS NULL THEN 'no_export'

@@ -37,7 +37,7 @@ def period_weather(weather_days: DataFrame) -> DataFrame:
 
 
 def with_weather(months: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add ``heating`` and ``cooling`` by ``station`` and ``read_on``, else by the area's weather."""
+    """Add ``heating`` and ``cooling`` by ``station`` and ``read_on``, else the area's."""
     area = periods.where("station IS NULL").selectExpr("read_on", "weather AS area")
     joined = lookup_join(lookup_join(months, periods, ["station", "read_on"]), area, ["read_on"])
     return joined.selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.plans.usage.energy import billed_energy
-from meterflow.session import materialize_counting, run_together
+from meterflow.session import materialize, run_together
 from meterflow.sources.warehouse import TableSpec, Warehouse
 
 QUARTERS = (1, 2, 3, 4)
@@ -40,15 +40,19 @@ def seasonal_shares(account_usage: DataFrame) -> DataFrame:
     )
 
 
-def segment_accounts(account_usage: DataFrame, warehouse: Warehouse, segments: int = 5) -> DataFrame:
+def segment_accounts(
+    account_usage: DataFrame, warehouse: Warehouse, segments: int = 5
+) -> DataFrame:
     """Give each account a ``segment_no`` by k-means, and store the segments' centres and sizes.
 
     K-means can settle on a poor split, so the tightest of a few seeded starts is taken.
     """
-    shares, accounts = materialize_counting(seasonal_shares(account_usage))
-    if accounts:
+    shares = materialize(seasonal_shares(account_usage))
+    profiles_differ = " OR ".join(f"min({share}) < max({share})" for share in SHARES)
+    if shares.selectExpr(profiles_differ).first()[0]:
         points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
-        starts = [KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment_no") for seed in SEEDS]
+        k_means = partial(KMeans, k=segments, tol=1e-3, predictionCol="segment_no")
+        starts = [k_means(seed=seed) for seed in SEEDS]
         models = run_together(warehouse.spark, *(partial(start.fit, points) for start in starts))
         best = min(models, key=lambda model: model.summary.trainingCost)
         segmented = best.transform(points).drop("features")

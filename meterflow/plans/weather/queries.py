@@ -26,6 +26,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "weather_lines")
 
 
+def _temperatures(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(replica.temperatures(observations(_lines(spark, folder))))
+
+
 def weather_load(spark: SparkSession, folder: str) -> DataFrame:
     """The observation table after loading all pages, with its labels decoded."""
     warehouse = Warehouse.scratch(spark)
@@ -67,7 +71,7 @@ def temperature_replicate(
 ) -> DataFrame:
     """The temperature replica after a run at the start of each given day and one at the end."""
     warehouse = Warehouse.scratch(spark)
-    source = materialize(replica.temperatures(observations(_lines(spark, folder))))
+    source = _temperatures(spark, folder)
     visible = [source.where(F.col("fetched_at") < time_literal(day)) for day in run_days]
     for run_no, rows in enumerate([*visible, source], start=1):
         replica.replicate(rows, warehouse, run_no)
@@ -76,7 +80,7 @@ def temperature_replicate(
 
 def temperature_replica_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The back-filled observations that a nightly high-water-mark copy never brings over."""
-    return replica.never_copied(materialize(replica.temperatures(observations(_lines(spark, folder)))))
+    return replica.never_copied(_temperatures(spark, folder))
 
 
 def weather_backfill_plan(spark: SparkSession, folder: str) -> DataFrame:

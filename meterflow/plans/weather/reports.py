@@ -28,9 +28,10 @@ def _known_temperatures(observations: DataFrame) -> DataFrame:
 
 
 def daily_summary(observations: DataFrame, base_f: float = DEGREE_DAY_BASE_F) -> DataFrame:
-    """Temperature range, degree days, rain, peak wind and main condition per station and UTC day."""
+    """Temperatures, degree days, rain, peak wind and main condition per station and UTC day."""
+    day = F.to_date("measurement_time").alias("obs_date")
     return (
-        observations.groupBy("station", F.to_date("measurement_time").alias("obs_date"), "conditions")
+        observations.groupBy("station", day, "conditions")
         .agg(
             F.expr("count(*) AS seen"),
             F.expr(f"min({_known('temperature')}) AS low"),
@@ -104,8 +105,9 @@ def freeze_spells(observations: DataFrame, longest_gap: timedelta = LONGEST_GAP)
         gap = later["measurement_time"] - earlier["measurement_time"]
         return (earlier["freezing"] == later["freezing"]) & (gap <= F.lit(longest_gap))
 
+    is_freezing = F.col("temperature") <= FREEZING_F
     spells = collapse_runs(
-        _known_temperatures(observations).selectExpr("*", f"temperature <= {FREEZING_F} AS freezing"),
+        _known_temperatures(observations).withColumn("freezing", is_freezing),
         ["station"],
         time_chunks(observations, "measurement_time"),
         ["measurement_time", "freezing"],
@@ -138,9 +140,10 @@ def missing_day_ranges(lines: DataFrame) -> DataFrame:
     closing_day = F.struct(F.lit(day_after).cast("date").alias("day"), F.lit(True).alias("covered"))
     itself = F.expr("struct(page_date AS day, covered)")
     is_last = F.isnull(F.lead("page_date").over(in_order))
+    with_closing_day = F.when(is_last, F.array(itself, closing_day)).otherwise(F.array(itself))
     by_day = Window.partitionBy("station").orderBy("day")
     return (
-        days.withColumn("days", F.when(is_last, F.array(itself, closing_day)).otherwise(F.array(itself)))
+        days.withColumn("days", with_closing_day)
         .selectExpr("station", "inline(days)")
         .withColumn("day_no", F.row_number().over(by_day))
         .where("covered")

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import utc_time
-from meterflow.sources.paths import SharedPath
+from meterflow.sources.paths import SharedPath, input_paths
 from meterflow.sources.tables import SCHEMAS, empty_table
 
 PAGE_FOLDERS = ("page_date", "station", "fetched_micros", "fetch_id")
@@ -46,10 +45,10 @@ def read_landed_folder(spark: SparkSession, root: str, feed: str, pattern: str =
 
 def _with_empty_files(files: DataFrame) -> DataFrame:
     """Add the files of no bytes. Spark holds them in its listing but gives them no row."""
-    spark, listed = files.sparkSession, files.inputFiles()
+    spark, listed = files.sparkSession, input_paths(files)
     if len(listed) == files.count():
         return files
-    paths = spark.createDataFrame([(unquote(uri),) for uri in listed], "path string")
+    paths = spark.createDataFrame([(path,) for path in listed], "path string")
     skipped = paths.join(files, "path", "left_anti").toLocalIterator()
     times = [(path, SharedPath(spark, path).modified_millis()) for (path,) in skipped]
     empty = spark.createDataFrame(times, "path string, millis bigint")

@@ -6,7 +6,12 @@ import uuid
 from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_paths(rows: DataFrame) -> list[str]:
+    """The files behind a DataFrame, spelt as paths and not as percent-encoded addresses."""
+    return [unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles()]
 
 
 class SharedPath:
@@ -18,11 +23,6 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def from_uri(cls, spark: SparkSession, uri: str) -> SharedPath:
-        """The path behind a percent-encoded address, as ``DataFrame.inputFiles`` gives them."""
-        return cls(spark, unquote(uri))
-
     def __str__(self) -> str:
         return self._location
 

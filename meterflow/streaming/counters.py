@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.times import year_and_month
-from meterflow.operators.merge import last_per_key
+from meterflow.operators.merge import after_high_water, last_per_key
 from meterflow.plans.counters.listings import DEFAULT_CHAIN, FEED, PAIR_COUNTERS, pair_counters
 from meterflow.plans.counters.traffic import CAPTURE_ORDER, PAIR_KEY, deltas, hourly_traffic
 from meterflow.session import materialize
@@ -30,13 +30,16 @@ def start_hourly_traffic(
     """Add the traffic in arriving ``landed_files`` to the hourly table. Listings come in order.
 
     Each pair's last counters are stored and never expire, so a rule that returns after weeks
-    continues from where it was.
+    continues from where it was. A listing from before them adds nothing, since the running
+    counters have covered its traffic already.
     """
     hours, last_counters = warehouse.table(HOURLY_TRAFFIC), warehouse.table(LAST_COUNTERS)
 
     def add_traffic(files: DataFrame, batch_id: int) -> None:
-        arrived = materialize(pair_counters(files, chain))
-        counters = arrived.unionByName(last_counters.read())
+        known = last_counters.read()
+        listed = pair_counters(files, chain).distinct()
+        arrived = materialize(after_high_water(listed, known, PAIR_KEY, CAPTURE_ORDER))
+        counters = arrived.unionByName(known)
         months = hours.partitions_of(arrived.withColumns(year_and_month("captured_at")))
         totals = hourly_traffic(deltas(counters), hours.read(months))
         # The counters move on last: until then, a repeated batch finds the same deltas.

@@ -12,7 +12,7 @@ from meterflow.functions.times import as_utc_instant
 from meterflow.operators.merge import upsert
 from meterflow.plans.outages import publish
 from meterflow.plans.outages.history import new_alerts
-from meterflow.plans.outages.polls import FEED, assess_polls
+from meterflow.plans.outages.polls import FEED, assess_polls, summary_rows
 from meterflow.session import materialize_counting, run_together
 from meterflow.sources.paths import SharedPath
 from meterflow.sources.tables import SCHEMAS
@@ -43,20 +43,23 @@ def start_outage_publishing(
 
     A batch's XML documents appear at once, under ``<xml_root>/batch=<n>/origin=<cooperative>``.
     """
+    summary = warehouse.table(publish.OUTAGE_SUMMARY)
 
-    def write_documents(polls: DataFrame, batch_id: int) -> None:
+    def publish_unseen(polls: DataFrame, batch_id: int) -> None:
+        unseen = summary.unseen(polls, ["file_id"], "polled_at")
         folder = SharedPath(warehouse.spark, xml_root) / f"batch={batch_id}"
+        # The documents go first: once a poll's summary is stored, it counts as published.
         if not folder.exists():
-            lines = publish.xml_documents(polls).withColumnRenamed("xml_text", "line")
+            lines = publish.xml_documents(unseen).withColumnRenamed("xml_text", "line")
             write_lines_by(lines, str(folder), ["origin"], publish.POLL_ORDER)
+        summary.append(summary_rows(unseen))
 
     def publish_polls(files: DataFrame, batch_id: int) -> None:
         polls = publish.assess_once(files, code_lists).distinct()
         run_together(
             warehouse.spark,
             partial(publish.quarantine_polls, polls, warehouse),
-            partial(publish.store_summaries, polls, warehouse),
-            partial(write_documents, polls, batch_id),
+            partial(publish_unseen, polls, batch_id),
         )
 
     files = _poll_files(warehouse, inbox)

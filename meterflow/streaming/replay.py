@@ -28,9 +28,9 @@ def even_cuts(rows: DataFrame, time: str, deliveries: int = DELIVERIES) -> list[
     return [days[len(days) * n // deliveries] for n in range(1, deliveries)] if days else []
 
 
-def in_time_order(rows: DataFrame, time: str, cuts: Sequence[date] | None = None) -> DataFrame:
-    """Assign rows to deliveries of whole days."""
-    return rows.withColumn("delivery", cut_at(time, even_cuts(rows, time) if cuts is None else cuts))
+def in_time_order(rows: DataFrame, time: str, cuts: Sequence[date] = ()) -> DataFrame:
+    """Assign rows to deliveries of whole days, cut at the given days or else evenly."""
+    return rows.withColumn("delivery", cut_at(time, cuts or even_cuts(rows, time)))
 
 
 def in_any_order(rows: DataFrame, *columns: str, deliveries: int = DELIVERIES) -> DataFrame:

@@ -16,7 +16,9 @@ TEMPERATURE_SCHEMA = (
 )
 
 
-def start_weather_ingest(inbox: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_weather_ingest(
+    inbox: str, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Store each observation in arriving ``weather_lines`` once, however late or often it comes."""
 
     def add_lines(lines: DataFrame, batch_id: int) -> None:

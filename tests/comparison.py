@@ -27,7 +27,7 @@ def _same(left, right):
 
 
 def assert_same_rows(actual, expected):
-    """Both hold the same rows equally often, in any order. Doubles may differ in the last digits."""
+    """Both hold the same rows equally often, in any order. Doubles may differ slightly."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
@@ -38,3 +38,14 @@ def assert_matches_sql(result, folder, sql):
     expected = duck_over(folder).sql(sql)
     assert result.columns == expected.columns
     assert_same_rows(result.collect(), expected.fetchall())
+
+
+def rows_of(result, *columns):
+    """A result's rows, or those of some columns, as plain tuples in ascending order, nulls last."""
+    rows = (result.selectExpr(*columns) if columns else result).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
+
+
+def text_of(folder):
+    """The part files of a folder, joined in the order of their names, with line ends untouched."""
+    return b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode()
