@@ -85,19 +85,23 @@ def billed_registers(source: BillingSource, start: date) -> DataFrame:
         .groupBy(*OPENING_KEY, F.expr("to_date(reading_date) AS opened_on"))
         .agg(F.expr("count(*) AS opening_rows"))
     )
-    return (
+    # Flat rows of the wanted registers are far smaller to shuffle than the nested details.
+    usages = (
         billed_readings(source)
-        .join(billed_periods(source), ["reading_id", "meterno"])
-        .join(invoices, ["invoiceno", "accountno"])
         .selectExpr("*", "inline(details)")
         .join(register_types(source.code_lists), "rate_item_type_id")
+        .selectExpr("*", "explode(usages) AS usage")
+    )
+    return (
+        usages.join(billed_periods(source), ["reading_id", "meterno"])
+        .join(invoices, ["invoiceno", "accountno"])
         .join(openings, OPENING_KEY)
         .selectExpr(
             "accountno AS account_number",
             "dts AS billed_at",
             "posted_at",
             "read_at",
-            "explode(usages) AS usage",
+            "usage",
             "coalesce(reading_value, 0) AS billed_reading",
             "cycle_no AS billing_cycle",
             "datediff(read_at, opened_on) AS billing_days",

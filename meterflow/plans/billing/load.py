@@ -151,7 +151,7 @@ def _registers_for(source: BillingSource, runs: Sequence[BillingRun]) -> DataFra
         return None
     since = min(run.since for run in runs)
     if not any(run.start for run in runs):
-        source = source.with_bills(F.col("dts") >= time_literal(since)).narrowed()
+        source = source.since(since)
     return materialize(billed_registers(source, since))
 
 

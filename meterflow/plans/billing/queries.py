@@ -141,8 +141,7 @@ def billing_key_probe(
     start: date = date(2016, 11, 13),
 ) -> DataFrame:
     """Which bills from ``start`` on a table that was loaded on ``loaded_on`` holds already."""
-    source = BillingSource.read(spark, folder)
-    registers = materialize(billed_registers(source, start))
+    registers = materialize(billed_registers(BillingSource.read(spark, folder).since(start), start))
     loaded = registers.where(BillingRun(loaded_on).sees_bill())
     return load.probe_keys(load.first_bills(total_bills(loaded)), total_bills(registers))
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.functions.times import time_literal
 from meterflow.operators.joins import range_of
 from meterflow.sources.tables import read_table
 
@@ -30,6 +32,10 @@ class BillingSource:
         """The source with only the bills that meet a condition, and all other tables whole."""
         return replace(self, billing_summary=self.billing_summary.where(condition))
 
+    def since(self, start: date) -> BillingSource:
+        """The part of the source that the bills from a recent day on need."""
+        return self.with_bills(F.col("dts") >= time_literal(start)).narrowed()
+
     def narrowed(self) -> BillingSource:
         """Cut the other tables down to the id ranges that the bills can reach.
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.text import csv_line, display_zip, join_fields, replace_white_space, strip
 from meterflow.operators.joins import broadcast_if_small, lookup_join
-from meterflow.operators.sequences import with_rank
 from meterflow.session import materialize
 from meterflow.sources.tables import code_list
 from meterflow.sources.text_files import write_sorted_lines
@@ -33,7 +32,7 @@ HEADINGS = {
     "rate_code": "Rate Code",
     "attention": "Attention",
 }
-NAME_ORDER = ["last_name", "first_name", "middle_name"]
+NAME_ORDER = ["entered_last_name", "entered_first_name", "entered_middle_name"]
 
 
 def _having_code(
@@ -71,16 +70,19 @@ def addressees(
 
 
 def mailing_list(contacts: DataFrame, service_meters: DataFrame) -> DataFrame:
-    """One row per addressee and meter at their location, with its ``name_rank`` and ``csv_line``.
+    """One row per addressee and meter at their location, stripped, and with its ``csv_line``.
 
-    Names are ranked as they were entered, and only then is outer white space stripped.
+    The list is ordered by the names as they were entered, which are kept as ``NAME_ORDER``.
     """
     rates = service_meters.select("location_id", "rate_code")
-    metered = contacts.join(rates, "location_id", "left")
-    ranked = with_rank(metered.select(*HEADINGS), NAME_ORDER, "name_rank")
-    texts = [name for name, kind in ranked.dtypes if kind == "string"]
-    rows = ranked.withColumns({name: strip(name) for name in texts})
-    return rows.withColumn("csv_line", csv_line(rows.schema[name] for name in HEADINGS))
+    entered = contacts.join(rates, "location_id", "left").select(*HEADINGS)
+    rows = entered.withColumns(
+        {
+            **{name: strip(name) for name, kind in entered.dtypes if kind == "string"},
+            **{key: F.col(key.removeprefix("entered_")) for key in NAME_ORDER},
+        }
+    )
+    return rows.withColumn("csv_line", csv_line(entered.schema))
 
 
 def export_mailing_list(contacts: DataFrame, service_meters: DataFrame, path: str) -> DataFrame:
@@ -89,7 +91,7 @@ def export_mailing_list(contacts: DataFrame, service_meters: DataFrame, path: st
     write_sorted_lines(
         rows.withColumnRenamed("csv_line", "line"),
         path,
-        ["name_rank", "accountno"],
+        [*NAME_ORDER, "accountno"],
         header=",".join(f'"{heading}"' for heading in HEADINGS.values()),
         line_end="\r\n",
     )

@@ -19,11 +19,13 @@ def _addressees(spark: SparkSession, folder: str) -> DataFrame:
 
 def mailing_list_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """The primary contacts of active accounts, exported as CSV in name order."""
-    return mailing.export_mailing_list(
+    rows = mailing.export_mailing_list(
         _addressees(spark, folder),
         read_table(spark, folder, "service_meters"),
         path or f"{scratch_folder(spark, 'export')}/mailing_list",
     )
+    ranked = with_rank(rows, mailing.NAME_ORDER, "name_rank")
+    return ranked.select(*mailing.HEADINGS, "name_rank", "csv_line")
 
 
 def mailing_households(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,13 +21,15 @@ MIN_PEERS = 5
 # A change of level counts once it has this many months on either side.
 MIN_SIDE_MONTHS = 3
 
-# The strength of each finding. At 1 it is worth a visit: three silent months, use down to 60% or
-# up to 270% for good, or a single month off by a factor of seven.
+# The strength of each finding. At 1 it is worth a visit: three months without use, use down to 60%
+# or up to 270% for good, or a single month off by a factor of seven. Months without use explain
+# any change of level, so they silence the other findings.
 EVIDENCE = {
-    "stopped": "silent_months / 3",
-    "sustained_drop": "IF(silent_months >= 3, 0, -level_shift * 2)",
-    "sustained_rise": "level_shift",
-    "outlier_month": "IF(silent_months >= 3, 0, worst_departure / 2)",
+    "stopped": "IF(silent_months >= 3, idle_months, silent_months) / 3",
+    "intermittent": "IF(silent_months >= 3, 0, idle_months / 3)",
+    "sustained_drop": "IF(idle_months >= 3, 0, -level_shift * 2)",
+    "sustained_rise": "IF(idle_months >= 3, 0, level_shift)",
+    "outlier_month": "IF(idle_months >= 3, 0, worst_departure / 2)",
 }
 
 
@@ -71,8 +73,10 @@ def score_meters(
     """One row per meter that was ever read, with an ``anomaly_score`` from 0 to 1 and the evidence.
 
     ``level_ratio`` is the clearest lasting change of level and ``shift_month`` its first month.
-    ``silent_months`` counts the latest months without use, and ``worst_month_ratio`` is the factor
-    by which the oddest month is off. From a score of 0.5 on, ``finding`` names the main cause.
+    ``idle_months`` counts the months without use and ``silent_months`` those since the last use.
+    ``worst_month_ratio`` is the factor by which the oddest month is off. From a score of 0.5 on,
+    ``finding`` names the main cause.
+
     ``periods`` comes from :func:`~meterflow.plans.usage.response.period_weather`.
     """
     readings = meter_reading.where("meterno IS NOT NULL").select("reading_id", "meterno")
@@ -99,6 +103,7 @@ def score_meters(
         .groupBy("meterno")
         .agg(
             F.expr("count(*) AS months"),
+            F.expr("count_if(kwh <= 0) AS idle_months"),
             F.expr("count_if(is_silent) AS silent_months"),
             F.expr(f"max_by(step, {clarity}) AS level_shift"),
             F.expr(f"max_by(usage_month, {clarity}) AS shift_month"),
@@ -116,6 +121,7 @@ def score_meters(
             """CASE WHEN main IS NULL THEN 'short_history'
                     WHEN main.strength >= 1 THEN main.name ELSE 'normal' END AS finding""",
             "int(coalesce(months, 0)) AS months",
+            "int(coalesce(idle_months, 0)) AS idle_months",
             "int(coalesce(silent_months, 0)) AS silent_months",
             "exp(level_shift) AS level_ratio",
             "shift_month",

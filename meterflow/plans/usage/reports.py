@@ -10,6 +10,7 @@ from meterflow.operators.merge import top_per_key
 from meterflow.operators.sequences import collapse_runs, time_chunks, with_sums_before
 from meterflow.plans.services.history import account_versions, export_dates
 from meterflow.plans.usage.energy import billed_energy, monthly_energy
+from meterflow.session import materialize
 
 BLOCK_KWH = 250
 _BLOCKS_PER_CHUNK = 10_000
@@ -70,13 +71,17 @@ def year_over_year(account_usage: DataFrame) -> DataFrame:
 def zero_streaks(
     account_usage: DataFrame, meter_reading: DataFrame, shortest: int = 3
 ) -> DataFrame:
-    """Each meter's runs of consecutive billed readings without energy use."""
-    readings = (
-        billed_energy(account_usage)
-        .groupBy("reading_id")
-        .agg(F.expr("sum(usage_qty) = 0 AS is_zero"))
-        .join(meter_reading.select("reading_id", "meterno", "reading_date").dropna(), "reading_id")
+    """Each meter's runs of consecutive billed readings without energy use.
+
+    Few meters have enough such readings at all, and only theirs are put in order.
+    """
+    visits = meter_reading.select("reading_id", "meterno", "reading_date").dropna()
+    use = materialize(
+        billed_energy(account_usage).groupBy("reading_id").agg(F.expr("sum(usage_qty) = 0 is_zero"))
     )
+    zeros = visits.join(use.where("is_zero"), "reading_id").groupBy("meterno").count()
+    suspects = materialize(zeros.where(f"count >= {shortest}"))
+    readings = visits.join(suspects, "meterno", "left_semi").join(use, "reading_id")
     runs = collapse_runs(
         readings,
         ["meterno"],

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterflow.functions.times import utc_time
 from meterflow.sources.paths import SharedPath, input_paths
@@ -93,7 +94,7 @@ def read_weather_pages(
     """
     folder = SharedPath(spark, root) / f"page_date={day}"
     if not folder.exists():
-        return empty_table(spark, SCHEMAS["weather_lines"])
+        return empty_table(spark, StructType.fromDDL(SCHEMAS["weather_lines"]))
     reader = spark.read.schema(_PAGE_SCHEMA).option("basePath", root)
     pages = reader.text(str(folder), wholetext=True)
     if stations is not None:

@@ -51,9 +51,10 @@ SCHEMAS = {
 }
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that it drops joins and unions with it."""
-    return spark.read.schema(schema).parquet().limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(1).selectExpr(nulls).limit(0)
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:

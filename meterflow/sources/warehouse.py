@@ -126,7 +126,7 @@ class StoredTable:
         current = self._current()
         if batch_id is not None and batch_id <= current["batch_id"]:
             return
-        rows = rows.to(self._schema)
+        rows = rows.selectExpr(self._schema.names).to(self._schema)
         if self._partition_by:
             # Few files per month, while a large month is still shared among many tasks.
             rows = rows.hint("rebalance", *self._partition_by)

@@ -30,7 +30,7 @@ from meterflow.plans.billing.source import BillingSource
 from meterflow.session import materialize, run_together
 from meterflow.sources.tables import SCHEMAS
 from meterflow.sources.warehouse import TableSpec, Warehouse
-from meterflow.streaming.inbox import read_inbox, start_job, start_writer
+from meterflow.streaming.inbox import read_inbox, start_job, start_writer, stateful_session
 
 DAILY_DEMAND = TableSpec(
     "daily_demand",
@@ -45,6 +45,7 @@ def start_bill_dedup(
     output: str,
     warehouse: Warehouse,
     lookback_days: int = NIGHTLY_LOOKBACK_DAYS,
+    state_partitions: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Turn overlapping extracts of ``billing_summary`` into a Parquet feed with each bill once.
@@ -53,8 +54,9 @@ def start_bill_dedup(
     remembered for that long and a day more, so the state does not grow with history. A bill that
     first arrives later than that counts as a repeat.
     """
+    session = stateful_session(warehouse.spark, state_partitions)
     first_sightings = (
-        read_inbox(warehouse.spark, inbox, SCHEMAS["billing_summary"])
+        read_inbox(session, inbox, SCHEMAS["billing_summary"])
         .withColumn("posted", as_utc_instant("posted_at"))
         .withWatermark("posted", f"{lookback_days + 1} days")
         .dropDuplicatesWithinWatermark(["bill_id"])

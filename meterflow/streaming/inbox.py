@@ -30,6 +30,18 @@ def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
 
 
+def stateful_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """A session for a job that keeps Spark state, split into so many parts; by default one a core.
+
+    The number is fixed at the job's first start and every batch pays for each part, so the
+    session's shuffle partitions, which are sized for large batch joins, would be far too many.
+    """
+    session = spark.newSession()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 def start_writer(
     name: str, writer: DataStreamWriter, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,7 @@ from meterflow.sources.paths import SharedPath
 from meterflow.sources.tables import SCHEMAS
 from meterflow.sources.text_files import write_lines_by
 from meterflow.sources.warehouse import TableSpec, Warehouse
-from meterflow.streaming.inbox import read_inbox, start_job, start_writer
+from meterflow.streaming.inbox import read_inbox, start_job, start_writer, stateful_session
 
 OUTAGE_ALERTS = TableSpec(
     "outage_alerts",
@@ -32,8 +32,8 @@ FEED_HEALTH = TableSpec(
 )
 
 
-def _poll_files(warehouse: Warehouse, inbox: str) -> DataFrame:
-    return read_inbox(warehouse.spark, inbox, SCHEMAS["landed_files"]).where(F.col("feed") == FEED)
+def _poll_files(spark: SparkSession, inbox: str) -> DataFrame:
+    return read_inbox(spark, inbox, SCHEMAS["landed_files"]).where(F.col("feed") == FEED)
 
 
 def start_outage_publishing(
@@ -62,7 +62,7 @@ def start_outage_publishing(
             partial(publish_unseen, polls, batch_id),
         )
 
-    files = _poll_files(warehouse, inbox)
+    files = _poll_files(warehouse.spark, inbox)
     return start_job("outage_publishing", files, publish_polls, warehouse, every)
 
 
@@ -78,7 +78,8 @@ def start_outage_alerts(
     def add_alerts(files: DataFrame, batch_id: int) -> None:
         alerts.append(new_alerts(assess_polls(files, code_lists), alerts.read()), batch_id)
 
-    return start_job("outage_alerts", _poll_files(warehouse, inbox), add_alerts, warehouse, every)
+    files = _poll_files(warehouse.spark, inbox)
+    return start_job("outage_alerts", files, add_alerts, warehouse, every)
 
 
 def start_feed_health(
@@ -86,6 +87,7 @@ def start_feed_health(
     code_lists: DataFrame,
     warehouse: Warehouse,
     lateness: str = "1 day",
+    state_partitions: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Count each cooperative's polls and rejected polls per UTC day, to show a feed going bad.
@@ -100,8 +102,9 @@ def start_feed_health(
         if count:
             table.overwrite(upsert(table.read(), changed, ["origin", "poll_date"]))
 
+    files = _poll_files(stateful_session(warehouse.spark, state_partitions), inbox)
     days = (
-        assess_polls(_poll_files(warehouse, inbox), code_lists)
+        assess_polls(files, code_lists)
         .withColumn("polled", as_utc_instant("polled_at"))
         .withWatermark("polled", lateness)
         .groupBy("origin", F.window("polled", "1 day"))

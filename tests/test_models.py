@@ -183,6 +183,7 @@ def test_planted_faults_are_found_and_healthy_meters_are_not(table, periods):
     # The faults are made up for the test: a factor on the use of each month.
     faults = {
         "stopped": lambda month: month < 19,
+        "intermittent": lambda month: month not in (5, 6, 7, 15),
         "sustained_drop": lambda month: 0.4 if month >= 14 else 1,
         "sustained_rise": lambda month: 3.5 if month >= 14 else 1,
         "outlier_month": lambda month: 12 if month == 9 else 1,
