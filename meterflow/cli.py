@@ -109,7 +109,8 @@ def meeting_dump(spark: SparkSession, args: Namespace) -> None:
 
 def service_sync(spark: SparkSession, args: Namespace) -> None:
     """Apply a CSV export of the service list, and of the meters, to the stored accounts."""
-    sync_services(args.export, Warehouse(spark, args.warehouse), args.meters, args.row_limit)
+    warehouse = Warehouse(spark, args.warehouse)
+    sync_services(args.export, warehouse, args.meters, args.row_limit, args.export_date)
 
 
 def weather_load(spark: SparkSession, args: Namespace) -> None:
@@ -203,6 +204,7 @@ def build_parser() -> ArgumentParser:
 
     options = command(service_sync, "--export", "--warehouse")
     options.add_argument("--meters", metavar="PATH", help="assign routes from this meter export")
+    options.add_argument("--export-date", help="for files without an EXPORT_DATE column", **day)
     options.add_argument("--row-limit", type=int, help="a trial run, for an empty warehouse")
 
     options = command(weather_load, "--pages", "--warehouse")
@@ -214,7 +216,7 @@ def build_parser() -> ArgumentParser:
     options = command(temperature_copy)
     options.add_argument("--source", type=DatabaseFile, metavar="JSON", required=True)
     options.add_argument("--replica", type=DatabaseFile, metavar="JSON", required=True)
-    options.add_argument("--since", required=True, **day)
+    options.add_argument("--since", help="default: the day of the replica's newest row", **day)
 
     options = command(outage_publish, "--polls", "--warehouse", "--output")
     counties = options.add_mutually_exclusive_group(required=True)

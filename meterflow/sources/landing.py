@@ -14,9 +14,6 @@ from meterflow.sources.paths import SharedPath, input_paths
 from meterflow.sources.tables import SCHEMAS, empty_table
 
 PAGE_FOLDERS = ("page_date", "station", "fetched_micros", "fetch_id")
-_PAGE_SCHEMA = (
-    "value string, page_date date, station string, fetched_micros bigint, fetch_id bigint"
-)
 _COUNTY_FILE_SCHEMA = """
     counties array<struct<id string, name string>>, counts array<struct<name string, count bigint>>
 """
@@ -86,24 +83,32 @@ def read_weather_pages(
 ) -> DataFrame:
     """Read one day's fetched pages as ``weather_lines``, of all stations or of the given ones.
 
-    Each download is one text file in a folder of its own::
+    Each download is one text file, in either of two layouts::
 
-        page_date=2016-12-14/station=KABC/fetched_micros=<Unix time>/fetch_id=<n>/page.txt
+        page_date=2016-12-14/station=KABC/<any name>
+        page_date=2016-12-14/station=KABC/fetched_micros=<Unix time>/fetch_id=<n>/<any name>
 
+    In the first, a page was fetched when its file was last modified; the second survives copying.
     Only that day's folder is listed. Station names match in any case.
     """
     folder = SharedPath(spark, root) / f"page_date={day}"
-    if not folder.exists():
+    reader = spark.read.schema("value string, station string")
+    pages = reader.text(str(folder), wholetext=True) if folder.exists() else None
+    if pages is None or not pages.inputFiles():
         return empty_table(spark, StructType.fromDDL(SCHEMAS["weather_lines"]))
-    reader = spark.read.schema(_PAGE_SCHEMA).option("basePath", root)
-    pages = reader.text(str(folder), wholetext=True)
     if stations is not None:
         pages = pages.where(F.upper("station").isin([station.upper() for station in stations]))
+    if "fetch_id" not in pages.columns:
+        pages = pages.selectExpr(
+            "*",
+            "unix_micros(_metadata.file_modification_time) AS fetched_micros",
+            "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS fetch_id",
+        )
     return pages.select("*", F.posexplode(F.split("value", "\r?\n")).alias("place", "line")).select(
-        "fetch_id",
+        F.col("fetch_id").cast("bigint"),
         F.expr("place + 1 AS line_no"),
         F.expr("coalesce(station, '') AS station"),
-        "page_date",
-        utc_time(F.col("fetched_micros")).alias("fetched_at"),
+        F.lit(day).alias("page_date"),
+        utc_time(F.col("fetched_micros").cast("bigint")).alias("fetched_at"),
         "line",
     )

@@ -1,5 +1,6 @@
 """Parsing and loading weather pages, and copying temperatures."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -9,7 +10,7 @@ from meterflow.plans.weather.parse import FIELDS, LABELS, parsed_lines, rejected
 from meterflow.plans.weather.sql import WEATHER_LOAD
 from meterflow.streaming.weather import TEMPERATURE_SCHEMA
 from tests.comparison import assert_matches_sql, rows_of
-from tests.samples import land_page, weather_line
+from tests.samples import land_page, weather_line, write_file
 
 DAY = date(2024, 1, 2)
 
@@ -77,6 +78,17 @@ def test_the_daily_run_reads_yesterdays_pages_of_its_stations(warehouse, tmp_pat
     assert load.load_weather_day(str(pages), warehouse, day=date(2024, 5, 5)).isEmpty()
 
 
+def test_plain_page_files_count_in_the_order_of_their_times(warehouse, tmp_path):
+    folder = tmp_path / f"pages/page_date={DAY}/station=007"
+    folder.mkdir(parents=True)
+    assert load.load_weather_day(str(tmp_path / "pages"), warehouse, day=DAY).isEmpty()
+    for name, modified in {"1": 120, "2": 60}.items():
+        os.utime(write_file(folder / name, weather_line(temperature=name)), (modified, modified))
+    added = load.load_weather_day(str(tmp_path / "pages"), warehouse, day=DAY)
+    fetched_at = datetime(1970, 1, 1, 0, 1)
+    assert rows_of(added, "station", "temperature", "fetched_at") == [("007", 2, fetched_at)]
+
+
 def test_the_replica_skips_back_fills_and_repeats(table, warehouse):
     for hours in ([6], [5, 6, 7], [5, 6, 7]):
         rows = [("KABC", datetime(2024, 1, 2, hour)) for hour in hours]
