@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.session import materialize, materialize_counting
+from meterflow.session import materialize
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -24,13 +24,12 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         pointers.selectExpr("node", "parent AS root", "1L AS hops", "false AS arrived")
     )
     settled = []
-    while True:
+    while not walking.where("NOT arrived").isEmpty():
         onward = reduce(DataFrame.union, settled, walking)
         jumped = _jump(_jump(walking.where("NOT arrived"), onward), onward)
         settled.append(walking.where("arrived"))
-        walking, remaining = materialize_counting(jumped, "NOT arrived")
-        if not remaining:
-            return reduce(DataFrame.union, settled, walking).drop("arrived")
+        walking = materialize(jumped)
+    return reduce(DataFrame.union, settled, walking).drop("arrived")
 
 
 def _jump(walking: DataFrame, onward: DataFrame) -> DataFrame:
@@ -50,14 +49,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node attaches to its smallest neighbour and the trees so formed shrink to their roots. Two
     passes at least halve the nodes, and no step gathers the neighbours of a node.
     """
-    edges, remaining = materialize_counting(_descending(edges))
+    edges = materialize(_descending(edges))
     labels = edges.limit(0).toDF("node", "component")
-    while remaining:
+    while not edges.isEmpty():
         attached = edges.groupBy("a").agg(F.min("b")).toDF("node", "parent")
         forest = follow_pointers(attached).drop("hops")
         labels = _to_roots(labels, "component", forest).union(forest)
         between_roots = _to_roots(_to_roots(edges, "a", forest), "b", forest)
-        edges, remaining = materialize_counting(_descending(between_roots))
+        edges = materialize(_descending(between_roots))
     return labels
 
 

@@ -20,6 +20,7 @@ from meterflow.plans.weather.parse import (
     MEASURES,
     OBSERVATION_COLUMNS,
     OBSERVATION_KEY,
+    TIME_FIRST_KEY,
     VALUES,
     observations,
     parsed_lines,
@@ -71,10 +72,9 @@ def load_weather(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _add_observations(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     table, members = warehouse.table(OBSERVATIONS), warehouse.table(WEATHER_DIMENSIONS)
-    incoming = materialize(observations(lines).drop(*LINE_KEY))
-    added = table.unseen(incoming, OBSERVATION_KEY, "measurement_time")
-    if added is not incoming:
-        added = materialize(added)
+    added = materialize(observations(lines).drop(*LINE_KEY))
+    if table.exists():
+        added = materialize(table.unseen(added, TIME_FIRST_KEY, "measurement_time"))
     # Dimensions go first: a stop in between leaves members that a restart finds, never unknown ids.
     labels = dimensions.values_seen(added.withColumn("day", F.to_date("fetched_at")), LABELS, "day")
     members.append(dimensions.new_members(members.read(), labels))
@@ -108,10 +108,10 @@ def audit_lines(lines: DataFrame) -> DataFrame:
         .select(*OBSERVATION_KEY, *ARRIVAL_ORDER, F.struct(*VALUES).alias("reading"))
         .distinct()
     )
-    winners = first_per_key(parsed, OBSERVATION_KEY, ARRIVAL_ORDER).select(
+    winners = first_per_key(parsed, TIME_FIRST_KEY, ARRIVAL_ORDER).select(
         *OBSERVATION_KEY, F.struct(*LINE_KEY).alias("winner"), F.col("reading").alias("stored")
     )
-    return lookup_join(parsed, winners, OBSERVATION_KEY).selectExpr(
+    return lookup_join(parsed, winners, TIME_FIRST_KEY).selectExpr(
         *LINE_KEY,
         *OBSERVATION_KEY,
         "reading.temperature",

@@ -37,6 +37,8 @@ ZERO_WORDS = {"humidity": "N/A", "wind_speed": "Calm", "gust_speed": "-", "preci
 LINE_ENDING = "<br />"
 
 OBSERVATION_KEY = ["station", "measurement_time"]
+# The same key for sorts and joins, which are cheaper if the first column tells rows apart.
+TIME_FIRST_KEY = ["measurement_time", "station"]
 OBSERVATION_COLUMNS = [*OBSERVATION_KEY, *VALUES, "fetched_at"]
 LINE_KEY = ["fetch_id", "line_no"]
 ARRIVAL_ORDER = ["fetched_at", *LINE_KEY]
@@ -111,5 +113,4 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def observations(lines: DataFrame) -> DataFrame:
     """One observation per station and time: that of the first valid line to arrive."""
-    # The time comes first because it tells rows apart, which makes the sort cheap.
-    return first_per_key(parsed_lines(lines), ["measurement_time", "station"], ARRIVAL_ORDER)
+    return first_per_key(parsed_lines(lines), TIME_FIRST_KEY, ARRIVAL_ORDER)

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.sources.paths import SharedPath
+from meterflow.sources.paths import TemporaryFolder
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MADE_IN_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -47,12 +49,28 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = SharedPath(spark, f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the application ends, or the enclosing :func:`scratch_scope` if there is one.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark), purpose)
+    _MADE_IN_SCOPE.get([]).append(folder)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders made inside. A stream must not pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and return them as read from there.
 
@@ -65,13 +83,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and, in the same pass, count those that meet a SQL condition."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
-    return stored, observation.get["matches"]
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -89,6 +100,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, wait for all and return their results."""
+    as_this_job = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, as_this_job(action)) for action in actions]
     return [action.result() for action in running]

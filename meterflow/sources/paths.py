@@ -64,13 +64,6 @@ class SharedPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Make a new folder that goes away with the application. An existing one is an error."""
-        if self.exists():
-            raise FileExistsError(self._location)
-        self.make_folder()
-        self._files.deleteOnExit(self._path)
-
     def move_to(self, target: SharedPath) -> None:
         """Rename to ``target``, which must not exist."""
         if target.exists():
@@ -84,3 +77,16 @@ class SharedPath:
         draft = SharedPath(self._spark, f"{parent}/_draft-{uuid.uuid4().hex}")
         write(draft)
         draft.move_to(self)
+
+
+class TemporaryFolder(SharedPath):
+    """A new folder with a name of its own, which goes away with the application at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

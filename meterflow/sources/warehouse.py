@@ -114,7 +114,7 @@ class StoredTable:
         self.overwrite(rows if self._partition_by else rows.hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, for a retention policy to clear away."""
+        """Folders of superseded or unfinished writes, to be cleared away while no job runs."""
         if not self._root.exists():
             return []
         used = set(self._current()["folders"])
@@ -122,25 +122,36 @@ class StoredTable:
         found = [folder for write in writes for folder in self._data_folders(write) or [write]]
         return [f"{self._root}/{folder}" for folder in found if folder not in used]
 
-    def _write(self, rows: DataFrame, replaces: Callable[[str], bool], batch_id: int | None):
+    def _write(
+        self, rows: DataFrame, replaces: Callable[[str], bool], batch_id: int | None
+    ) -> None:
         current = self._current()
-        if batch_id is not None and batch_id <= current["batch_id"]:
+        if batch_id == current["batch_id"]:
             return
-        rows = rows.selectExpr(self._schema.names).to(self._schema)
-        if self._partition_by:
-            # Few files per month, while a large month is still shared among many tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
-        write = f"write_id=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self._partition_by).parquet(f"{self._root}/{write}")
+        if batch_id is not None and batch_id < current["batch_id"]:
+            raise ValueError(f"{self._root} is past batch {batch_id}: its stream lost progress.")
         kept = [folder for folder in current["folders"] if not replaces(folder)]
         self._commit(
             {
                 "version": current["version"] + 1,
                 "batch_id": current["batch_id"] if batch_id is None else batch_id,
-                "folders": kept + self._data_folders(write),
+                "folders": kept + self._write_files(rows),
             }
         )
 
+    def _write_files(self, rows: DataFrame) -> list[str]:
+        """Write rows where no reader looks yet, and return the folders that got any."""
+        write = f"write_id=w{uuid.uuid4().hex}"
+        path = f"{self._root}/{write}"
+        rows = rows.selectExpr(self._schema.names).to(self._schema)
+        if not self._partition_by:
+            rows.write.parquet(path)
+            return [] if self._spark.read.schema(self._schema).parquet(path).isEmpty() else [write]
+        # Few files per month, while a large month is still shared among many tasks.
+        by_month = rows.hint("rebalance", *self._partition_by)
+        by_month.write.partitionBy(*self._partition_by).parquet(path)
+        return self._data_folders(write)
+
     def _commit(self, contents: dict) -> None:
         text = json.dumps(contents, indent=1)
         self._version_file(contents["version"]).publish(lambda draft: draft.write_text(text))

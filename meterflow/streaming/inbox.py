@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from meterflow.session import scratch_scope
 from meterflow.sources.paths import SharedPath
 from meterflow.sources.warehouse import Warehouse
 
@@ -61,6 +62,13 @@ def start_job(
     apply_batch: Callable[[DataFrame, int], None],
     warehouse: Warehouse,
     every: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Feed a stream to ``apply_batch``. After a failure the last batch is applied once more."""
-    return start_writer(name, stream.writeStream.foreachBatch(apply_batch), warehouse, every)
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply_batch(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy)
+    return start_writer(name, writer, warehouse, every)

@@ -13,12 +13,12 @@ from meterflow.operators.merge import upsert
 from meterflow.plans.outages import publish
 from meterflow.plans.outages.history import new_alerts
 from meterflow.plans.outages.polls import FEED, assess_polls, summary_rows
-from meterflow.session import materialize_counting, run_together
+from meterflow.session import materialize, run_together
 from meterflow.sources.paths import SharedPath
 from meterflow.sources.tables import SCHEMAS
 from meterflow.sources.text_files import write_lines_by
 from meterflow.sources.warehouse import TableSpec, Warehouse
-from meterflow.streaming.inbox import read_inbox, start_job, start_writer, stateful_session
+from meterflow.streaming.inbox import read_inbox, start_job, stateful_session
 
 OUTAGE_ALERTS = TableSpec(
     "outage_alerts",
@@ -97,9 +97,9 @@ def start_feed_health(
     table = warehouse.table(FEED_HEALTH)
 
     def store_days(days: DataFrame, batch_id: int) -> None:
-        # Spark commits its state only for a batch that is read in full, even a repeated one.
-        changed, count = materialize_counting(days)
-        if count:
+        # Spark commits its state only for a batch that is read in full.
+        changed = materialize(days)
+        if not changed.isEmpty():
             table.overwrite(upsert(table.read(), changed, ["origin", "poll_date"]))
 
     files = _poll_files(stateful_session(warehouse.spark, state_partitions), inbox)
@@ -116,5 +116,4 @@ def start_feed_health(
         )
         .drop("window")
     )
-    writer = days.writeStream.outputMode("update").foreachBatch(store_days)
-    return start_writer("feed_health", writer, warehouse, every)
+    return start_job("feed_health", days, store_days, warehouse, every, output_mode="update")

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.session import scratch_folder
+from meterflow.session import run_together, scratch_folder, scratch_scope
+from meterflow.sources.paths import SharedPath
 from meterflow.sources.text_files import read_csv, write_csv, write_sorted_lines
 from meterflow.sources.warehouse import TableSpec
 from tests.comparison import rows_of, text_of
@@ -62,6 +63,15 @@ def test_a_replayed_batch_counts_once_also_after_compaction(warehouse, table):
     stored.compact()
     stored.append(table(PLAIN.schema, (1, "a")), 1)
     assert rows_of(stored.read(), "k") == [(0,), (1,)] and len(stored.read().inputFiles()) == 1
+    with pytest.raises(ValueError, match="lost progress"):
+        stored.append(table(PLAIN.schema, (9, "a")), 0)
+
+
+def test_appending_nothing_adds_no_files(warehouse, table):
+    stored = warehouse.table(PLAIN)
+    for _ in range(3):
+        stored.append_absent(table(PLAIN.schema, (None, "a")), ["k"])
+    assert stored.read().count() == len(stored.read().inputFiles()) == 1
 
 
 def test_unseen_rows_are_checked_against_their_own_months_only(warehouse, table):
@@ -79,6 +89,14 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert folder.startswith(shared) and folder != scratch_folder(spark, "test")
 
 
+def test_a_scope_removes_the_scratch_folders_made_in_it_and_no_others(spark):
+    outside = scratch_folder(spark, "test")
+    with scratch_scope():
+        (inside,) = run_together(spark, lambda: scratch_folder(spark, "test"))
+        assert SharedPath(spark, inside).exists()
+    assert SharedPath(spark, outside).exists() and not SharedPath(spark, inside).exists()
+
+
 def test_csv_keeps_awkward_text_and_tells_null_from_empty(spark, table, tmp_path):
     schema = "z string, n int, a string, at timestamp_ntz"
     at = datetime(2016, 3, 13, 2, 30, 0, 500)
