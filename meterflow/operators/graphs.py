@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.session import materialize
+from meterflow.execution import materialize
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

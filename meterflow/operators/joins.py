@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.sources.paths import SharedPath, input_paths
+from meterflow.paths import SharedPath, input_paths
 
 BROADCAST_MAX_FILES = 16
 BROADCAST_MAX_BYTES = 4 * 1024 * 1024
@@ -65,31 +65,31 @@ def as_of_join(
     """Give each row the columns of its key's latest history row at or before the row's time.
 
     They are null if there is none within ``tolerance``. History must be unique by key and time.
-    Both sides are sorted together per key and day, so no pairs are formed and a hot key is spread
-    over its days. A history row is sent to every day that its tolerance reaches.
+
+    The rows' distinct times are sorted together with the history per key and day, so no pairs are
+    formed and a hot key is spread over its days. A history row is sent to every day that its
+    tolerance reaches. ``rows`` is evaluated twice.
     """
     attached = [column for column in history.columns if column not in keys]
     reach = F.lit(tolerance)
     first_day, last_day = F.to_date(history_time), F.to_date(F.col(history_time) + reach)
     offers = history.select(
         *keys,
+        F.col(history_time).alias(row_time),
         F.explode(F.sequence(F.unix_date(first_day), F.unix_date(last_day))).alias("_day"),
-        F.col(history_time).alias("_time"),
         F.struct(*attached).alias("_offer"),
     )
-    requests = rows.withColumns(
-        {"_day": F.unix_date(F.to_date(row_time)), "_time": F.col(row_time)}
-    )
+    requests = rows.select(*keys, row_time, F.unix_date(F.to_date(row_time)).alias("_day"))
     so_far = (
-        Window.partitionBy(*keys, "_day")
-        .orderBy("_time", F.isnull("_offer"))
+        Window.partitionBy("_day", *keys)
+        .orderBy(row_time, F.isnull("_offer"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     is_recent = F.col(f"_latest.{history_time}") + reach >= F.col(row_time)
-    return (
-        requests.unionByName(offers, allowMissingColumns=True)
+    matches = (
+        offers.unionByName(requests.distinct(), allowMissingColumns=True)
         .withColumn("_latest", F.last("_offer", ignorenulls=True).over(so_far))
-        .where("_offer IS NULL")
-        .withColumn("_latest", F.when(is_recent, F.col("_latest")))
-        .select(*rows.columns, "_latest.*")
+        .where(F.isnull("_offer") & is_recent)
+        .select(*keys, row_time, "_latest.*")
     )
+    return lookup_join(rows, matches, [*keys, row_time])

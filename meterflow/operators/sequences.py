@@ -18,8 +18,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize, shuffle_partitions
 from meterflow.operators.joins import lookup_join
-from meterflow.session import materialize, shuffle_partitions
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -28,7 +28,8 @@ def time_chunks(rows: DataFrame, time: str, period: timedelta = timedelta(days=3
     """Cut time so that each ``period`` has as many chunks as the session has shuffle partitions.
 
     A key with rows throughout such a period then keeps all tasks busy, on a cluster of any size,
-    and the chunks are no finer, and the borders no more, than that takes.
+    and the chunks are no finer, and the borders no more, than that takes. Rows of one key with the
+    very same time stay together.
     """
     seconds = max(int(period.total_seconds()) // shuffle_partitions(rows.sparkSession), 1)
     return F.expr(f"({time} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL {seconds} SECONDS")

@@ -12,7 +12,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.session import shuffle_partitions
+from meterflow.execution import shuffle_partitions
 
 MAX_EDITS = 2
 SEGMENTS = 6

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize, run_together
 from meterflow.functions.times import time_literal
 from meterflow.operators.merge import first_per_key, update_matched
 from meterflow.plans.billing.extract import (
@@ -23,7 +24,6 @@ from meterflow.plans.billing.extract import (
     total_bills,
 )
 from meterflow.plans.billing.source import BillingSource
-from meterflow.session import materialize, run_together
 from meterflow.sources.warehouse import TableSpec, Warehouse
 
 # How many days the nightly and the monthly run reach back.

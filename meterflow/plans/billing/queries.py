@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.execution import materialize
 from meterflow.plans.billing import audits, load, readings, reports
 from meterflow.plans.billing.extract import (
     BILL_COLUMNS,
@@ -30,7 +31,6 @@ from meterflow.plans.billing.load import (
 )
 from meterflow.plans.billing.source import BillingSource
 from meterflow.plans.weather.queries import weather_daily_summary
-from meterflow.session import materialize
 from meterflow.sources.tables import read_table, read_tables
 from meterflow.sources.warehouse import Warehouse
 

@@ -15,9 +15,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize, run_together, spread
 from meterflow.functions.evaluation import evaluated_once
 from meterflow.functions.times import log_stamp
-from meterflow.session import materialize, run_together, spread
 from meterflow.sources.landing import landed_files
 from meterflow.sources.text_files import write_lines_by
 from meterflow.sources.warehouse import TableSpec, Warehouse

@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.execution import scratch_folder
 from meterflow.plans.counters import listings, traffic
 from meterflow.plans.counters.listings import DEFAULT_CHAIN, FEED
-from meterflow.session import scratch_folder
 from meterflow.sources.tables import read_feed
 from meterflow.sources.warehouse import Warehouse
 

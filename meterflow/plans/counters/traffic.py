@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize
 from meterflow.functions.times import hour_start, seconds_between
 from meterflow.operators.merge import top_per_key
 from meterflow.operators.sequences import time_chunks, with_neighbours
-from meterflow.session import materialize
 
 PAIR_KEY = ["origin", "source_ip", "destination_ip"]
 CAPTURE_ORDER = ["captured_at", "file_id"]

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize
 from meterflow.operators.joins import lookup_join
 from meterflow.operators.merge import last_per_key
-from meterflow.session import materialize
 from meterflow.sources.landing import read_landed_folder
 from meterflow.sources.warehouse import TableSpec, Warehouse
 

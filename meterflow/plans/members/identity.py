@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize
 from meterflow.functions.text import digits_of, replace_white_space
 from meterflow.operators.graphs import connected_components
 from meterflow.operators.joins import lookup_join
 from meterflow.operators.similarity import close_texts
-from meterflow.session import materialize
 
 SHORTEST_NAME = 6
 

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize
 from meterflow.functions.text import csv_line, display_zip, join_fields, replace_white_space, strip
 from meterflow.operators.joins import broadcast_if_small, lookup_join
-from meterflow.session import materialize
 from meterflow.sources.tables import code_list
 from meterflow.sources.text_files import write_sorted_lines
 

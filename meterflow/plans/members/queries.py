@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.execution import scratch_folder
 from meterflow.operators.sequences import with_rank
 from meterflow.plans.members import identity, mailing, meetings
-from meterflow.session import scratch_folder
 from meterflow.sources.tables import read_table, read_tables
 
 

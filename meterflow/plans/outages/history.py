@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize
 from meterflow.functions.times import month_start, seconds_between
 from meterflow.operators.joins import as_of_join
 from meterflow.operators.merge import after_high_water, last_per_key
@@ -140,7 +141,7 @@ def with_weather(
     max_age: timedelta = timedelta(hours=6),
 ) -> DataFrame:
     """Each county count above 0, with the latest recent observation at the county's station."""
-    outages = (
+    outages = materialize(
         county_rows(polls)
         .where("meters_out > 0")
         .join(county_stations(code_lists), "county_id")

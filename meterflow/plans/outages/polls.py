@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.execution import spread
 from meterflow.functions.evaluation import evaluated_once
 from meterflow.operators.joins import broadcast_if_small
-from meterflow.session import spread
 from meterflow.sources.tables import code_list
 
 FEED = "outage"

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize, run_together
 from meterflow.functions.text import fill_template, xml_attribute, xml_text
 from meterflow.operators.merge import last_per_key
 from meterflow.plans.outages.polls import (
@@ -18,7 +19,6 @@ from meterflow.plans.outages.polls import (
     summary_rows,
     total_of,
 )
-from meterflow.session import materialize, run_together
 from meterflow.sources.landing import landed_files
 from meterflow.sources.text_files import write_lines_by
 from meterflow.sources.warehouse import TableSpec, Warehouse

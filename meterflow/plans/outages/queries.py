@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize, scratch_folder
 from meterflow.operators.joins import range_of
 from meterflow.plans.outages import history, polls, publish, risk
 from meterflow.plans.weather.parse import observations
 from meterflow.plans.weather.reports import daily_summary
-from meterflow.session import materialize, scratch_folder
 from meterflow.sources.tables import read_feed, read_table
 from meterflow.sources.warehouse import Warehouse
 

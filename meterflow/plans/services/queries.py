@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.execution import scratch_folder
 from meterflow.plans.services import history, routes, sync
-from meterflow.session import scratch_folder
 from meterflow.sources.tables import SCHEMAS, read_table
 from meterflow.sources.text_files import read_csv, write_csv
 from meterflow.sources.warehouse import Warehouse

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize
 from meterflow.functions.times import month_start
 from meterflow.operators.joins import lookup_join
 from meterflow.plans.usage.energy import billed_energy
 from meterflow.plans.usage.response import expected_kwh, fit_responses, with_weather
-from meterflow.session import materialize
 
 MIN_MONTHS = 6
 MIN_PEERS = 5

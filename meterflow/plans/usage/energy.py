@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import month_start
+from meterflow.plans.billing.extract import IS_BILLED
 
 
 def billed_energy(account_usage: DataFrame, *required: str) -> DataFrame:
     """The billed kWh rows that have a quantity and all ``required`` columns."""
-    energy = account_usage.where("billed = 'Y' AND type_name = 'kWh'")
+    energy = account_usage.where(f"{IS_BILLED} AND type_name = 'kWh'")
     return energy.where(" AND ".join(f"{name} IS NOT NULL" for name in ["usage_qty", *required]))
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize
 from meterflow.functions.times import month_start
 from meterflow.operators.merge import upsert
 from meterflow.operators.sequences import with_sums_before
+from meterflow.plans.billing.extract import IS_BILLED
 from meterflow.plans.usage.energy import billed_energy
-from meterflow.session import materialize
 from meterflow.sources.warehouse import TableSpec, Warehouse
 
 # Ranks are off by at most one row in this many.
@@ -40,7 +41,7 @@ def store_account_sketches(account_usage: DataFrame, warehouse: Warehouse) -> No
     """
     table = warehouse.table(ACCOUNT_SKETCHES)
     sketches = (
-        account_usage.where("billed = 'Y' AND accountno IS NOT NULL AND reading_date IS NOT NULL")
+        account_usage.where(f"{IS_BILLED} AND accountno IS NOT NULL AND reading_date IS NOT NULL")
         .groupBy(month_start("reading_date").alias("usage_month"))
         .agg(
             F.expr("count(*) AS row_count"),

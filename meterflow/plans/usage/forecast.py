@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize
 from meterflow.functions.times import month_start, time_literal
 from meterflow.plans.usage.energy import billed_energy
 from meterflow.plans.usage.response import expected_kwh, fit_responses, with_weather
-from meterflow.session import materialize
 from meterflow.sources.warehouse import TableSpec, Warehouse
 
 USAGE_MODELS = TableSpec(

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize
 from meterflow.functions.times import month_number, month_start
 from meterflow.operators.merge import top_per_key
-from meterflow.operators.sequences import collapse_runs, time_chunks, with_sums_before
+from meterflow.operators.sequences import collapse_runs, range_chunks, with_sums_before
 from meterflow.plans.services.history import account_versions, export_dates
 from meterflow.plans.usage.energy import billed_energy, monthly_energy
-from meterflow.session import materialize
 
 BLOCK_KWH = 250
 _BLOCKS_PER_CHUNK = 10_000
@@ -83,9 +83,9 @@ def zero_streaks(
     suspects = materialize(zeros.where(f"count >= {shortest}"))
     readings = visits.join(suspects, "meterno", "left_semi").join(use, "reading_id")
     runs = collapse_runs(
-        readings,
+        range_chunks(readings, ["meterno", "reading_date", "reading_id"]),
         ["meterno"],
-        time_chunks(readings, "reading_date"),
+        F.col("chunk"),
         ["reading_date", "reading_id", "is_zero"],
         lambda earlier, later: earlier["is_zero"] == later["is_zero"],
     )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize
 from meterflow.operators.joins import lookup_join
 from meterflow.operators.regression import fit_two_slopes
-from meterflow.session import materialize
 
 PERIOD_DAYS = 30
 # Months outside these multiples of the median are misreads or standstills, and are not learnt.

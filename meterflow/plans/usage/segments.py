@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize, run_together
 from meterflow.plans.usage.energy import billed_energy
-from meterflow.session import materialize, run_together
 from meterflow.sources.warehouse import TableSpec, Warehouse
 
 QUARTERS = (1, 2, 3, 4)

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize, run_together
 from meterflow.functions.times import year_and_month
 from meterflow.operators import dimensions
 from meterflow.operators.joins import lookup_join
@@ -26,7 +27,6 @@ from meterflow.plans.weather.parse import (
     parsed_lines,
     rejected_lines,
 )
-from meterflow.session import materialize, run_together
 from meterflow.sources.landing import read_weather_pages
 from meterflow.sources.warehouse import TableSpec, Warehouse
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.execution import spread
 from meterflow.functions.evaluation import evaluated_once
 from meterflow.functions.text import strip
 from meterflow.operators.merge import first_per_key
-from meterflow.session import spread
 
 # The fields of a data line, in order.
 FIELDS = [

@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.execution import materialize
 from meterflow.functions.times import time_literal
 from meterflow.operators.dimensions import MEMBER_KEY
 from meterflow.plans.weather import load, replica, reports
 from meterflow.plans.weather.parse import LABELS, observations
-from meterflow.session import materialize
 from meterflow.sources.tables import read_table
 from meterflow.sources.warehouse import Warehouse
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow.functions.times import utc_time
-from meterflow.sources.paths import SharedPath, input_paths
+from meterflow.paths import SharedPath, input_paths
 from meterflow.sources.tables import SCHEMAS, empty_table
 
 PAGE_FOLDERS = ("page_date", "station", "fetched_micros", "fetch_id")

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterflow.execution import scratch_folder
 from meterflow.operators.joins import range_of
 from meterflow.operators.merge import absent_rows
-from meterflow.session import scratch_folder
-from meterflow.sources.paths import SharedPath
+from meterflow.paths import SharedPath
 from meterflow.sources.tables import empty_table
 
 Partition = tuple[int, int]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterflow.execution import materialize, run_together
 from meterflow.functions.times import as_utc_instant, year_and_month
 from meterflow.plans.billing.extract import (
     BILL_KEY,
@@ -27,7 +28,6 @@ from meterflow.plans.billing.load import (
     quarantine_bills,
 )
 from meterflow.plans.billing.source import BillingSource
-from meterflow.session import materialize, run_together
 from meterflow.sources.tables import SCHEMAS
 from meterflow.sources.warehouse import TableSpec, Warehouse
 from meterflow.streaming.inbox import read_inbox, start_job, start_writer, stateful_session

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterflow.execution import materialize
 from meterflow.functions.times import year_and_month
 from meterflow.operators.merge import after_high_water, last_per_key
 from meterflow.plans.counters.listings import DEFAULT_CHAIN, FEED, PAIR_COUNTERS, pair_counters
 from meterflow.plans.counters.traffic import CAPTURE_ORDER, PAIR_KEY, deltas, hourly_traffic
-from meterflow.session import materialize
 from meterflow.sources.tables import SCHEMAS
 from meterflow.sources.warehouse import TableSpec, Warehouse
 from meterflow.streaming.inbox import read_inbox, start_job

@@ -15,8 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from meterflow.session import scratch_scope
-from meterflow.sources.paths import SharedPath
+from meterflow.execution import scratch_scope
+from meterflow.paths import SharedPath
 from meterflow.sources.warehouse import Warehouse
 
 

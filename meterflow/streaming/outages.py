@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterflow.execution import materialize, run_together
 from meterflow.functions.times import as_utc_instant
 from meterflow.operators.merge import upsert
+from meterflow.paths import SharedPath
 from meterflow.plans.outages import publish
 from meterflow.plans.outages.history import new_alerts
 from meterflow.plans.outages.polls import FEED, assess_polls, summary_rows
-from meterflow.session import materialize, run_together
-from meterflow.sources.paths import SharedPath
 from meterflow.sources.tables import SCHEMAS
 from meterflow.sources.text_files import write_lines_by
 from meterflow.sources.warehouse import TableSpec, Warehouse

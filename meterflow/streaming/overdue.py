@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterflow.execution import materialize
 from meterflow.operators.joins import range_of
 from meterflow.plans.billing.extract import IS_BILLED
-from meterflow.session import materialize
 from meterflow.sources.tables import SCHEMAS
 from meterflow.sources.warehouse import TableSpec, Warehouse
 from meterflow.streaming.inbox import read_inbox, start_job

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterflow.session import run_together, scratch_folder
-from meterflow.sources.paths import SharedPath
+from meterflow.execution import run_together, scratch_folder
+from meterflow.paths import SharedPath
 
 DELIVERIES = 3
 

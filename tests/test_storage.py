@@ -2,12 +2,13 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.session import run_together, scratch_folder, scratch_scope
-from meterflow.sources.paths import SharedPath
+from meterflow.execution import run_together, scratch_folder, scratch_scope
+from meterflow.paths import SharedPath
 from meterflow.sources.text_files import read_csv, write_csv, write_sorted_lines
 from meterflow.sources.warehouse import TableSpec
 from tests.comparison import rows_of, text_of
@@ -89,6 +90,12 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert folder.startswith(shared) and folder != scratch_folder(spark, "test")
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
 def test_a_scope_removes_the_scratch_folders_made_in_it_and_no_others(spark):
     outside = scratch_folder(spark, "test")
     with scratch_scope():
