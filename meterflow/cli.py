@@ -8,6 +8,7 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,16 @@ from meterflow.sources.database import Database
 from meterflow.sources.landing import read_county_file
 from meterflow.sources.tables import conform, read_table, read_tables
 from meterflow.sources.warehouse import Warehouse
+from meterflow.streaming.billing import start_bill_load, start_demand_update
+from meterflow.streaming.counters import start_hourly_traffic
+from meterflow.streaming.outages import (
+    start_feed_health,
+    start_outage_alerts,
+    start_outage_publishing,
+)
+from meterflow.streaming.overdue import start_overdue_watch
+from meterflow.streaming.services import start_service_sync
+from meterflow.streaming.weather import start_temperature_replica, start_weather_ingest
 
 SUBJECTS = "billing counters documents members outages services usage weather".split()
 QUERY_MODULES = [
@@ -34,6 +45,20 @@ QUERY_MODULES = [
     "meterflow.streaming.queries",
 ]
 
+# Per streaming job: what starts it, how many inboxes it has, and what reads its other input.
+STREAMING_JOBS = {
+    "bills": (start_bill_load, 1, BillingSource.read),
+    "demand": (start_demand_update, 1, None),
+    "overdue-readings": (start_overdue_watch, 2, partial(read_table, name="invoice_master")),
+    "services": (start_service_sync, 1, partial(read_table, name="service_meters")),
+    "weather": (start_weather_ingest, 1, None),
+    "temperatures": (start_temperature_replica, 1, None),
+    "outages": (start_outage_publishing, 1, partial(read_table, name="code_lists")),
+    "outage-alerts": (start_outage_alerts, 1, partial(read_table, name="code_lists")),
+    "feed-health": (start_feed_health, 1, partial(read_table, name="code_lists")),
+    "traffic": (start_hourly_traffic, 1, None),
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function that runs on a folder of source tables, by name."""
@@ -160,6 +185,17 @@ def document_inventory(spark: SparkSession, args: Namespace) -> None:
     archive.take_inventory(args.folder, Warehouse(spark, args.warehouse), pattern=args.pattern)
 
 
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on its inbox, until it has caught up or, with --every, for good."""
+    start, inboxes, read_inputs = STREAMING_JOBS[args.name]
+    if len(args.inbox) != inboxes or (read_inputs and not args.tables):
+        needs = f"{inboxes} --inbox" + (" and --tables" if read_inputs else "")
+        raise SystemExit(f"{args.name} needs {needs}")
+    inputs = [read_inputs(spark, args.tables)] if read_inputs else []
+    job = start(*args.inbox, *inputs, Warehouse(spark, args.warehouse), every=args.every)
+    job.awaitTermination()
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a report on a folder of source tables, and show it or write it as Parquet."""
     result = named_queries()[args.name](spark, args.tables)
@@ -229,6 +265,12 @@ def build_parser() -> ArgumentParser:
     for job in (document_mirror, document_inventory):
         command(job, "--folder", "--warehouse").add_argument("--pattern", default="*")
 
+    options = command(stream, "--warehouse")
+    options.add_argument("name", choices=STREAMING_JOBS)
+    options.add_argument("--inbox", action="append", required=True, metavar="PATH")
+    options.add_argument("--tables", metavar="PATH", help="the tables that are not streamed")
+    options.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
+
     options = command(query, "--tables")
     options.add_argument("name", choices=sorted(named_queries()), metavar="name")
     options.add_argument("--output", metavar="PATH")

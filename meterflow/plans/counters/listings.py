@@ -23,9 +23,11 @@ from meterflow.sources.text_files import write_lines_by
 from meterflow.sources.warehouse import TableSpec, Warehouse
 
 FEED = "counters"
+LISTING_COLUMNS = ["file_id", "origin", "captured_at"]
+
+# The firewall's names for the chain of routed traffic and for the rules that let traffic pass.
 DEFAULT_CHAIN = "FORWARD"
 COUNTED_TARGET = "ACCEPT"
-LISTING_COLUMNS = ["file_id", "origin", "captured_at"]
 
 _COUNTER = r"(\d{1,18})(?!\S)"
 _TOKEN = r"(?:\s++\S++)"
@@ -62,7 +64,10 @@ def _is_rule(line: Column, chain: str) -> Column:
 
 
 def _with_pairs(listings: DataFrame, chain: str) -> DataFrame:
-    """Add ``pairs``: the last valid rule of each address pair, in the order of the pairs' text."""
+    """Add ``pairs``: the last valid rule of each address pair, in the order of the pairs' text.
+
+    Rules are sorted by pair and then by place, and one is kept if the next has another pair.
+    """
     valid = F.filter("lines", lambda line: _is_rule(line, chain) & line.rlike(_RULE))
     tokens = F.transform(valid, lambda line: F.regexp_extract_all(line, F.lit(r"\S++"), 0))
     by_pair = """sort_array(transform(tokens, (token, place) -> struct(

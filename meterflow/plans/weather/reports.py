@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import hour_start, seconds_between, station_day_path
+from meterflow.operators.joins import range_of
 from meterflow.operators.sequences import collapse_runs, time_chunks, with_neighbours
 from meterflow.plans.weather.parse import parsed_lines
 
@@ -128,28 +129,22 @@ def missing_day_ranges(lines: DataFrame) -> DataFrame:
 
     Lines are first reduced to one row per station and day, so the calendar bounds the windows.
     """
-    day_before, day_after = lines.selectExpr("min(page_date) - 1", "max(page_date) + 1").first()
-    tried = lines.selectExpr("upper(station) AS station", "page_date", "false AS covered")
-    days = (
-        tried.union(parsed_lines(lines).selectExpr("station", "page_date", "true"))
-        .groupBy("station", "page_date")
-        .agg(F.max("covered").alias("covered"))
-    )
-    in_order = Window.partitionBy("station").orderBy("page_date")
+    first_page, last_page = range_of(lines, "page_date")
     # The day after the last page counts as covered, which closes a gap that is still open.
-    closing_day = F.struct(F.lit(day_after).cast("date").alias("day"), F.lit(True).alias("covered"))
-    itself = F.expr("struct(page_date AS day, covered)")
-    is_last = F.isnull(F.lead("page_date").over(in_order))
-    with_closing_day = F.when(is_last, F.array(itself, closing_day)).otherwise(F.array(itself))
+    tried = lines.select(
+        F.upper("station").alias("station"),
+        F.explode(F.array("page_date", last_page + 1)).alias("day"),
+    ).withColumn("covered", F.col("day") > last_page)
     by_day = Window.partitionBy("station").orderBy("day")
     return (
-        days.withColumn("days", with_closing_day)
-        .selectExpr("station", "inline(days)")
+        tried.union(parsed_lines(lines).selectExpr("station", "page_date", "true"))
+        .groupBy("station", "day")
+        .agg(F.max("covered").alias("covered"))
         .withColumn("day_no", F.row_number().over(by_day))
         .where("covered")
         .select(
             "station",
-            (F.coalesce(F.lag("day").over(by_day), F.lit(day_before)) + 1).alias("first_day"),
+            F.coalesce(F.lag("day").over(by_day) + 1, first_page).alias("first_day"),
             F.expr("day - 1 AS last_day"),
             (F.col("day_no") - F.lag("day_no", default=0).over(by_day) - 1).alias("tried_days"),
         )

@@ -6,6 +6,9 @@ deliveries that have arrived since the last, so it never holds half of one.
 
 The loads keep their state in warehouse tables and not behind a watermark, because a back-filled
 page or a corrected reading may come months late and must still count.
+
+The other tables that a job takes are ordinary DataFrames. One that reads a database is current in
+every batch; one that reads files sees new files only after the job is started again.
 """
 
 from __future__ import annotations

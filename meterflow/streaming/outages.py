@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterflow.execution import materialize, run_together
+from meterflow.execution import run_together
 from meterflow.functions.times import as_utc_instant
 from meterflow.operators.merge import upsert
 from meterflow.paths import SharedPath
@@ -37,17 +37,23 @@ def _poll_files(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def start_outage_publishing(
-    inbox: str, code_lists: DataFrame, warehouse: Warehouse, xml_root: str, every: str | None = None
+    inbox: str,
+    code_lists: DataFrame,
+    warehouse: Warehouse,
+    xml_root: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Summarise or quarantine each poll among arriving ``landed_files``, in whatever order.
 
     A batch's XML documents appear at once, under ``<xml_root>/batch=<n>/origin=<cooperative>``.
+    The root is by default the warehouse's folder ``outage_xml``.
     """
+    documents = SharedPath(warehouse.spark, xml_root or f"{warehouse.root}/outage_xml")
     summary = warehouse.table(publish.OUTAGE_SUMMARY)
 
     def publish_unseen(polls: DataFrame, batch_id: int) -> None:
         unseen = summary.unseen(polls, ["file_id"], "polled_at")
-        folder = SharedPath(warehouse.spark, xml_root) / f"batch={batch_id}"
+        folder = documents / f"batch={batch_id}"
         # The documents go first: once a poll's summary is stored, it counts as published.
         if not folder.exists():
             lines = publish.xml_documents(unseen).withColumnRenamed("xml_text", "line")
@@ -97,14 +103,13 @@ def start_feed_health(
     table = warehouse.table(FEED_HEALTH)
 
     def store_days(days: DataFrame, batch_id: int) -> None:
-        # Spark commits its state only for a batch that is read in full.
-        changed = materialize(days)
-        if not changed.isEmpty():
-            table.overwrite(upsert(table.read(), changed, ["origin", "poll_date"]))
+        table.overwrite(upsert(table.read(), days, ["origin", "poll_date"]))
 
-    files = _poll_files(stateful_session(warehouse.spark, state_partitions), inbox)
+    session = stateful_session(warehouse.spark, state_partitions)
+    # Closed days can be forgotten along with the next polls; that needs no batch of its own.
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
     days = (
-        assess_polls(files, code_lists)
+        assess_polls(_poll_files(session, inbox), code_lists)
         .withColumn("polled", as_utc_instant("polled_at"))
         .withWatermark("polled", lateness)
         .groupBy("origin", F.window("polled", "1 day"))

@@ -92,13 +92,8 @@ def stream_service_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_outage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The outage summary, stored and published poll by poll in no particular order."""
-    warehouse = Warehouse.scratch(spark)
-    start = partial(
-        outages.start_outage_publishing,
-        code_lists=read_table(spark, folder, "code_lists"),
-        warehouse=warehouse,
-        xml_root=f"{warehouse.root}/outage_xml",
-    )
+    warehouse, code_lists = Warehouse.scratch(spark), read_table(spark, folder, "code_lists")
+    start = partial(outages.start_outage_publishing, code_lists=code_lists, warehouse=warehouse)
     replay(start, in_any_order(read_feed(spark, folder, polls.FEED), "file_id"))
     return warehouse.table(OUTAGE_SUMMARY).read()
 

@@ -5,15 +5,18 @@ from datetime import date
 
 import pytest
 
-from meterflow.cli import main, named_queries
+from meterflow.cli import STREAMING_JOBS, main, named_queries
 from meterflow.plans.billing.load import USAGE_DATA
 from meterflow.plans.billing.sql import BILLING_FULL_LOAD, BILLING_LOAD_BILLS_ONLY, DEMAND_EXTRACT
 from meterflow.plans.documents.archive import ARCHIVE, INVENTORY
+from meterflow.plans.outages.sql import OUTAGE_ALERTS as ALERTS_SQL
 from meterflow.plans.services.sql import ROUTE_ASSIGN
 from meterflow.plans.services.sync import ROUTE_COLUMNS, stored_accounts
 from meterflow.plans.weather.replica import TEMPERATURE_REPLICA
 from meterflow.sources.tables import read_table
 from meterflow.sources.text_files import write_csv
+from meterflow.streaming.inbox import deliver
+from meterflow.streaming.outages import OUTAGE_ALERTS
 from tests.comparison import assert_matches_sql, rows_of, text_of
 from tests.samples import LISTING, land_page, weather_line, write_file
 
@@ -72,6 +75,23 @@ def test_listings_and_documents_from_folders(warehouse, tmp_path):
         assert rows_of(warehouse.table(spec).read(), "origin", "file_name") == [("fw", "a.txt")]
 
 
+@pytest.mark.parametrize("name", STREAMING_JOBS)
+def test_every_streaming_job_starts_on_an_empty_inbox(folders, warehouse, tmp_path, name):
+    (tmp_path / "inbox").mkdir()
+    inboxes = [f"--inbox={tmp_path / 'inbox'}"] * STREAMING_JOBS[name][1]
+    run("stream", name, *inboxes, tables=folders["sample"], warehouse=warehouse.root)
+    assert len(list((tmp_path / "warehouse/_progress").iterdir())) == 1
+
+
+def test_a_streaming_job_catches_up_and_stops(spark, folders, warehouse, tmp_path):
+    places = {"inbox": str(tmp_path / "inbox"), "warehouse": warehouse.root}
+    deliver(read_table(spark, folders["sample"], "landed_files"), places["inbox"], "all")
+    with pytest.raises(SystemExit, match="--tables"):
+        run("stream", "outage-alerts", **places)
+    run("stream", "outage-alerts", tables=folders["sample"], **places)
+    assert_matches_sql(warehouse.table(OUTAGE_ALERTS).read(), folders["sample"], ALERTS_SQL)
+
+
 def test_any_query_can_be_run_by_name(spark, folders, tmp_path):
     run("query", "demand_extract", tables=folders["sample"], output=tmp_path / "out")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), folders["sample"], DEMAND_EXTRACT)
