@@ -52,7 +52,7 @@ def utc_time(unix_micros: Column) -> Column:
 
 
 def as_utc_instant(time: str) -> Column:
-    """Read a zone-less time as UTC. Watermarks need a ``timestamp``."""
+    """Read a zone-less time as UTC, giving a ``timestamp``."""
     return F.expr(
         f"timestamp_micros(({time} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND)"
     )

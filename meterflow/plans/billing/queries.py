@@ -31,6 +31,7 @@ from meterflow.plans.billing.load import (
 )
 from meterflow.plans.billing.source import BillingSource
 from meterflow.plans.weather.queries import weather_daily_summary
+from meterflow.plans.weather.reports import normal_years
 from meterflow.sources.tables import read_table, read_tables
 from meterflow.sources.warehouse import Warehouse
 
@@ -238,3 +239,12 @@ def bill_degree_days(spark: SparkSession, folder: str) -> DataFrame:
 def weather_response_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's base load and its response to cold and to heat."""
     return reports.weather_responses(bill_degree_days(spark, folder))
+
+
+def weather_normalised_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's yearly energy under normal weather, free of mild or harsh years."""
+    accounts = read_table(spark, folder, "account_master")
+    weather = materialize(weather_daily_summary(spark, folder))
+    bills = reports.degree_days_of_bills(_storable_bills(spark, folder), accounts, weather)
+    responses = reports.weather_responses(bills)
+    return reports.normal_year_usage(responses, accounts, normal_years(weather))

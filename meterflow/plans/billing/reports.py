@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import month_number, month_start, months_spanned
+from meterflow.operators.joins import lookup_join
 from meterflow.operators.regression import fit_two_slopes
 from meterflow.plans.billing.extract import BILL_KEY
 
@@ -176,3 +177,22 @@ def weather_responses(bill_degree_days: DataFrame, min_bills: int = 12) -> DataF
             *(f"IF(abs({value}) < 1e-9, 0D, {value}) AS {name}" for name, value in results.items()),
         )
     )
+
+
+def normal_year_usage(
+    responses: DataFrame, account_master: DataFrame, normal_years: DataFrame
+) -> DataFrame:
+    """What each fitted account would use in a year of its station's normal weather, by purpose."""
+    stations = account_master.selectExpr("accountno AS account_number", "station")
+    located = responses.join(stations, "account_number")
+    return (
+        lookup_join(located, normal_years, ["station"], "inner")
+        .selectExpr(
+            "account_number",
+            "station",
+            "base_load * 365 AS base_kwh",
+            "heating_slope * heating_dd AS heating_kwh",
+            "cooling_slope * cooling_dd AS cooling_kwh",
+        )
+        .selectExpr("*", "base_kwh + heating_kwh + cooling_kwh AS normal_kwh")
+    )

@@ -362,3 +362,17 @@ SELECT account_number, bills, if(abs(base) < 1e-9, 0, base) AS base_load,
        if(abs(by_h) < 1e-9, 0, by_h) AS heating_slope,
        if(abs(by_c) < 1e-9, 0, by_c) AS cooling_slope, if(error < 1e-9, 0, error) AS rmse
 FROM results"""
+
+WEATHER_NORMALISED_USAGE = f"""
+WITH months AS (
+    SELECT station, month(obs_date) AS month_no, avg(heating_dd) AS h, avg(cooling_dd) AS c
+    FROM ({WEATHER_DAILY_SUMMARY}) GROUP BY ALL),
+normals AS (
+    SELECT station, sum(h) AS h, sum(c) AS c
+    FROM months JOIN range(DATE '2015-01-01', DATE '2016-01-01', INTERVAL 1 DAY) calendar(d)
+      ON month(d) = month_no
+    GROUP BY station HAVING count(months.h) = 365)
+SELECT account_number, station, base_load * 365 AS base_kwh, heating_slope * h AS heating_kwh,
+       cooling_slope * c AS cooling_kwh, base_kwh + heating_kwh + cooling_kwh AS normal_kwh
+FROM ({WEATHER_RESPONSE_FIT}) JOIN account_master ON accountno = account_number
+JOIN normals USING (station)"""

@@ -45,6 +45,10 @@ def documents(
     )
 
 
+def _latest_files(files: DataFrame) -> DataFrame:
+    return last_per_key(files, DOCUMENT_KEY, ["modified_at", "file_id"])
+
+
 def take_inventory(
     files: DataFrame | str, warehouse: Warehouse, feed: str = SUPPLIER_FEED, pattern: str = "*"
 ) -> None:
@@ -79,7 +83,7 @@ def mirror(files: DataFrame | str, warehouse: Warehouse, pattern: str = "*") ->
                       WHEN held.size_bytes = size_bytes AND held.modified_at = modified_at
                       THEN 'unchanged' ELSE 'replaced' END"""
     decisions = materialize(
-        last_per_key(incoming, DOCUMENT_KEY, ["modified_at", "file_id"])
+        _latest_files(incoming)
         .join(held, DOCUMENT_KEY, "left")
         .selectExpr(
             *DOCUMENT_KEY,
@@ -109,6 +113,24 @@ def describe_archive(warehouse: Warehouse) -> DataFrame:
     return last_per_key(revisions, DOCUMENT_KEY, ["revision"]).drop("revision")
 
 
+def silent_changes(archived: DataFrame, offered: DataFrame) -> DataFrame:
+    """The documents that the mirror would leave alone although the supplier's content differs.
+
+    Both sides come from :func:`documents`. Only the hashes of the contents are shuffled.
+    """
+
+    def fingerprints(files: DataFrame, name: str) -> DataFrame:
+        hashed = files.withColumn(name, F.sha2("content", 256))
+        return _latest_files(hashed).select(*looks, name)
+
+    looks = [*DOCUMENT_KEY, "size_bytes", "modified_at"]
+    return (
+        fingerprints(archived, "archive_sha256")
+        .join(fingerprints(offered, "supplier_sha256"), looks)
+        .where("archive_sha256 <> supplier_sha256")
+    )
+
+
 def copies(described: DataFrame) -> DataFrame:
     """The non-empty documents whose content another one shares, and the earliest of each group."""
     filled = materialize(described.where("size_bytes > 0"))

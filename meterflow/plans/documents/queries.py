@@ -41,3 +41,12 @@ def bill_document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of the mirrored archive that have equal content under different names."""
     described, _ = _mirrored(spark, folder)
     return archive.copies(described)
+
+
+def bill_document_silent_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents whose content changed at equal size and time, which the mirror misses."""
+    archived, offered = (
+        archive.documents(spark, read_feed(spark, folder, feed))
+        for feed in (ARCHIVE_FEED, SUPPLIER_FEED)
+    )
+    return archive.silent_changes(archived, offered)

@@ -36,3 +36,10 @@ SELECT origin, file_name, size_bytes, count(*) OVER (PARTITION BY content_sha256
 FROM ({BILL_DOCUMENT_MIRROR}) WHERE size_bytes > 0
 WINDOW by_age AS (PARTITION BY content_sha256 ORDER BY modified_at, origin, file_name)
 QUALIFY copies > 1"""
+
+BILL_DOCUMENT_SILENT_CHANGES = f"""
+WITH {_FILES}
+SELECT origin, file_name, size_bytes, modified_at, sha256(a.content) AS archive_sha256,
+       sha256(r.content) AS supplier_sha256
+FROM files a JOIN files r USING (origin, file_name, size_bytes, modified_at)
+WHERE a.feed = 'bill_archive' AND r.feed = 'bill_remote' AND a.content <> r.content"""

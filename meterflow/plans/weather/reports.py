@@ -66,6 +66,27 @@ def daily_summary(observations: DataFrame, base_f: float = DEGREE_DAY_BASE_F) ->
     )
 
 
+def normal_years(weather_days: DataFrame) -> DataFrame:
+    """The degree days of an average year, for each station with known days in all twelve months.
+
+    Each calendar month is averaged on its own, so that gaps in one season bias nothing.
+    """
+    days_in_month = "day(last_day(make_date(2001, month, 1)))"
+    kinds = ("heating_dd", "cooling_dd")
+    return (
+        weather_days.where("mean_temp IS NOT NULL")
+        .groupBy("station", F.month("obs_date").alias("month"))
+        .agg(*(F.avg(kind).alias(kind) for kind in kinds))
+        .groupBy("station")
+        .agg(
+            F.expr("count(*) AS months"),
+            *(F.expr(f"sum({kind} * {days_in_month}) AS {kind}") for kind in kinds),
+        )
+        .where("months = 12")
+        .drop("months")
+    )
+
+
 def hourly_temperatures(observations: DataFrame, longest_gap: timedelta = LONGEST_GAP) -> DataFrame:
     """Resample each station's temperatures to whole hours, interpolating over short gaps.
 

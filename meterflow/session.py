@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without a sort, where every partition of one side proves small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load has more distinct stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes plans slow to build.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.execution import materialize, run_together
-from meterflow.functions.times import as_utc_instant, year_and_month
+from meterflow.functions.times import year_and_month
 from meterflow.plans.billing.extract import (
     BILL_KEY,
     HISTORY_START,
@@ -30,7 +30,13 @@ from meterflow.plans.billing.load import (
 from meterflow.plans.billing.source import BillingSource
 from meterflow.sources.tables import SCHEMAS
 from meterflow.sources.warehouse import TableSpec, Warehouse
-from meterflow.streaming.inbox import read_inbox, start_job, start_writer, stateful_session
+from meterflow.streaming.inbox import (
+    read_inbox,
+    start_job,
+    start_writer,
+    stateful_session,
+    with_event_time,
+)
 
 DAILY_DEMAND = TableSpec(
     "daily_demand",
@@ -55,12 +61,11 @@ def start_bill_dedup(
     first arrives later than that counts as a repeat.
     """
     session = stateful_session(warehouse.spark, state_partitions)
+    extracts = read_inbox(session, inbox, SCHEMAS["billing_summary"])
     first_sightings = (
-        read_inbox(session, inbox, SCHEMAS["billing_summary"])
-        .withColumn("posted", as_utc_instant("posted_at"))
-        .withWatermark("posted", f"{lookback_days + 1} days")
+        with_event_time(extracts, "posted_at", f"{lookback_days + 1} days")
         .dropDuplicatesWithinWatermark(["bill_id"])
-        .drop("posted")
+        .drop("event_time")
     )
     writer = first_sightings.writeStream.format("parquet").option("path", output)
     return start_writer("bill_dedup", writer, warehouse, every)

@@ -16,9 +16,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterflow.execution import scratch_scope
+from meterflow.functions.times import as_utc_instant
 from meterflow.paths import SharedPath
 from meterflow.sources.warehouse import Warehouse
 
@@ -34,6 +36,15 @@ def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
 
 
+def with_event_time(stream: DataFrame, time: str, lateness: str) -> DataFrame:
+    """Add ``event_time``, a zone-less time column read as UTC, with a watermark on it.
+
+    A watermark starts at 1970 and would drop anything older, so such times are moved up to it.
+    """
+    event_time = F.greatest(as_utc_instant(time), F.expr("timestamp_seconds(1)"))
+    return stream.withColumn("event_time", event_time).withWatermark("event_time", lateness)
+
+
 def stateful_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
     """A session for a job that keeps Spark state, split into so many parts; by default one a core.
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.execution import run_together
-from meterflow.functions.times import as_utc_instant
 from meterflow.operators.merge import upsert
 from meterflow.paths import SharedPath
 from meterflow.plans.outages import publish
@@ -18,7 +17,7 @@ from meterflow.plans.outages.polls import FEED, assess_polls, summary_rows
 from meterflow.sources.tables import SCHEMAS
 from meterflow.sources.text_files import write_lines_by
 from meterflow.sources.warehouse import TableSpec, Warehouse
-from meterflow.streaming.inbox import read_inbox, start_job, stateful_session
+from meterflow.streaming.inbox import read_inbox, start_job, stateful_session, with_event_time
 
 OUTAGE_ALERTS = TableSpec(
     "outage_alerts",
@@ -108,13 +107,12 @@ def start_feed_health(
     session = stateful_session(warehouse.spark, state_partitions)
     # Closed days can be forgotten along with the next polls; that needs no batch of its own.
     session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    polls = assess_polls(_poll_files(session, inbox), code_lists)
     days = (
-        assess_polls(_poll_files(session, inbox), code_lists)
-        .withColumn("polled", as_utc_instant("polled_at"))
-        .withWatermark("polled", lateness)
-        .groupBy("origin", F.window("polled", "1 day"))
+        with_event_time(polls, "polled_at", lateness)
+        .withColumn("poll_date", F.to_date("polled_at"))
+        .groupBy("origin", "poll_date", F.window("event_time", "1 day"))
         .agg(
-            F.expr("to_date(min(polled_at)) AS poll_date"),
             F.expr("count(*) AS polls"),
             F.expr("count(reason) AS rejected_polls"),
             F.expr("max(IF(reason IS NULL, polled_at, NULL)) AS last_accepted_at"),

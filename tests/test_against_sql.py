@@ -50,6 +50,7 @@ SQL_OF = {
     billing.demand_rolling_peak: billing_sql.DEMAND_ROLLING_PEAK,
     billing.bill_degree_days: billing_sql.BILL_DEGREE_DAYS,
     billing.weather_response_fit: billing_sql.WEATHER_RESPONSE_FIT,
+    billing.weather_normalised_usage: billing_sql.WEATHER_NORMALISED_USAGE,
     counters.counter_pair_rows: counters_sql.COUNTER_PAIR_ROWS,
     counters.counter_rule_rejects: counters_sql.COUNTER_RULE_REJECTS,
     counters.counter_log_lines: counters_sql.COUNTER_LOG_LINES,
@@ -59,6 +60,7 @@ SQL_OF = {
     documents.bill_document_inventory: documents_sql.BILL_DOCUMENT_INVENTORY,
     documents.bill_document_mirror: documents_sql.BILL_DOCUMENT_MIRROR,
     documents.bill_document_duplicates: documents_sql.BILL_DOCUMENT_DUPLICATES,
+    documents.bill_document_silent_changes: documents_sql.BILL_DOCUMENT_SILENT_CHANGES,
     members.mailing_list_export: members_sql.MAILING_LIST_EXPORT,
     members.mailing_households: members_sql.MAILING_HOUSEHOLDS,
     members.meeting_registration_dump: members_sql.MEETING_REGISTRATION_DUMP,

@@ -74,12 +74,12 @@ def test_bills_delivered_twice_and_a_crash_double_nothing(
 def test_overlapping_extracts_give_each_bill_once_and_old_ids_are_forgotten(
     spark, table, warehouse, inbox, tmp_path
 ):
-    for days in ([0, 1, 2, 3], [1, 2, 3, 4], [30]):
+    for days in ([-30_000, 0, 1, 2, 3], [1, 2, 3, 4], [30]):
         inbox.put(table("billing_summary", *((d, None, 1, NOON + timedelta(d)) for d in days)))
         job = billing.start_bill_dedup(inbox.path, str(tmp_path / "feed"), warehouse)
         job.awaitTermination()
     feed = spark.read.parquet(str(tmp_path / "feed"))
-    assert rows_of(feed, "bill_id") == [(0,), (1,), (2,), (3,), (4,), (30,)]
+    assert rows_of(feed, "bill_id") == [(-30_000,), (0,), (1,), (2,), (3,), (4,), (30,)]
     assert job.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
