@@ -49,21 +49,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node attaches to its smallest neighbour and the trees so formed shrink to their roots. Two
     passes at least halve the nodes, and no step gathers the neighbours of a node.
     """
-    edges = materialize(_descending(edges))
-    labels = edges.limit(0).toDF("node", "component")
-    while not edges.isEmpty():
-        attached = edges.groupBy("a").agg(F.min("b")).toDF("node", "parent")
-        forest = follow_pointers(attached).drop("hops")
-        labels = _to_roots(labels, "component", forest).union(forest)
-        between_roots = _to_roots(_to_roots(edges, "a", forest), "b", forest)
-        edges = materialize(_descending(between_roots))
-    return labels
-
-
-def _to_roots(rows: DataFrame, column: str, forest: DataFrame) -> DataFrame:
-    joined = rows.join(forest.toDF(column, "root"), column, "left")
-    return joined.withColumn(column, F.coalesce("root", column)).select(rows.columns)
-
-
-def _descending(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+    descending = edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+    edges = materialize(descending.distinct())
+    if edges.isEmpty():
+        return edges.limit(0).toDF("node", "component")
+    attached = edges.groupBy("a").agg(F.min("b")).toDF("node", "parent")
+    trees = follow_pointers(attached).selectExpr("node", "root AS component")
+    of_roots = connected_components(_relabel(_relabel(edges, "a", trees), "b", trees))
+    return materialize(_relabel(trees, "component", of_roots).union(of_roots))
+
+
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    joined = rows.join(labels.toDF(column, "label"), column, "left")
+    return joined.withColumn(column, F.coalesce("label", column)).select(rows.columns)

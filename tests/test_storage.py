@@ -1,5 +1,8 @@
 """Stored tables, scratch folders, CSV files and sorted text."""
 
+import csv
+import io
+import itertools
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -113,6 +116,16 @@ def test_csv_keeps_awkward_text_and_tells_null_from_empty(spark, table, tmp_path
     assert text_of(tmp_path / "csv").startswith("A,AT,N,Z\n")
 
 
+def test_every_short_run_of_special_characters_is_standard_csv(spark, table, tmp_path):
+    special = ['"', ",", "\\", "\r", "\n", " ", "#", "a", "\0", chr(0xFEFF)]
+    texts = ["".join(run) for size in range(5) for run in itertools.product(special, repeat=size)]
+    expected = sorted((text, text) for text in texts)
+    write_csv(table("a string, b string", *expected), str(tmp_path / "csv"))
+    assert rows_of(read_csv(spark, str(tmp_path / "csv"), "a string, b string")) == expected
+    lines = csv.reader(io.StringIO(text_of(tmp_path / "csv"), newline=""))
+    assert sorted(tuple(line) for line in lines if line != ["A", "B"]) == expected
+
+
 def test_csv_columns_are_bound_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'V,EXTRA,k\r\n"",x,1\r\n,y,2\r\n')
     assert rows_of(read_csv(spark, str(tmp_path), PLAIN.schema)) == [(1, ""), (2, None)]
