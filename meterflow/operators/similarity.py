@@ -1,8 +1,11 @@
 """An exact self-join on texts that are at most two edits apart.
 
-A text is cut into six segments. Two edits damage at most two of them, so two close texts are
-equal once the right two segments are left out of both. Texts meet only on such a remainder,
-two thirds of their length, and never just because they share a block.
+Two edits damage at most two places, so two close texts are equal once the right two places are
+left out of both. Texts meet only on the hash of such a *remainder*, never just because they share
+a block or a beginning.
+
+In a short text a place is one character. A long text would have too many remainders that way, so
+it is cut into six segments, and a place is one segment.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from meterflow.execution import shuffle_partitions
 
 MAX_EDITS = 2
+LONGEST_SHORT_TEXT = 32
 SEGMENTS = 6
 
 # By how many characters the two damaged segments can have grown in the longer text.
@@ -32,21 +36,36 @@ def close_texts(texts: DataFrame) -> DataFrame:
     """
     # Tasks are not sized by the texts' bytes, since each text grows into many rows.
     texts = texts.repartition(shuffle_partitions(texts.sparkSession), "text", "block")
-    shorter = _remainders(texts, [(0, 0)]).withColumnRenamed("text", "text_a")
-    longer = _remainders(texts, GROWTHS).withColumnRenamed("text", "text_b")
-    # Spark's size estimate misses that growth too, so a broadcast is ruled out.
+    short = _without_characters(texts.where(f"length(text) <= {LONGEST_SHORT_TEXT}"))
+    long = texts.where(f"length(text) > {LONGEST_SHORT_TEXT - MAX_EDITS}")
+    long_pairs = _matches(_without_segments(long, [(0, 0)]), _without_segments(long, GROWTHS))
+    return _matches(short, short).union(long_pairs).distinct()
+
+
+def _matches(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+    # Spark's size estimate misses the many remainders per text, so a broadcast is ruled out.
     return (
-        shorter.hint("merge")
-        .join(longer, ["remainder", "block"])
+        shorter.withColumnRenamed("text", "text_a")
+        .hint("merge")
+        .join(longer.withColumnRenamed("text", "text_b"), ["remainder", "block"])
         .where("(length(text_a), text_a) < (length(text_b), text_b)")
         .withColumn("edit_distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where("edit_distance > 0")
         .drop("remainder")
-        .distinct()
     )
 
 
-def _remainders(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+def _without_characters(texts: DataFrame) -> DataFrame:
+    """Hash each text without its characters ``i`` and ``j``. A place past the end removes none."""
+    kept = "left(text, i - 1) || substring(text, i + 1, j - i - 1) || substring(text, j + 1)"
+    return (
+        texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
+        .selectExpr("*", "explode(sequence(i + 1, greatest(length(text), i) + 1)) AS j")
+        .selectExpr("block", "text", f"xxhash64({kept}) AS remainder")
+    )
+
+
+def _without_segments(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
     """Hash what is left of each text without segments ``i`` and ``j``, for every way to cut it.
 
     The segments are those of the text before it grew, which had ``size`` characters.

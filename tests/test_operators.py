@@ -15,7 +15,7 @@ from meterflow.operators import dimensions, merge, sequences
 from meterflow.operators.graphs import connected_components, follow_pointers
 from meterflow.operators.joins import as_of_join, lookup_join
 from meterflow.operators.regression import fit_two_slopes
-from meterflow.operators.similarity import close_texts
+from meterflow.operators.similarity import LONGEST_SHORT_TEXT, close_texts
 from tests.comparison import assert_same_rows, rows_of
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -200,7 +200,7 @@ def edit_distance(left, right):
 
 def test_close_texts_finds_every_pair_within_two_edits(table):
     rng, texts = random.Random(5), set()
-    for size in (3, 6, 7, 11, 25):
+    for size in (3, 6, 7, 11, 25, LONGEST_SHORT_TEXT, LONGEST_SHORT_TEXT + 1, 45):
         base = rng.choices("abé😀", k=size)
         for _ in range(60):
             letters = list(base)
@@ -208,7 +208,8 @@ def test_close_texts_finds_every_pair_within_two_edits(table):
                 place = rng.randrange(len(letters) + 1)
                 letters[place : place + rng.randrange(2)] = rng.choices("abé😀", k=rng.randrange(2))
             texts.add("".join(letters))
-    distances = {pair: edit_distance(*pair) for pair in itertools.combinations(sorted(texts), 2)}
+    pairs = itertools.combinations(sorted(texts), 2)
+    distances = {(a, b): edit_distance(a, b) for a, b in pairs if abs(len(a) - len(b)) <= 2}
     rows = [("here", text) for text in texts] + [("elsewhere", max(texts) + "a")]
     found = close_texts(table("block string, text string", *rows)).collect()
     assert Counter((*sorted([r.text_a, r.text_b]), r.edit_distance) for r in found) == Counter(
