@@ -17,7 +17,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -Duser.timezone=UTC",
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so tests run in one with daylight saving.
