@@ -174,6 +174,11 @@ def counter_log(spark: SparkSession, args: Namespace) -> None:
     listings.export_log(spark, args.listings, args.output, args.chain)
 
 
+def counter_load(spark: SparkSession, args: Namespace) -> None:
+    """Store the counters in a folder of listings, and quarantine their bad rules."""
+    listings.load_listings(args.listings, Warehouse(spark, args.warehouse), args.chain)
+
+
 def document_mirror(spark: SparkSession, args: Namespace) -> None:
     """Mirror a folder of bill documents into the archive."""
     outcomes = archive.mirror(args.folder, Warehouse(spark, args.warehouse), args.pattern)
@@ -259,8 +264,8 @@ def build_parser() -> ArgumentParser:
     counties.add_argument("--tables", metavar="PATH", help="a folder that holds code_lists")
     counties.add_argument("--counties", nargs=2, metavar=("COOPERATIVE", "JSON"))
 
-    options = command(counter_log, "--listings", "--output")
-    options.add_argument("--chain", default=listings.DEFAULT_CHAIN)
+    for job, target in [(counter_log, "--output"), (counter_load, "--warehouse")]:
+        command(job, "--listings", target).add_argument("--chain", default=listings.DEFAULT_CHAIN)
 
     for job in (document_mirror, document_inventory):
         command(job, "--folder", "--warehouse").add_argument("--pattern", default="*")

@@ -141,7 +141,11 @@ def billing_key_probe(
     loaded_on: date = date(2016, 12, 1),
     start: date = date(2016, 11, 13),
 ) -> DataFrame:
-    """Which bills from ``start`` on a table that was loaded on ``loaded_on`` holds already."""
+    """A dry run of a catch-up sync: which incoming bills are stored already.
+
+    The incoming bills are those from ``start`` on. They are checked against what a full load on
+    the day ``loaded_on`` stores for those dates.
+    """
     registers = materialize(billed_registers(BillingSource.read(spark, folder).since(start), start))
     loaded = registers.where(BillingRun(loaded_on).sees_bill())
     return load.probe_keys(load.first_bills(total_bills(loaded)), total_bills(registers))
@@ -161,7 +165,7 @@ def billing_lookback_misses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def billing_drop_reasons(spark: SparkSession, folder: str) -> DataFrame:
-    """Why the extract loses each bill that it loses."""
+    """The bills that the extract's joins silently lose, each with the step that loses it."""
     return audits.drop_reasons(BillingSource.read(spark, folder))
 
 
