@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A load has more distinct stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # One class loader for all jobs, so that a restarted stream finds its code still compiled.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
