@@ -46,9 +46,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
     )
 
 
-def pack(
-    pieces: DataFrame, capacity: int, groups: int = 64, small_share: float = 0.125
-) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, groups: int = 64) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, which place pieces without gaps in few sequences.
 
     ``length`` must not exceed ``capacity``; a row whose length is null or below 1 gets nulls. Other
@@ -59,7 +57,7 @@ def pack(
     pieces = store(boxed(pieces, length=length, serial=F.monotonically_increasing_id()))
     capped = F.least("length", F.lit(capacity + 1))
     histogram = dict(pieces.where("length > 0").groupBy(capped).count().collect())
-    plan = plan_packing(histogram, capacity, groups, small_share)
+    plan = plan_packing(histogram, capacity, groups)
     # Each length and each group adds a few patterns at most, however many pieces there are.
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan)).alias("slot"))
 

@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Shares of the capacity up to which a piece may count as small.
+SMALL_SHARES = 1 / 8, 1 / 5, 1 / 4, 1 / 3
 TOLERANCE = 1e-7
 PIVOTS_PER_SIZE = 30
 
@@ -25,16 +27,20 @@ class Pattern(NamedTuple):
     sequences: int
 
 
-def plan_packing(
-    counts: Mapping[int, int], capacity: int, groups: int, small_share: float
-) -> list[Pattern]:
+def plan_packing(counts: Mapping[int, int], capacity: int, groups: int) -> list[Pattern]:
     """Patterns that together hold ``counts[length]`` pieces of each length.
 
-    Pieces longer than ``small_share`` of the capacity are rounded up within ``groups`` groups.
+    Large pieces are rounded up within ``groups`` groups. Where they begin is a trade between the
+    configurations and the filling of gaps, so each of ``SMALL_SHARES`` is tried.
     """
     if any(not 0 < length <= capacity for length in counts):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
-    large = Counter({n: c for n, c in counts.items() if small_share * capacity < n < capacity})
+    plans = (_plan(counts, capacity, groups, share * capacity) for share in SMALL_SHARES)
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
+
+
+def _plan(counts: Mapping[int, int], capacity: int, groups: int, small: float) -> list[Pattern]:
+    large = Counter({length: n for length, n in counts.items() if small < length < capacity})
     rest = Counter(counts) - large
     configurations = _optimal_configurations(_rounded_up(large, groups), capacity) if large else []
     patterns, unplaced = _substitute(configurations, large, capacity)

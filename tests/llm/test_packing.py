@@ -18,14 +18,14 @@ from tests.llm.corpora import in_any_order, tangled_corpus
 
 
 def sequences_for(counts, capacity):
-    return sum(pattern.sequences for pattern in plan_packing(counts, capacity, 64, 0.125))
+    return sum(pattern.sequences for pattern in plan_packing(counts, capacity, 64))
 
 
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 10**9)), st.integers(1, 8))
 def test_a_plan_holds_every_piece_once(counts, groups):
     placed = Counter()
-    for room, contents, sequences in plan_packing(counts, 40, groups, 0.125):
+    for room, contents, sequences in plan_packing(counts, 40, groups):
         assert sequences > 0 and 0 <= room == 40 - sum(n * times for n, times in contents) < 40
         for length, times in contents:
             placed[length] += times * sequences
