@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,27 +40,35 @@ class SharedPath:
     def size(self) -> int:
         return self._files.getFileStatus(self._path).getLen()
 
-    def modified_millis(self) -> int:
-        return self._files.getFileStatus(self._path).getModificationTime()
-
     def subfolders(self) -> list[str]:
         entries = self._files.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Write a small new file. An existing file is an error."""
-        stream = self._files.create(self._path, False)
-        try:
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def replace_text(self, text: str) -> None:
+        """Put a small file here in one step, so that a reader finds the old text or the new."""
+        jvm, files = self._spark._jvm, self._files
+        if self.qualified().startswith("file:"):
+            # The checksum file that Hadoop keeps on a local disk could not change in the same step.
+            files = files.getRawFileSystem()
+        draft = self._draft()._path
+        with closing(files.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+        if not files.rename(draft, self._path):
+            hadoop = jvm.org.apache.hadoop.fs
+            choice = getattr(hadoop, "Options$Rename")
+            overwrite = self._spark.sparkContext._gateway.new_array(choice, 1)
+            overwrite[0] = choice.OVERWRITE
+            context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+            context.rename(draft, self._path, overwrite)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -73,11 +82,14 @@ class SharedPath:
 
     def publish(self, write: Callable[[SharedPath], None]) -> None:
         """Have ``write`` fill a hidden sibling, then rename it here: readers see all or nothing."""
-        parent = self.qualified().rpartition("/")[0]
-        draft = SharedPath(self._spark, f"{parent}/_draft-{uuid.uuid4().hex}")
+        draft = self._draft()
         write(draft)
         draft.move_to(self)
 
+    def _draft(self) -> SharedPath:
+        parent = self.qualified().rpartition("/")[0]
+        return SharedPath(self._spark, f"{parent}/_draft-{uuid.uuid4().hex}")
+
 
 class TemporaryFolder(SharedPath):
     """A new folder with a name of its own, which goes away with the application at the latest."""

@@ -15,33 +15,42 @@ from __future__ import annotations
 
 import bisect
 import json
+import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow.execution import scratch_folder
+from meterflow.functions.times import year_and_month
 from meterflow.operators.joins import range_of
 from meterflow.operators.merge import absent_rows
 from meterflow.paths import SharedPath
 from meterflow.sources.tables import empty_table
 
-Partition = tuple[int, int]
+Partition = tuple[int, ...]
+
+# So many writes to one month are merged into one of the next tier, so a month has a few dozen
+# folders at most and a row is rewritten only a few times.
+MERGED_AT_ONCE = 10
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """Name, schema and layout of a table.
 
-    A large table is partitioned by month: ``partition_by`` names its year and its month column.
+    A growing table is partitioned by month: ``partition_by`` names its year and its month column,
+    or else ``month_of`` names a time column, never null, from which they are derived.
     """
 
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    month_of: str | None = None
 
 
 class StoredTable:
@@ -52,51 +61,59 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
-        self._spark = spark
+        self._spark, self._spec = spark, spec
         self._root = SharedPath(spark, folder)
         self._schema = StructType.fromDDL(spec.schema)
-        self._partition_by = spec.partition_by
+        self._derived = year_and_month(spec.month_of) if spec.month_of else {}
+        self._partition_by = spec.partition_by or tuple(self._derived)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return self._version_file(1).exists()
 
+    def last_batch(self) -> int:
+        """The highest ``batch_id`` written so far, or -1."""
+        return self._current()["batch_id"]
+
+    def months(self) -> list[Partition]:
+        """The months that have rows, in order."""
+        return sorted(set(map(_partition, self._current()["folders"])))
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or of the given ones."""
         folders = self._current()["folders"]
-        if partitions is not None:
-            folders = list(filter(self._belongs_to(partitions), folders))
-        if not folders:
-            return empty_table(self._spark, self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", str(self._root))
-        return reader.parquet(*(f"{self._root}/{folder}" for folder in folders)).to(self._schema)
+        return self._scan([f for f in folders if partitions is None or _partition(f) in partitions])
+
+    def read_between(self, time: str, first: Column, last: Column) -> DataFrame:
+        """The rows whose ``time``, which decides their month, lies between two constants."""
+        wanted = F.col(time).between(first, last)
+        if self._partition_by:
+            month = F.make_date(*self._partition_by, F.lit(1))
+            wanted &= month.between(F.trunc(first, "month"), F.to_date(last))
+        return self._scan(self._current()["folders"], wanted)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The months in which stored rows could meet ``rows``."""
         if not self.exists():
             return []
-        return [tuple(row) for row in rows.select(*self._partition_by).distinct().collect()]
+        months = rows.select(*(self._derived.values() or self._partition_by)).distinct()
+        return [tuple(row) for row in months.collect()]
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._write(rows, lambda folder: False, batch_id)
 
-    def append_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose key is not stored, which makes repeating the call harmless."""
-        self.append(absent_rows(rows, self.read(), keys) if self.exists() else rows)
+    def append_absent(self, rows: DataFrame, keys: Sequence[str], time: str) -> None:
+        """Append the :meth:`unseen` rows, which makes repeating the call harmless."""
+        self.append(self.unseen(rows, keys, time))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-        """The rows whose key is not stored, for a large table in which a key has one ``time``.
+        """The rows whose key is not stored, for a table in which a key has one ``time``.
 
         Only stored rows within the times of ``rows`` are read. ``rows`` is evaluated twice.
         """
         if not self.exists():
             return rows
-        first, last = range_of(rows, time)
-        rivals = self.read().where(F.col(time).between(first, last))
-        if self._partition_by:
-            month = F.make_date(*self._partition_by, F.lit(1))
-            rivals = rivals.where(month.between(F.trunc(first, "month"), F.to_date(last)))
-        return absent_rows(rows, rivals, keys)
+        return absent_rows(rows, self.read_between(time, *range_of(rows, time)), keys)
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the whole table. ``rows`` may be derived from the table itself."""
@@ -106,12 +123,13 @@ class StoredTable:
         self, rows: DataFrame, partitions: Collection[Partition], batch_id: int | None = None
     ) -> None:
         """Drop the stored rows of ``partitions`` and add ``rows``, in one step."""
-        self._write(rows, self._belongs_to(partitions), batch_id)
+        self._write(rows, lambda folder: _partition(folder) in partitions, batch_id)
 
     def compact(self) -> None:
-        """Rewrite a table that many small appends have left in many folders."""
-        rows = self.read()
-        self.overwrite(rows if self._partition_by else rows.hint("rebalance"))
+        """Rewrite each month that lies in several folders as one."""
+        folders = self._current()["folders"]
+        counts = Counter(map(_partition, folders))
+        self._merge([folder for folder in folders if counts[_partition(folder)] > 1])
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, to be cleared away while no job runs."""
@@ -122,38 +140,49 @@ class StoredTable:
         found = [folder for write in writes for folder in self._data_folders(write) or [write]]
         return [f"{self._root}/{folder}" for folder in found if folder not in used]
 
+    def _scan(self, folders: Sequence[str], wanted: Column | str = "true") -> DataFrame:
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", str(self._root))
+        paths = (f"{self._root}/{folder}" for folder in folders)
+        return reader.parquet(*paths).where(wanted).to(self._schema)
+
     def _write(
-        self, rows: DataFrame, replaces: Callable[[str], bool], batch_id: int | None
+        self, rows: DataFrame, replaces: Callable[[str], bool], batch_id: int | None, tier: int = 0
     ) -> None:
         current = self._current()
         if batch_id == current["batch_id"]:
             return
         if batch_id is not None and batch_id < current["batch_id"]:
             raise ValueError(f"{self._root} is past batch {batch_id}: its stream lost progress.")
-        kept = [folder for folder in current["folders"] if not replaces(folder)]
-        self._commit(
-            {
-                "version": current["version"] + 1,
-                "batch_id": current["batch_id"] if batch_id is None else batch_id,
-                "folders": kept + self._write_files(rows),
-            }
-        )
-
-    def _write_files(self, rows: DataFrame) -> list[str]:
+        folders = [folder for folder in current["folders"] if not replaces(folder)]
+        folders += self._write_files(rows, tier)
+        batch_id = current["batch_id"] if batch_id is None else batch_id
+        self._commit({"version": current["version"] + 1, "batch_id": batch_id, "folders": folders})
+        peers = [folder for folder in folders if _tier(folder) == tier]
+        counts = Counter(map(_partition, peers))
+        self._merge([folder for folder in peers if counts[_partition(folder)] >= MERGED_AT_ONCE])
+
+    def _merge(self, folders: Sequence[str]) -> None:
+        if folders:
+            tier = max(map(_tier, folders)) + 1
+            self._write(self._scan(folders), lambda folder: folder in folders, None, tier)
+
+    def _write_files(self, rows: DataFrame, tier: int) -> list[str]:
         """Write rows where no reader looks yet, and return the folders that got any."""
-        write = f"write_id=w{uuid.uuid4().hex}"
+        write = f"write_id=w{uuid.uuid4().hex}-{tier}"
         path = f"{self._root}/{write}"
         rows = rows.selectExpr(self._schema.names).to(self._schema)
         if not self._partition_by:
-            rows.write.parquet(path)
+            (rows.hint("rebalance") if tier else rows).write.parquet(path)
             return [] if self._spark.read.schema(self._schema).parquet(path).isEmpty() else [write]
         # Few files per month, while a large month is still shared among many tasks.
-        by_month = rows.hint("rebalance", *self._partition_by)
+        by_month = rows.withColumns(self._derived).hint("rebalance", *self._partition_by)
         by_month.write.partitionBy(*self._partition_by).parquet(path)
         return self._data_folders(write)
 
     def _commit(self, contents: dict) -> None:
-        text = json.dumps(contents, indent=1)
+        text = json.dumps({**contents, "spec": asdict(self._spec)}, indent=1)
         self._version_file(contents["version"]).publish(lambda draft: draft.write_text(text))
 
     def _current(self) -> dict:
@@ -183,12 +212,13 @@ class StoredTable:
             ]
         return folders
 
-    def _belongs_to(self, partitions: Collection[Partition]) -> Callable[[str], bool]:
-        names = {
-            "/".join(f"{column}={value}" for column, value in zip(self._partition_by, partition))
-            for partition in partitions
-        }
-        return lambda folder: folder.partition("/")[2] in names
+
+def _partition(folder: str) -> Partition:
+    return tuple(map(int, re.findall(r"/\w+=(-?\d+)", folder)))
+
+
+def _tier(folder: str) -> int:
+    return int(folder.partition("/")[0].partition("-")[2] or 0)
 
 
 @dataclass(frozen=True)
@@ -205,3 +235,10 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{spec.name}", spec)
+
+    def tables(self) -> list[StoredTable]:
+        """Every table that has been written, as its first version describes it."""
+        root = SharedPath(self.spark, self.root)
+        firsts = (root / f"{name}/_versions/{1:08d}.json" for name in root.subfolders())
+        specs = (json.loads(first.read_text()).get("spec") for first in firsts if first.exists())
+        return [self.table(TableSpec(**spec)) for spec in specs if spec]

@@ -19,6 +19,7 @@ from tests.rough_tables import TEXTS
 
 PLAIN = TableSpec("plain", "k int, v string")
 MONTHLY = TableSpec("monthly", "year int, month int, day date", ("year", "month"))
+TIMED = TableSpec("timed", "k int, at timestamp_ntz", month_of="at")
 
 
 def days(table, *dates):
@@ -72,12 +73,23 @@ def test_a_replayed_batch_counts_once_also_after_compaction(warehouse, table):
 
 
 def test_appending_nothing_adds_no_files(warehouse, table):
-    stored = warehouse.table(PLAIN)
+    stored = warehouse.table(TableSpec("dated", TIMED.schema))
     for _ in range(3):
-        stored.append_absent(table(PLAIN.schema, (None, "a")), ["k"])
+        stored.append_absent(table(TIMED.schema, (None, datetime(2016, 1, 1))), ["k"], "at")
     assert stored.read().count() == len(stored.read().inputFiles()) == 1
 
 
+def test_many_batches_leave_few_folders_and_lose_no_row(warehouse, table, monkeypatch):
+    monkeypatch.setattr("meterflow.sources.warehouse.MERGED_AT_ONCE", 3)
+    stored, most_folders = warehouse.table(TIMED), 0
+    rows = [(k, datetime(2016, 1 + (k == 4), 1)) for k in range(12)]
+    for batch_id, row in enumerate(rows):
+        stored.append(table(TIMED.schema, row), batch_id)
+        most_folders = max(most_folders, len(stored.read([(2016, 1)]).inputFiles()))
+    assert rows_of(stored.read()) == rows and stored.months() == [(2016, 1), (2016, 2)]
+    assert most_folders == 4 and stored.last_batch() == 11
+
+
 def test_unseen_rows_are_checked_against_their_own_months_only(warehouse, table):
     stored = warehouse.table(MONTHLY)
     stored.append(days(table, date(2015, 6, 1), date(2015, 12, 31), date(2016, 1, 1)))
