@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow.functions.times import utc_time
-from meterflow.paths import SharedPath, input_paths
+from meterflow.paths import SharedPath
+from meterflow.sources.file_tree import FileTree
 from meterflow.sources.tables import SCHEMAS, empty_table
 
 PAGE_FOLDERS = ("page_date", "station", "fetched_micros", "fetch_id")
@@ -23,36 +24,25 @@ def read_landed_folder(spark: SparkSession, root: str, feed: str, pattern: str =
     """Read the files under ``root`` whose names match ``pattern``, each one whole.
 
     The columns are those of ``landed_files``, plus the raw ``content`` and its ``size_bytes``.
-    A file's ``origin`` is the folder it lies in, relative to ``root``, and its time is UTC. Files
-    are opened only if ``body`` or ``content`` is used. As in all of Spark's file sources, names
-    that begin with ``.`` or ``_`` are passed over.
+    A file's ``origin`` is the folder it lies in, relative to ``root``, and its time is UTC. A file
+    is opened only if its ``body`` or ``content`` is used.
     """
-    files = spark.read.load(root, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    below_root = F.substr("path", F.lit(len(SharedPath(spark, root).qualified()) + 2))
-    return _with_empty_files(files).select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+    tree = FileTree(spark, root)
+    files = tree.files().withColumn("file_name", F.substring_index("path", "/", -1))
+    name_pattern = spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()
+    address = F.concat(F.lit(f"{tree.root}/"), "path")
+    return files.where(F.col("file_name").rlike(rf"(?s)\A(?:{name_pattern})\z")).select(
+        F.xxhash64(address, F.timestamp_millis("millis")).alias("file_id"),
         F.lit(feed).alias("feed"),
-        F.regexp_replace(below_root, r"/?[^/]*\z", "").alias("origin"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        utc_time(F.unix_micros("modificationTime")).alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
-        "content",
-        F.col("length").alias("size_bytes"),
+        F.regexp_replace("path", r"/?[^/]*\z", "").alias("origin"),
+        "file_name",
+        utc_time(F.col("millis") * 1000).alias("modified_at"),
+        tree.content.cast("string").alias("body"),
+        tree.content.alias("content"),
+        "size_bytes",
     )
 
 
-def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Add the files of no bytes. Spark holds them in its listing but gives them no row."""
-    spark, listed = files.sparkSession, input_paths(files)
-    if len(listed) == files.count():
-        return files
-    paths = spark.createDataFrame([(path,) for path in listed], "path string")
-    skipped = paths.join(files, "path", "left_anti").toLocalIterator()
-    times = [(path, SharedPath(spark, path).modified_millis()) for (path,) in skipped]
-    empty = spark.createDataFrame(times, "path string, millis bigint")
-    return files.union(empty.selectExpr("path", "timestamp_millis(millis)", "0L", "binary('')"))
-
-
 def landed_files(spark: SparkSession, files: DataFrame | str, feed: str) -> DataFrame:
     """Let a job take either rows of ``landed_files`` or the path of a folder of files."""
     return read_landed_folder(spark, files, feed) if isinstance(files, str) else files

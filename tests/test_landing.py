@@ -7,11 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterflow.cli import main
+from meterflow.operators.merge import absent_rows
 from meterflow.plans.counters.listings import PAIR_COUNTERS, export_log
 from meterflow.plans.counters.sql import COUNTER_LOG_LINES, COUNTER_PAIR_ROWS
+from meterflow.plans.documents.archive import ARCHIVE, mirror
 from meterflow.plans.outages import publish
 from meterflow.plans.outages.sql import OUTAGE_POLL_REJECTS, OUTAGE_SUMMARY, OUTAGE_XML_PUBLISH
-from tests.comparison import assert_matches_sql, duck_over, text_of
+from meterflow.sources.landing import read_landed_folder
+from tests.comparison import assert_matches_sql, duck_over, rows_of, text_of
 from tests.samples import write_file
 
 
@@ -52,3 +55,17 @@ def test_listings(spark, landed, warehouse, tmp_path, assert_same_but_for_ids):
     assert_same_but_for_ids(lines, COUNTER_LOG_LINES)
     in_order = [row.line for row in lines.orderBy("origin", "captured_at", "file_id").collect()]
     assert "".join(map(text_of, sorted(tmp_path.glob("log/origin=*")))).splitlines() == in_order
+
+
+def test_no_name_is_passed_over_and_only_wanted_files_are_opened(spark, warehouse, tmp_path):
+    names = ["north/a.pdf", "north/_b.pdf", "_old/c.pdf", ".d 100%.pdf", "x/y/empty.PDF"]
+    for name in [*names, "north/.a.pdf.crc", "north/notes.txt"]:
+        write_file(tmp_path / "in put" / name, "" if "empty" in name else name)
+    mirror(str(tmp_path / "in put"), warehouse, "*.{pdf,PDF,crc}")
+    mirrored = rows_of(warehouse.table(ARCHIVE).read(), "string(content)")
+    assert mirrored == sorted((name,) for name in [*names[:-1], ""])
+
+    files = read_landed_folder(spark, str(tmp_path / "in put"), "feed")
+    (tmp_path / "in put/north/a.pdf").unlink()
+    stored = files.where("file_name = 'a.pdf'").select("file_id")
+    assert len(absent_rows(files, stored, ["file_id"]).collect()) == len(names)
