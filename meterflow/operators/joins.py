@@ -38,6 +38,22 @@ def range_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
     return F.lit(ends[0]).cast(kind), F.lit(ends[1]).cast(kind)
 
 
+def spans_of(rows: DataFrame, column: str, most: int = 8) -> list[tuple[int, int]]:
+    """At most so many ranges that cover an id column, leaving out its widest gaps.
+
+    Recent ids lie close to the highest. They are summarised in cells that double in width with
+    their distance from it, so a stray old id gets a range of its own and does not open up history.
+    """
+    below_top = rows.agg(F.max(column)).scalar().cast("decimal(20)") - F.col(column)
+    cells = rows.dropna(subset=[column]).withColumn("_cell", F.floor(F.log2(below_top + 1)))
+    ends = cells.groupBy("_cell").agg(F.min(column), F.max(column)).collect()
+    spans = sorted((low, high) for _, low, high in ends)
+    while len(spans) > most:
+        left = min(range(len(spans) - 1), key=lambda n: spans[n + 1][0] - spans[n][1])
+        spans[left : left + 2] = [(spans[left][0], spans[left + 1][1])]
+    return spans
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -83,8 +83,11 @@ def lookback_misses(
         "datediff(posted_at, dts) AS delay_days",
         "date_add(last_day(posted_at), 1) AS monthly_run",
     ).where(f"delay_days >= {nightly_days}")
-    amounts = invoice_master.groupBy(F.expr("bill_key AS bill_id")).agg(
-        F.expr("sum(amount) AS amount")
+    amounts = (
+        invoice_master.withColumnRenamed("bill_key", "bill_id")
+        .join(late, "bill_id", "left_semi")
+        .groupBy("bill_id")
+        .agg(F.expr("sum(amount) AS amount"))
     )
     is_reached = f"datediff(monthly_run, billing_date) <= {monthly_days}"
     return late.join(amounts, "bill_id", "left").selectExpr(

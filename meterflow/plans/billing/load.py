@@ -17,11 +17,9 @@ from meterflow.plans.billing.extract import (
     BILL_COLUMNS,
     BILL_KEY,
     HISTORY_START,
-    billed_registers,
     daily_demand,
     extract_bills,
     extract_demand,
-    total_bills,
 )
 from meterflow.plans.billing.source import BillingSource
 from meterflow.sources.warehouse import TableSpec, Warehouse
@@ -118,52 +116,33 @@ def usage_rows(source: BillingSource, start: date = HISTORY_START) -> DataFrame:
 def quarantine_bills(warehouse: Warehouse, bills: DataFrame) -> None:
     """Record the rejected ones among extracted bills, once however many runs come across them."""
     identity = ["account_number", "billed_at", "billed_usage", "billed_reading", "billing_cycle"]
-    warehouse.table(BILL_QUARANTINE).append_absent(rejected_bills(bills), identity)
+    warehouse.table(BILL_QUARANTINE).append_absent(rejected_bills(bills), identity, "billed_at")
 
 
 def sync_billing(source: BillingSource, warehouse: Warehouse, *runs: BillingRun) -> None:
     """Merge runs into ``usage_data``, in order: add unseen bills, then update billed demand.
 
     This is the full load, the nightly and the monthly sync and the demand repair alike. A stored
-    bill is never replaced. Each run is stored in one step, so one that stops can simply be made
-    again. Several runs, as after a pause of some days, share one reading of the source.
+    bill is never replaced. Each run reads just its own part of the source and is stored in one
+    step, so one that stops can simply be made again.
     """
-    registers, demand = run_together(
-        warehouse.spark,
-        partial(_registers_for, source, [run for run in runs if run.bills]),
-        partial(_demand_for, source, [run for run in runs if run.demand]),
-    )
     for run in runs:
+        demand = daily_demand(extract_demand(source.account_usage, run.since))
         if not run.bills:
             _merge_run(warehouse, run, None, demand)
             continue
-        reached = F.col("billed_at") >= time_literal(run.since)
-        bills = total_bills(registers.where(reached & run.sees_bill()))
-        run_together(
-            warehouse.spark,
-            partial(quarantine_bills, warehouse, bills),
-            partial(_merge_run, warehouse, run, bills, demand),
-        )
-
-
-def _registers_for(source: BillingSource, runs: Sequence[BillingRun]) -> DataFrame | None:
-    if not runs:
-        return None
-    since = min(run.since for run in runs)
-    if not any(run.start for run in runs):
-        source = source.since(since)
-    return materialize(billed_registers(source, since))
-
-
-def _demand_for(source: BillingSource, runs: Sequence[BillingRun]) -> DataFrame | None:
-    if not runs:
-        return None
-    demand = daily_demand(extract_demand(source.account_usage, min(run.since for run in runs)))
-    return materialize(demand) if len(runs) > 1 else demand
+        with scratch_scope():
+            reached = source.with_bills(run.sees_bill()).since(run.since)
+            bills = materialize(extract_bills(reached, run.since))
+            run_together(
+                warehouse.spark,
+                partial(quarantine_bills, warehouse, bills),
+                partial(_merge_run, warehouse, run, bills, demand),
+            )
 
 
 def _merge_run(
-    warehouse: Warehouse, run: BillingRun, bills: DataFrame | None, demand: DataFrame | None
+    warehouse: Warehouse, run: BillingRun, bills: DataFrame | None, demand: DataFrame
 ) -> None:
     """Rewrite the months whose demand the run can change, and only add to the others."""
     table = warehouse.table(USAGE_DATA)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.execution import materialize
 from meterflow.plans.billing import audits, load, readings, reports
@@ -17,11 +18,9 @@ from meterflow.plans.billing.extract import (
     BILL_COLUMNS,
     BILL_KEY,
     HISTORY_START,
-    billed_registers,
     daily_demand,
     extract_bills,
     extract_demand,
-    total_bills,
 )
 from meterflow.plans.billing.load import (
     MONTHLY_LOOKBACK_DAYS,
@@ -70,7 +69,8 @@ def _usage_data_after(spark: SparkSession, folder: str, runs: Sequence[BillingRu
 
 def billing_extract(spark: SparkSession, folder: str, start: date = HISTORY_START) -> DataFrame:
     """Amount, usage, dial reading, cycle and days of every bill from ``start`` on."""
-    return extract_bills(BillingSource.read(spark, folder), start).selectExpr(*BILL_COLUMNS)
+    source = BillingSource.read(spark, folder).since(start)
+    return extract_bills(source, start).selectExpr(*BILL_COLUMNS)
 
 
 def demand_extract(spark: SparkSession, folder: str, start: date = HISTORY_START) -> DataFrame:
@@ -143,12 +143,14 @@ def billing_key_probe(
 ) -> DataFrame:
     """A dry run of a catch-up sync: which incoming bills are stored already.
 
-    The incoming bills are those from ``start`` on. They are checked against what a full load on
-    the day ``loaded_on`` stores for those dates.
+    The incoming bills are those from ``start`` on. They are checked against the ``usage_data``
+    that a full load of bills has stored on the day ``loaded_on``.
     """
-    registers = materialize(billed_registers(BillingSource.read(spark, folder).since(start), start))
-    loaded = registers.where(BillingRun(loaded_on).sees_bill())
-    return load.probe_keys(load.first_bills(total_bills(loaded)), total_bills(registers))
+    source = BillingSource.read(spark, folder)
+    warehouse = _rehearse(source, [BillingRun(loaded_on, start=HISTORY_START, demand=False)])
+    incoming = extract_bills(source.since(start), start)
+    stored = warehouse.table(USAGE_DATA).read_between("billing_date", F.lit(start), F.lit(date.max))
+    return load.probe_keys(stored, incoming)
 
 
 def billing_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,12 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
+from meterflow.execution import materialize
 from meterflow.functions.times import time_literal
-from meterflow.operators.joins import range_of
-from meterflow.sources.tables import read_table
+from meterflow.operators.joins import spans_of
+from meterflow.sources.tables import as_stored, read_table
 
 
 @dataclass(frozen=True)
@@ -33,14 +35,16 @@ class BillingSource:
         return replace(self, billing_summary=self.billing_summary.where(condition))
 
     def since(self, start: date) -> BillingSource:
-        """The part of the source that the bills from a recent day on need."""
-        return self.with_bills(F.col("dts") >= time_literal(start)).narrowed()
+        """The part of the source that the bills from a day on need."""
+        recent = self.with_bills(F.col("dts") >= time_literal(start))
+        is_all_history = self.billing_summary.where(F.col("dts") < time_literal(start)).isEmpty()
+        return recent if is_all_history else recent.narrowed()
 
     def narrowed(self) -> BillingSource:
-        """Cut the other tables down to the id ranges that the bills can reach.
+        """Cut the other tables down to the rows that the bills can reach.
 
-        The extracted bills stay the same. But ids grow with time, so for a few days of bills the
-        ranges let Parquet or a database skip most of the history before anything is shuffled.
+        The extracted bills stay the same. Ids grow with time, so a few id ranges let Parquet or a
+        database skip most of the history, and only rows with a wanted id are ever aggregated.
         """
         lines = _within(self.invoice_master, "bill_key", self.billing_summary, "bill_id")
         readings = _within(self.meter_reading, "bill_id", lines, "invoiceno")
@@ -50,4 +54,14 @@ class BillingSource:
 
 
 def _within(rows: DataFrame, column: str, wanted: DataFrame, wanted_column: str) -> DataFrame:
-    return rows.where(F.col(column).between(*range_of(wanted, wanted_column)))
+    ids = materialize(wanted.selectExpr(f"{wanted_column} AS {column}"))
+    stored = as_stored(rows, column)
+    kind = rows.schema[stored].dataType
+    limit = 10 ** (kind.precision - kind.scale) - 1 if isinstance(kind, DecimalType) else 2**63
+
+    def constant(value: int) -> str:
+        return f"CAST({max(-limit, min(value, limit))} AS {kind.simpleString()})"
+
+    spans = spans_of(ids, column)
+    in_spans = (f"{stored} BETWEEN {constant(low)} AND {constant(high)}" for low, high in spans)
+    return rows.where(" OR ".join(in_spans) or "false").join(ids, column, "left_semi")

@@ -116,6 +116,7 @@ BILLING_EXTRACT = f"WITH {_STAGES} SELECT {_BILL} FROM ({_extract()})"
 
 BILLING_FULL_LOAD = f"{_runs(_FULL)} SELECT * EXCLUDE (loaded_on) FROM run_1"
 
+BILLING_FIRST_LOAD = f"{_runs(_NIGHTLY[0])} SELECT * FROM run_1"
 BILLING_SYNC_DAILY = f"{_runs(*_NIGHTLY)} SELECT * FROM run_4"
 
 BILLING_SYNC_MONTH = f"{_runs(*_MONTHLY)} SELECT * FROM run_4"

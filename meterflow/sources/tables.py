@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, LongType, StructType
 
 SCHEMAS = {
     "billing_summary": "bill_id bigint, dts timestamp_ntz, cycle_no int, posted_at timestamp_ntz",
@@ -48,6 +48,8 @@ SCHEMAS = {
     "landed_files": """
         file_id bigint, feed string, origin string, file_name string, modified_at timestamp_ntz,
         body string""",
+    "meter_inspections": """
+        inspection_id bigint, meterno string, inspected_at timestamp_ntz, finding string""",
 }
 
 
@@ -58,16 +60,24 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
-    """Cast rows from any reader to a table's declared schema. Columns they lack become null."""
-    present = {column.lower() for column in rows.columns}
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in StructType.fromDDL(SCHEMAS[name])
-        )
-    )
+    """Cast rows from any reader to a table's declared schema. Columns they lack become null.
+
+    An id that the source holds as a decimal is also kept as it is, under the name that
+    :func:`as_stored` gives, because a filter on the cast value would not reach the source.
+    """
+    present = {field.name.lower(): field.dataType for field in rows.schema}
+    columns, originals = [], []
+    for field in StructType.fromDDL(SCHEMAS[name]):
+        value = F.col(field.name) if field.name in present else F.lit(None)
+        columns.append(value.cast(field.dataType).alias(field.name))
+        if field.dataType == LongType() and isinstance(present.get(field.name), DecimalType):
+            originals.append(value.alias(f"{field.name}_as_stored"))
+    return rows.select(*columns, *originals)
+
+
+def as_stored(rows: DataFrame, column: str) -> str:
+    """The name under which rows have an id column in the source's own type."""
+    return f"{column}_as_stored" if f"{column}_as_stored" in rows.columns else column
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

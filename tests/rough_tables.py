@@ -25,6 +25,7 @@ REQUIRED = {
     "member_annual_meeting": ["memberno"],
     "weather_lines": ["fetch_id", "fetched_at", "line_no", "page_date", "station"],
     "landed_files": ["file_id", "feed", "file_name", "modified_at", "origin"],
+    "meter_inspections": ["inspection_id"],
 }
 REPEATABLE = {
     "invoice_master",
