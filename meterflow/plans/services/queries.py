@@ -6,7 +6,6 @@ The syncs work in a scratch warehouse and return what they stored there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterflow.execution import scratch_folder
 from meterflow.plans.services import history, routes, sync
@@ -21,17 +20,9 @@ def _exports(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "service_export")
 
 
-def _backlog_then_latest(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """The exports as a new warehouse gets them: one catch-up run, then a regular one."""
-    exports = _exports(spark, folder)
-    (latest,) = exports.agg(F.max("export_date")).first()
-    is_latest = F.col("export_date") == latest
-    return [exports.where(~is_latest), exports.where(is_latest)]
-
-
 def _synced(spark: SparkSession, folder: str, meters: DataFrame | None = None) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    for export in _backlog_then_latest(spark, folder):
+    for export in sync.single_exports(_exports(spark, folder)).values():
         sync.sync_services(export, warehouse, meters)
     return warehouse
 
@@ -54,7 +45,7 @@ def service_sync_locations(spark: SparkSession, folder: str) -> DataFrame:
 def service_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The eight dictionaries after all exports, and the export that brought each value."""
     warehouse = Warehouse.scratch(spark)
-    for export in _backlog_then_latest(spark, folder):
+    for export in sync.single_exports(_exports(spark, folder)).values():
         sync.extend_dimensions(export, warehouse)
     members = warehouse.table(sync.SERVICE_DIMENSIONS).read()
     return members.withColumnRenamed("first_seen", "first_export")
