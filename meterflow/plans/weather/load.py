@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterflow.execution import materialize, run_together
 from meterflow.functions.times import year_and_month
 from meterflow.operators import dimensions
-from meterflow.operators.joins import lookup_join
+from meterflow.operators.joins import lookup_join, range_of
 from meterflow.operators.merge import first_per_key
 from meterflow.plans.weather.parse import (
     ARRIVAL_ORDER,
@@ -37,7 +37,7 @@ OBSERVATIONS = TableSpec(
             "station string, measurement_time timestamp_ntz",
             *(f"{name} double" for name in MEASURES),
             *(f"{name}_id bigint" for name in LABELS),
-            "fetched_at timestamp_ntz, year int, month int",
+            "fetched_at timestamp_ntz, run_no int, year int, month int",
         ]
     ),
     partition_by=("year", "month"),
@@ -50,39 +50,64 @@ LINE_QUARANTINE = TableSpec(
     """fetch_id bigint, line_no int, station string, page_date date, line string, reason string,
     bad_field string""",
 )
+RUN_LOG = TableSpec(
+    "weather_run_log",
+    """run_no int, fetch_id bigint, line_no int, station string, measurement_time timestamp_ntz,
+    temperature double, outcome string, stored_temperature double, stored_by_run int""",
+    month_of="measurement_time",
+)
 
 
 def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     """Record the lines that the load rejects, once however often they are delivered."""
-    warehouse.table(LINE_QUARANTINE).append_absent(rejected_lines(lines), LINE_KEY)
+    table, rejects = warehouse.table(LINE_QUARANTINE), rejected_lines(lines)
+    table.append_absent(materialize(rejects) if table.exists() else rejects, LINE_KEY, "page_date")
 
 
-def load_weather(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_weather(lines: DataFrame, warehouse: Warehouse, log: bool = False) -> DataFrame:
     """Store the observations in ``weather_lines`` rows that are not stored yet, and return them.
 
     A stored observation never changes, so pages may be loaded again or back-filled at any time.
+    Runs are numbered from 0. With ``log``, each valid line gets a row in ``RUN_LOG``.
     """
+    run_no = warehouse.table(OBSERVATIONS).last_batch() + 1
     _, added = run_together(
         warehouse.spark,
         partial(quarantine_lines, lines, warehouse),
-        partial(_add_observations, lines, warehouse),
+        partial(_add_observations, lines, warehouse, run_no),
     )
-    return added
+    if log:
+        _log_lines(lines, added, warehouse, run_no)
+    return added.drop(*LINE_KEY)
 
 
-def _add_observations(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _add_observations(lines: DataFrame, warehouse: Warehouse, run_no: int) -> DataFrame:
     table, members = warehouse.table(OBSERVATIONS), warehouse.table(WEATHER_DIMENSIONS)
-    added = materialize(observations(lines).drop(*LINE_KEY))
-    if table.exists():
-        added = materialize(table.unseen(added, TIME_FIRST_KEY, "measurement_time"))
+    added = table.unseen(materialize(observations(lines)), TIME_FIRST_KEY, "measurement_time")
     # Dimensions go first: a stop in between leaves members that a restart finds, never unknown ids.
     labels = dimensions.values_seen(added.withColumn("day", F.to_date("fetched_at")), LABELS, "day")
     members.append(dimensions.new_members(members.read(), labels))
-    encoded = dimensions.encode(added, members.read(), LABELS)
-    table.append(encoded.withColumns(year_and_month("measurement_time")))
+    encoded = dimensions.encode(added, members.read(), LABELS).withColumn("run_no", F.lit(run_no))
+    table.append(encoded.withColumns(year_and_month("measurement_time")), run_no)
     return added
 
 
+def _log_lines(lines: DataFrame, added: DataFrame, warehouse: Warehouse, run_no: int) -> None:
+    valid = parsed_lines(lines).select(*LINE_KEY, *TIME_FIRST_KEY, "temperature")
+    valid = materialize(valid.distinct())
+    times = range_of(valid, "measurement_time")
+    stored = warehouse.table(OBSERVATIONS).read_between("measurement_time", *times)
+    held = stored.selectExpr(
+        *TIME_FIRST_KEY, "temperature AS stored_temperature", "run_no AS stored_by_run"
+    )
+    warehouse.table(RUN_LOG).append(
+        valid.join(held, TIME_FIRST_KEY)
+        .join(added.selectExpr(*LINE_KEY, "'Adding' AS outcome"), LINE_KEY, "left")
+        .fillna("Exists", "outcome")
+        .withColumn("run_no", F.lit(run_no))
+    )
+
+
 def load_weather_day(
     pages_root: str,
     warehouse: Warehouse,
@@ -90,9 +115,10 @@ def load_weather_day(
     day: date | None = None,
     today: date | None = None,
 ) -> DataFrame:
-    """Load the landed pages of one day, by default the day before ``today``; return what is new."""
+    """Load and log one day's pages, by default the day before ``today``; return what is new."""
     day = day or (today or date.today()) - timedelta(days=1)
-    return load_weather(read_weather_pages(warehouse.spark, pages_root, day, stations), warehouse)
+    lines = read_weather_pages(warehouse.spark, pages_root, day, stations)
+    return load_weather(lines, warehouse, log=True)
 
 
 def stored_observations(warehouse: Warehouse) -> DataFrame:

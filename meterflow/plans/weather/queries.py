@@ -20,6 +20,8 @@ from meterflow.sources.tables import read_table
 from meterflow.sources.warehouse import Warehouse
 
 REPLICATION_DAYS = (date(2016, 1, 1), date(2016, 7, 1), date(2016, 12, 1))
+LOGGED_FROM = date(2016, 12, 1)
+RELOADED_DAYS = (date(2016, 11, 1), date(2016, 12, 14))
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +44,15 @@ def weather_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return load.audit_lines(_lines(spark, folder))
 
 
+def weather_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of two runs on stored observations: six weeks of pages again, then a back-fill."""
+    warehouse, lines = Warehouse.scratch(spark), _lines(spark, folder)
+    load.load_weather(lines.where(F.col("fetched_at") < time_literal(LOGGED_FROM)), warehouse)
+    for pages in (lines.where(F.col("page_date").between(*RELOADED_DAYS)), lines):
+        load.load_weather(pages, warehouse, log=True)
+    return warehouse.table(load.RUN_LOG).read()
+
+
 def weather_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantined lines, each with its reason."""
     warehouse = Warehouse.scratch(spark)

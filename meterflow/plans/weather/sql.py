@@ -147,3 +147,18 @@ numbered AS (
 SELECT station, min(t) AS started_at, max(t) AS ended_at, count(*) AS observations,
        min(temperature) AS min_temp
 FROM numbered WHERE temperature <= 32 GROUP BY station, breaks"""
+
+WEATHER_RUN_LOG = f"""
+WITH offered AS (
+    SELECT * FROM (SELECT *, unnest([0, 1, 2]) AS run_no FROM ({VALID_WEATHER_LINES}))
+    WHERE CASE run_no WHEN 0 THEN fetched_at < DATE '2016-12-01'
+                      WHEN 1 THEN page_date BETWEEN DATE '2016-11-01' AND DATE '2016-12-14'
+                      ELSE true END)
+SELECT run_no, fetch_id, line_no, station, measurement_time, temperature,
+       if(row_number() OVER turns = 1, 'Adding', 'Exists') AS outcome,
+       first_value(temperature) OVER turns AS stored_temperature,
+       first_value(run_no) OVER turns AS stored_by_run
+FROM offered
+WINDOW turns AS (
+    PARTITION BY station, measurement_time ORDER BY run_no, fetched_at, fetch_id, line_no)
+QUALIFY run_no > 0"""

@@ -1,18 +1,23 @@
 """The properties of the plans on which running at scale depends."""
 
-from datetime import date
+import re
+from datetime import date, datetime
 
 import pytest
 
 from meterflow.operators.joins import broadcast_if_small, lookup_join
 from meterflow.operators.merge import first_per_key
-from meterflow.operators.sequences import time_chunks
+from meterflow.operators.sequences import range_chunks, time_chunks
+from meterflow.plans.billing.load import BillingRun, sync_billing
 from meterflow.plans.billing.queries import billing_extract, demand_extract
+from meterflow.plans.billing.source import BillingSource
 from meterflow.plans.counters.listings import log_lines
 from meterflow.plans.counters.queries import counter_deltas
 from meterflow.plans.outages.queries import outage_episodes
 from meterflow.plans.weather.queries import weather_freeze_spells, weather_hourly_series
-from meterflow.sources.tables import read_table
+from meterflow.plans.weather.replica import TEMPERATURE_REPLICA, replicate
+from meterflow.sources.tables import conform, read_table
+from meterflow.streaming.weather import TEMPERATURE_SCHEMA
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -36,6 +41,54 @@ def test_start_date_and_columns_reach_the_scans(spark, folders, configure):
     assert "GreaterThanOrEqual(reading_date,2016-12-01T00:00)" in demand
 
 
+@pytest.mark.parametrize("id_type", ["bigint", "decimal(10)", "decimal(38,10)"])
+def test_id_ranges_reach_the_source_and_one_old_id_opens_no_history(
+    spark, table, tmp_path, configure, id_type
+):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    lines = spark.range(10_000).selectExpr(f"CAST(id AS {id_type}) AS bill_key", "id AS invoiceno")
+    lines.write.parquet(str(tmp_path / "lines"))
+    tables = {name: table(name) for name in BillingSource.__annotations__} | {
+        "billing_summary": table("billing_summary", (3,), *((n,) for n in range(9_900, 10_000))),
+        "invoice_master": conform(spark.read.parquet(str(tmp_path / "lines")), "invoice_master"),
+    }
+    narrowed = BillingSource(**tables).narrowed().invoice_master
+    pushed = r"GreaterThanOrEqual\(bill_key,(\d+)[.0]*\),LessThanOrEqual\(bill_key,(\d+)"
+    spans = set(re.findall(pushed, final_plan(narrowed)))
+    assert narrowed.count() == sum(int(high) - int(low) + 1 for low, high in spans) == 101
+
+
+def test_a_fixed_start_bounds_the_scan_of_every_large_table(spark, folders, warehouse, plans_run):
+    source = BillingSource.read(spark, folders["sample"])
+    plans = plans_run(lambda: sync_billing(source, warehouse, BillingRun(start=date(2016, 12, 12))))
+    for key in ("bill_key", "bill_id", "tometerreadingid", "reading_id"):
+        assert f"GreaterThanOrEqual({key}," in plans
+
+
+def test_the_lowest_recent_mark_bounds_the_scan_of_the_source(
+    spark, table, warehouse, tmp_path, plans_run
+):
+    def run(*rows):
+        readings = [(station, datetime(2016, *day), 1.0, None) for station, *day in rows]
+        table(TEMPERATURE_SCHEMA, *readings).write.parquet(str(tmp_path / "source"), mode="append")
+        replicate(spark.read.parquet(str(tmp_path / "source")), warehouse)
+
+    run(("dormant", 1, 2), ("A", 5, 1), ("A", 6, 9), ("B", 6, 5))
+    later = [("dormant", 1, 1), ("dormant", 2, 1), ("new", 1, 1), ("A", 6, 7), ("B", 6, 7)]
+    assert "GreaterThan(measurement_time,2016-06-05T00:00)" in plans_run(lambda: run(*later))
+    copied = rows_of(warehouse.table(TEMPERATURE_REPLICA).read().groupBy("station").count())
+    assert copied == [("A", 2), ("B", 2), ("dormant", 2), ("new", 1)]
+
+
+def test_chunks_of_rows_have_few_borders_and_split_equal_times(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "200"})
+    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0, id % 100) AS k", "0 AS t", "id")
+    chunks = range_chunks(rows, ["k", "t", "id"]).groupBy("k", "chunk").count()
+    pieces, largest = chunks.selectExpr("count(*)", "max(count)").first()
+    assert pieces < 100 + 200 and largest < 1_000
+
+
 def test_rivals_are_thinned_out_before_the_shuffle(skewed):
     after, before = final_plan(first_per_key(skewed, ["k"], ["v"])).split("Exchange")
     assert "WindowGroupLimit" in before and "Partial" in before and "Final" in after
