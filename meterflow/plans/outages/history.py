@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.execution import materialize
 from meterflow.functions.times import month_start, seconds_between
 from meterflow.operators.joins import as_of_join
 from meterflow.operators.merge import after_high_water, last_per_key
-from meterflow.operators.sequences import collapse_runs, time_chunks, with_neighbours
+from meterflow.operators.sequences import collapse_runs, range_chunks, with_neighbours
 from meterflow.plans.outages.polls import accepted, county_rows, county_stations, total_of
 
 # An alert is raised at this share of meters out, and cleared only below the lower one.
@@ -31,10 +31,6 @@ ALERT_COLUMNS = [
 ]
 
 
-def _chunks(polls: DataFrame) -> Column:
-    return time_chunks(polls, "polled_at", timedelta(days=30))
-
-
 def _timeline(polls: DataFrame) -> DataFrame:
     """One poll per cooperative and time, beside the ``previous`` and the ``next``."""
     counts = accepted(polls).select(
@@ -46,10 +42,11 @@ def _timeline(polls: DataFrame) -> DataFrame:
         total_of("meters_served").alias("meters_served"),
     )
     seconds_held = F.coalesce(seconds_between("polled_at", "next.polled_at"), F.lit(0))
+    moment = ["origin", "polled_at"]
     return with_neighbours(
-        last_per_key(counts, ["origin", "polled_at"], ["file_id"]),
+        range_chunks(last_per_key(counts, moment, ["file_id"]), moment),
         ["origin"],
-        _chunks(polls),
+        F.col("chunk"),
         ["polled_at"],
         ["polled_at", "counts"],
     ).withColumn("seconds_held", seconds_held)
@@ -64,6 +61,7 @@ def episodes(polls: DataFrame) -> DataFrame:
         .selectExpr(
             "county_id",
             "origin",
+            "chunk",
             "polled_at",
             "next.polled_at AS held_until",
             "struct(-meters_out AS negated, polled_at) AS peak",
@@ -73,7 +71,7 @@ def episodes(polls: DataFrame) -> DataFrame:
     runs = collapse_runs(
         outages,
         ["county_id", "origin"],
-        _chunks(polls),
+        F.col("chunk"),
         ["polled_at", "held_until"],
         lambda earlier, later: earlier["held_until"] == later["polled_at"],
         {"peak": F.min, "meter_seconds": F.sum},
@@ -129,7 +127,8 @@ def new_alerts(polls: DataFrame, given: DataFrame) -> DataFrame:
     )
     states = last_per_key(given, ["county_id"], order).selectExpr(*ALERT_COLUMNS, "false AS is_new")
     fresh = after_high_water(signals, given, ["county_id"], order)
-    linked = with_neighbours(fresh.union(states), ["county_id"], _chunks(polls), order, ["alert"])
+    chunked = range_chunks(fresh.union(states), ["county_id", *order])
+    linked = with_neighbours(chunked, ["county_id"], F.col("chunk"), order, ["alert"])
     turns = linked.where("is_new AND alert <> coalesce(previous.alert, 'cleared')")
     return turns.selectExpr(*ALERT_COLUMNS)
 

@@ -18,9 +18,12 @@ FEED = "outage"
 POLL_COLUMNS = ["file_id", "origin", "polled_at"]
 TOTAL_ID = "TOTAL"
 
-# Count is read as text because it comes bare or quoted; County as a variant because only a JSON
-# string can name a county.
-POLL_SCHEMA = "Areas array<struct<County variant, Count string>>"
+# Spark reads any JSON value into a text field, and then 5 and "5" look alike. So before parsing,
+# every JSON string, key or value, gets an "s" in front, with which no other value begins.
+POLL_SCHEMA = "sAreas array<struct<sCounty string, sCount string>>"
+_INSIDE_STRING = r'(?:[^"\\]++|\\.)*+'
+# Spark would also read a bare -0 as 0, so it is first made -1, which is no count either.
+_UP_TO_MINUS_ZERO = rf'\G((?:"{_INSIDE_STRING}"|[^"-]++|-(?!0[\s,}}]))*+)-0'
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -35,9 +38,11 @@ def _parse(*fields: str) -> Column:
     Spark stops reading at the end of the first JSON value and overlooks whatever follows. The
     seal, a hash of the body, is found in second place only if the body was exactly one value.
     """
-    sealed = """concat('{"documents":[', body, ',{"seal":"', xxhash64(body), '"}]}')"""
+    signed = F.regexp_replace("body", _UP_TO_MINUS_ZERO, "$1-1")
+    marked = F.regexp_replace(signed, f'"({_INSIDE_STRING})"', '"s$1"')
+    seal = F.expr("""concat(',{"seal":"', xxhash64(body), '"}]}')""")
     schema = f"documents array<struct<{', '.join([*fields, 'seal string'])}>>, corrupt string"
-    return F.from_json(F.expr(sealed), schema, _STRICT_JSON)
+    return F.from_json(F.concat(F.lit('{"documents":['), marked, seal), schema, _STRICT_JSON)
 
 
 def _is_sound(parsed: str) -> str:
@@ -70,8 +75,8 @@ def assess_polls(files: DataFrame, code_lists: DataFrame) -> DataFrame:
     without an entry has no meters out. ``reason`` is null if the poll is accepted.
     """
     entries = """reverse(transform(areas, area -> struct(
-        IF(schema_of_variant(area.County) = 'STRING', string(area.County), NULL) AS name,
-        IF(area.Count RLIKE r'\\A[0-9]{1,9}\\z', bigint(area.Count), NULL) AS count)))"""
+        IF(startswith(area.sCounty, 's'), substring(area.sCounty, 2), NULL) AS name,
+        try_cast(regexp_extract(area.sCount, r'\\As?([0-9]{1,9})\\z') AS bigint) AS count)))"""
     counties = """transform(configured, county -> struct(
         county.code AS county_id,
         county.description AS county,
@@ -88,7 +93,7 @@ def assess_polls(files: DataFrame, code_lists: DataFrame) -> DataFrame:
         .join(county_configuration(code_lists), "origin", "left")
         .select("*", evaluated_once(_parse(POLL_SCHEMA)).alias("parsed"))
         .withColumn("is_read", F.expr(_is_sound("parsed")))
-        .withColumn("areas", F.expr("get(parsed.documents, 0).Areas"))
+        .withColumn("areas", F.expr("get(parsed.documents, 0).sAreas"))
         .select("*", evaluated_once(F.when(~F.col("is_read"), _parse())).alias("skimmed"))
         .select("*", evaluated_once(F.expr(entries)).alias("entries"))
         .select("*", evaluated_once(F.expr(counties)).alias("counties"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.execution import materialize, run_together
+from meterflow.execution import materialize, run_together, scratch_scope
 from meterflow.functions.text import fill_template, xml_attribute, xml_text
 from meterflow.operators.merge import last_per_key
 from meterflow.plans.outages.polls import (
@@ -39,6 +40,7 @@ OUTAGE_SUMMARY = TableSpec(
     "outage_summary",
     """file_id bigint, origin string, polled_at timestamp_ntz, county_id string, county string,
     meters_out bigint, meters_served bigint""",
+    month_of="polled_at",
 )
 POLL_QUARANTINE = TableSpec(
     "outage_quarantine",
@@ -54,27 +56,39 @@ def assess_once(files: DataFrame, code_lists: DataFrame) -> DataFrame:
 
 def quarantine_polls(polls: DataFrame, warehouse: Warehouse) -> None:
     """Keep the rejected polls with their bodies. They must never pass for polls without outages."""
-    warehouse.table(POLL_QUARANTINE).append_absent(rejected(polls), ["file_id"])
+    warehouse.table(POLL_QUARANTINE).append_absent(rejected(polls), ["file_id"], "polled_at")
 
 
-def store_summaries(polls: DataFrame, warehouse: Warehouse) -> None:
-    """Add the summary rows of the polls that are not stored yet."""
-    table = warehouse.table(OUTAGE_SUMMARY)
-    table.append(summary_rows(table.unseen(polls, ["file_id"], "polled_at")))
+def unseen_polls(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The files that are neither summarised nor quarantined yet. No body is needed to tell."""
+    files = files.withColumn("polled_at", F.col("modified_at"))
+    for spec in (OUTAGE_SUMMARY, POLL_QUARANTINE):
+        files = warehouse.table(spec).unseen(files, ["file_id"], "polled_at")
+    return files.drop("polled_at")
 
 
-def load_polls(files: DataFrame | str, code_lists: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Summarise or quarantine polls, and return them as assessed.
+def load_polls(
+    files: DataFrame | str,
+    code_lists: DataFrame,
+    warehouse: Warehouse,
+    *publishers: Callable[[DataFrame], object],
+) -> None:
+    """Summarise or quarantine the polls that are new; the others are not even read.
 
-    ``files`` are landed rows, or a folder of polls with a subfolder per cooperative.
+    ``files`` are landed rows, or a folder of polls with a subfolder per cooperative. Each of the
+    ``publishers`` gets the new polls as assessed. They go first, because a poll counts as published
+    once its summary is stored.
     """
-    polls = assess_once(landed_files(warehouse.spark, files, FEED), code_lists)
-    run_together(
-        warehouse.spark,
-        partial(quarantine_polls, polls, warehouse),
-        partial(store_summaries, polls, warehouse),
-    )
-    return polls
+    with scratch_scope():
+        new = unseen_polls(landed_files(warehouse.spark, files, FEED), warehouse)
+        polls = assess_once(new, code_lists)
+        for publish in publishers:
+            publish(polls)
+        run_together(
+            warehouse.spark,
+            partial(warehouse.table(POLL_QUARANTINE).append, rejected(polls)),
+            partial(warehouse.table(OUTAGE_SUMMARY).append, summary_rows(polls)),
+        )
 
 
 def xml_documents(polls: DataFrame) -> DataFrame:
@@ -98,8 +112,9 @@ def xml_documents(polls: DataFrame) -> DataFrame:
 def publish_xml(polls: DataFrame, path: str) -> DataFrame:
     """Write the accepted polls' documents to a new folder, one per line, and return them.
 
-    ``origin=<cooperative>/is_current=true`` holds just the latest document, which is the one for
-    the map. The earlier ones lie beside it under ``is_current=false``, in time order.
+    ``origin=<cooperative>/is_current=true`` holds the latest of these documents, and the earlier
+    ones lie beside it under ``is_current=false``, in time order. The map itself reads the fixed
+    paths of :mod:`meterflow.plans.outages.current`.
     """
     latest = last_per_key(accepted(polls), ["origin"], POLL_ORDER)
     documents = (

@@ -140,3 +140,6 @@ FROM county_rows
 WHERE meters_served > 0 AND (meters_out * 20 >= meters_served OR meters_out * 100 < meters_served)
 QUALIFY alert <> lag(alert, 1, 'cleared') OVER (PARTITION BY county_id ORDER BY polled_at, file_id)
 """
+
+CURRENT_DOCUMENTS = f"""
+SELECT origin, file_id, polled_at, xml_text FROM ({OUTAGE_XML_PUBLISH}) WHERE is_current"""

@@ -1,9 +1,11 @@
 """Reading, quarantining and publishing outage polls. The damaged polls are made up."""
 
+import re
 from datetime import datetime
 from xml.etree import ElementTree
 
 from meterflow.plans.outages import publish
+from meterflow.plans.outages.current import document_name
 from meterflow.plans.outages.polls import assess_polls
 from tests.comparison import rows_of, text_of
 from tests.samples import COUNTIES, write_file
@@ -19,6 +21,7 @@ REASONS = {
     '{"Areas": null}': None,
     '{"Areas": [], "Note": 1, "Note": 2}': None,
     poll("null", '"5"'): None,
+    '{"Areas": [{"County": {"a": 1, "a": 2}, "Count": -0}], "Note": "\\" -0 "}': None,
     None: "bad_json",
     "": "bad_json",
     "{bad": "bad_json",
@@ -33,6 +36,8 @@ REASONS = {
     poll(3, "null"): "bad_count",
     poll("2.0"): "bad_count",
     poll(-1): "bad_count",
+    poll("-0"): "bad_count",
+    poll('"s5"'): "bad_count",
     poll(1234567890): "bad_count",
 }
 
@@ -70,3 +75,20 @@ def test_a_folder_is_loaded_once_and_empty_polls_are_quarantined(table, warehous
     assert summary == [("1", 0), ("2", 4), ("TOTAL", 4)]
     rejects = rows_of(warehouse.table(publish.POLL_QUARANTINE).read(), "origin", "reason", "body")
     assert rejects == [("co'op", "bad_json", ""), ("other", "unknown_origin", "{}")]
+
+
+def test_a_second_run_takes_only_the_new_polls(table, warehouse, tmp_path):
+    counts = []
+    for name, body in {"a.json": poll(4), "b.json": "{bad", "c.json": poll(5)}.items():
+        write_file(tmp_path / "polls/co'op" / name, body)
+        counties, count = table("code_lists", *COUNTIES), lambda polls: counts.append(polls.count())
+        publish.load_polls(str(tmp_path / "polls"), counties, warehouse, count)
+    assert counts == [1, 1, 1]
+
+
+def test_origins_never_share_a_document(table):
+    origins = ["7", "abc", "ABC", "a/b", "a-b", "a b", "..", "", "x" * 300, "x" * 301]
+    named = table("origin string", *((origin,) for origin in origins)).select(document_name())
+    names = {name.lower() for (name,) in named.collect()}
+    assert len(names) == len(origins) and {"7.xml", "abc.xml"} < names
+    assert all(re.fullmatch(r"[a-z0-9~-]{1,100}\.xml", name) for name in names)
