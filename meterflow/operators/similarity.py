@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.execution import shuffle_partitions
+from meterflow.functions.evaluation import evaluated_once
 
 MAX_EDITS = 2
 LONGEST_SHORT_TEXT = 32
@@ -39,7 +40,9 @@ def close_texts(texts: DataFrame) -> DataFrame:
     short = _without_characters(texts.where(f"length(text) <= {LONGEST_SHORT_TEXT}"))
     long = texts.where(f"length(text) > {LONGEST_SHORT_TEXT - MAX_EDITS}")
     long_pairs = _matches(_without_segments(long, [(0, 0)]), _without_segments(long, GROWTHS))
-    return _matches(short, short).union(long_pairs).distinct()
+    distance = evaluated_once(F.levenshtein("text_a", "text_b", MAX_EDITS))
+    pairs = _matches(short, short).union(long_pairs).distinct()
+    return pairs.withColumn("edit_distance", distance).where("edit_distance > 0")
 
 
 def _matches(shorter: DataFrame, longer: DataFrame) -> DataFrame:
@@ -49,19 +52,21 @@ def _matches(shorter: DataFrame, longer: DataFrame) -> DataFrame:
         .hint("merge")
         .join(longer.withColumnRenamed("text", "text_b"), ["remainder", "block"])
         .where("(length(text_a), text_a) < (length(text_b), text_b)")
-        .withColumn("edit_distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
-        .where("edit_distance > 0")
         .drop("remainder")
     )
 
 
 def _without_characters(texts: DataFrame) -> DataFrame:
-    """Hash each text without its characters ``i`` and ``j``. A place past the end removes none."""
+    """Hash each text without its characters ``i`` and ``j``. A place past the end removes none.
+
+    Repeated remainders are dropped without a shuffle, since the texts are partitioned by text.
+    """
     kept = "left(text, i - 1) || substring(text, i + 1, j - i - 1) || substring(text, j + 1)"
     return (
         texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
         .selectExpr("*", "explode(sequence(i + 1, greatest(length(text), i) + 1)) AS j")
         .selectExpr("block", "text", f"xxhash64({kept}) AS remainder")
+        .distinct()
     )
 
 

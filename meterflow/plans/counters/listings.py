@@ -10,12 +10,10 @@ is shuffled::
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.execution import materialize, run_together, spread
+from meterflow.execution import materialize, spread
 from meterflow.functions.evaluation import evaluated_once
 from meterflow.functions.times import log_stamp
 from meterflow.sources.landing import landed_files
@@ -40,6 +38,7 @@ PAIR_COUNTERS = TableSpec(
     "pair_counters",
     """file_id bigint, origin string, captured_at timestamp_ntz, source_ip string,
     destination_ip string, packet_count bigint, byte_count bigint""",
+    month_of="captured_at",
 )
 RULE_QUARANTINE = TableSpec(
     "counter_quarantine",
@@ -122,7 +121,8 @@ def log_lines(files: DataFrame, chain: str = DEFAULT_CHAIN) -> DataFrame:
 
 def quarantine_rules(files: DataFrame, warehouse: Warehouse, chain: str = DEFAULT_CHAIN) -> None:
     """Record the rejected rule lines, once per listing."""
-    warehouse.table(RULE_QUARANTINE).append_absent(rejected_rules(files, chain), ["file_id"])
+    rejects = materialize(rejected_rules(files, chain))
+    warehouse.table(RULE_QUARANTINE).append_absent(rejects, ["file_id"], "captured_at")
 
 
 def load_listings(files: DataFrame | str, warehouse: Warehouse, chain: str = DEFAULT_CHAIN) -> None:
@@ -130,11 +130,9 @@ def load_listings(files: DataFrame | str, warehouse: Warehouse, chain: str = DEF
     files, table = landed_files(warehouse.spark, files, FEED), warehouse.table(PAIR_COUNTERS)
     captures = files.withColumn("captured_at", F.col("modified_at"))
     unseen = table.unseen(captures, ["file_id"], "captured_at")
-    run_together(
-        warehouse.spark,
-        partial(quarantine_rules, files, warehouse, chain),
-        partial(table.append, pair_counters(unseen, chain)),
-    )
+    # The counters go last: once they are stored, a listing is not opened again.
+    quarantine_rules(unseen, warehouse, chain)
+    table.append(pair_counters(unseen, chain))
 
 
 def export_log(

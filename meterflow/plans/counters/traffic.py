@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.execution import materialize
 from meterflow.functions.times import hour_start, seconds_between
 from meterflow.operators.merge import top_per_key
-from meterflow.operators.sequences import time_chunks, with_neighbours
+from meterflow.operators.sequences import range_chunks, with_neighbours
 
 PAIR_KEY = ["origin", "source_ip", "destination_ip"]
 CAPTURE_ORDER = ["captured_at", "file_id"]
@@ -23,9 +21,9 @@ def deltas(counters: DataFrame) -> DataFrame:
     A counter that fell was reset, and then all that it shows is new traffic.
     """
     linked = with_neighbours(
-        counters,
+        range_chunks(counters, [*PAIR_KEY, *CAPTURE_ORDER]),
         PAIR_KEY,
-        time_chunks(counters, "captured_at", timedelta(weeks=1)),
+        F.col("chunk"),
         CAPTURE_ORDER,
         ["captured_at", "packet_count", "byte_count"],
     )
