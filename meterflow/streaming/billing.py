@@ -30,14 +30,9 @@ from meterflow.plans.billing.load import (
 from meterflow.plans.billing.source import BillingSource
 from meterflow.sources.tables import SCHEMAS
 from meterflow.sources.warehouse import TableSpec, Warehouse
-from meterflow.streaming.inbox import (
-    read_inbox,
-    start_job,
-    start_writer,
-    stateful_session,
-    with_event_time,
-)
+from meterflow.streaming.inbox import Rereadable, as_of_now, read_inbox, start_job
 
+BILL_FEED = TableSpec("bill_feed", SCHEMAS["billing_summary"], month_of="posted_at")
 DAILY_DEMAND = TableSpec(
     "daily_demand",
     """account_number bigint, reading_date date, reading_time timestamp_ntz, demand decimal(18,3),
@@ -46,34 +41,24 @@ DAILY_DEMAND = TableSpec(
 )
 
 
-def start_bill_dedup(
-    inbox: str,
-    output: str,
-    warehouse: Warehouse,
-    lookback_days: int = NIGHTLY_LOOKBACK_DAYS,
-    state_partitions: int | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Turn overlapping extracts of ``billing_summary`` into a Parquet feed with each bill once.
+def start_bill_dedup(inbox: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Turn overlapping extracts of ``billing_summary`` into a stored feed with each bill once.
 
-    An extract may repeat the bills posted on its last ``lookback_days`` days. A bill's id is
-    remembered for that long and a day more, so the state does not grow with history. A bill that
-    first arrives later than that counts as a repeat.
+    A delivery is checked against the feed over its own range of posting times, so the cost does
+    not grow with history and a bill may come however late.
     """
-    session = stateful_session(warehouse.spark, state_partitions)
-    extracts = read_inbox(session, inbox, SCHEMAS["billing_summary"])
-    first_sightings = (
-        with_event_time(extracts, "posted_at", f"{lookback_days + 1} days")
-        .dropDuplicatesWithinWatermark(["bill_id"])
-        .drop("event_time")
-    )
-    writer = first_sightings.writeStream.format("parquet").option("path", output)
-    return start_writer("bill_dedup", writer, warehouse, every)
+    feed = warehouse.table(BILL_FEED)
+
+    def add_unseen(extracts: DataFrame, batch_id: int) -> None:
+        feed.append_absent(extracts.distinct(), ["bill_id"], "posted_at")
+
+    extracts = read_inbox(warehouse.spark, inbox, SCHEMAS["billing_summary"])
+    return start_job("bill_feed", extracts, add_unseen, warehouse, every)
 
 
 def start_bill_load(
     inbox: str,
-    source: BillingSource,
+    source: Rereadable[BillingSource],
     warehouse: Warehouse,
     start: date = HISTORY_START,
     lookback_days: int = NIGHTLY_LOOKBACK_DAYS,
@@ -88,7 +73,7 @@ def start_bill_load(
     table = warehouse.table(USAGE_DATA)
 
     def add_bills(summaries: DataFrame, batch_id: int) -> None:
-        posted = replace(source, billing_summary=summaries.distinct()).narrowed()
+        posted = replace(as_of_now(source), billing_summary=summaries.distinct()).narrowed()
         registers = billed_registers(posted, start).withColumn("loaded_on", F.to_date("posted_at"))
         bills = materialize(total_bills(registers, apart_by=["loaded_on"]))
         unseen = table.unseen(bills, BILL_KEY, "billing_date")

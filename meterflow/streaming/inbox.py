@@ -7,23 +7,30 @@ deliveries that have arrived since the last, so it never holds half of one.
 The loads keep their state in warehouse tables and not behind a watermark, because a back-filled
 page or a corrected reading may come months late and must still count.
 
-The other tables that a job takes are ordinary DataFrames. One that reads a database is current in
-every batch; one that reads files sees new files only after the job is started again.
+The other tables that a job takes may be given as functions that read them. A DataFrame over files
+never sees files that land later, so a job that keeps running calls the function for every batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.execution import scratch_scope
-from meterflow.functions.times import as_utc_instant
 from meterflow.paths import SharedPath
 from meterflow.sources.warehouse import Warehouse
 
+Tables = TypeVar("Tables")
+Rereadable = Tables | Callable[[], Tables]
+
+
+def as_of_now(tables: Rereadable[Tables]) -> Tables:
+    return tables() if callable(tables) else tables
+
 
 def deliver(rows: DataFrame, inbox: str, name: str) -> None:
     """Put rows into an inbox as one complete delivery."""
@@ -32,42 +39,15 @@ def deliver(rows: DataFrame, inbox: str, name: str) -> None:
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
-    """The stream of an inbox's rows."""
-    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
-
-
-def with_event_time(stream: DataFrame, time: str, lateness: str) -> DataFrame:
-    """Add ``event_time``, a zone-less time column read as UTC, with a watermark on it.
-
-    A watermark starts at 1970 and would drop anything older, so such times are moved up to it.
-    """
-    event_time = F.greatest(as_utc_instant(time), F.expr("timestamp_seconds(1)"))
-    return stream.withColumn("event_time", event_time).withWatermark("event_time", lateness)
-
-
-def stateful_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
-    """A session for a job that keeps Spark state, split into so many parts; by default one a core.
-
-    The number is fixed at the job's first start and every batch pays for each part, so the
-    session's shuffle partitions, which are sized for large batch joins, would be far too many.
-    """
-    session = spark.newSession()
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    return session
-
+    """The stream of an inbox's rows. No delivery is passed over for the age of its files."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
-def start_writer(
-    name: str, writer: DataStreamWriter, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Start a streaming job, resuming where the job of that name last stopped.
 
-    With an interval such as ``"5 minutes"`` the job keeps running; without one it takes what has
-    arrived and stops. Progress is kept in the warehouse, beside the tables that it describes.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    progress = f"{warehouse.root}/_progress/{name}"
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+def delivery_name(spark: SparkSession, inbox: str) -> Column:
+    """The delivery that a row of :func:`read_inbox` came in."""
+    depth = len([part for part in SharedPath(spark, inbox).qualified().split("/") if part])
+    return F.get(F.split("_metadata.file_path", "/+"), depth)
 
 
 def start_job(
@@ -76,13 +56,18 @@ def start_job(
     apply_batch: Callable[[DataFrame, int], None],
     warehouse: Warehouse,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Feed a stream to ``apply_batch``. After a failure the last batch is applied once more."""
+    """Feed a stream to ``apply_batch``, resuming where the job of that name last stopped.
+
+    With an interval such as ``"5 minutes"`` the job keeps running; without one it takes what has
+    arrived and stops. Progress is kept in the warehouse, beside the tables that it describes. After
+    a failure the last batch is applied once more.
+    """
 
     def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             apply_batch(batch, batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy)
-    return start_writer(name, writer, warehouse, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{warehouse.root}/_progress/{name}").start()

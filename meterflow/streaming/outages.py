@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterflow.execution import run_together
-from meterflow.operators.merge import upsert
+from meterflow.execution import materialize
 from meterflow.paths import SharedPath
 from meterflow.plans.outages import publish
+from meterflow.plans.outages.current import publish_current
 from meterflow.plans.outages.history import new_alerts
-from meterflow.plans.outages.polls import FEED, assess_polls, summary_rows
+from meterflow.plans.outages.polls import FEED, POLL_COLUMNS, assess_polls
 from meterflow.sources.tables import SCHEMAS
 from meterflow.sources.text_files import write_lines_by
 from meterflow.sources.warehouse import TableSpec, Warehouse
-from meterflow.streaming.inbox import read_inbox, start_job, stateful_session, with_event_time
+from meterflow.streaming.inbox import Rereadable, as_of_now, read_inbox, start_job
 
 OUTAGE_ALERTS = TableSpec(
     "outage_alerts",
@@ -28,6 +28,10 @@ FEED_HEALTH = TableSpec(
     "outage_feed_health",
     """origin string, poll_date date, polls bigint, rejected_polls bigint,
     last_accepted_at timestamp_ntz""",
+    month_of="poll_date",
+)
+COUNTED_POLLS = TableSpec(
+    "outage_counted_polls", "file_id bigint, polled_at timestamp_ntz", month_of="polled_at"
 )
 
 
@@ -37,42 +41,36 @@ def _poll_files(spark: SparkSession, inbox: str) -> DataFrame:
 
 def start_outage_publishing(
     inbox: str,
-    code_lists: DataFrame,
+    code_lists: Rereadable[DataFrame],
     warehouse: Warehouse,
     xml_root: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Summarise or quarantine each poll among arriving ``landed_files``, in whatever order.
 
-    A batch's XML documents appear at once, under ``<xml_root>/batch=<n>/origin=<cooperative>``.
-    The root is by default the warehouse's folder ``outage_xml``.
+    ``<xml_root>/current`` has each cooperative's latest document at a fixed path. All documents of
+    a batch appear at once under ``<xml_root>/batch=<n>/origin=<cooperative>``. The root is by
+    default the warehouse's folder ``outage_xml``.
     """
     documents = SharedPath(warehouse.spark, xml_root or f"{warehouse.root}/outage_xml")
-    summary = warehouse.table(publish.OUTAGE_SUMMARY)
+    for_the_map = partial(publish_current, warehouse=warehouse, folder=f"{documents}/current")
 
-    def publish_unseen(polls: DataFrame, batch_id: int) -> None:
-        unseen = summary.unseen(polls, ["file_id"], "polled_at")
+    def archive(batch_id: int, polls: DataFrame) -> None:
         folder = documents / f"batch={batch_id}"
-        # The documents go first: once a poll's summary is stored, it counts as published.
         if not folder.exists():
-            lines = publish.xml_documents(unseen).withColumnRenamed("xml_text", "line")
+            lines = publish.xml_documents(polls).withColumnRenamed("xml_text", "line")
             write_lines_by(lines, str(folder), ["origin"], publish.POLL_ORDER)
-        summary.append(summary_rows(unseen))
 
     def publish_polls(files: DataFrame, batch_id: int) -> None:
-        polls = publish.assess_once(files, code_lists).distinct()
-        run_together(
-            warehouse.spark,
-            partial(publish.quarantine_polls, polls, warehouse),
-            partial(publish_unseen, polls, batch_id),
-        )
+        publishers = for_the_map, partial(archive, batch_id)
+        publish.load_polls(files.distinct(), as_of_now(code_lists), warehouse, *publishers)
 
     files = _poll_files(warehouse.spark, inbox)
     return start_job("outage_publishing", files, publish_polls, warehouse, every)
 
 
 def start_outage_alerts(
-    inbox: str, code_lists: DataFrame, warehouse: Warehouse, every: str | None = None
+    inbox: str, code_lists: Rereadable[DataFrame], warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append an alert when a county's outage turns major and when it ends. Polls come in order.
 
@@ -81,42 +79,41 @@ def start_outage_alerts(
     alerts = warehouse.table(OUTAGE_ALERTS)
 
     def add_alerts(files: DataFrame, batch_id: int) -> None:
-        alerts.append(new_alerts(assess_polls(files, code_lists), alerts.read()), batch_id)
+        polls = assess_polls(files, as_of_now(code_lists))
+        alerts.append(new_alerts(polls, alerts.read()), batch_id)
 
     files = _poll_files(warehouse.spark, inbox)
     return start_job("outage_alerts", files, add_alerts, warehouse, every)
 
 
 def start_feed_health(
-    inbox: str,
-    code_lists: DataFrame,
-    warehouse: Warehouse,
-    lateness: str = "1 day",
-    state_partitions: int | None = None,
-    every: str | None = None,
+    inbox: str, code_lists: Rereadable[DataFrame], warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Count each cooperative's polls and rejected polls per UTC day, to show a feed going bad.
 
-    A day's row is updated as its polls land, until the polls are ``lateness`` past its end.
+    Every poll counts once, on its own day, however late or often it is delivered.
     """
-    table = warehouse.table(FEED_HEALTH)
-
-    def store_days(days: DataFrame, batch_id: int) -> None:
-        table.overwrite(upsert(table.read(), days, ["origin", "poll_date"]))
-
-    session = stateful_session(warehouse.spark, state_partitions)
-    # Closed days can be forgotten along with the next polls; that needs no batch of its own.
-    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
-    polls = assess_polls(_poll_files(session, inbox), code_lists)
-    days = (
-        with_event_time(polls, "polled_at", lateness)
-        .withColumn("poll_date", F.to_date("polled_at"))
-        .groupBy("origin", "poll_date", F.window("event_time", "1 day"))
-        .agg(
-            F.expr("count(*) AS polls"),
-            F.expr("count(reason) AS rejected_polls"),
-            F.expr("max(IF(reason IS NULL, polled_at, NULL)) AS last_accepted_at"),
+    health, counted = warehouse.table(FEED_HEALTH), warehouse.table(COUNTED_POLLS)
+
+    def count_polls(files: DataFrame, batch_id: int) -> None:
+        timed = files.withColumn("polled_at", F.col("modified_at"))
+        unseen = counted.unseen(timed, ["file_id"], "polled_at")
+        assessed = assess_polls(unseen, as_of_now(code_lists)).select(*POLL_COLUMNS, "reason")
+        polls = materialize(assessed.distinct())
+        arrived = polls.selectExpr(
+            "origin",
+            "to_date(polled_at) AS poll_date",
+            "1L AS polls",
+            "bigint(reason IS NOT NULL) AS rejected_polls",
+            "IF(reason IS NULL, polled_at, NULL) AS last_accepted_at",
         )
-        .drop("window")
-    )
-    return start_job("feed_health", days, store_days, warehouse, every, output_mode="update")
+        months = health.partitions_of(arrived)
+        totals = [F.sum(name).alias(name) for name in ("polls", "rejected_polls")]
+        days = arrived.union(health.read(months)).groupBy("origin", "poll_date")
+        days = days.agg(*totals, F.max("last_accepted_at").alias("last_accepted_at"))
+        # The polls are noted last: until then, a repeated batch finds the same ones unseen.
+        health.replace_partitions(days, months, batch_id)
+        counted.append(polls, batch_id)
+
+    files = _poll_files(warehouse.spark, inbox)
+    return start_job("feed_counts", files, count_polls, warehouse, every)

@@ -1,9 +1,9 @@
 """Watches readings and posted bills, and reports readings that get no bill in time.
 
-Both streams arrive in time order, but either may run ahead of the other. A reading waits until
-the bills have passed its due time, and a bill is kept until the readings have passed its posting.
+Bills arrive in the order of their posting, and either stream may run ahead of the other. A reading
+waits until the bills have passed its due time. Readings may come late, and both may come twice.
 
-Both are held in a table. A stream-stream join would pair every reading of an invoice with every
+All state is held in tables. A stream-stream join would pair every reading of an invoice with every
 bill of it in one state partition, and could not decide the last readings when the streams end.
 """
 
@@ -19,8 +19,8 @@ from meterflow.execution import materialize
 from meterflow.operators.joins import range_of
 from meterflow.plans.billing.extract import IS_BILLED
 from meterflow.sources.tables import SCHEMAS
-from meterflow.sources.warehouse import TableSpec, Warehouse
-from meterflow.streaming.inbox import read_inbox, start_job
+from meterflow.sources.warehouse import StoredTable, TableSpec, Warehouse
+from meterflow.streaming.inbox import Rereadable, as_of_now, read_inbox, start_job
 
 GRACE_DAYS = 7
 
@@ -29,17 +29,23 @@ OVERDUE_READINGS = TableSpec(
     """reading_id bigint, meterno string, invoiceno bigint, reading_date timestamp_ntz,
     due_at timestamp_ntz""",
 )
-# Waiting readings and recent postings share a table, so that one write moves both on.
-OPEN_ITEMS = TableSpec(
-    "overdue_open_items",
-    f"{OVERDUE_READINGS.schema}, first_posted timestamp_ntz, last_posted timestamp_ntz",
+OPEN_ITEMS = TableSpec("overdue_waiting", OVERDUE_READINGS.schema)
+SEEN_READINGS = TableSpec(
+    "overdue_seen", "reading_id bigint, reading_date timestamp_ntz", month_of="reading_date"
+)
+# The grace period is at least a day, so if any of an invoice's postings of one day falls into it,
+# the day's first or last one does. Only those two are kept and compared.
+POSTINGS = TableSpec(
+    "overdue_postings",
+    "billed_invoice bigint, first_posted timestamp_ntz, last_posted timestamp_ntz, day date",
+    month_of="day",
 )
 
 
 def start_overdue_watch(
     reading_inbox: str,
     bill_inbox: str,
-    invoice_master: DataFrame,
+    invoice_master: Rereadable[DataFrame],
     warehouse: Warehouse,
     grace_days: int = GRACE_DAYS,
     every: str | None = None,
@@ -47,16 +53,20 @@ def start_overdue_watch(
     """Store each billed reading for which no bill is posted within ``grace_days``, at least one."""
     if grace_days < 1:
         raise ValueError("The grace period must be at least one day.")
-    overdue, open_items = warehouse.table(OVERDUE_READINGS), warehouse.table(OPEN_ITEMS)
+    waiting, seen, postings = map(warehouse.table, (OPEN_ITEMS, SEEN_READINGS, POSTINGS))
 
     def decide(events: DataFrame, batch_id: int) -> None:
-        newest = events.selectExpr("string(max(reading_date))", "string(max(posted_at))").first()
-        read_up_to, posted_up_to = (F.lit(time).cast("timestamp_ntz") for time in newest)
-        items = materialize(_unmatched(events, open_items.read(), invoice_master))
-        is_overdue, is_spent = F.col("due_at") < posted_up_to, F.col("last_posted") < read_up_to
-        # The open items move on last: until then, a repeated batch decides just as before.
-        overdue.append(items.where(is_overdue), batch_id)
-        open_items.overwrite(items.where(~(is_overdue | is_spent).eqNullSafe(True)), batch_id)
+        bills = events.where("posted_at IS NOT NULL").select("bill_key", "posted_at")
+        postings.append(_daily_postings(bills, as_of_now(invoice_master)), batch_id)
+        _, posted_up_to = range_of(postings.read(postings.months()[-1:]), "last_posted")
+        delivered = events.where("reading_id IS NOT NULL").drop(*bills.columns)
+        new = seen.unseen(delivered, ["reading_id"], "reading_date").distinct()
+        unanswered = materialize(_unanswered(new.unionByName(waiting.read()), postings))
+        is_overdue = (F.col("due_at") < posted_up_to).eqNullSafe(True)
+        # The readings are noted last: until then, a repeated batch decides just as before.
+        _report(unanswered.where(is_overdue), warehouse)
+        waiting.overwrite(unanswered.where(~is_overdue), batch_id)
+        seen.append(new, batch_id)
 
     readings = (
         read_inbox(warehouse.spark, reading_inbox, SCHEMAS["meter_reading"])
@@ -65,42 +75,34 @@ def start_overdue_watch(
         .withColumn("due_at", F.col("reading_date") + F.lit(timedelta(days=grace_days)))
     )
     bills = read_inbox(warehouse.spark, bill_inbox, SCHEMAS["billing_summary"])
-    postings = bills.selectExpr("bill_id AS bill_key", "posted_at")
-    events = readings.unionByName(postings, allowMissingColumns=True)
+    posted = bills.selectExpr("bill_id AS bill_key", "posted_at")
+    events = readings.unionByName(posted, allowMissingColumns=True)
     return start_job("overdue_watch", events, decide, warehouse, every)
 
 
-def _unmatched(events: DataFrame, held: DataFrame, invoice_master: DataFrame) -> DataFrame:
-    """All postings, and the readings that none of them answers.
-
-    The grace period is at least a day, so if any of an invoice's postings of one day falls into
-    it, the day's first or last one does. Only those two are kept and compared.
-    """
-    in_reach = F.col("bill_key").between(*range_of(events, "bill_key"))
-    invoices = invoice_master.where(in_reach).select("bill_key", "invoiceno").distinct()
-    postings = (
-        events.select("bill_key", "posted_at")
-        .join(invoices, "bill_key")
-        .selectExpr("invoiceno", "posted_at AS first_posted", "posted_at AS last_posted")
-        .union(held.where("reading_id IS NULL").select("invoiceno", "first_posted", "last_posted"))
-        .groupBy("invoiceno", F.to_date("first_posted").alias("day"))
-        .agg(F.min("first_posted").alias("first_posted"), F.max("last_posted").alias("last_posted"))
-        .drop("day")
-    )
-    readings = (
-        events.drop("bill_key", "posted_at")
-        .unionByName(held.drop("first_posted", "last_posted"))
-        .where("reading_id IS NOT NULL")
+def _daily_postings(bills: DataFrame, invoice_master: DataFrame) -> DataFrame:
+    """A bill without invoice lines answers no reading, but still shows how far the bills are."""
+    in_reach = F.col("bill_key").between(*range_of(bills, "bill_key"))
+    invoices = invoice_master.where(in_reach).selectExpr("bill_key", "invoiceno AS billed_invoice")
+    return (
+        bills.join(invoices.distinct(), "bill_key", "left")
+        .groupBy("billed_invoice", F.to_date("posted_at").alias("day"))
+        .agg(F.min("posted_at").alias("first_posted"), F.max("posted_at").alias("last_posted"))
     )
+
+
+def _unanswered(readings: DataFrame, postings: StoredTable) -> DataFrame:
+    days = readings.selectExpr("explode(array(to_date(reading_date), to_date(due_at))) AS day")
     answers = """invoiceno = billed_invoice AND (first_posted BETWEEN reading_date AND due_at
                                                  OR last_posted BETWEEN reading_date AND due_at)"""
-    waiting = readings.join(
-        postings.withColumnRenamed("invoiceno", "billed_invoice"), F.expr(answers), "left_anti"
-    )
-    return waiting.distinct().unionByName(postings, allowMissingColumns=True)
+    in_reach = postings.read_between("day", *range_of(days, "day"))
+    return readings.join(in_reach, F.expr(answers), "left_anti")
+
+
+def _report(readings: DataFrame, warehouse: Warehouse) -> None:
+    warehouse.table(OVERDUE_READINGS).append_absent(readings, ["reading_id"], "reading_date")
 
 
 def close_watch(warehouse: Warehouse) -> None:
     """Declare that no more bills will come, which makes every waiting reading overdue."""
-    waiting = warehouse.table(OPEN_ITEMS).read().where("reading_id IS NOT NULL")
-    warehouse.table(OVERDUE_READINGS).append_absent(waiting, ["reading_id"])
+    _report(warehouse.table(OPEN_ITEMS).read(), warehouse)

@@ -16,6 +16,7 @@ from meterflow.plans.billing.load import USAGE_DATA
 from meterflow.plans.billing.source import BillingSource
 from meterflow.plans.counters import listings
 from meterflow.plans.outages import polls
+from meterflow.plans.outages.current import read_current
 from meterflow.plans.outages.publish import OUTAGE_SUMMARY
 from meterflow.plans.services.sync import ROUTE_COLUMNS, stored_accounts
 from meterflow.plans.weather.load import stored_observations
@@ -90,12 +91,22 @@ def stream_service_sync(spark: SparkSession, folder: str) -> DataFrame:
     return stored_accounts(warehouse).select("accountno", *state, *ROUTE_COLUMNS)
 
 
-def stream_outage_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The outage summary, stored and published poll by poll in no particular order."""
+def _published_polls(spark: SparkSession, folder: str) -> Warehouse:
     warehouse, code_lists = Warehouse.scratch(spark), read_table(spark, folder, "code_lists")
     start = partial(outages.start_outage_publishing, code_lists=code_lists, warehouse=warehouse)
     replay(start, in_any_order(read_feed(spark, folder, polls.FEED), "file_id"))
-    return warehouse.table(OUTAGE_SUMMARY).read()
+    return warehouse
+
+
+def stream_outage_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The outage summary, stored and published poll by poll in no particular order."""
+    return _published_polls(spark, folder).table(OUTAGE_SUMMARY).read()
+
+
+def stream_outage_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that the outage map finds for each cooperative after polls in any order."""
+    warehouse = _published_polls(spark, folder)
+    return read_current(warehouse, f"{warehouse.root}/outage_xml/current")
 
 
 def stream_outage_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,10 +118,10 @@ def stream_outage_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_outage_feed_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Each cooperative's polls and rejected polls per day, counted as they land."""
+    """Each cooperative's polls and rejected polls per day, counted as they land in any order."""
     warehouse, code_lists = Warehouse.scratch(spark), read_table(spark, folder, "code_lists")
     start = partial(outages.start_feed_health, code_lists=code_lists, warehouse=warehouse)
-    replay(start, in_time_order(read_feed(spark, folder, polls.FEED), "modified_at"))
+    replay(start, in_any_order(read_feed(spark, folder, polls.FEED), "file_id"))
     return warehouse.table(outages.FEED_HEALTH).read()
 
 

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow.plans.services.sync import sync_services
 from meterflow.sources.tables import SCHEMAS
 from meterflow.sources.warehouse import Warehouse
-from meterflow.streaming.inbox import read_inbox, start_job
+from meterflow.streaming.inbox import Rereadable, as_of_now, read_inbox, start_job
 
 
 def start_service_sync(
-    inbox: str, meters: DataFrame, warehouse: Warehouse, every: str | None = None
+    inbox: str, meters: Rereadable[DataFrame], warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Upsert accounts and locations, mark missing accounts and assign routes for each export.
 
@@ -21,7 +21,7 @@ def start_service_sync(
     """
 
     def apply_exports(exports: DataFrame, batch_id: int) -> None:
-        sync_services(exports, warehouse, meters)
+        sync_services(exports, warehouse, as_of_now(meters))
 
     exports = read_inbox(warehouse.spark, inbox, SCHEMAS["service_export"])
     return start_job("service_sync", exports, apply_exports, warehouse, every)

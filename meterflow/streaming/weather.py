@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterflow.execution import materialize
+from meterflow.operators.joins import lookup_join
 from meterflow.plans.weather.load import load_weather
-from meterflow.plans.weather.replica import replicate
+from meterflow.plans.weather.replica import replicate, with_earlier_mark
 from meterflow.sources.tables import SCHEMAS
 from meterflow.sources.warehouse import Warehouse
-from meterflow.streaming.inbox import read_inbox, start_job
+from meterflow.streaming.inbox import delivery_name, read_inbox, start_job
 
 TEMPERATURE_SCHEMA = (
     "station string, measurement_time timestamp_ntz, temp_f double, fetched_at timestamp_ntz"
@@ -31,10 +34,22 @@ def start_weather_ingest(
 def start_temperature_replica(
     inbox: str, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Copy the arriving temperatures that pass their station's mark. Each batch is one run."""
+    """Copy the arriving temperatures that pass their station's mark.
 
-    def copy_newer(temperatures: DataFrame, batch_id: int) -> None:
-        replicate(temperatures.distinct(), warehouse, run_no=batch_id + 1)
+    Each delivery moves the marks on, in the order in which the deliveries were written. The replica
+    is therefore the same whether they come one by one or pile up during a stop.
+    """
 
-    temperatures = read_inbox(warehouse.spark, inbox, TEMPERATURE_SCHEMA)
+    def copy_newer(temperatures: DataFrame, batch_id: int) -> None:
+        turn = F.struct(F.max("written_at").alias("written_at"), "delivery").alias("turn")
+        turns = temperatures.groupBy("delivery").agg(turn)
+        rows = lookup_join(temperatures.drop("written_at").distinct(), turns, ["delivery"])
+        passing = with_earlier_mark(rows, "turn").where("(measurement_time <= mark) IS NOT TRUE")
+        replicate(materialize(passing.drop("turn")), warehouse, run_no=batch_id + 1)
+
+    temperatures = read_inbox(warehouse.spark, inbox, TEMPERATURE_SCHEMA).select(
+        "*",
+        delivery_name(warehouse.spark, inbox).alias("delivery"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+    )
     return start_job("temperature_replica", temperatures, copy_newer, warehouse, every)

@@ -1,5 +1,6 @@
 """The streaming jobs under failures within a batch, repeated deliveries and late rows."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -12,6 +13,7 @@ from meterflow.plans.billing.sql import BILLS_BY_POSTING_DAY
 from meterflow.plans.outages.publish import OUTAGE_SUMMARY, POLL_QUARANTINE
 from meterflow.plans.services.sync import stored_accounts
 from meterflow.plans.weather.load import LINE_QUARANTINE, OBSERVATIONS, stored_observations
+from meterflow.plans.weather.replica import TEMPERATURE_REPLICA
 from meterflow.streaming import billing, counters, outages, overdue, services, weather
 from meterflow.streaming.inbox import deliver
 from tests.comparison import assert_matches_sql, rows_of
@@ -71,16 +73,46 @@ def test_bills_delivered_twice_and_a_crash_double_nothing(
     assert_matches_sql(stored.drop("billed_demand"), data_root / "sf0.001", BILLS_BY_POSTING_DAY)
 
 
-def test_overlapping_extracts_give_each_bill_once_and_old_ids_are_forgotten(
-    spark, table, warehouse, inbox, tmp_path
-):
-    for days in ([-30_000, 0, 1, 2, 3], [1, 2, 3, 4], [30]):
+def test_overlapping_extracts_give_each_bill_once_however_late(table, warehouse, inbox):
+    for days in ([0, 1, 2, 3], [1, 2, 3, 4, 4, 30], [-30_000, 2, 23]):
         inbox.put(table("billing_summary", *((d, None, 1, NOON + timedelta(d)) for d in days)))
-        job = billing.start_bill_dedup(inbox.path, str(tmp_path / "feed"), warehouse)
-        job.awaitTermination()
-    feed = spark.read.parquet(str(tmp_path / "feed"))
-    assert rows_of(feed, "bill_id") == [(-30_000,), (0,), (1,), (2,), (3,), (4,), (30,)]
-    assert job.lastProgress.stateOperators[0].numRowsTotal == 1
+        billing.start_bill_dedup(inbox.path, warehouse).awaitTermination()
+    feed = warehouse.table(billing.BILL_FEED).read()
+    assert [bill for (bill,) in rows_of(feed, "bill_id")] == [-30_000, 0, 1, 2, 3, 4, 23, 30]
+
+
+def test_a_running_bill_stream_sees_invoices_that_land_after_its_start(
+    spark, data_root, warehouse, inbox, tmp_path
+):
+    source = BillingSource.read(spark, str(data_root / "sf0.001"))
+    invoices = str(tmp_path / "invoices")
+    source.invoice_master.limit(0).write.parquet(invoices)
+
+    def reread():
+        return replace(source, invoice_master=spark.read.parquet(invoices))
+
+    job = billing.start_bill_load(inbox.path, reread, warehouse, every="100 milliseconds")
+    try:
+        source.invoice_master.write.parquet(invoices, mode="append")
+        inbox.put(source.billing_summary)
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    stored = warehouse.table(USAGE_DATA).read().withColumnRenamed("loaded_on", "posted_on")
+    assert_matches_sql(stored.drop("billed_demand"), data_root / "sf0.001", BILLS_BY_POSTING_DAY)
+
+
+@pytest.mark.parametrize("one_by_one", [True, False])
+def test_a_backlog_of_temperatures_equals_single_deliveries(table, warehouse, inbox, one_by_one):
+    start = partial(weather.start_temperature_replica, inbox.path, warehouse)
+    for hours in ([6], [5, 7], [7, 6, 9]):
+        rows = [("K", NOON.replace(hour=hour), 1.0, NOON) for hour in hours]
+        inbox.put(table(weather.TEMPERATURE_SCHEMA, *rows))
+        if one_by_one:
+            start().awaitTermination()
+    start().awaitTermination()
+    replica = warehouse.table(TEMPERATURE_REPLICA).read()
+    assert rows_of(replica, "hour(measurement_time)") == [(6,), (7,), (9,)]
 
 
 def test_demand_adds_up_across_deliveries_and_a_replayed_batch_counts_once(
@@ -124,6 +156,9 @@ def test_readings_wait_for_bills_and_bills_for_readings(
     bills.put(table("billing_summary", (3, None, 1, NOON + week), (4, None, 1, NOON + week + tick)))
     crash_and_resume(start, overdue.OPEN_ITEMS)
     assert reported() == [(1,), (4,)]
+    inbox.put(readings(*((n, n, NOON) for n in (1, 2, 3, 4)), (6, 2, NOON - tick)))
+    start().awaitTermination()
+    assert reported() == [(1,), (4,)]
     overdue.close_watch(warehouse)
     overdue.close_watch(warehouse)
     assert reported() == [(1,), (4,), (5,)]
@@ -199,6 +234,27 @@ def test_counters_and_open_hours_survive_a_crash(table, warehouse, inbox, crash_
     assert rows_of(hours, "hour_at", "total_bytes", "deltas", "resets") == [(NOON, 75, 3, 1)]
 
 
+def test_a_late_poll_and_a_repeated_one_are_counted_once(table, warehouse, inbox, crash_and_resume):
+    counties, five_days = table("code_lists", *COUNTIES), 5 * 24 * 60
+    start = partial(outages.start_feed_health, inbox.path, counties, warehouse)
+    inbox.put(polls(table, 1, first_id=five_days))
+    start().awaitTermination()
+    inbox.put(polls(table, "null"), polls(table, "null"), polls(table, 1, first_id=five_days))
+    crash_and_resume(start, outages.COUNTED_POLLS)
+    health = warehouse.table(outages.FEED_HEALTH).read()
+    assert rows_of(health, "day(poll_date)", "polls", "rejected_polls") == [(2, 1, 1), (7, 1, 0)]
+
+
+def test_the_map_never_goes_back_in_time(table, warehouse, inbox, tmp_path):
+    counties, xml = table("code_lists", *COUNTIES), tmp_path / "xml"
+    for minute, count, shown in [(5, 7, 7), (1, 3, 7), (9, "null", 7), (6, 8, 8)]:
+        inbox.put(polls(table, count, first_id=minute))
+        job = outages.start_outage_publishing(inbox.path, counties, warehouse, str(xml))
+        job.awaitTermination()
+        (document,) = (xml / "current").iterdir()
+        assert f"<totals><nbrOut>{shown}</nbrOut>" in document.read_text()
+
+
 def test_a_job_with_an_interval_keeps_running(table, warehouse, inbox):
     counties = table("code_lists", *COUNTIES)
     job = outages.start_feed_health(inbox.path, counties, warehouse, every="100 milliseconds")
