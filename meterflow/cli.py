@@ -19,7 +19,9 @@ from meterflow.plans.counters import listings
 from meterflow.plans.documents import archive
 from meterflow.plans.members import mailing, meetings
 from meterflow.plans.outages import publish
-from meterflow.plans.services.sync import sync_services
+from meterflow.plans.outages.current import publish_current
+from meterflow.plans.publishing.editions import LIVE_ROWS, publish_tables
+from meterflow.plans.services.sync import sync_from_views, sync_services
 from meterflow.plans.weather import replica
 from meterflow.plans.weather.load import OBSERVATIONS, load_weather_day
 from meterflow.session import build_session
@@ -28,7 +30,7 @@ from meterflow.sources.database import Database
 from meterflow.sources.landing import read_county_file
 from meterflow.sources.tables import conform, read_table, read_tables
 from meterflow.sources.warehouse import Warehouse
-from meterflow.streaming.billing import start_bill_load, start_demand_update
+from meterflow.streaming.billing import start_bill_dedup, start_bill_load, start_demand_update
 from meterflow.streaming.counters import start_hourly_traffic
 from meterflow.streaming.outages import (
     start_feed_health,
@@ -39,7 +41,7 @@ from meterflow.streaming.overdue import start_overdue_watch
 from meterflow.streaming.services import start_service_sync
 from meterflow.streaming.weather import start_temperature_replica, start_weather_ingest
 
-SUBJECTS = "billing counters documents members outages services usage weather".split()
+SUBJECTS = "billing counters documents members outages publishing services usage weather".split()
 QUERY_MODULES = [
     *(f"meterflow.plans.{subject}.queries" for subject in SUBJECTS),
     "meterflow.streaming.queries",
@@ -48,6 +50,7 @@ QUERY_MODULES = [
 # Per streaming job: what starts it, how many inboxes it has, and what reads its other input.
 STREAMING_JOBS = {
     "bills": (start_bill_load, 1, BillingSource.read),
+    "bill-feed": (start_bill_dedup, 1, None),
     "demand": (start_demand_update, 1, None),
     "overdue-readings": (start_overdue_watch, 2, partial(read_table, name="invoice_master")),
     "services": (start_service_sync, 1, partial(read_table, name="service_meters")),
@@ -133,13 +136,18 @@ def meeting_dump(spark: SparkSession, args: Namespace) -> None:
 
 
 def service_sync(spark: SparkSession, args: Namespace) -> None:
-    """Apply a CSV export of the service list, and of the meters, to the stored accounts."""
+    """Apply the service list and the meters, from CSV or a database, to the stored accounts."""
     warehouse = Warehouse(spark, args.warehouse)
-    sync_services(args.export, warehouse, args.meters, args.row_limit, args.export_date)
+    if args.database:
+        views = map(args.database.name_of, ["service_export", "service_meters"])
+        day = args.export_date or date.today()
+        sync_from_views(args.database.database, *views, day, warehouse, args.row_limit)
+    else:
+        sync_services(args.export, warehouse, args.meters, args.row_limit, args.export_date)
 
 
 def weather_load(spark: SparkSession, args: Namespace) -> None:
-    """Load one day's landed weather pages."""
+    """Load one day's landed weather pages, and log each line as Adding or Exists."""
     added = load_weather_day(args.pages, Warehouse(spark, args.warehouse), args.station, args.day)
     print(f"Added {added.count()} observations")
 
@@ -159,14 +167,18 @@ def temperature_copy(spark: SparkSession, args: Namespace) -> None:
 
 
 def outage_publish(spark: SparkSession, args: Namespace) -> None:
-    """Summarise a folder of outage polls and publish them as XML."""
+    """Summarise the new polls in a folder and publish them as XML."""
     if args.counties:
         cooperative, path = args.counties
         code_lists = read_county_file(spark, path, cooperative)
     else:
         code_lists = read_table(spark, args.tables, "code_lists")
-    polls = publish.load_polls(args.polls, code_lists, Warehouse(spark, args.warehouse))
-    publish.publish_xml(polls, args.output)
+    warehouse = Warehouse(spark, args.warehouse)
+    current = args.current or f"{warehouse.root}/outage_xml/current"
+    publishers = [partial(publish_current, warehouse=warehouse, folder=current)]
+    if args.output:
+        publishers.append(partial(publish.publish_xml, path=args.output))
+    publish.load_polls(args.polls, code_lists, warehouse, *publishers)
 
 
 def counter_log(spark: SparkSession, args: Namespace) -> None:
@@ -190,13 +202,26 @@ def document_inventory(spark: SparkSession, args: Namespace) -> None:
     archive.take_inventory(args.folder, Warehouse(spark, args.warehouse), pattern=args.pattern)
 
 
+def warehouse_publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the live rows of stored tables at fixed places, for other tools to read."""
+    publish_tables(Warehouse(spark, args.warehouse), args.table, args.destination, args.schema)
+
+
+def warehouse_compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge each month of every table into one folder, and list the folders no longer in use."""
+    for table in Warehouse(spark, args.warehouse).tables():
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on its inbox, until it has caught up or, with --every, for good."""
     start, inboxes, read_inputs = STREAMING_JOBS[args.name]
     if len(args.inbox) != inboxes or (read_inputs and not args.tables):
         needs = f"{inboxes} --inbox" + (" and --tables" if read_inputs else "")
         raise SystemExit(f"{args.name} needs {needs}")
-    inputs = [read_inputs(spark, args.tables)] if read_inputs else []
+    inputs = [partial(read_inputs, spark, args.tables)] if read_inputs else []
     job = start(*args.inbox, *inputs, Warehouse(spark, args.warehouse), every=args.every)
     job.awaitTermination()
 
@@ -243,7 +268,10 @@ def build_parser() -> ArgumentParser:
     options = command(meeting_dump, "--output", billing_system=True)
     options.add_argument("--year", type=int, required=True)
 
-    options = command(service_sync, "--export", "--warehouse")
+    options = command(service_sync, "--warehouse")
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--export", metavar="PATH", help="the service list as CSV")
+    source.add_argument("--database", type=DatabaseFile, metavar="JSON", help="read both views")
     options.add_argument("--meters", metavar="PATH", help="assign routes from this meter export")
     options.add_argument("--export-date", help="for files without an EXPORT_DATE column", **day)
     options.add_argument("--row-limit", type=int, help="a trial run, for an empty warehouse")
@@ -259,7 +287,9 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--replica", type=DatabaseFile, metavar="JSON", required=True)
     options.add_argument("--since", help="default: the day of the replica's newest row", **day)
 
-    options = command(outage_publish, "--polls", "--warehouse", "--output")
+    options = command(outage_publish, "--polls", "--warehouse")
+    options.add_argument("--current", metavar="PATH", help="default: outage_xml/current")
+    options.add_argument("--output", metavar="PATH", help="a new folder for every new document")
     counties = options.add_mutually_exclusive_group(required=True)
     counties.add_argument("--tables", metavar="PATH", help="a folder that holds code_lists")
     counties.add_argument("--counties", nargs=2, metavar=("COOPERATIVE", "JSON"))
@@ -270,6 +300,12 @@ def build_parser() -> ArgumentParser:
     for job in (document_mirror, document_inventory):
         command(job, "--folder", "--warehouse").add_argument("--pattern", default="*")
 
+    options = command(warehouse_publish, "--warehouse", "--destination")
+    options.add_argument("table", nargs="+", choices=LIVE_ROWS)
+    options.add_argument("--schema", help="also make views in this schema of Spark's catalog")
+
+    command(warehouse_compact, "--warehouse")
+
     options = command(stream, "--warehouse")
     options.add_argument("name", choices=STREAMING_JOBS)
     options.add_argument("--inbox", action="append", required=True, metavar="PATH")
