@@ -5,11 +5,13 @@ The exports write to ``path``, by default a scratch folder, and return the rows
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.execution import scratch_folder
 from meterflow.operators.sequences import with_rank
-from meterflow.plans.members import identity, mailing, meetings
+from meterflow.plans.members import credits, identity, mailing, meetings
 from meterflow.sources.tables import read_table, read_tables
 
 
@@ -61,3 +63,11 @@ def contact_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts of different members whose primary contacts are probably one person."""
     contacts = mailing.contacts_in_role(*read_tables(spark, folder, "account_master", "code_lists"))
     return identity.probable_duplicates(contacts)
+
+
+def capital_credit_allocation(
+    spark: SparkSession, folder: str, margin_percent: Decimal | int = 4
+) -> DataFrame:
+    """Each member's share of each year's margin, exact to the cent, and the balance so far."""
+    tables = read_tables(spark, folder, "billing_summary", "invoice_master", "account_master")
+    return credits.allocate_margins(credits.patronage(*tables), margin_percent)

@@ -97,3 +97,23 @@ pairs AS (
 SELECT accountno_a, accountno_b,
        min(levenshtein(renamed[:cut], renamed[cut + 1:]))::INT AS edit_distance
 FROM pairs GROUP BY ALL HAVING edit_distance <= 2"""
+
+CAPITAL_CREDITS = """
+WITH invoiced AS (
+    SELECT memberno, year(dts)::INT AS billing_year, count(DISTINCT accountno) AS accounts,
+           (sum(amount) * 100)::HUGEINT AS cents
+    FROM invoice_master JOIN billing_summary ON bill_key = bill_id
+    JOIN account_master USING (accountno)
+    WHERE dts IS NOT NULL AND memberno IS NOT NULL GROUP BY ALL HAVING sum(amount) > 0),
+shares AS (
+    SELECT *, total * 4 // 100 AS margin, margin * cents // total AS share
+    FROM (SELECT *, sum(cents) OVER (PARTITION BY billing_year) AS total FROM invoiced)),
+rounded AS (
+    SELECT *, share + (
+        row_number() OVER (PARTITION BY billing_year ORDER BY margin * cents % total DESC, memberno)
+        <= margin - sum(share) OVER (PARTITION BY billing_year))::INT AS given
+    FROM shares)
+SELECT memberno, billing_year, accounts, (cents::DECIMAL(30) * 0.01)::DECIMAL(28,2) AS patronage,
+       (given::DECIMAL(30) * 0.01)::DECIMAL(28,2) AS allocated,
+       (sum(allocated) OVER (PARTITION BY memberno ORDER BY billing_year))::DECIMAL(28,2) AS balance
+FROM rounded"""
