@@ -11,34 +11,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.execution import materialize
+from meterflow.functions.text import strip
 from meterflow.functions.times import month_start
 from meterflow.operators.joins import lookup_join
 from meterflow.plans.usage.energy import billed_energy
-from meterflow.plans.usage.response import expected_kwh, fit_responses, with_weather
+from meterflow.plans.usage.response import PERIOD_DAYS, expected_kwh, fit_responses, with_weather
 
 MIN_MONTHS = 6
 MIN_PEERS = 5
+# Visits closer together than this are re-reads and say nothing about the billed period.
+MIN_DAYS = 15
 # A change of level counts once it has this many months on either side.
 MIN_SIDE_MONTHS = 3
 
-# The strength of each finding. At 1 it is worth a visit: three months without use, use down to 60%
-# or up to 270% for good, or a single month off by a factor of seven. Months without use explain
-# any change of level, so they silence the other findings.
+# The strength of each finding. At 1 it is worth a visit: three months without use, or use down to
+# 60% or up to 270% for good. A single odd month is nearly always a misread, so it stays weaker than
+# even one month without use.
 EVIDENCE = {
     "stopped": "IF(silent_months >= 3, idle_months, silent_months) / 3",
     "intermittent": "IF(silent_months >= 3, 0, idle_months / 3)",
-    "sustained_drop": "IF(idle_months >= 3, 0, -level_shift * 2)",
-    "sustained_rise": "IF(idle_months >= 3, 0, level_shift)",
-    "outlier_month": "IF(idle_months >= 3, 0, worst_departure / 2)",
+    "sustained_drop": "IF(idle_months >= 3, 0, pow(least(level_shift, 0) * 2, 2))",
+    "sustained_rise": "IF(idle_months >= 3, 0, pow(greatest(level_shift, 0), 2))",
+    "outlier_month": "least(coalesce(worst_departure, 0) / 20, 0.2)",
 }
+# A month that is off by this factor is pointed out, though it does not call for a visit.
+OUTLIER_RATIO = 7
+# What a tester reports for a faulty meter, and for a sound one.
+FAULTS, SOUND = ["failed", "tampered"], "ok"
 
 
 def _meter_months(account_usage: DataFrame, readings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per meter and month, so that the calendar bounds the windows per meter."""
+    """One row per meter and month, so that the calendar bounds the windows per meter.
+
+    Use is scaled to a standard month by the days since the visit before, so the reading after a
+    skipped month is no spike. A repeated row counts once.
+    """
     usual_use = F.expr("median(IF(kwh > 0, kwh, NULL))").over(Window.partitionBy("meterno"))
+    visit_before = F.lag("visited_on").over(Window.partitionBy("meterno").orderBy("usage_month"))
+    visits = (
+        readings.groupBy("meterno", month_start("reading_date").alias("usage_month"))
+        .agg(F.expr("to_date(max(reading_date)) AS visited_on"))
+        .select("meterno", "usage_month", F.datediff("visited_on", visit_before).alias("days"))
+    )
     return materialize(
         billed_energy(account_usage, "reading_date")
-        .join(readings, "reading_id")
+        .distinct()
+        .join(readings.drop("reading_date"), "reading_id")
         .groupBy("meterno", month_start("reading_date").alias("usage_month"))
         .agg(
             F.expr("double(sum(usage_qty)) AS kwh"),
@@ -46,6 +64,8 @@ def _meter_months(account_usage: DataFrame, readings: DataFrame, accounts: DataF
             F.expr("max(accountno) AS accountno"),
             F.expr("max(rate_code) AS rate_code"),
         )
+        .join(visits, ["meterno", "usage_month"], "left")
+        .withColumn("kwh", F.expr(f"IF(days >= {MIN_DAYS}, kwh * {PERIOD_DAYS} / days, kwh)"))
         .withColumn("median_kwh", usual_use)
         .join(accounts.select("accountno", "station"), "accountno", "left")
     )
@@ -64,7 +84,8 @@ def _departures(months: DataFrame) -> DataFrame:
         F.expr(f"IF(count(*) >= {MIN_PEERS}, approx_percentile(own, 0.5), 0) AS common")
     )
     with_peers = lookup_join(judged, peers, ["rate_code", "usage_month"])
-    return with_peers.selectExpr("meterno", "usage_month", "kwh", "own - common AS departure")
+    departure = "IF(kwh > 0, own - common, NULL) AS departure"
+    return with_peers.selectExpr("meterno", "usage_month", "kwh", departure)
 
 
 def score_meters(
@@ -74,18 +95,20 @@ def score_meters(
 
     ``level_ratio`` is the clearest lasting change of level and ``shift_month`` its first month.
     ``idle_months`` counts the months without use and ``silent_months`` those since the last use.
-    ``worst_month_ratio`` is the factor by which the oddest month is off. From a score of 0.5 on,
-    ``finding`` names the main cause.
+    ``worst_month_ratio`` is the factor by which the oddest month with use is off. From a score of
+    0.5 on, ``finding`` names the main cause.
 
     ``periods`` comes from :func:`~meterflow.plans.usage.response.period_weather`.
     """
-    readings = meter_reading.where("meterno IS NOT NULL").select("reading_id", "meterno")
+    known = meter_reading.where("meterno IS NOT NULL")
+    readings = known.select("reading_id", "meterno", "reading_date")
     months = with_weather(_meter_months(account_usage, readings, accounts), periods)
     in_order = Window.partitionBy("meterno").orderBy("usage_month")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     onward = in_order.rowsBetween(0, Window.unboundedFollowing)
     has_both_sides = f"least(earlier, later) >= {MIN_SIDE_MONTHS}"
-    clarity = f"IF({has_both_sides}, abs(step) * sqrt(earlier * later), NULL)"
+    clarity = f"IF({has_both_sides}, abs(mean_step) * sqrt(earlier * later), NULL)"
+    level = F.percentile("departure", 0.5)
     evidence = ", ".join(
         f"struct(double({strength}) AS strength, '{name}' AS name)"
         for name, strength in EVIDENCE.items()
@@ -94,9 +117,10 @@ def score_meters(
         _departures(months)
         .withColumns(
             {
-                "earlier": F.count("*").over(before),
-                "later": F.count("*").over(onward),
-                "step": F.avg("departure").over(onward) - F.avg("departure").over(before),
+                "earlier": F.count("departure").over(before),
+                "later": F.count("departure").over(onward),
+                "step": level.over(onward) - level.over(before),
+                "mean_step": F.avg("departure").over(onward) - F.avg("departure").over(before),
                 "is_silent": F.max("kwh").over(onward) <= 0,
             }
         )
@@ -118,8 +142,10 @@ def score_meters(
         .selectExpr(
             "meterno",
             "coalesce(main.strength / (1 + main.strength), 0) AS anomaly_score",
-            """CASE WHEN main IS NULL THEN 'short_history'
-                    WHEN main.strength >= 1 THEN main.name ELSE 'normal' END AS finding""",
+            f"""CASE WHEN main IS NULL THEN 'short_history'
+                    WHEN main.strength >= 1 THEN main.name
+                    WHEN exp(worst_departure) >= {OUTLIER_RATIO} THEN 'outlier_month'
+                    ELSE 'normal' END AS finding""",
             "int(coalesce(months, 0)) AS months",
             "int(coalesce(idle_months, 0)) AS idle_months",
             "int(coalesce(silent_months, 0)) AS silent_months",
@@ -128,3 +154,27 @@ def score_meters(
             "exp(worst_departure) AS worst_month_ratio",
         )
     )
+
+
+def hit_rates(scores: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Per finding: its ``meters``, how many were ``tested``, and how many proved ``faulty``.
+
+    Inspections name meters and findings in any case and with stray white space. One reported fault
+    is enough, and a visit without a verdict is no test.
+    """
+    verdict = F.lower(strip("finding"))
+    tests = (
+        inspections.where(verdict.isin(*FAULTS, SOUND))
+        .groupBy(F.upper(strip("meterno")).alias("meter"))
+        .agg(F.max(verdict.isin(FAULTS)).alias("is_faulty"))
+    )
+    return (
+        scores.join(tests, F.upper(strip("meterno")) == F.col("meter"), "left")
+        .groupBy("finding")
+        .agg(
+            F.expr("count(*) AS meters"),
+            F.expr("count(is_faulty) AS tested"),
+            F.expr("count_if(is_faulty) AS faulty"),
+            F.expr("avg(int(is_faulty)) AS hit_rate"),
+        )
+    )

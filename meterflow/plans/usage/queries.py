@@ -87,3 +87,9 @@ def meter_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every meter's score for likely tampering or failure, with the evidence behind it."""
     tables = read_tables(spark, folder, "account_usage", "meter_reading", "account_master")
     return anomalies.score_meters(*tables, period_weather(weather_daily_summary(spark, folder)))
+
+
+def meter_finding_hit_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often inspections confirm a fault, for each finding of the anomaly scores."""
+    inspections = read_table(spark, folder, "meter_inspections")
+    return anomalies.hit_rates(meter_anomaly_scores(spark, folder), inspections)

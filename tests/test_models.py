@@ -204,10 +204,31 @@ def test_planted_faults_are_found_and_healthy_meters_are_not(table, periods):
     found = {row.meterno: row for row in scores.collect()}
     expected = {meter: meter if meter in faults else "normal" for meter in meters}
     assert {m: row.finding for m, row in found.items()} == {**expected, "new": "short_history"}
-    assert all((row.anomaly_score >= 0.5) == (meter in faults) for meter, row in found.items())
+    lasting = faults.keys() - {"outlier_month"}
+    assert all((row.anomaly_score >= 0.5) == (meter in lasting) for meter, row in found.items())
     assert found["sustained_drop"].shift_month == date(2016, 3, 1)
 
 
+def test_the_reading_after_skipped_months_is_no_spike(table, periods):
+    visits = [at for month, at in enumerate(MONTHS) if not 8 <= month < 17]
+    days = [30, *((later - earlier).days for earlier, later in zip(visits, visits[1:]))]
+    usage = [energy_row(n, 1, at, 10 * days[n]) for n, at in enumerate(visits)]
+    scores = anomalies.score_meters(
+        table("account_usage", *usage),
+        table("meter_reading", *((n, None, "M", at) for n, at in enumerate(visits))),
+        table("account_master"),
+        periods,
+    )
+    assert scores.first().worst_month_ratio == pytest.approx(1, abs=0.01)
+
+
+def test_inspections_confirm_the_flagged_meters(spark, data_root):
+    rates = queries.meter_finding_hit_rates(spark, str(data_root / "sf0.1")).collect()
+    flagged = [row for row in rates if row.finding in ("stopped", "intermittent", "sustained_drop")]
+    assert sum(row.faulty for row in flagged) > 0.7 * sum(row.tested for row in flagged) > 30
+    assert next(row.hit_rate for row in rates if row.finding == "normal") < 0.06
+
+
 def test_every_meter_gets_a_score(spark, folders):
     scores = queries.meter_anomaly_scores(spark, folders["rough"])
     scored = scores.where(F.col("anomaly_score").between(0, 1)).select("meterno")
