@@ -19,6 +19,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -Duser.timezone=UTC",
         "spark.sql.ui.explainMode": "simple",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
@@ -88,3 +89,22 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def plans_run(spark):
+    """Runs an action and returns the text of every plan executed meanwhile, writes included."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def next_execution():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+        executions = history.executionsList()
+        return 0 if executions.isEmpty() else executions.last().executionId() + 1
+
+    def record(action):
+        first = next_execution()
+        action()
+        found = map(history.execution, range(first, next_execution()))
+        return "\n".join(one.get().physicalPlanDescription() for one in found if one.isDefined())
+
+    return record

@@ -14,6 +14,8 @@ from meterflow.plans.members import queries as members
 from meterflow.plans.members import sql as members_sql
 from meterflow.plans.outages import queries as outages
 from meterflow.plans.outages import sql as outages_sql
+from meterflow.plans.publishing import queries as publishing
+from meterflow.plans.publishing import sql as publishing_sql
 from meterflow.plans.services import queries as services
 from meterflow.plans.services import sql as services_sql
 from meterflow.plans.usage import queries as usage
@@ -99,6 +101,10 @@ SQL_OF = {
     weather.weather_daily_summary: weather_sql.WEATHER_DAILY_SUMMARY,
     weather.weather_hourly_series: weather_sql.WEATHER_HOURLY_SERIES,
     weather.weather_freeze_spells: weather_sql.WEATHER_FREEZE_SPELLS,
+    members.capital_credit_allocation: members_sql.CAPITAL_CREDITS,
+    weather.weather_run_log: weather_sql.WEATHER_RUN_LOG,
+    publishing.warehouse_publish: publishing_sql.CONTROL_TOTALS,
+    streaming.stream_outage_current: outages_sql.CURRENT_DOCUMENTS,
     streaming.stream_weather_ingest: weather_sql.WEATHER_LOAD,
     streaming.stream_temperature_replica: weather_sql.TEMPERATURES_BY_DELIVERY,
     streaming.stream_billing_load: billing_sql.BILLS_BY_POSTING_DAY,
@@ -114,21 +120,19 @@ SQL_OF = {
 UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
 
 
-def check(spark, query, folder):
-    result = query(spark, folder)
-    assert_matches_sql(result, folder, SQL_OF[query])
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def check(spark, query, folder, plans_run):
+    plans = plans_run(lambda: assert_matches_sql(query(spark, folder), folder, SQL_OF[query]))
+    assert "Scan" in plans and not [step for step in UNSCALABLE_STEPS if step in plans]
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, folders):
+def checks(request, spark, folders, plans_run):
     """Small jobs mostly wait on each other, so the selected cases run a few at a time."""
     items = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in items]
     with ThreadPoolExecutor(4) as pool:
         yield {
-            (query, tables): pool.submit(check, spark, query, folders[tables])
+            (query, tables): pool.submit(check, spark, query, folders[tables], plans_run)
             for query, tables in cases
         }
         pool.shutdown(cancel_futures=True)
