@@ -95,12 +95,27 @@ def _boxes(nodes: Sequence[TreeNode]) -> list[int]:
 
 
 def _furniture(nodes: Sequence[TreeNode]) -> list[bool]:
-    """The branches that call themselves something else than content, unless they wrap it."""
+    """The branches that call themselves something else than content, unless they wrap it.
+
+    A wrapper, such as ``has-sidebar`` or a form around the page, holds the marked article, or else
+    a title together with most of the page's important text.
+    """
     in_article = _inherited(nodes, lambda node: node.role in (ARTICLE, MAIN))
     titles = [node.place for node in nodes if node.role == TITLE and in_article[node.place]]
     mains = [node.place for node in nodes if node.role == MAIN]
     wrappers = {above for place in titles[:1] + mains[:1] for above in _lineage(nodes, place)}
-    return _inherited(nodes, lambda n: n.role in (HEADER, FURNITURE) and n.place not in wrappers)
+    important = [max(node.chars - node.linked_chars, 0) * node.content for node in nodes]
+    has_title = [False] * len(nodes)
+    for node in reversed(nodes[1:]):
+        important[node.parent] += important[node.place] * (node.role != TITLE)
+        has_title[node.parent] |= has_title[node.place] or node.role == TITLE
+
+    def is_furniture(node: TreeNode) -> bool:
+        holds_page = has_title[node.place] and important[node.place] > important[0] / 2
+        is_wrapper = node.place in wrappers if wrappers else holds_page
+        return node.role in (HEADER, FURNITURE) and not is_wrapper
+
+    return _inherited(nodes, is_furniture)
 
 
 def _main_block(
@@ -113,7 +128,8 @@ def _main_block(
             unlinked = max(node.chars - node.linked_chars, 0)
             chars[boxes[node.place]] += unlinked
             important[boxes[node.place]] += unlinked * node.content
-    in_article = _inherited(nodes, lambda n: n.role == MAIN or (n.role == ARTICLE and n.elements < 2))
+    # Articles that come several to a page are teasers or comments, and get no preference.
+    in_article = _inherited(nodes, lambda node: node.role in (ARTICLE, MAIN) and node.elements < 2)
 
     def merit(node: TreeNode) -> tuple[bool, float]:
         weight = (important[node.place] + LEAST_WEIGHT * chars[node.place]) / node.elements
@@ -136,7 +152,11 @@ def _extent(
         if node.role == TITLE and in_root[node.place] and not furniture[node.place]
         if root or node.parent == spine[0] or node.content >= bar
     )
-    return root, next(titles, None)
+    # Of several, the title is the one that branches off the spine nearest to the main block.
+    on_spine, forks = set(spine), []
+    for node in nodes:
+        forks.append(node.place if node.place in on_spine else forks[node.parent])
+    return root, max(titles, key=forks.__getitem__, default=None)
 
 
 def _composite_importance(

@@ -13,19 +13,22 @@ SEMANTIC = """<html><head><title>{title}</title><script>var t = "</p><p>no";</sc
 <header><h1>The Site</h1></header><nav><a href="/">{noise}</a></nav><div class="ad">{noise}</div>
 <div class="has-sidebar"><main><article><header><h1>{title}</h1></header><p>{first}<p>{second}
 <div class="share">Share this</div><form><label>Mail</label><button>Go</button></form></article>
-<section id="comments"><article><p>{noise}</p></article></section></main><aside>{noise}</aside></div>
-<footer>{noise}</footer>"""
+<section id="comments"><article><p>{noise}</p></article></section></main>
+<aside>{noise}</aside></div><footer>{noise}</footer>"""
 # Nothing here says what it is, so only repetition across the site can tell.
 NAMELESS = """<body><div><p>Welcome to the best site of all, with news every day</p></div>
 <div><div><a href="/1">{noise}</a> <a href="/2">more</a></div>
 <div><h1>{title}</h1><p>{first}</p><div>We use small files to count our visitors.</div>
 <p>{second}</p><p class="k3">All rights are reserved by the publisher.</p></div></div>
 <div>Written and hosted somewhere far away, since a long time ago.</div>"""
-SPLIT = """<body><div class="a1">Daily news</div><div class="b"><div class="c"><h1>{title}</h1></div>
-<div class="d">{first}<br>{second}</div><div class="e"><div class="f">{noise}</div>
-<div class="f">{noise} too</div></div></div>"""
+SPLIT = """<body><div class="a1"><h1>Daily news</h1></div><div class="b">
+<div class="c"><h1>{title}</h1></div><div class="d">{first}<br>{second}</div>
+<div class="e"><div class="f">{noise}</div><div class="f">{noise} too</div></div></div>"""
+MISNAMED = """<form><div class="menu">{noise}</div><div class="post comments-open"><h1>{title}</h1>
+<p>{first}<p>{second}<div class="comments"><p>{noise}</div></div></form>"""
 TABLES = """<table><tr><td>Site of the year<td><h1>{title}</h1><p>{first}<p>{second}
 <tr><td colspan=2>Best viewed with any browser</table>"""
+SCRAPS = '<p> </p> <div> </div> <b> </b> <a> </a> <li> <td> <h1> < > " x'.split()
 
 
 def extracted(table, pages):
@@ -48,6 +51,8 @@ def test_templates_are_removed_with_and_without_telling_markup(table):
         *site("single.example", SEMANTIC, 1),
         *site("nameless.example", NAMELESS, 6),
         *site("split.example", SPLIT, 6),
+        *site("lone-split.example", SPLIT, 1),
+        *site("misnamed.example", MISNAMED, 2),
         *site("tables.example", TABLES, 3),
     )
     assert extracted(table, pages) == list(articles)
@@ -68,7 +73,8 @@ def test_text_is_decoded_and_odd_pages_are_defined(table):
         None: "",
         "": "",
         "just text": "just text",
-        "<p>a &amp;amp; b&#33; &lt;p&gt;\n <b>c</b>d<!-- <p>no</p> --> 1 < 2": "a &amp; b! <p> cd 1 < 2",
+        "<p>a &amp;amp; b&#33; &lt;p&gt;": "a &amp; b! <p>",
+        "\n <b>c</b>d<!-- <p>no</p> -->\t 1 < 2": "cd 1 < 2",
         "<article><p title='a>b'>one<p hidden>no<p>two <a href=x>link</a>.": "one two link.",
         "<p>seen<script>never closed": "seen",
         "<div>" * 5_000 + "deep": "deep",
@@ -79,7 +85,7 @@ def test_text_is_decoded_and_odd_pages_are_defined(table):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <a> </a> <li> <td> <h1> < > \" x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_a_tree(parts):
     page = parse_page("".join(parts), "site")
     assert all(node.parent < place for place, node in enumerate(page.nodes))
