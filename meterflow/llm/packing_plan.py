@@ -132,7 +132,7 @@ def _substitute(
 
 
 def _best_fit(patterns: list[Pattern], pieces: Counter, capacity: int) -> list[Pattern]:
-    """Add the pieces, longest first, each to the fullest sequence that has room, or to a new one."""
+    """Add the pieces, longest first, each to the fullest sequence with room, or to a new one."""
     patterns = sorted(patterns)
     for length, count in sorted(pieces.items(), reverse=True):
         while count:

@@ -88,7 +88,8 @@ def compare_pieces(
     over equal pieces, and returns :func:`span_lists`. ``single_windows`` is the array of all the
     windows of ``piece``.
     """
-    pieces = store(pieces.withColumns({"digest": digest(F.col("piece")), "size": F.length("piece")}))
+    described = {"digest": digest(F.col("piece")), "size": F.length("piece")}
+    pieces = store(pieces.withColumns(described))
     sizes = pieces.select("route", "digest", "size").distinct().groupBy("route").sum("size")
     crowded = store(sizes.where(F.col("sum(size)") > sizing.shard_bytes).select("route"))
     if not crowded.isEmpty():
@@ -173,7 +174,7 @@ def maximal_spans(lists: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.
 def outside(
     starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Which items lie in none of the disjoint, ascending spans, and the texts' offsets among them."""
+    """Which items lie in none of the ascending spans, and the texts' offsets among those."""
     borders = np.concatenate([[0], np.stack([starts, ends], axis=1).ravel(), offsets[-1:]])
     kept = np.repeat(np.arange(len(borders) - 1) % 2 == 0, np.diff(borders))
     return kept, offsets - offsets_of(ends - starts)[np.searchsorted(starts, offsets)]

@@ -70,7 +70,8 @@ def style_tree(facts: DataFrame) -> DataFrame:
     pages, chars = total(STYLE, "pages"), total(CONTENT, "chars")
 
     def variety(kind: int, weight: str) -> Column:
-        sameness = F.try_divide(total(kind, f"{weight} * ln(pages)"), total(kind, weight) * F.ln(pages))
+        if_all_equal = total(kind, weight) * F.ln(pages)
+        sameness = F.try_divide(total(kind, f"{weight} * ln(pages)"), if_all_equal)
         return F.greatest(1 - F.coalesce(sameness, F.lit(0.0)), F.lit(0.0))
 
     return values.groupBy("node").agg(

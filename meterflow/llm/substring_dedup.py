@@ -44,7 +44,9 @@ STRETCH_WORDS = 512
 RESULT = f"n_words long, n_removed long, removed {SPANS}, kept string"
 
 
-def remove_repeated_words(docs: DataFrame, window: int = 35, sizing: Sizing = Sizing()) -> DataFrame:
+def remove_repeated_words(
+    docs: DataFrame, window: int = 35, sizing: Sizing = Sizing()
+) -> DataFrame:
     """Remove each word in a run of ``window`` words that also starts anywhere else in the corpus.
 
     Words are runs without ASCII white space, compared exactly. Adds ``n_words``, ``n_removed``,
@@ -126,7 +128,8 @@ def _exact_repeats(pieces: pa.Array, copies: np.ndarray, window: int) -> pa.Arra
     starts, owners, hashes, is_anchor = _probes(mix(codes.astype(np.uint64) + 1), offsets, window)
     hits, anchors = find(np.unique(hashes[is_anchor]), hashes)
     has_partner = np.bincount(anchors, copies[owners[hits]])[anchors] > 1
-    starts, owners, anchors = starts[hits[has_partner]], owners[hits[has_partner]], anchors[has_partner]
+    hits, anchors = hits[has_partner], anchors[has_partner]
+    starts, owners = starts[hits], owners[hits]
 
     width, steps = (window + 1) // 2, window // 2
     left = _extend(anchors, codes, starts - 1, -1, steps)

@@ -73,7 +73,7 @@ def remove_repeated_bytes(
 
     found = with_findings(docs, store_outcome(docs.sparkSession, find_spans))
     # The spans are those of a text's first holder. Any later copy repeats all its windows.
-    is_later_copy = F.expr(f"coalesce(bigint(row.doc_id), {LAST_ID}) > coalesce(first_id, {LAST_ID})")
+    is_later_copy = F.expr("NOT (bigint(row.doc_id) <=> first_id)")
     cut_out = sliced_udf(lambda *columns: _cut_out(*columns, window, whole_characters), RESULT)
     return unboxed(found, cut_out(text_or_empty("row.text"), "spans", is_later_copy))
 
@@ -121,7 +121,8 @@ def _pieces_around_markers(block: pa.Table, shared: SharedKeys, window: int) ->
         return pa.array([text[start:end] for start, end in spans], pa.binary())
 
     routed = markers._replace(labels=routes_of(markers.labels, shared))
-    return cut_pieces(block, offsets, routed, spell, block["first_id"].fill_null(LAST_ID).to_numpy())
+    doc_ids = block["first_id"].fill_null(LAST_ID).to_numpy()
+    return cut_pieces(block, offsets, routed, spell, doc_ids)
 
 
 def _earliest_holders(pieces: pa.Array, doc_ids: np.ndarray, window: int) -> pa.Array:

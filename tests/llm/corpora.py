@@ -85,8 +85,9 @@ def all_links(rows, width, threshold):
     """The places of all pairs of rows that are similar enough, with their similarity."""
     sets = [shingle_set(text, width) for _, text in rows]
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and 100 * len(a & b) >= round(100 * threshold) * len(a | b):
-            yield i, j, len(a & b) / len(a | b)
+        shared = len(a & b)
+        if a and 100 * shared >= round(100 * threshold) * (len(a) + len(b) - shared):
+            yield i, j, shared / len(a | b)
 
 
 def classes_of(rows, width, threshold):

@@ -30,8 +30,8 @@ def phrases_by_search(text, sample):
 
 @given(st.text("abc", min_size=1, max_size=40), st.text("abcd", min_size=1, max_size=40))
 def test_phrases_are_the_longest_matches(sample, text):
-    data = np.frombuffer(text.encode(), np.uint8)
-    counted = SuffixAutomaton(sample.encode()).count_phrases(data, np.array([0]), np.array([len(data)]))
+    data, automaton = np.frombuffer(text.encode(), np.uint8), SuffixAutomaton(sample.encode())
+    counted = automaton.count_phrases(data, np.array([0]), np.array([len(data)]))
     assert counted.tolist() == [phrases_by_search(text, sample)]
 
 

@@ -14,7 +14,8 @@ from meterflow.llm.substring_dedup import remove_repeated_words
 from tests.llm.corpora import prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-CLASHING = "row result digest size class spans kept score replaced outcome length key0 layout".split()
+CLASHING = """row result digest size class spans kept score replaced outcome length key0
+    layout""".split()
 
 
 def with_clashing_columns(docs):
@@ -39,8 +40,9 @@ def test_each_stage_does_its_part_and_leaves_the_rest(spark, table):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = spark.createDataFrame(stage(spark, docs, "unused").toArrow())
         assert docs.dtypes == columns
-        assert all(row[5:] == tuple(CLASHING) and row.n_chars == len(row.text) for row in docs.collect())
-        seen.append({row.doc_id: row.text for row in docs.collect()})
+        kept = docs.collect()
+        assert all(row[5:] == tuple(CLASHING) and row.n_chars == len(row.text) for row in kept)
+        seen.append({row.doc_id: row.text for row in kept})
 
     assert seen[0].keys() == {1, 2, 3, 4, None}
     assert seen[1] == {i: texts[i] for i in (1, 3, 4, None)} and docs.count() == 4

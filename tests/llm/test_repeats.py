@@ -38,7 +38,8 @@ def test_suffixes_are_sorted_to_the_depth_with_their_common_prefixes(values, dep
     suffixes = suffix_array(data, depth)
     heads = [text[start : start + depth] for start in suffixes]
     assert sorted(suffixes) == list(range(len(text)))
-    assert [head.ljust(depth, b"\0") for head in heads] == sorted(h.ljust(depth, b"\0") for h in heads)
+    padded = [head.ljust(depth, b"\0") for head in heads]
+    assert padded == sorted(padded)
     common = [
         next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
         for a, b in zip([b"", *heads], heads)
@@ -61,8 +62,8 @@ def test_a_passage_in_most_documents_and_a_very_long_text(documents, check):
     rng = random.Random(1)
     passage, long_text = prose(rng, 45), prose(rng, 60_000)
     rows = [(n, " ".join(prose(rng, n % 23) + passage + prose(rng, 5))) for n in range(400)]
-    rows += [(1000, " ".join(long_text)), (999, " ".join(long_text[7:30_000])), (7000, "z" * 30_000)]
-    check(documents, [*rows, (7001, "z" * 20_000)])
+    rows += [(1000, " ".join(long_text)), (999, " ".join(long_text[7:30_000]))]
+    check(documents, [*rows, (7000, "z" * 30_000), (7001, "z" * 20_000)])
 
 
 def test_whole_characters_leave_valid_text(documents):

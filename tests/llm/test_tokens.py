@@ -60,7 +60,8 @@ def test_the_automaton_equals_merging_for_any_merges(seed):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=20))
 def test_awkward_texts_encode_as_in_the_library(both, texts):
     vocabulary, library = both
-    assert vocabulary.encode(pa.array(texts, pa.string())).to_pylist() == library_ids(library, texts)
+    encoded = vocabulary.encode(pa.array(texts, pa.string()))
+    assert encoded.to_pylist() == library_ids(library, texts)
 
 
 def test_a_table_encodes_as_in_the_library(spark, documents, sample_folder, both):
@@ -74,10 +75,11 @@ def test_a_table_encodes_as_in_the_library(spark, documents, sample_folder, both
 def test_decoding_undoes_encoding_and_survives_any_ids(table):
     vocabulary = load_vocabulary("byte_bpe_50k.json")
     texts = table("text string", *((text,) for text in [*ODD_TEXTS, "".join(FRAGMENTS)]))
-    for text, back in texts.select("text", decode(encode("text", vocabulary), vocabulary)).collect():
+    there_and_back = decode(encode("text", vocabulary), vocabulary)
+    for text, back in texts.select("text", there_and_back).collect():
         assert back == (text or "")
     lists = table("ids array<int>", (None,), ([64, None, -5, 99_999, 127, 65],))
-    assert sorted(row[0] for row in lists.select(decode("ids", vocabulary)).collect()) == ["", "a�b"]
+    assert sorted(lists.select(decode("ids", vocabulary)).collect()) == [("",), ("a�b",)]
 
 
 def test_a_tokenizer_that_splits_differently_is_refused():
