@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.frames import boxed, store, unboxed
+from meterflow.llm.batches import binary_array, list_view, sliced_udf
+from meterflow.llm.frames import boxed, store, text_or_empty, unboxed
 from meterflow.llm.packing_plan import Pattern, plan_packing
-from meterflow.llm.tokens import Vocabulary, as_bytes, encode
+from meterflow.llm.tokens import Vocabulary
 from meterflow.operators.sequences import with_sums_before
 
 ID_BYTES = 4
@@ -25,12 +27,17 @@ SLOT_FIELDS = ["length", "first_rank", "end_rank", "times", "first_sequence", "f
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
     """Tokenize ``text``, append ``end_id`` and cut the ids into pieces of ``capacity`` at most.
 
-    Returns ``doc_id, piece, start, length`` and ``ids``, as :func:`tokens.as_bytes` writes them.
-    A null or empty text gives one piece with ``end_id`` alone. Every row is cut for itself, even
-    if its id is null or repeated, and other columns are ignored.
+    Returns ``doc_id, piece, start, length`` and ``ids``: little-endian 32-bit numbers, the form
+    that training loaders map. A null or empty text gives one piece with ``end_id`` alone. Every row
+    is cut for itself, even if its id is null or repeated, and other columns are ignored.
     """
-    end = F.lit(end_id.to_bytes(ID_BYTES, "little"))
-    ids = F.concat(as_bytes(encode("text", vocabulary)), end)
+
+    def id_bytes(texts: pa.Array) -> pa.Array:
+        ids, offsets = list_view(vocabulary.encode(texts))
+        ended = np.insert(ids.to_numpy().astype("<u4"), offsets[1:], end_id)
+        return binary_array(ended, (offsets + np.arange(len(offsets))) * ID_BYTES)
+
+    ids = sliced_udf(id_bytes, "binary")(text_or_empty())
     size = capacity * ID_BYTES
     return (
         docs.select("doc_id", ids.alias("ids"))
