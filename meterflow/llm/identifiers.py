@@ -170,7 +170,9 @@ FORMATS = {
         r"(?<![\w%+-])[\w.%+-]{1,256}+@(?:[\w-]{1,63}+\.){1,16}[^\W\d_]{2,63}", _email
     ),
     "secret": Format(
-        r"""(?i:token|secret|key|password)["']? ?[=:] ?["']?[0-9A-Fa-f]{16,512}\b""", _secret
+        r"""(?i:token|secret|key|password)["']? ?[=:] ?["']?"""
+        r"(?=[A-Fa-f]{0,511}[0-9])[0-9A-Fa-f]{16,512}\b",
+        _secret,
     ),
     "iban": Format(_alone("[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"), _iban),
     "ipv4": Format(_alone(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"), _ipv4),

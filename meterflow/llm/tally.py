@@ -11,7 +11,6 @@ frequent a key is. The totals of the keys that occur more than once travel back
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -112,7 +111,7 @@ def with_shared_keys(
 
     def send(entries: np.ndarray, sender: int, node: int, hop: int) -> pa.Table:
         """Cut a table by key range and address the parts to the nodes of the given hop."""
-        range_size = math.ceil(2**bits / fan**hops + 1) * fan ** (hops - hop)
+        range_size = (2**bits // fan**hops + 1) * fan ** (hops - hop)
         nodes = node - node % fan**hop + (entries[KEY] // range_size).astype(np.int64)
         return _parts([(nodes[part.start], sender, entries[:, part]) for part in runs(nodes)])
 
