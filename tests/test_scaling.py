@@ -18,6 +18,7 @@ from meterflow.plans.weather.queries import weather_freeze_spells, weather_hourl
 from meterflow.plans.weather.replica import TEMPERATURE_REPLICA, replicate
 from meterflow.sources.tables import conform, read_table
 from meterflow.streaming.weather import TEMPERATURE_SCHEMA
+from tests.comparison import rows_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -124,16 +125,10 @@ def test_time_chunks_grow_finer_with_the_cluster(spark, configure, partitions):
 
 
 @pytest.mark.parametrize(
-    "query, scans",
-    [
-        (counter_deltas, 1),
-        (weather_hourly_series, 1),
-        (weather_freeze_spells, 1),
-        (outage_episodes, 2),
-    ],
+    "query", [counter_deltas, weather_hourly_series, weather_freeze_spells, outage_episodes]
 )
-def test_chunked_windows_read_each_table_once(spark, folders, query, scans):
-    assert final_plan(query(spark, folders["sample"])).count("FileScan") == scans
+def test_chunked_windows_read_their_input_once(spark, folders, query):
+    assert final_plan(query(spark, folders["sample"])).count("FileScan") == 1
 
 
 def test_listings_in_enough_splits_are_parsed_without_a_shuffle(spark):
