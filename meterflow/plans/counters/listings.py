@@ -127,9 +127,13 @@ def quarantine_rules(files: DataFrame, warehouse: Warehouse, chain: str = DEFAUL
 
 def load_listings(files: DataFrame | str, warehouse: Warehouse, chain: str = DEFAULT_CHAIN) -> None:
     """Store the pair counters of the listings that are not stored yet, and quarantine bad rules."""
-    files, table = landed_files(warehouse.spark, files, FEED), warehouse.table(PAIR_COUNTERS)
-    captures = files.withColumn("captured_at", F.col("modified_at"))
-    unseen = table.unseen(captures, ["file_id"], "captured_at")
+    table = warehouse.table(PAIR_COUNTERS)
+
+    def not_stored(listed: DataFrame) -> DataFrame:
+        captures = listed.withColumn("captured_at", F.col("modified_at"))
+        return table.unseen(captures, ["file_id"], "captured_at")
+
+    unseen = landed_files(warehouse.spark, files, FEED, not_stored)
     # The counters go last: once they are stored, a listing is not opened again.
     quarantine_rules(unseen, warehouse, chain)
     table.append(pair_counters(unseen, chain))

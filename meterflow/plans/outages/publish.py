@@ -80,7 +80,7 @@ def load_polls(
     once its summary is stored.
     """
     with scratch_scope():
-        new = unseen_polls(landed_files(warehouse.spark, files, FEED), warehouse)
+        new = landed_files(warehouse.spark, files, FEED, partial(unseen_polls, warehouse=warehouse))
         polls = assess_once(new, code_lists)
         for publish in publishers:
             publish(polls)

@@ -26,28 +26,38 @@ BYTES_PER_OPENING = 64 << 10
 
 
 class FileTree:
-    """A folder with all that is below it. ``content`` reads the file in the column ``path``."""
+    """A folder with all that is below it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark, self.root = spark, SharedPath(spark, root).qualified()
         address = quote(self.root, safe=":/@").replace("s3a://", "s3://", 1)
         self._system, self._base = fs.FileSystem.from_uri(address)
-        self.content = self._reader()
 
     def files(self) -> DataFrame:
         """The relative ``path``, ``size_bytes`` and modification time in ``millis`` of every file.
 
-        Each level of folders is listed in parallel. The result is dealt out by the files' sizes,
-        so that reading them is shared too. Only Hadoop's own checksum files are left out.
+        Each level of folders is listed in parallel. Only Hadoop's own checksum files are left out.
         """
         cores = self._spark.sparkContext.defaultParallelism
         folders, levels = self._spark.range(0, 1, 1, 1).select(F.lit("").alias("path")), []
         while not folders.isEmpty():
             levels.append(materialize(self._entries_of(folders)))
             folders = levels[-1].where("size_bytes IS NULL").repartition(cores, "path")
-        files = reduce(DataFrame.union, levels).where("size_bytes IS NOT NULL")
+        return reduce(DataFrame.union, levels).where("size_bytes IS NOT NULL")
+
+    def with_content(self, files: DataFrame) -> DataFrame:
+        """Add the ``content`` of listed files, which are dealt out to tasks by their sizes."""
+        system, base = self._system, self._base
+
+        def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for path in (path for batch in batches for path in batch.to_pylist()):
+                with system.open_input_file(f"{base}/{path}") as file:
+                    yield pa.array([file.read()], pa.binary())
+
         (work,) = files.selectExpr(f"coalesce(sum(size_bytes + {BYTES_PER_OPENING}), 0)").first()
-        return files.repartition(max(cores, work // BYTES_PER_TASK), "path")
+        tasks = max(self._spark.sparkContext.defaultParallelism, work // BYTES_PER_TASK)
+        content = F.arrow_udf(read_files, "binary")("path")
+        return files.repartition(tasks, "path").withColumn("content", content)
 
     def _entries_of(self, folders: DataFrame) -> DataFrame:
         """What lies directly in the folders. A subfolder has no size."""
@@ -69,13 +79,3 @@ class FileTree:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
         return folders.mapInArrow(list_folders, "path string, size_bytes bigint, millis bigint")
-
-    def _reader(self) -> Column:
-        system, base = self._system, self._base
-
-        def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for path in (path for batch in batches for path in batch.to_pylist()):
-                with system.open_input_file(f"{base}/{path}") as file:
-                    yield pa.array([file.read()], pa.binary())
-
-        return F.arrow_udf(read_files, "binary")("path")

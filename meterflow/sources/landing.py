@@ -2,50 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterflow.execution import materialize
 from meterflow.functions.times import utc_time
 from meterflow.paths import SharedPath
 from meterflow.sources.file_tree import FileTree
 from meterflow.sources.tables import SCHEMAS, empty_table
 
+Choice = Callable[[DataFrame], DataFrame]
+
 PAGE_FOLDERS = ("page_date", "station", "fetched_micros", "fetch_id")
 _COUNTY_FILE_SCHEMA = """
     counties array<struct<id string, name string>>, counts array<struct<name string, count bigint>>
 """
 
 
-def read_landed_folder(spark: SparkSession, root: str, feed: str, pattern: str = "*") -> DataFrame:
+def read_landed_folder(
+    spark: SparkSession, root: str, feed: str, pattern: str = "*", choose: Choice | None = None
+) -> DataFrame:
     """Read the files under ``root`` whose names match ``pattern``, each one whole.
 
     The columns are those of ``landed_files``, plus the raw ``content`` and its ``size_bytes``.
     A file's ``origin`` is the folder it lies in, relative to ``root``, and its time is UTC. A file
-    is opened only if its ``body`` or ``content`` is used.
+    is opened only if ``choose`` keeps its row of the listing and its content is then used.
     """
     tree = FileTree(spark, root)
-    files = tree.files().withColumn("file_name", F.substring_index("path", "/", -1))
     name_pattern = spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()
     address = F.concat(F.lit(f"{tree.root}/"), "path")
-    return files.where(F.col("file_name").rlike(rf"(?s)\A(?:{name_pattern})\z")).select(
-        F.xxhash64(address, F.timestamp_millis("millis")).alias("file_id"),
-        F.lit(feed).alias("feed"),
-        F.regexp_replace("path", r"/?[^/]*\z", "").alias("origin"),
-        "file_name",
-        utc_time(F.col("millis") * 1000).alias("modified_at"),
-        tree.content.cast("string").alias("body"),
-        tree.content.alias("content"),
-        "size_bytes",
-    )
-
+    described = {
+        "file_id": F.xxhash64(address, F.timestamp_millis("millis")),
+        "feed": F.lit(feed),
+        "origin": F.regexp_replace("path", r"/?[^/]*\z", ""),
+        "file_name": F.substring_index("path", "/", -1),
+        "modified_at": utc_time(F.col("millis") * 1000),
+    }
+    listing = tree.files().withColumns(described)
+    listing = listing.where(F.col("file_name").rlike(rf"(?s)\A(?:{name_pattern})\z"))
+    files = tree.with_content(materialize(choose(listing)) if choose else listing)
+    return files.selectExpr(*described, "string(content) AS body", "content", "size_bytes")
+
+
+def landed_files(
+    spark: SparkSession, files: DataFrame | str, feed: str, choose: Choice | None = None
+) -> DataFrame:
+    """Let a job take either rows of ``landed_files`` or the path of a folder of files.
 
-def landed_files(spark: SparkSession, files: DataFrame | str, feed: str) -> DataFrame:
-    """Let a job take either rows of ``landed_files`` or the path of a folder of files."""
-    return read_landed_folder(spark, files, feed) if isinstance(files, str) else files
+    ``choose`` picks the wanted files by anything but their content.
+    """
+    if isinstance(files, str):
+        return read_landed_folder(spark, files, feed, choose=choose)
+    return choose(files) if choose else files
 
 
 def read_county_file(spark: SparkSession, path: str, cooperative: str) -> DataFrame:

@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterflow.cli import main
-from meterflow.operators.merge import absent_rows
 from meterflow.plans.counters.listings import PAIR_COUNTERS, export_log
 from meterflow.plans.counters.sql import COUNTER_LOG_LINES, COUNTER_PAIR_ROWS
 from meterflow.plans.documents.archive import ARCHIVE, mirror
@@ -65,7 +64,9 @@ def test_no_name_is_passed_over_and_only_wanted_files_are_opened(spark, warehous
     mirrored = rows_of(warehouse.table(ARCHIVE).read(), "string(content)")
     assert mirrored == sorted((name,) for name in [*names[:-1], ""])
 
-    files = read_landed_folder(spark, str(tmp_path / "in put"), "feed")
-    (tmp_path / "in put/north/a.pdf").unlink()
-    stored = files.where("file_name = 'a.pdf'").select("file_id")
-    assert len(absent_rows(files, stored, ["file_id"]).collect()) == len(names)
+    def all_but_one(listing):
+        (tmp_path / "in put/north/a.pdf").unlink()
+        return listing.where("file_name <> 'a.pdf'")
+
+    files = read_landed_folder(spark, str(tmp_path / "in put"), "feed", choose=all_but_one)
+    assert len(files.collect()) == len(names)
