@@ -105,6 +105,7 @@ def plans_run(spark):
         first = next_execution()
         action()
         found = map(history.execution, range(first, next_execution()))
-        return "\n".join(one.get().physicalPlanDescription() for one in found if one.isDefined())
+        plans = (one.get().physicalPlanDescription() for one in found if one.isDefined())
+        return "\n".join(filter(None, plans))
 
     return record

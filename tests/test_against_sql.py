@@ -1,5 +1,6 @@
 """Every query with a fixed result equals its plain SQL, on sample tables and on a rough copy."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -122,7 +123,8 @@ UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython",
 
 def check(spark, query, folder, plans_run):
     plans = plans_run(lambda: assert_matches_sql(query(spark, folder), folder, SQL_OF[query]))
-    assert "Scan" in plans and not [step for step in UNSCALABLE_STEPS if step in plans]
+    unscalable = re.findall(f"(?:{'|'.join(UNSCALABLE_STEPS)}).*", plans)
+    assert "Scan" in plans and not unscalable, f"in this query or one beside it: {unscalable}"
 
 
 @pytest.fixture(scope="module")
