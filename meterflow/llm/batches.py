@@ -79,10 +79,13 @@ def sliced_udf(
     depend on the size of Spark's batches.
     """
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(columns[0]).fill_null(0).to_numpy()
-        parts = list(runs(offsets_of(sizes)[:-1] // slice_bytes)) or [slice(0, 0)]
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            sizes = pc.binary_length(columns[0]).fill_null(0).to_numpy()
+            for part in runs(offsets_of(sizes)[:-1] // slice_bytes):
+                yield function(*(column[part] for column in columns))
+            pa.default_memory_pool().release_unused()
 
     # Otherwise the optimizer may repeat the call in every filter and column that uses its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()

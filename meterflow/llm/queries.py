@@ -18,7 +18,7 @@ from meterflow.llm.search import quantize, top_k
 from meterflow.llm.style_tree import extract_main_text
 from meterflow.llm.substring_dedup import remove_repeated_words
 from meterflow.llm.suffix_dedup import remove_repeated_bytes
-from meterflow.llm.tokens import decode, encode, load_vocabulary
+from meterflow.llm.tokens import load_vocabulary, round_trip
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -69,13 +69,13 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's byte-level tokens, and the text that they decode to."""
-    vocabulary = load_vocabulary("byte_bpe_50k.json")
-    encoded = read_corpus(spark, folder).select("doc_id", encode("text", vocabulary).alias("ids"))
-    return encoded.select(
+    tokens = round_trip("text", load_vocabulary("byte_bpe_50k.json"))
+    encoded = read_corpus(spark, folder).select("doc_id", tokens.alias("tokens"))
+    return encoded.selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        "bigint(size(tokens.ids)) AS n_tokens",
+        "sha2(array_join(CAST(tokens.ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(tokens.decoded, 256) AS decoded_sha256",
     )
 
 

@@ -21,7 +21,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import offsets_of, ranges
-from meterflow.llm.batches import binary_array, byte_view, list_array, list_view, runs, sliced_udf
+from meterflow.llm.batches import (
+    binary_array,
+    byte_view,
+    list_array,
+    list_view,
+    runs,
+    sliced_udf,
+    struct_array,
+)
 from meterflow.llm.bpe_automaton import TokenAutomaton
 from meterflow.llm.frames import text_or_empty
 
@@ -180,7 +188,7 @@ def _compile(definition: str) -> Vocabulary:
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of a whole text, as ``array<int>``. A null or empty text has none."""
-    return sliced_udf(vocabulary.encode, "array<int>", 6 << 20)(text_or_empty(text))
+    return sliced_udf(vocabulary.encode, "array<int>")(text_or_empty(text))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -196,6 +204,16 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(spell, "string")(ids)
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """The struct of :func:`encode`'s ``ids`` and their ``decoded`` text, made in one pass."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return struct_array(ids=ids, decoded=vocabulary.decode(ids))
+
+    return sliced_udf(both, "ids array<int>, decoded string")(text_or_empty(text))
+
+
 def as_bytes(ids: Column | str) -> Column:
     """Token ids as little-endian unsigned 32-bit numbers, the form that training loaders map."""
 
