@@ -80,8 +80,9 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The place of each piece of the documents in a training sequence, and a checksum of its ids."""
-    pieces = cut_pieces(docs, load_vocabulary("word_bpe_49k.json"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    """Each piece's place in a training sequence, and a checksum of its ids."""
+    vocabulary = load_vocabulary("word_bpe_49k.json")
+    pieces = cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

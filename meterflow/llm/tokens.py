@@ -64,9 +64,11 @@ class Vocabulary:
         self._splitting = json.dumps(definition | no_model)
 
         # A symbol is twice a byte, plus one at the end of a word if the vocabulary marks that.
-        alphabet = {2 * byte: ids[chr(letter)] for letter, byte in BYTE_OF_LETTER.items()}
-        if suffix:
-            alphabet |= {2 * b + 1: ids[chr(letter) + suffix] for letter, b in BYTE_OF_LETTER.items()}
+        alphabet = {
+            2 * byte + bool(ending): ids[chr(letter) + ending]
+            for ending in sorted({"", suffix})
+            for letter, byte in BYTE_OF_LETTER.items()
+        }
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._automaton = TokenAutomaton(alphabet, [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
 
@@ -89,7 +91,8 @@ class Vocabulary:
         """The text that the arc labels of each list of ids spell."""
         items, offsets = list_view(lists)
         ids, unknown = items.fill_null(-1).to_numpy(), len(self._labels) - 1
-        data, ends = byte_view(self._labels.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
+        data, ends = byte_view(self._labels.take(ids))
         spelt = binary_array(data, ends[offsets])
         try:
             return spelt.cast(pa.string())
@@ -212,13 +215,3 @@ def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
         return struct_array(ids=ids, decoded=vocabulary.decode(ids))
 
     return sliced_udf(both, "ids array<int>, decoded string")(text_or_empty(text))
-
-
-def as_bytes(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit numbers, the form that training loaders map."""
-
-    def reinterpret(lists: pa.Array) -> pa.Array:
-        items, offsets = list_view(lists)
-        return binary_array(items.to_numpy().astype("<i4", copy=False), offsets * 4)
-
-    return F.arrow_udf(reinterpret, "binary")(ids)
