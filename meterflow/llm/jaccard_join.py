@@ -168,26 +168,25 @@ def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
 def _pairs_across_classes(postings: DataFrame) -> DataFrame:
     """The distinct pairs ``a, b`` of texts in two ``classes`` that pass the filters at a token.
 
-    Classes are matched before their members, on bounds that hold for all of them, so members of
-    one class never meet. The smaller set of a pair always reaches its own size, which only the
-    first part of a prefix does.
+    The members of a class that have one size are matched as a whole first, by their best reach. So
+    members of one class never meet, and a large class is opened only at the sizes that a rival can
+    link with. The smaller set of a pair always reaches its own size, which only the first part of
+    a prefix does.
     """
-    bounds = postings.groupBy("token", "class").agg(
-        F.min("size").alias("size"), F.max("reach").alias("reach")
-    )
-    contested = bounds.groupBy("token").count().where("count > 1").select("token")
-    bounds = store(lookup_join(bounds, contested, ["token"], "left_semi"))
-    members = store(postings.join(bounds, ["token", "class"], "left_semi"))
+    peers = ["token", "class", "size"]
+    classes = postings.groupBy("token").agg(F.expr("min(class) < max(class) AS are_several"))
+    members = store(lookup_join(postings, classes.where("are_several"), ["token"], "left_semi"))
+    bounds = members.groupBy(peers).agg(F.max("reach").alias("reach"))
     rivals = (
         bounds.where("reach >= size")
         .alias("a")
         .join(bounds.alias("b"), "token")
-        .where(f"a.class <> b.class AND {WITHIN_REACH}")
-        .selectExpr("token", "a.class", "b.class AS rival")
+        .where(f"a.class <> b.class AND a.size <= b.size AND {WITHIN_REACH}")
+        .selectExpr("token", "a.class", "a.size", "b.class AS rival", "b.size AS rival_size")
     )
-    smaller = members.where("reach >= size").join(rivals, ["token", "class"])
+    smaller = members.join(rivals, peers).where("reach >= rival_size")
     # Two texts with the same token before this one have met there already.
-    meet = f"""a.token = b.token AND a.rival = b.class AND {WITHIN_REACH}
+    meet = """a.token = b.token AND rival = b.class AND rival_size = b.size AND a.size <= b.reach
         AND (a.size, a.text_id) < (b.size, b.text_id) AND (a.previous = b.previous) IS NOT TRUE"""
     return (
         smaller.alias("a")
