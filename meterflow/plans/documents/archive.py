@@ -72,7 +72,7 @@ def mirror(files: DataFrame | str, warehouse: Warehouse, pattern: str = "*") ->
     """Add new documents to the archive, replace those of another size or time, and delete none.
 
     Returns the ``outcome`` of each incoming document: added, replaced or unchanged. A replacement
-    is a further revision, so no stored content is rewritten and a stop can lose none.
+    is a further revision, so a stop can lose no stored content.
     """
     archive = warehouse.table(ARCHIVE)
     incoming = documents(warehouse.spark, files, pattern=pattern)

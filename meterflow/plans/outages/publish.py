@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from meterflow.execution import materialize, run_together, scratch_scope
 from meterflow.functions.text import fill_template, xml_attribute, xml_text
-from meterflow.operators.merge import last_per_key
+from meterflow.operators.joins import range_of
+from meterflow.operators.merge import absent_rows, last_per_key
 from meterflow.plans.outages.polls import (
     FEED,
     POLL_COLUMNS,
@@ -60,11 +61,16 @@ def quarantine_polls(polls: DataFrame, warehouse: Warehouse) -> None:
 
 
 def unseen_polls(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The files that are neither summarised nor quarantined yet. No body is needed to tell."""
+    """The files that are neither summarised nor quarantined for good. No body is needed to tell.
+
+    A poll of an unknown cooperative is tried again, since that may have been configured meanwhile.
+    """
     files = files.withColumn("polled_at", F.col("modified_at"))
-    for spec in (OUTAGE_SUMMARY, POLL_QUARANTINE):
-        files = warehouse.table(spec).unseen(files, ["file_id"], "polled_at")
-    return files.drop("polled_at")
+    quarantine = warehouse.table(POLL_QUARANTINE)
+    if quarantine.exists():
+        rejects = quarantine.read_between("polled_at", *range_of(files, "polled_at"))
+        files = absent_rows(files, rejects.where("reason <> 'unknown_origin'"), ["file_id"])
+    return warehouse.table(OUTAGE_SUMMARY).unseen(files, ["file_id"], "polled_at").drop("polled_at")
 
 
 def load_polls(
@@ -86,7 +92,7 @@ def load_polls(
             publish(polls)
         run_together(
             warehouse.spark,
-            partial(warehouse.table(POLL_QUARANTINE).append, rejected(polls)),
+            partial(quarantine_polls, polls, warehouse),
             partial(warehouse.table(OUTAGE_SUMMARY).append, summary_rows(polls)),
         )
 

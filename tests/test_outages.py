@@ -86,6 +86,14 @@ def test_a_second_run_takes_only_the_new_polls(table, warehouse, tmp_path):
     assert counts == [1, 1, 1]
 
 
+def test_a_poll_is_summarised_once_its_cooperative_is_configured(table, warehouse):
+    files = table("landed_files", (1, "outage", "co'op", "poll", datetime(2024, 1, 2), poll(4)))
+    for counties in ([], [], COUNTIES):
+        publish.load_polls(files, table("code_lists", *counties), warehouse)
+    assert warehouse.table(publish.POLL_QUARANTINE).read().count() == 1
+    assert warehouse.table(publish.OUTAGE_SUMMARY).read().count() == 3
+
+
 def test_origins_never_share_a_document(table):
     origins = ["7", "abc", "ABC", "a/b", "a-b", "a b", "..", "", "x" * 300, "x" * 301]
     named = table("origin string", *((origin,) for origin in origins)).select(document_name())
