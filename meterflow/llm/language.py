@@ -13,7 +13,7 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import ranges
@@ -98,22 +98,22 @@ def _suffix_states(sample: bytes) -> list[dict[int, int]]:
 def learn_languages(labelled: DataFrame, excerpts: int = 512) -> dict[str, SuffixAutomaton]:
     """Build an automaton for each value of ``lang`` from a bounded sample of ``text``.
 
-    The sample is ``excerpts`` distinct excerpts per language, each ``EXCERPT_CHARS`` characters
-    from the middle of a text and chosen by their hash. Rows without a label or a letter are
-    ignored. More than ``MOST_LANGUAGES`` labels are an error, which bounds the model's size.
+    The sample is at most ``excerpts`` distinct excerpts per language, each ``EXCERPT_CHARS``
+    characters from the middle of a text: the one with the lowest hash in each of so many buckets.
+    Rows without a label or a letter are ignored. More than ``MOST_LANGUAGES`` labels are an error,
+    which bounds the model's size.
     """
     middle = f"greatest((length(text) - {EXCERPT_CHARS}) DIV 2, 1)"
     excerpt = f"substring(text, int({middle}), {EXCERPT_CHARS})"
     first_letters = rf"regexp_substr(text, r'(?s)\p{{L}}.{{0,{EXCERPT_CHARS - 1}}}')"
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt")
     samples = (
         labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
+        .where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
         .withColumn("excerpt", F.expr(excerpt))
         .selectExpr("lang", rf"if(excerpt RLIKE r'\p{{L}}', excerpt, {first_letters}) AS excerpt")
-        .distinct()
-        .dropna()
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= excerpts)
+        .withColumn("hash", F.xxhash64("excerpt"))
+        .groupBy("lang", F.pmod("hash", F.lit(excerpts)))
+        .agg(F.min_by("excerpt", "hash").alias("excerpt"))
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list("excerpt")), " "))
         .orderBy("lang")
