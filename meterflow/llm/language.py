@@ -43,7 +43,9 @@ class SuffixAutomaton:
         self._cells = np.fromiter(cells, np.int32)
         self._targets = np.fromiter((t * width for arcs in states for t in arcs.values()), np.int32)
 
-    def count_phrases(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def count_phrases(
+        self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         """Parse stretches of ``data``, which come longest first, side by side."""
         table, stuck = self._parsing_table()
         columns = np.frombuffer(data.tobytes().translate(self._columns.tobytes()), np.uint8)
@@ -121,7 +123,8 @@ def learn_languages(labelled: DataFrame, excerpts: int = 512) -> dict[str, Suffi
     )
     if len(samples) > MOST_LANGUAGES:
         raise ValueError(f"There are more than {MOST_LANGUAGES} language labels.")
-    return {lang: SuffixAutomaton(_letters(pa.array([text]))[0].tobytes()) for lang, text in samples}
+    letters = {lang: _letters(pa.array([text]))[0] for lang, text in samples}
+    return {lang: SuffixAutomaton(data.tobytes()) for lang, data in letters.items()}
 
 
 def identify_language(docs: DataFrame, languages: Mapping[str, SuffixAutomaton]) -> DataFrame:
@@ -161,8 +164,9 @@ def _predict(texts: pa.Array, model: list[tuple[str, SuffixAutomaton]]) -> pa.Ar
     starts = offsets[owners] + ranges(0, stretches) * STRETCH_BYTES
     lengths = np.minimum(offsets[owners + 1] - starts, STRETCH_BYTES)
     order = np.argsort(-lengths, kind="stable")
-    counts = (automaton.count_phrases(data, starts[order], lengths[order]) for _, automaton in model)
-    phrases = np.stack([np.bincount(owners[order], count, len(sizes)) for count in counts])
+    owners, starts, lengths = owners[order], starts[order], lengths[order]
+    counts = (automaton.count_phrases(data, starts, lengths) for _, automaton in model)
+    phrases = np.stack([np.bincount(owners, count, len(sizes)) for count in counts])
 
     bits = phrases * np.array([[automaton.bits_per_phrase] for _, automaton in model])
     winners = bits.argmin(axis=0)
