@@ -16,6 +16,8 @@ LEAST_WEIGHT = 0.05
 TELLING_IMPORTANCE = 0.5
 # The main block's own paragraphs and headings go only if they are all but constant.
 PROSE_LENIENCY = 0.2
+# A box like a titled main block is a further section only with this share of its important text.
+LEAST_SECTION_SHARE = 0.2
 
 
 class TreeNode(NamedTuple):
@@ -43,18 +45,22 @@ def kept_nodes(nodes: Sequence[TreeNode], threshold: float) -> list[bool]:
     root, title = _extent(nodes, spine, furniture, bar)
     in_root = _inherited(nodes, lambda node: node.place == root)
     in_core = _inherited(nodes, lambda node: node.place == core)
-    importance, linked_share = _composite_importance(nodes, furniture)
+    importance, chars, linked_chars = _composite_importance(nodes, furniture)
     on_spine = set(spine)
+    is_titled = title is not None and in_core[title]
+    least_section = LEAST_SECTION_SHARE * importance[core] * chars[core] * is_titled
 
     def is_noise(node: TreeNode) -> bool:
         if node.place in on_spine:
             return False
         is_own_prose = node.role in (PROSE, TITLE) and boxes[node.place] == core
         is_beside = node.role != PROSE and node.parent in on_spine and node.parent != core
-        if is_beside and nodes[root].role != ARTICLE and node.label != nodes[core].label:
+        is_large = importance[node.place] * chars[node.place] >= least_section
+        is_section = node.label == nodes[core].label and is_large
+        if is_beside and nodes[root].role != ARTICLE and not is_section:
             return True
         is_paragraph = is_own_prose and node.parent == core and node.chars > 0
-        if linked_share[node.place] > MOST_LINKED_SHARE and not is_paragraph:
+        if linked_chars[node.place] > MOST_LINKED_SHARE * chars[node.place] and not is_paragraph:
             return True
         if in_core[node.place] and core_importance < TELLING_IMPORTANCE:
             return False
@@ -161,8 +167,8 @@ def _extent(
 
 def _composite_importance(
     nodes: Sequence[TreeNode], furniture: list[bool]
-) -> tuple[list[float], list[float]]:
-    """Each branch's importance, from the leaves up, and the share of its text that is in links."""
+) -> tuple[list[float], list[float], list[float]]:
+    """Each branch's importance, from the leaves up, its characters and those of them in links."""
     chars = [node.chars for node in nodes]
     linked = [node.linked_chars for node in nodes]
     weighted = [node.chars * node.content for node in nodes]
@@ -181,4 +187,4 @@ def _composite_importance(
     for node in reversed(nodes[1:]):
         if not furniture[node.place]:
             importance[node.parent] = max(importance[node.parent], importance[node.place])
-    return importance, [links / total if total else 0.0 for links, total in zip(linked, chars)]
+    return importance, chars, linked

@@ -4,6 +4,7 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from meterflow.llm.dom import parse_page
 from meterflow.llm.style_tree import extract_main_text
@@ -63,6 +64,16 @@ def test_only_pages_of_the_same_host_are_evidence(table):
     assert all("small files" in text for text in extracted(table, pages))
 
 
+def test_the_tree_finds_the_sample_articles_when_all_tags_are_plain_boxes(spark, data_root):
+    pages = spark.read.parquet(str(data_root / "sf0.1/pages.parquet"))
+    plain = F.regexp_replace("html", "<(/?)(article|nav|footer|div)[^>]*>", "<$1div>")
+    with_hints, without = (
+        dict(extract_main_text(rows).select("page_id", "text").collect())
+        for rows in (pages, pages.withColumn("html", plain))
+    )
+    assert len(with_hints.items() & without.items()) > 0.98 * len(with_hints)
+
+
 def test_an_article_survives_on_a_site_of_copies(table):
     [(page, article)] = site("copies.example", SEMANTIC, 1)
     assert extracted(table, [page] * 5) == [article] * 5
