@@ -29,7 +29,9 @@ PIECES = "text_id long, at long, route long, piece binary, weight long"
 SPANS = "array<struct<start long, end long>>"
 FINDINGS = "digest binary, route long, found array<struct<start long, end long, mark long>>"
 FREQUENT = 128
-LONGEST_PIECE = 4096
+# The most windows in a piece. Only periodic text keeps a frequent route for long, and cut short
+# its pieces are nearly all equal.
+LONGEST_PIECE, LONGEST_FREQUENT_PIECE = 4096, 48
 
 
 class Windows(NamedTuple):
@@ -46,9 +48,12 @@ def stretch_names(text_ids: np.ndarray, stretches: np.ndarray) -> np.ndarray:
 
 
 def routes_of(hashes: np.ndarray, shared: SharedKeys) -> np.ndarray:
-    """The route for windows that hold these keys, or 0 for keys that occur only once."""
+    """The route for windows that hold these keys, or 0 for keys that occur only once.
+
+    The routes of frequent keys are odd, and the others even.
+    """
     counts, owners = shared.look_up(hashes)
-    return np.where(counts > FREQUENT, hashes | 1, mix(owners))
+    return np.where(counts > FREQUENT, hashes | 1, (mix(owners) << 2 | 2) * (owners > 0))
 
 
 def cut_pieces(
@@ -61,15 +66,17 @@ def cut_pieces(
     """Turn routed windows into rows of ``PIECES``; ``spell`` gives the text of runs of windows."""
     starts, ends, routes = (column[routed.labels != 0] for column in routed)
     starts, ends, routes, texts = fuse(starts, ends, routes, part_of(starts, offsets))
-    counts = -((starts - ends) // LONGEST_PIECE)
-    starts, ends, routes, texts = (np.repeat(c, counts) for c in (starts, ends, routes, texts))
-    starts = starts + ranges(0, counts) * LONGEST_PIECE
+    longest = np.where(routes & 1, LONGEST_FREQUENT_PIECE, LONGEST_PIECE)
+    counts = -((starts - ends) // longest)
+    columns = starts, ends, routes, texts, longest
+    starts, ends, routes, texts, longest = (np.repeat(column, counts) for column in columns)
+    starts = starts + ranges(0, counts) * longest
     return pa.table(
         {
             "text_id": block["text_id"].to_numpy()[texts],
             "at": starts - offsets[texts],
             "route": routes.view(np.int64),
-            "piece": spell(starts, np.minimum(ends, starts + LONGEST_PIECE)),
+            "piece": spell(starts, np.minimum(ends, starts + longest)),
             "weight": weights[texts],
         }
     )
