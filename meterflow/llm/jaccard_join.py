@@ -68,9 +68,7 @@ def similar_pairs(
     ratio = _exact(threshold)
 
     def find_links() -> DataFrame:
-        sets = _sets(docs, width, ratio, sizing)
-        apart = _postings(sets, ratio).withColumn("class", F.col("text_id"))
-        return _verified(_pairs_across_classes(apart), sets, ratio).selectExpr(
+        return _all_links(_sets(docs, width, ratio, sizing), ratio).selectExpr(
             "sort_array(array(a_id, b_id))[0] AS left_id",
             "greatest(a_id, b_id) AS right_id",
             "overlap / (a_size + b_size - overlap) AS similarity",
@@ -79,6 +77,38 @@ def similar_pairs(
     return store_outcome(docs.sparkSession, find_links)
 
 
+def count_links(
+    docs: DataFrame, width: int = 5, threshold: float = 0.75, sizing: Sizing = Sizing()
+) -> DataFrame:
+    """Add ``n_links``: with how many other rows a document links, its exact copies included.
+
+    Copies are counted and never paired, but near copies cost what :func:`similar_pairs` does. A
+    null text or one without words has no links. Every row is kept, whatever its id, and other
+    columns pass through unless they have the result's name.
+    """
+    ratio = _exact(threshold)
+
+    def count_per_text() -> DataFrame:
+        sets = _sets(docs, width, ratio, sizing)
+        partners = (
+            _all_links(sets, ratio)
+            .selectExpr("stack(2, a, b, b, a) AS (text_id, partner)")
+            .join(sets.selectExpr("text_id AS partner", "copies"), "partner")
+            .groupBy("text_id")
+            .agg(F.sum("copies").alias("others"))
+        )
+        n_links = "if(size > 0, copies - 1 + coalesce(others, 0), 0) AS n_links"
+        return sets.join(partners, "text_id", "left").selectExpr("digest", n_links)
+
+    found = with_findings(docs, store_outcome(docs.sparkSession, count_per_text))
+    return unboxed(found, F.struct("n_links"))
+
+
+def _all_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    apart = _postings(sets, threshold).withColumn("class", F.col("text_id"))
+    return _verified(_pairs_across_classes(apart), sets, threshold)
+
+
 def _exact(threshold: float) -> Fraction:
     ratio = Fraction(threshold).limit_denominator(10_000)
     if not 0 < ratio <= 1:

@@ -7,7 +7,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from meterflow.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
+from meterflow.llm.jaccard_join import (
+    count_links,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_classes,
+)
 from meterflow.llm.shingle_sets import least_difference
 from meterflow.llm.tally import Sizing
 from tests.llm.corpora import (
@@ -60,6 +65,19 @@ def test_pairs_are_all_links_between_different_texts(documents):
     assert in_any_order(similar_pairs(documents(rows)).collect()) == in_any_order(expected)
 
 
+@pytest.mark.parametrize("rows", [tangled_corpus(6), []], ids=["tangled", "empty"])
+def test_link_counts_equal_brute_force(documents, rows):
+    sets = [shingle_set(text, 5) for _, text in rows]
+    expected = [
+        (doc_id, sum(4 * len(own & other) >= 3 * len(own | other) for other in sets) - 1)
+        if own
+        else (doc_id, 0)
+        for (doc_id, _), own in zip(rows, sets)
+    ]
+    counted = count_links(documents(rows).selectExpr("*", "'clash' AS n_links")).drop("text")
+    assert in_any_order(counted.collect()) == in_any_order(expected)
+
+
 def test_exactly_one_row_of_each_class_stays(documents):
     rows = tangled_corpus(4)
     classes = {frozenset(members) for members in classes_of(rows, 5, 0.75)}
