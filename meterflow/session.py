@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing, without a sort, where every partition of one side proves small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Every hash table and sort takes whole pages, by default of up to 64 MB, and a broadcast keeps
+    # its page. A load makes hundreds of small ones. A task can still address 16 GB.
+    "spark.buffer.pageSize": "2m",
     # A load has more distinct stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes plans slow to build.
