@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
@@ -83,7 +84,32 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, wait for all and return their results."""
-    as_this_job = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(copy_context().run, as_this_job(action)) for action in actions]
+        running = [_submit(spark, pool, action) for action in actions]
     return [action.result() for action in running]
+
+
+def run_in_turn(
+    spark: SparkSession,
+    batches: Sequence[Any],
+    prepare: Callable[[Any], Any],
+    store: Callable[[Any, Any], None],
+    ahead: int = 1,
+) -> None:
+    """Call ``store(batch, prepare(batch))`` in order, and prepare the next batches meanwhile.
+
+    At most ``ahead`` batches are being prepared at a time, so with 1 that too happens in order.
+    No batch is stored after one that failed, and nothing is still running when this returns.
+    """
+    with ThreadPoolExecutor(ahead) as pool:
+        preparing = deque(_submit(spark, pool, prepare, batch) for batch in batches[:ahead])
+        for following, batch in enumerate(batches, ahead):
+            prepared = preparing.popleft().result()
+            if following < len(batches):
+                preparing.append(_submit(spark, pool, prepare, batches[following]))
+            store(batch, prepared)
+
+
+def _submit(spark: SparkSession, pool: ThreadPoolExecutor, action: Callable, *arguments) -> Future:
+    """Start an action with the caller's job group and scratch scope."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)

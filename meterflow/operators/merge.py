@@ -64,10 +64,13 @@ def upsert(
 def _overlay(
     target: DataFrame, source: DataFrame, keys: Sequence[str], how: str, applies: str
 ) -> DataFrame:
-    updated = [column for column in source.columns if column not in keys]
-    changes = source.select(*keys, F.struct(*updated).alias("_new"))
-    values = {name: F.expr(f"IF({applies}, _new.`{name}`, `{name}`)") for name in updated}
-    return target.join(changes, list(keys), how).withColumns(values).select(target.columns)
+    updated = [f"`{column}`" for column in source.columns if column not in keys]
+    changes = source.select(*keys, F.expr(f"struct({', '.join(updated)}) AS _new"))
+    values = [
+        f"IF({applies}, _new.{name}, {name}) AS {name}" if name in updated else name
+        for name in (f"`{column}`" for column in target.columns)
+    ]
+    return target.join(changes, list(keys), how).selectExpr(values)
 
 
 def after_high_water(

@@ -18,17 +18,19 @@ def input_paths(rows: DataFrame) -> list[str]:
 class SharedPath:
     """A file or folder, addressed the way Spark's readers and writers address it."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, within: SharedPath | None = None):
         self._spark = spark
         self._location = location.rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = (
+            within._files if within else self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        )
 
     def __str__(self) -> str:
         return self._location
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._location}/{name}")
+        return SharedPath(self._spark, f"{self._location}/{name}", within=self)
 
     def qualified(self) -> str:
         """The absolute location, with its file system's scheme."""

@@ -66,6 +66,7 @@ class StoredTable:
         self._schema = StructType.fromDDL(spec.schema)
         self._derived = year_and_month(spec.month_of) if spec.month_of else {}
         self._partition_by = spec.partition_by or tuple(self._derived)
+        self._last_seen = {"version": 0, "batch_id": -1, "folders": []}
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -187,16 +188,19 @@ class StoredTable:
 
     def _current(self) -> dict:
         # Versions count up from 1 without gaps, so the last is found without listing them all.
-        def missing(version: int) -> bool:
-            return not self._version_file(version).exists()
+        current = self._last_seen
+        seen = current["version"]
+
+        def missing(step: int) -> bool:
+            return not self._version_file(seen + step).exists()
 
         beyond = 1
         while not missing(beyond):
             beyond *= 2
-        version = bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
-        if version == 0:
-            return {"version": 0, "batch_id": -1, "folders": []}
-        return json.loads(self._version_file(version).read_text())
+        newer = bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+        if newer:
+            current = self._last_seen = json.loads(self._version_file(seen + newer).read_text())
+        return current
 
     def _version_file(self, version: int) -> SharedPath:
         return self._root / f"_versions/{version:08d}.json"

@@ -3,6 +3,7 @@
 import csv
 import io
 import itertools
+import threading
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +11,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.execution import run_together, scratch_folder, scratch_scope
+from meterflow.execution import run_in_turn, run_together, scratch_folder, scratch_scope
 from meterflow.paths import SharedPath
 from meterflow.sources.text_files import read_csv, write_csv, write_sorted_lines
 from meterflow.sources.warehouse import TableSpec
@@ -156,3 +157,43 @@ def test_sorted_parts_form_one_text_with_one_header(table, tmp_path, configure):
     assert len(list((tmp_path / "out").glob("part-*"))) > 1
     with pytest.raises(FileExistsError):
         write_sorted_lines(rows, str(tmp_path / "out"), ["k"])
+
+
+def test_a_table_sees_what_was_written_through_another_handle(table, warehouse):
+    reader, writer = warehouse.table(PLAIN), warehouse.table(PLAIN)
+    assert reader.last_batch() == -1
+    for batches in ([0], [1, 2, 3], [4, 5]):
+        for batch_id in batches:
+            writer.overwrite(table(PLAIN.schema, (batch_id, "v")), batch_id)
+        assert reader.last_batch() == batches[-1]
+        assert rows_of(reader.read()) == [(batches[-1], "v")]
+
+
+def test_batches_are_stored_in_order_even_if_a_later_one_is_ready_first(spark):
+    second_is_ready, stored = threading.Event(), []
+
+    def prepare(batch):
+        if batch == 1:
+            second_is_ready.set()
+        assert second_is_ready.wait(30)
+        return batch * 10
+
+    run_in_turn(spark, range(5), prepare, lambda *both: stored.append(both), ahead=2)
+    assert stored == [(batch, batch * 10) for batch in range(5)]
+
+
+@pytest.mark.parametrize("failing, prepared", [("prepare", [0, 1]), ("store", [0, 1, 2, 3])])
+def test_no_batch_is_stored_after_one_that_failed(spark, failing, prepared):
+    done = {"prepare": [], "store": []}
+
+    def step(name):
+        def run(batch, *_):
+            if (name, batch) == (failing, 2):
+                raise InterruptedError
+            done[name].append(batch)
+
+        return run
+
+    with pytest.raises(InterruptedError):
+        run_in_turn(spark, range(9), step("prepare"), step("store"))
+    assert done == {"prepare": prepared, "store": [0, 1]}
