@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.execution import materialize, run_together, scratch_scope
+from meterflow.execution import materialize, run_in_turn, run_together, scratch_scope
 from meterflow.functions.times import time_literal
 from meterflow.operators.merge import first_per_key, update_matched
 from meterflow.plans.billing.extract import (
@@ -27,6 +27,8 @@ from meterflow.sources.warehouse import TableSpec, Warehouse
 # How many days the nightly and the monthly run reach back.
 NIGHTLY_LOOKBACK_DAYS = 3
 MONTHLY_LOOKBACK_DAYS = 32
+# How many runs of a backlog may read the source at the same time.
+RUNS_READING_AT_ONCE = 4
 
 USAGE_COLUMNS = [*BILL_COLUMNS, "billing_year", "billing_month", "billed_demand"]
 DEMAND_KEY = ["account_number", "reading_date"]
@@ -124,21 +126,25 @@ def sync_billing(source: BillingSource, warehouse: Warehouse, *runs: BillingRun)
 
     This is the full load, the nightly and the monthly sync and the demand repair alike. A stored
     bill is never replaced. Each run reads just its own part of the source and is stored in one
-    step, so one that stops can simply be made again.
+    step, so one that stops can simply be made again. What a run extracts does not depend on the
+    warehouse, so the later runs of a backlog read while the earlier ones are stored.
     """
-    for run in runs:
-        demand = daily_demand(extract_demand(source.account_usage, run.since))
+
+    def extract(run: BillingRun) -> DataFrame | None:
         if not run.bills:
-            _merge_run(warehouse, run, None, demand)
-            continue
-        with scratch_scope():
-            reached = source.with_bills(run.sees_bill()).since(run.since)
-            bills = materialize(extract_bills(reached, run.since))
-            run_together(
-                warehouse.spark,
-                partial(quarantine_bills, warehouse, bills),
-                partial(_merge_run, warehouse, run, bills, demand),
-            )
+            return None
+        reached = source.with_bills(run.sees_bill()).since(run.since)
+        return materialize(extract_bills(reached, run.since))
+
+    def store(run: BillingRun, bills: DataFrame | None) -> None:
+        demand = daily_demand(extract_demand(source.account_usage, run.since))
+        writes = [partial(_merge_run, warehouse, run, bills, demand)]
+        if run.bills:
+            writes.append(partial(quarantine_bills, warehouse, bills))
+        run_together(warehouse.spark, *writes)
+
+    with scratch_scope():
+        run_in_turn(warehouse.spark, runs, extract, store, RUNS_READING_AT_ONCE)
 
 
 def _merge_run(

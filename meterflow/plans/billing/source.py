@@ -45,16 +45,18 @@ class BillingSource:
 
         The extracted bills stay the same. Ids grow with time, so a few id ranges let Parquet or a
         database skip most of the history, and only rows with a wanted id are ever aggregated.
+        Rows that lead on to another table are kept in scratch space, so they are fetched once.
         """
-        lines = _within(self.invoice_master, "bill_key", self.billing_summary, "bill_id")
-        readings = _within(self.meter_reading, "bill_id", lines, "invoiceno")
-        links = _within(self.meters_to_bill, "tometerreadingid", readings, "reading_id")
+        bills = materialize(self.billing_summary)
+        lines = materialize(_within(self.invoice_master, "bill_key", bills, "bill_id"))
+        read = materialize(_within(self.meter_reading, "bill_id", lines, "invoiceno"))
+        links = materialize(_within(self.meters_to_bill, "tometerreadingid", read, "reading_id"))
         usage = _within(self.account_usage, "reading_id", links, "frommeterreadingid")
-        return BillingSource(self.billing_summary, lines, readings, links, usage, self.code_lists)
+        return BillingSource(bills, lines, read, links, usage, self.code_lists)
 
 
 def _within(rows: DataFrame, column: str, wanted: DataFrame, wanted_column: str) -> DataFrame:
-    ids = materialize(wanted.selectExpr(f"{wanted_column} AS {column}"))
+    ids = wanted.selectExpr(f"{wanted_column} AS {column}")
     stored = as_stored(rows, column)
     kind = rows.schema[stored].dataType
     limit = 10 ** (kind.precision - kind.scale) - 1 if isinstance(kind, DecimalType) else 2**63

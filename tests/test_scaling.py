@@ -44,7 +44,7 @@ def test_start_date_and_columns_reach_the_scans(spark, folders, configure):
 
 @pytest.mark.parametrize("id_type", ["bigint", "decimal(10)", "decimal(38,10)"])
 def test_id_ranges_reach_the_source_and_one_old_id_opens_no_history(
-    spark, table, tmp_path, configure, id_type
+    spark, table, tmp_path, configure, plans_run, id_type
 ):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
     lines = spark.range(10_000).selectExpr(f"CAST(id AS {id_type}) AS bill_key", "id AS invoiceno")
@@ -53,10 +53,13 @@ def test_id_ranges_reach_the_source_and_one_old_id_opens_no_history(
         "billing_summary": table("billing_summary", (3,), *((n,) for n in range(9_900, 10_000))),
         "invoice_master": conform(spark.read.parquet(str(tmp_path / "lines")), "invoice_master"),
     }
-    narrowed = BillingSource(**tables).narrowed().invoice_master
+    sources = []
+    plans = plans_run(lambda: sources.append(BillingSource(**tables).narrowed()))
+    narrowed = sources[0].invoice_master
     pushed = r"GreaterThanOrEqual\(bill_key,(\d+)[.0]*\),LessThanOrEqual\(bill_key,(\d+)"
-    spans = set(re.findall(pushed, final_plan(narrowed)))
+    spans = set(re.findall(pushed, plans))
     assert narrowed.count() == sum(int(high) - int(low) + 1 for low, high in spans) == 101
+    assert not set(narrowed.inputFiles()) & set(tables["invoice_master"].inputFiles())
 
 
 def test_a_fixed_start_bounds_the_scan_of_every_large_table(spark, folders, warehouse, plans_run):
