@@ -13,7 +13,7 @@ from meterflow.plans.billing.load import sync_billing
 from meterflow.plans.billing.queries import NIGHTLY_SCHEDULE
 from meterflow.plans.billing.source import BillingSource
 from meterflow.plans.publishing.editions import publish_tables, read_published
-from meterflow.plans.services.sync import single_exports, sync_services
+from meterflow.plans.services.sync import single_exports, sync_each
 from meterflow.plans.weather.load import load_weather
 from meterflow.sources.tables import read_tables
 from meterflow.sources.warehouse import Warehouse
@@ -51,8 +51,7 @@ def warehouse_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sync_each(exports: DataFrame, warehouse: Warehouse) -> None:
-    for export in single_exports(exports).values():
-        sync_services(export, warehouse)
+    sync_each(list(single_exports(exports).values()), warehouse)
 
 
 def _control_totals(spark: SparkSession, destination: str, name: str, edition: int) -> DataFrame:

@@ -22,8 +22,7 @@ def _exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def _synced(spark: SparkSession, folder: str, meters: DataFrame | None = None) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    for export in sync.single_exports(_exports(spark, folder)).values():
-        sync.sync_services(export, warehouse, meters)
+    sync.sync_each(list(sync.single_exports(_exports(spark, folder)).values()), warehouse, meters)
     return warehouse
 
 
