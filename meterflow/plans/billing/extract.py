@@ -92,22 +92,27 @@ def billed_registers(source: BillingSource, start: date) -> DataFrame:
         .join(register_types(source.code_lists), "rate_item_type_id")
         .selectExpr("*", "explode(usages) AS usage")
     )
-    return (
+    # Invoices are joined last, so that no shuffle carries their columns beside the opening key.
+    registers = (
         usages.join(billed_periods(source), ["reading_id", "meterno"])
-        .join(invoices, ["invoiceno", "accountno"])
         .join(openings, OPENING_KEY)
         .selectExpr(
-            "accountno AS account_number",
-            "dts AS billed_at",
-            "posted_at",
-            "read_at",
-            "usage",
-            "coalesce(reading_value, 0) AS billed_reading",
-            "cycle_no AS billing_cycle",
+            "*",
             "datediff(read_at, opened_on) AS billing_days",
-            "CAST(invoiced * (period_rows * opening_rows) AS decimal(18,2)) AS amount",
+            "period_rows * opening_rows AS repeats",
         )
     )
+    return registers.join(invoices, ["invoiceno", "accountno"]).selectExpr(
+        "accountno AS account_number",
+        "dts AS billed_at",
+        "posted_at",
+        "read_at",
+        "usage",
+        "coalesce(reading_value, 0) AS billed_reading",
+        "cycle_no AS billing_cycle",
+        "billing_days",
+        "CAST(invoiced * repeats AS decimal(18,2)) AS amount",
+    )
 
 
 def total_bills(registers: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:

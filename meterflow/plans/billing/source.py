@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ from meterflow.functions.times import time_literal
 from meterflow.operators.joins import spans_of
 from meterflow.sources.tables import as_stored, read_table
 
+# The rows of up to so many bills are cheap to pick out by id and to copy.
+FEW_BILLS = 100_000
+# For more bills, that pays only where a table's id ranges hold over so many times the wanted ids.
+MOST_IDS_PER_WANTED = 4
+
 
 @dataclass(frozen=True)
 class BillingSource:
@@ -41,22 +47,47 @@ class BillingSource:
         return recent if is_all_history else recent.narrowed()
 
     def narrowed(self) -> BillingSource:
-        """Cut the other tables down to the rows that the bills can reach.
+        """Cut the other tables down, keeping every row that the bills can reach.
+
+        The extracted bills stay the same. Where ids grow with time, a few id ranges let Parquet or
+        a database skip most of the history. The rows of a few bills are then picked out by id, and
+        those that lead on to another table are kept in scratch space, so they are fetched once.
 
-        The extracted bills stay the same. Ids grow with time, so a few id ranges let Parquet or a
-        database skip most of the history, and only rows with a wanted id are ever aggregated.
-        Rows that lead on to another table are kept in scratch space, so they are fetched once.
+        For many bills that would shuffle and copy rows that the extract shuffles anyway. A table
+        is then cut by its ranges alone and the extract's joins drop the rest, unless the wanted
+        ids are scattered thinly over those ranges.
         """
         bills = materialize(self.billing_summary)
-        lines = materialize(_within(self.invoice_master, "bill_key", bills, "bill_id"))
-        read = materialize(_within(self.meter_reading, "bill_id", lines, "invoiceno"))
-        links = materialize(_within(self.meters_to_bill, "tometerreadingid", read, "reading_id"))
-        usage = _within(self.account_usage, "reading_id", links, "frommeterreadingid")
+        within = partial(_within, is_bulk=bills.count() > FEW_BILLS)
+        lines = within(self.invoice_master, "bill_key", bills, "bill_id")
+        read = within(self.meter_reading, "bill_id", lines, "invoiceno")
+        links = within(self.meters_to_bill, "tometerreadingid", read, "reading_id")
+        usage = within(self.account_usage, "reading_id", links, "frommeterreadingid", keep=False)
         return BillingSource(bills, lines, read, links, usage, self.code_lists)
 
 
-def _within(rows: DataFrame, column: str, wanted: DataFrame, wanted_column: str) -> DataFrame:
+def _within(
+    rows: DataFrame,
+    column: str,
+    wanted: DataFrame,
+    wanted_column: str,
+    is_bulk: bool,
+    keep: bool = True,
+) -> DataFrame:
     ids = wanted.selectExpr(f"{wanted_column} AS {column}")
+    near = _in_spans(rows, ids, column)
+    if is_bulk and _id_count(near, column) <= MOST_IDS_PER_WANTED * _id_count(ids, column):
+        return near
+    picked = near.join(ids, column, "left_semi")
+    return materialize(picked) if keep else picked
+
+
+def _id_count(rows: DataFrame, column: str) -> int:
+    """An estimate of the distinct ids, for which no row is shuffled."""
+    return rows.agg(F.approx_count_distinct(column)).first()[0]
+
+
+def _in_spans(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     stored = as_stored(rows, column)
     kind = rows.schema[stored].dataType
     limit = 10 ** (kind.precision - kind.scale) - 1 if isinstance(kind, DecimalType) else 2**63
@@ -66,4 +97,4 @@ def _within(rows: DataFrame, column: str, wanted: DataFrame, wanted_column: str)
 
     spans = spans_of(ids, column)
     in_spans = (f"{stored} BETWEEN {constant(low)} AND {constant(high)}" for low, high in spans)
-    return rows.where(" OR ".join(in_spans) or "false").join(ids, column, "left_semi")
+    return rows.where(" OR ".join(in_spans) or "false")

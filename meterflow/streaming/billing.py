@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.execution import materialize, run_together
 from meterflow.functions.times import year_and_month
+from meterflow.operators.joins import range_of
+from meterflow.operators.merge import absent_rows
 from meterflow.plans.billing.extract import (
     BILL_KEY,
     HISTORY_START,
@@ -29,7 +31,7 @@ from meterflow.plans.billing.load import (
 )
 from meterflow.plans.billing.source import BillingSource
 from meterflow.sources.tables import SCHEMAS
-from meterflow.sources.warehouse import TableSpec, Warehouse
+from meterflow.sources.warehouse import StoredTable, TableSpec, Warehouse
 from meterflow.streaming.inbox import Rereadable, as_of_now, read_inbox, start_job
 
 BILL_FEED = TableSpec("bill_feed", SCHEMAS["billing_summary"], month_of="posted_at")
@@ -73,10 +75,11 @@ def start_bill_load(
     table = warehouse.table(USAGE_DATA)
 
     def add_bills(summaries: DataFrame, batch_id: int) -> None:
-        posted = replace(as_of_now(source), billing_summary=summaries.distinct()).narrowed()
-        registers = billed_registers(posted, start).withColumn("loaded_on", F.to_date("posted_at"))
+        by_day = summaries.distinct().withColumn("posted_at", F.to_date("posted_at"))
+        posted = replace(as_of_now(source), billing_summary=by_day).narrowed()
+        registers = billed_registers(posted, start).withColumnRenamed("posted_at", "loaded_on")
         bills = materialize(total_bills(registers, apart_by=["loaded_on"]))
-        unseen = table.unseen(bills, BILL_KEY, "billing_date")
+        unseen = _unseen_bills(table, bills)
         run_together(
             warehouse.spark,
             partial(quarantine_bills, warehouse, bills),
@@ -88,6 +91,14 @@ def start_bill_load(
     return start_job("bill_load", in_reach, add_bills, warehouse, every)
 
 
+def _unseen_bills(table: StoredTable, bills: DataFrame) -> DataFrame:
+    """The bills whose key is not stored. Those after the newest stored day need no join."""
+    stored = table.read_between("billing_date", *range_of(bills, "billing_date"))
+    _, newest = range_of(stored, "billing_date")
+    is_later = newest.isNull() | (F.col("billing_date") > newest)
+    return bills.where(is_later).union(absent_rows(bills.where(~is_later), stored, BILL_KEY))
+
+
 def start_demand_update(
     inbox: str, warehouse: Warehouse, start: date = HISTORY_START, every: str | None = None
 ) -> StreamingQuery:
