stream_billing_load: find id ranges and counts in one pass per table

Symptom: Each large batch of bills went over its invoice lines, readings and periods four times before the extract read them.
Evidence: On 0.08 GB the load read 38,507,761 rows, about 25 million of them only to find highest ids, id ranges and distinct counts.
Fix: One grouped pass per table gives the ranges and both counts; the highest id is sought among the newest rows only, and ranges too narrow to be scattered are not counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1898 -> 1986 s, shuffle 5.15 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.34 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 9503 -> 7691 s, shuffle 38.52 -> 38.52 GB, spill 0.00 -> 0.00 GB, read 35.02 -> 23.54 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2470 -> 1818 s, shuffle 6.13 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.72 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -38,20 +38,32 @@ def range_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
     return F.lit(ends[0]).cast(kind), F.lit(ends[1]).cast(kind)
 
 
-def spans_of(rows: DataFrame, column: str, most: int = 8) -> list[tuple[int, int]]:
-    """At most so many ranges that cover an id column, leaving out its widest gaps.
+def spans_of(
+    rows: DataFrame,
+    column: str,
+    most: int = 8,
+    counts: Sequence[Column] = (),
+    top: int | None = None,
+) -> tuple[list[tuple[int, int]], list[int]]:
+    """At most so many ranges that cover an id column, leaving out its widest gaps, and ``counts``.
 
     Recent ids lie close to the highest. They are summarised in cells that double in width with
     their distance from it, so a stray old id gets a range of its own and does not open up history.
+    The aggregates in ``counts`` are taken per cell in the same pass, and added up.
+
+    An id near the highest, given as ``top``, saves the pass that looks for it. The ranges cover
+    every id however far off it is.
     """
-    below_top = rows.agg(F.max(column)).scalar().cast("decimal(20)") - F.col(column)
-    cells = rows.dropna(subset=[column]).withColumn("_cell", F.floor(F.log2(below_top + 1)))
-    ends = cells.groupBy("_cell").agg(F.min(column), F.max(column)).collect()
-    spans = sorted((low, high) for _, low, high in ends)
+    origin = rows.agg(F.max(column)).scalar() if top is None else F.lit(top)
+    below_top = (origin.cast("decimal(20)") - F.col(column)).cast("double")
+    cell = F.signum(below_top) * F.floor(F.log2(F.abs(below_top) + 1))
+    by_cell = rows.withColumn("_cell", cell).groupBy("_cell")
+    cells = by_cell.agg(F.min(column), F.max(column), F.array(*counts)).collect()
+    spans = sorted((low, high) for _, low, high, _ in cells if low is not None)
     while len(spans) > most:
         left = min(range(len(spans) - 1), key=lambda n: spans[n + 1][0] - spans[n][1])
         spans[left : left + 2] = [(spans[left][0], spans[left + 1][1])]
-    return spans
+    return spans, [sum(counted[n] for *_, counted in cells) for n in range(len(counts))]
 
 
 def lookup_join(

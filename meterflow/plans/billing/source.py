@@ -57,37 +57,75 @@ class BillingSource:
         is then cut by its ranges alone and the extract's joins drop the rest, unless the wanted
         ids are scattered thinly over those ranges.
         """
-        bills = materialize(self.billing_summary)
-        within = partial(_within, is_bulk=bills.count() > FEW_BILLS)
-        lines = within(self.invoice_master, "bill_key", bills, "bill_id")
-        read = within(self.meter_reading, "bill_id", lines, "invoiceno")
-        links = within(self.meters_to_bill, "tometerreadingid", read, "reading_id")
-        usage = within(self.account_usage, "reading_id", links, "frommeterreadingid", keep=False)
-        return BillingSource(bills, lines, read, links, usage, self.code_lists)
-
-
-def _within(
-    rows: DataFrame,
-    column: str,
-    wanted: DataFrame,
-    wanted_column: str,
-    is_bulk: bool,
-    keep: bool = True,
-) -> DataFrame:
-    ids = wanted.selectExpr(f"{wanted_column} AS {column}")
-    near = _in_spans(rows, ids, column)
-    if is_bulk and _id_count(near, column) <= MOST_IDS_PER_WANTED * _id_count(ids, column):
-        return near
-    picked = near.join(ids, column, "left_semi")
-    return materialize(picked) if keep else picked
-
-
-def _id_count(rows: DataFrame, column: str) -> int:
+        bills = _copied(self.billing_summary, "bill_id", F.count("*"))
+        is_bulk = bills.id_count > FEW_BILLS
+        within = partial(_within, is_bulk=is_bulk)
+        lines = within(self.invoice_master, "bill_key", bills, onward="invoiceno")
+        read = within(self.meter_reading, "bill_id", lines, onward="reading_id")
+        links = within(self.meters_to_bill, "tometerreadingid", read, onward="frommeterreadingid")
+        usage = _in_spans(self.account_usage, links.spans, "reading_id")
+        if not is_bulk or _is_scattered(usage, "reading_id", links):
+            usage = links.pick_from(usage, "reading_id")
+        return BillingSource(bills.rows, lines.rows, read.rows, links.rows, usage, self.code_lists)
+
+
+@dataclass(frozen=True)
+class _Cut:
+    """What is left of a table, with the ranges and the number of its ids that lead to the next."""
+
+    rows: DataFrame
+    onward: str
+    spans: list[tuple[int, int]]
+    id_count: int
+
+    @property
+    def width(self) -> int:
+        return sum(high - low + 1 for low, high in self.spans)
+
+    def pick_from(self, rows: DataFrame, column: str) -> DataFrame:
+        return rows.join(self.rows.selectExpr(f"{self.onward} AS {column}"), column, "left_semi")
+
+
+def _within(rows: DataFrame, column: str, wanted: _Cut, onward: str, is_bulk: bool) -> _Cut:
+    """Cut a table down to the wanted ids. One pass both judges the cut and prepares the next."""
+    near = _in_spans(rows, wanted.spans, column)
+    if not is_bulk:
+        return _copied(wanted.pick_from(near, column), onward, F.count("*"))
+    spans, (held, id_count) = spans_of(
+        near,
+        onward,
+        counts=[_id_count(column), _id_count(onward)],
+        top=_recent_id(near, column, wanted, onward),
+    )
+    if held <= MOST_IDS_PER_WANTED * wanted.id_count:
+        return _Cut(near, onward, spans, id_count)
+    return _copied(wanted.pick_from(near, column), onward, _id_count(onward))
+
+
+def _copied(rows: DataFrame, onward: str, count: Column) -> _Cut:
+    copy = materialize(rows)
+    spans, (id_count,) = spans_of(copy, onward, counts=[count])
+    return _Cut(copy, onward, spans, id_count)
+
+
+def _recent_id(near: DataFrame, column: str, wanted: _Cut, onward: str) -> int | None:
+    """The highest onward id behind the top hundredth of the wanted ranges, if there is any."""
+    newest = [(high - wanted.width // 100, high) for _, high in wanted.spans[-1:]]
+    return _in_spans(near, newest, column).agg(F.max(onward)).first()[0]
+
+
+def _is_scattered(near: DataFrame, column: str, wanted: _Cut) -> bool:
+    """Whether the ranges hold too many other ids. Those too narrow for that need no count."""
+    most = MOST_IDS_PER_WANTED * wanted.id_count
+    return wanted.width > most and near.agg(_id_count(column)).first()[0] > most
+
+
+def _id_count(column: str) -> Column:
     """An estimate of the distinct ids, for which no row is shuffled."""
-    return rows.agg(F.approx_count_distinct(column)).first()[0]
+    return F.approx_count_distinct(column)
 
 
-def _in_spans(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+def _in_spans(rows: DataFrame, spans: list[tuple[int, int]], column: str) -> DataFrame:
     stored = as_stored(rows, column)
     kind = rows.schema[stored].dataType
     limit = 10 ** (kind.precision - kind.scale) - 1 if isinstance(kind, DecimalType) else 2**63
@@ -95,6 +133,5 @@ def _in_spans(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     def constant(value: int) -> str:
         return f"CAST({max(-limit, min(value, limit))} AS {kind.simpleString()})"
 
-    spans = spans_of(ids, column)
     in_spans = (f"{stored} BETWEEN {constant(low)} AND {constant(high)}" for low, high in spans)
     return rows.where(" OR ".join(in_spans) or "false")

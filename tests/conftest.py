@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pyarrow as pa
@@ -109,3 +110,25 @@ def plans_run(spark):
         return "\n".join(filter(None, plans))
 
     return record
+
+
+@pytest.fixture(scope="session")
+def rows_read(spark):
+    """Runs an action and returns how many rows its tasks read from files."""
+    context = spark.sparkContext
+    jobs, history = context.statusTracker(), context._jsc.sc().statusStore()
+
+    def record(action):
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+        found = map(jobs.getJobInfo, jobs.getJobIdsForGroup(group))
+        # Skipped stages read nothing, and a long session forgets them first.
+        stages = {stage for job in found for stage in job.stageIds if jobs.getStageInfo(stage)}
+        return sum(history.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return record

@@ -1,9 +1,12 @@
 """Large batches of bills: what is shuffled and copied for them, and that none is lost."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from meterflow.operators.joins import spans_of
 from meterflow.plans.billing.extract import extract_bills
 from meterflow.plans.billing.load import USAGE_DATA
 from meterflow.plans.billing.source import BillingSource
@@ -63,6 +66,41 @@ def test_rows_are_picked_out_only_for_thinly_scattered_ids(
     assert sorted(rows_of(extract_bills(narrow), "account_number", "billed_amount")) == wanted
 
 
+def test_narrowing_many_bills_makes_one_pass_over_each_table(books_of, rows_read, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "10000"})
+    source = books_of(120_000)
+    # The bills are copied and the copy is read twice. Three tables lead on to another.
+    assert 6 * 120_000 <= rows_read(source.narrowed) < 6.5 * 120_000
+
+
+@pytest.mark.parametrize("few_bills", [10, 10_000])
+@pytest.mark.parametrize(
+    "invoiceno",
+    ["IF(bill_key > 900 OR bill_key % 7 = 0, NULL, invoiceno)", "bigint(NULL)"],
+    ids=["newest lines lead nowhere", "no line leads on"],
+)
+def test_narrowing_keeps_the_bills_of_null_repeated_and_stray_ids(
+    books_of, monkeypatch, few_bills, invoiceno
+):
+    monkeypatch.setattr("meterflow.plans.billing.source.FEW_BILLS", few_bills)
+    source = books_of(1_000).with_bills("bill_id >= 500 OR bill_id = 3")
+    bills = source.billing_summary.withColumn("bill_id", F.expr("nullif(bill_id, 600)"))
+    lines = source.invoice_master.withColumn("invoiceno", F.expr(invoiceno))
+    source = replace(source, billing_summary=bills.union(bills), invoice_master=lines.union(lines))
+    narrow = source.narrowed()
+    assert rows_of(extract_bills(narrow)) == rows_of(extract_bills(source))
+    assert narrow.meter_reading.count() <= 402
+
+
+@pytest.mark.parametrize("top", [None, -(2**63), 0, 950, 2**63 - 1])
+def test_spans_cover_every_id_wherever_the_top_is_thought_to_be(table, top):
+    ids = [-(2**63), 3, 3, *range(900, 1_000), 2**63 - 1]
+    rows = table("id bigint", (None,), *((n,) for n in ids))
+    spans, counts = spans_of(rows, "id", counts=[F.count("*"), F.count("id")], top=top)
+    assert len(spans) <= 8 and counts == [len(ids) + 1, len(ids)]
+    assert all(sum(low <= n <= high for low, high in spans) == 1 for n in ids)
+
+
 def test_only_bills_up_to_the_newest_stored_day_are_joined_to_the_table(
     books_of, warehouse, tmp_path, plans_run
 ):
