billing_sync_month: let look-back runs share one read of the source

Symptom: Every run of a backlog scanned the bills and the usage rows whole, and narrowed and joined the other tables anew.
Evidence: On 0.08 GB the four runs read 19,502,365 rows in 110 scans and 197 stages; account_usage alone was scanned eight times.
Fix: Up to four consecutive look-back runs share one extract and one demand table; each keeps its own totals, merge, quarantine and commit, and a run with a fixed start still reads alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1661 -> 1537 s, shuffle 3.40 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.52 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 7021 -> 5294 s, shuffle 29.13 -> 26.67 GB, spill 0.00 -> 0.00 GB, read 27.55 -> 16.66 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 671 -> 747 MB; with hot keys, at 1 GB of input CPU 1783 -> 1411 s, shuffle 3.86 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.66 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 337 -> 337 MB.

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import time_literal
@@ -135,9 +135,17 @@ def total_bills(registers: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def extract_bills(source: BillingSource, start: date = HISTORY_START) -> DataFrame:
-    """Amount, usage, dial reading, cycle and days of every bill from ``start`` on."""
-    return total_bills(billed_registers(source, start))
+def extract_bills(
+    source: BillingSource, start: date = HISTORY_START, apart_by: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Amount, usage, dial reading, cycle and days of every bill from ``start`` on.
+
+    ``apart_by`` adds columns to the register rows. Rows that differ in them are not summed.
+    """
+    registers = billed_registers(source, start)
+    if apart_by:
+        return total_bills(registers.withColumns(dict(apart_by)), list(apart_by))
+    return total_bills(registers)
 
 
 def extract_demand(account_usage: DataFrame, start: date = HISTORY_START) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from meterflow.sources.warehouse import TableSpec, Warehouse
 # How many days the nightly and the monthly run reach back.
 NIGHTLY_LOOKBACK_DAYS = 3
 MONTHLY_LOOKBACK_DAYS = 32
-# How many runs of a backlog may read the source at the same time.
+# How many runs of a backlog may share one read of the source.
 RUNS_READING_AT_ONCE = 4
 
 USAGE_COLUMNS = [*BILL_COLUMNS, "billing_year", "billing_month", "billed_demand"]
@@ -87,6 +88,12 @@ class BillingRun:
     def sees_bill(self) -> Column:
         return F.col("posted_at") < time_literal(self.day) if self.day else F.lit(True)
 
+    def reaches_bill(self, billed_at: str) -> Column:
+        return self.sees_bill() & (F.col(billed_at) >= time_literal(self.since))
+
+
+_RowsByRun = dict[BillingRun, DataFrame]
+
 
 def rejected_bills(bills: DataFrame) -> DataFrame:
     """The extracted bills that cannot be stored, with their ``reason``."""
@@ -125,30 +132,71 @@ def sync_billing(source: BillingSource, warehouse: Warehouse, *runs: BillingRun)
     """Merge runs into ``usage_data``, in order: add unseen bills, then update billed demand.
 
     This is the full load, the nightly and the monthly sync and the demand repair alike. A stored
-    bill is never replaced. Each run reads just its own part of the source and is stored in one
+    bill is never replaced. Each run gets just its own part of the source and is stored in one
     step, so one that stops can simply be made again. What a run extracts does not depend on the
-    warehouse, so the later runs of a backlog read while the earlier ones are stored.
+    warehouse, so the look-back runs of a backlog share their reads, and later runs read while the
+    earlier ones are stored.
     """
 
-    def extract(run: BillingRun) -> DataFrame | None:
-        if not run.bills:
-            return None
-        reached = source.with_bills(run.sees_bill()).since(run.since)
-        return materialize(extract_bills(reached, run.since))
+    def extract(group: Sequence[BillingRun]) -> list[_RowsByRun]:
+        return run_together(
+            warehouse.spark,
+            partial(_bills_by_run, source, [run for run in group if run.bills]),
+            partial(_demand_by_run, source, [run for run in group if run.demand]),
+        )
 
-    def store(run: BillingRun, bills: DataFrame | None) -> None:
-        demand = daily_demand(extract_demand(source.account_usage, run.since))
-        writes = [partial(_merge_run, warehouse, run, bills, demand)]
-        if run.bills:
-            writes.append(partial(quarantine_bills, warehouse, bills))
-        run_together(warehouse.spark, *writes)
+    def store(group: Sequence[BillingRun], extracted: list[_RowsByRun]) -> None:
+        bills, demand = extracted
+        for run in group:
+            writes = [partial(_merge_run, warehouse, run, bills.get(run), demand.get(run))]
+            if run.bills:
+                writes.append(partial(quarantine_bills, warehouse, bills[run]))
+            run_together(warehouse.spark, *writes)
 
     with scratch_scope():
-        run_in_turn(warehouse.spark, runs, extract, store, RUNS_READING_AT_ONCE)
+        run_in_turn(warehouse.spark, _reading_groups(runs), extract, store)
+
+
+def _reading_groups(runs: Sequence[BillingRun]) -> list[list[BillingRun]]:
+    """Group consecutive look-back runs. One with a fixed start may span years, and stays alone."""
+    groups = []
+    for run in runs:
+        has_room = groups and groups[-1][0].start is None and len(groups[-1]) < RUNS_READING_AT_ONCE
+        if has_room and run.start is None:
+            groups[-1].append(run)
+        else:
+            groups.append([run])
+    return groups
+
+
+def _bills_by_run(source: BillingSource, runs: Sequence[BillingRun]) -> _RowsByRun:
+    """Each run's bills, from one extract of those that any of the runs reaches."""
+    if not runs:
+        return {}
+    start = min(run.since for run in runs)
+    seen = source.with_bills(reduce(or_, (run.sees_bill() for run in runs)))
+    if len(runs) == 1:
+        return {runs[0]: materialize(extract_bills(seen.since(start), start))}
+    reached = seen.since(start, reduce(or_, (run.reaches_bill("dts") for run in runs)))
+    # A row can sum up bills that were posted on different days, so each run has its own totals.
+    numbers = [F.when(run.reaches_bill("billed_at"), number) for number, run in enumerate(runs)]
+    run_no = F.explode(F.array_compact(F.array(*numbers)))
+    bills = materialize(extract_bills(reached, start, apart_by={"run_no": run_no}))
+    return {run: bills.where(f"run_no = {n}").drop("run_no") for n, run in enumerate(runs)}
+
+
+def _demand_by_run(source: BillingSource, runs: Sequence[BillingRun]) -> _RowsByRun:
+    """Each run's daily demand, from one pass over the usage rows."""
+    if not runs:
+        return {}
+    demand = daily_demand(extract_demand(source.account_usage, min(run.since for run in runs)))
+    if len(runs) > 1:
+        demand = materialize(demand.drop("reading_time"))
+    return {run: demand.where(f"reading_date >= DATE '{run.since}'") for run in runs}
 
 
 def _merge_run(
-    warehouse: Warehouse, run: BillingRun, bills: DataFrame | None, demand: DataFrame
+    warehouse: Warehouse, run: BillingRun, bills: DataFrame | None, demand: DataFrame | None
 ) -> None:
     """Rewrite the months whose demand the run can change, and only add to the others."""
     table = warehouse.table(USAGE_DATA)
@@ -164,7 +212,7 @@ def _merge_run(
         added = first_bills(bills).join(rivals, BILL_KEY, "left_anti").drop("billed_at")
         rows = rows.unionByName(added.withColumn("loaded_on", F.lit(run.day).cast("date")))
     if run.demand:
-        rows = with_demand(rows, demand.where(recently_read))
+        rows = with_demand(rows, demand)
     table.replace_partitions(rows, rewritten)
 
 

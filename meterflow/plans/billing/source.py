@@ -40,9 +40,9 @@ class BillingSource:
         """The source with only the bills that meet a condition, and all other tables whole."""
         return replace(self, billing_summary=self.billing_summary.where(condition))
 
-    def since(self, start: date) -> BillingSource:
-        """The part of the source that the bills from a day on need."""
-        recent = self.with_bills(F.col("dts") >= time_literal(start))
+    def since(self, start: date, wanted: Column | str = "true") -> BillingSource:
+        """The part of the source that the ``wanted`` bills from a day on need."""
+        recent = self.with_bills(F.col("dts") >= time_literal(start)).with_bills(wanted)
         is_all_history = self.billing_summary.where(F.col("dts") < time_literal(start)).isEmpty()
         return recent if is_all_history else recent.narrowed()
 

@@ -15,6 +15,7 @@ from meterflow.plans.billing.load import (
     sync_billing,
 )
 from meterflow.plans.billing.source import BillingSource
+from meterflow.sources.warehouse import Warehouse
 from tests.comparison import rows_of
 
 FULL_LOAD = BillingRun(start=HISTORY_START)
@@ -124,6 +125,34 @@ def test_a_stopped_run_can_be_repeated(books, warehouse, stop_once_at, stopped):
     assert rejects == [(date(2024, 3, 9), "missing_reading_date")]
 
 
+def test_a_backlog_stores_what_its_runs_store_one_by_one(spark, books, warehouse, tmp_path):
+    books.bill(lines=[1]).bill(lines=[20], posted=datetime(2024, 3, 9, 12))
+    books.bill(datetime(2024, 3, 6), lines=[3], posted=datetime(2024, 3, 9, 12), copies=2)
+    books.bill(datetime(2024, 3, 9), read=None).bill(None, posted=BILLED_AT)
+    books.bill(datetime(2024, 3, 7), posted=None).demand(READ_AT, 4).demand(None, 5)
+    books.bill(datetime(2024, 3, 9), read=datetime(2024, 3, 6)).demand(datetime(2024, 3, 6), 6)
+    runs = [
+        BillingRun(date(2024, 3, 9)),
+        BillingRun(date(2024, 3, 10)),
+        BillingRun(date(2024, 3, 11), bills=False),
+        BillingRun(date(2024, 4, 1), 32, demand=False),
+        BillingRun(date(2024, 6, 1)),
+        BillingRun(date(2024, 6, 1)),
+    ]
+    source, singly = books.source(), Warehouse(spark, str(tmp_path / "singly"))
+    sync_billing(source, warehouse, *runs)
+    for run in runs:
+        sync_billing(source, singly, run)
+    for spec in (USAGE_DATA, BILL_QUARANTINE):
+        assert rows_of(warehouse.table(spec).read()) == rows_of(singly.table(spec).read()) != []
+    found = stored(warehouse, "day(billing_date)", "billed_amount", "billed_demand", "loaded_on")
+    assert found == [
+        (6, 12, None, date(2024, 4, 1)),
+        (8, 1, 4, date(2024, 3, 9)),
+        (9, 100, None, date(2024, 3, 10)),
+    ]
+
+
 def test_a_run_needs_a_start_and_a_phase():
     with pytest.raises(ValueError, match="day or a fixed start"):
         BillingRun()

@@ -17,6 +17,7 @@ from meterflow.plans.outages.queries import outage_episodes
 from meterflow.plans.weather.queries import weather_freeze_spells, weather_hourly_series
 from meterflow.plans.weather.replica import TEMPERATURE_REPLICA, replicate
 from meterflow.sources.tables import conform, read_table
+from meterflow.sources.warehouse import Warehouse
 from meterflow.streaming.weather import TEMPERATURE_SCHEMA
 from tests.comparison import rows_of
 
@@ -69,6 +70,14 @@ def test_a_fixed_start_bounds_the_scan_of_every_large_table(spark, folders, ware
         assert f"GreaterThanOrEqual({key}," in plans
 
 
+def test_a_backlog_reads_the_source_no_more_often_than_one_run(spark, folders, tmp_path, rows_read):
+    source = BillingSource.read(spark, folders["sample"])
+    runs = [BillingRun(date(2016, 12, day)) for day in (12, 13, 14)]
+    one = rows_read(lambda: sync_billing(source, Warehouse(spark, f"{tmp_path}/one"), runs[0]))
+    three = rows_read(lambda: sync_billing(source, Warehouse(spark, f"{tmp_path}/three"), *runs))
+    assert 0 < three < 1.5 * one
+
+
 def test_the_lowest_recent_mark_bounds_the_scan_of_the_source(
     spark, table, warehouse, tmp_path, plans_run
 ):
