@@ -170,6 +170,18 @@ def test_dimension_ids_are_new_unique_and_reversible(table):
     assert rows_of(decoded, *facts.columns) == rows_of(facts.fillna(""))
 
 
+def test_values_seen_skips_null_values_and_keeps_empty_and_undated_ones(table):
+    rows = [(2, "a", None), (2, "a", None), (1, "a", "a"), (None, "", "b"), (None, "a", None)]
+    facts, names = table("day int, city string, state string", *rows), ["city", "state"]
+    assert rows_of(dimensions.values_seen(facts, names, "day")) == [
+        ("city", "", None),
+        ("city", "a", 1),
+        ("state", "a", 1),
+        ("state", "b", None),
+    ]
+    assert dimensions.values_seen(facts.limit(0), names, "day").isEmpty()
+
+
 def test_pointers_are_followed_along_a_long_chain(table):
     nodes = random.Random(3).sample(range(1000), 300)
     pointers = table("node bigint, parent bigint", *zip(nodes[1:], nodes), (-1, -2), (-3, -2))

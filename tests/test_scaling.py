@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from meterflow.operators.dimensions import new_members, values_seen
 from meterflow.operators.joins import broadcast_if_small, lookup_join
 from meterflow.operators.merge import first_per_key
 from meterflow.operators.sequences import range_chunks, time_chunks
@@ -143,6 +144,14 @@ def test_chunked_windows_read_their_input_once(spark, folders, query):
     assert final_plan(query(spark, folders["sample"])).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("known", [[], [("city", "Avon", 1)]])
+def test_new_members_are_numbered_from_one_scan_of_the_facts(spark, table, folders, known):
+    facts = read_table(spark, folders["sample"], "service_export")
+    members = table("dim_name string, dim_value string, dim_id bigint", *known)
+    values = values_seen(facts, ["city", "street_name"], "export_date")
+    assert final_plan(new_members(members, values)).count("FileScan") == 1
+
+
 def test_listings_in_enough_splits_are_parsed_without_a_shuffle(spark):
     files = spark.range(0, 64, 1, spark.sparkContext.defaultParallelism).selectExpr(
         "id AS file_id", "'fw' AS origin", "localtimestamp() AS modified_at", "string(id) AS body"
